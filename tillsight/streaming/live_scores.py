@@ -1,0 +1,57 @@
+"""Purchase probabilities of browsing customers, refreshed with every batch of their views."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillsight.defaults import PAIR
+from tillsight.models.datasets import FeatureSnapshot
+from tillsight.models.purchase_model import PurchaseModel
+from tillsight.operators.features import VIEW_COUNTS
+from tillsight.operators.frames import restrict_to
+from tillsight.operators.items import pair_counts
+from tillsight.session import checkpointed, concurrently
+from tillsight.sources.increments import KeyedTable
+from tillsight.sources.store import Workspace
+from tillsight.streaming.views import start_batches
+
+
+class LiveScores:
+    """A stored probability for every viewed pair.
+
+    The model and all features but the three view counts stay as stored. A view also raises the
+    type and brand counts of the customer's earlier pairs, so those are rescored with it. The table
+    carries the counts, which makes it the job's only state.
+    """
+
+    def __init__(self, workspace: Workspace, model_dir: str, snapshot_dir: str):
+        spark = workspace.spark
+        self._workspace = workspace
+        self._model, self._snapshot = concurrently(
+            spark, [lambda: PurchaseModel.load(spark, model_dir), lambda: FeatureSnapshot.load(spark, snapshot_dir)]
+        )
+        self._probabilities = KeyedTable(spark, workspace.folder("live_probabilities"), PAIR)
+
+    def start(self, views: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return start_batches(views, self.apply_batch, self._workspace, interval)
+
+    def read(self) -> DataFrame:
+        return self._probabilities.read()
+
+    def apply_batch(self, views: DataFrame, batch_no: int) -> None:
+        """Rescore the pairs whose counts this batch changes. A batch that is stored already is skipped."""
+        if self._probabilities.progress(default=-1) >= batch_no:
+            return
+        arrived = checkpointed(pair_counts(views, "views"))
+        if self._probabilities.latest() is None:
+            changed = self._snapshot.describe(arrived)
+        else:
+            known = checkpointed(self._probabilities.read(lambda rows: restrict_to(rows, arrived, "customer_id")))
+            counts = known.select(*PAIR, F.col("product_view_count").alias("views")).union(arrived)
+            # Counts only ever rise, so a pair has changed exactly if their sum has.
+            total = sum(F.coalesce(name, F.lit(0)) for name in VIEW_COUNTS)
+            before = known.select(*PAIR, total.alias("total_before"))
+            changed = self._snapshot.describe(counts).join(before, PAIR, "left")
+            changed = changed.where(~total.eqNullSafe(F.col("total_before")))
+        scored = self._model.score(changed).select(*PAIR, *VIEW_COUNTS, "purchase_probability")
+        self._probabilities.upsert(scored, progress=batch_no)
