@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.sources.shop import COLUMNS
 
@@ -36,6 +37,25 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: object):
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def versions(folder: str | Path) -> list[str]:
+    """The versions of a stored result, finished or not."""
+    return sorted(path.name for path in Path(folder).glob("v*"))
+
+
+def unfinish(folder: str | Path) -> None:
+    """Make the newest version look as if its writer had been stopped just before the end."""
+    Path(folder, versions(folder)[-1], "_FINISHED.json").unlink()
+
+
 def keyed(rows: DataFrame, *key: str) -> Mapping:
     """The rows by their key, which must be unique."""
     collected = rows.collect()

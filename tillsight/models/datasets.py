@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillsight.defaults import AS_OF, CUTOFF, PAIR, SEED
 from tillsight.operators.cleaning import clean_catalogue
+from tillsight.operators.customers import accounts_of
 from tillsight.operators.features import (
     SPLIT,
     Evidence,
@@ -70,7 +71,6 @@ class FoldStore:
         made_with = {"origin": shop.origin, "fold_count": fold_count, "seed": seed}
         self.assignment = table.ensure(lambda: assign_folds(shop.labels_training, fold_count, seed), made_with=made_with)
         self.version = table.require("fold assignment").path
-        self._evidence = once(lambda: evidence_of(shop))
         self._behaviour = once(self._describe_behaviour)
 
     @classmethod
@@ -88,8 +88,10 @@ class FoldStore:
         made_with = [self.version, asdict(feature_set)]
         unfinished = [fold for fold, table in tables.items() if not table.is_current(made_with)]
         if unfinished:
-            spark, evidence = self._workspace.spark, self._evidence()
-            products, behaviour = concurrently(spark, [lambda: catalogue_features(evidence, feature_set), self._behaviour])
+            spark, evidence = self._workspace.spark, evidence_of(self._shop)
+            products, behaviour = concurrently(
+                spark, [lambda: checkpointed(catalogue_features(evidence, feature_set)), self._behaviour]
+            )
 
             def build(fold: int) -> None:
                 held_out = F.col("fold") == fold
@@ -106,8 +108,10 @@ class FoldStore:
 
     def _describe_behaviour(self) -> DataFrame:
         """The costly part of the features, which is the same for every fold and feature set."""
-        behaviour = self._evidence().behaviour_of(self._shop.labels_training)
-        return checkpointed(behaviour.join(self.assignment.select("customer_id", "fold"), "customer_id"))
+        evidence = evidence_of(self._shop)
+        folds = self.assignment.select("customer_id", "fold")
+        accounts = folds.join(accounts_of(evidence.customers), "customer_id", "left")
+        return checkpointed(pair_behaviour(self._shop.labels_training, evidence.activity, evidence.catalogue, accounts))
 
 
 @dataclass(frozen=True)
@@ -126,7 +130,7 @@ class FeatureSnapshot:
         """The inputs of the pairs in ``view_counts``, which must hold all ``views`` of its customers."""
         bought = restrict_to(self.units_bought, view_counts, "customer_id")
         activity = union_all([view_counts.select(*PAIR, "views"), bought])
-        return self.fitted.finish(pair_behaviour(None, activity, self.fitted.products, self.customers))
+        return self.fitted.finish(pair_behaviour(None, activity, self.fitted.products, accounts_of(self.customers)))
 
     def save(self, folder: str, made_with: object = None) -> None:
         spark, fitted = self.customers.sparkSession, self.fitted

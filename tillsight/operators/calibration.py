@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.defaults import LABEL
-from tillsight.operators.frames import broadcast_if_small
+from tillsight.operators.frames import broadcast_if_small, with_count_below
 from tillsight.operators.metrics import score_levels
 from tillsight.session import checkpointed
 
@@ -53,7 +53,7 @@ def sketched_quantile_bins(scored: DataFrame, by: Sequence[str], bins: int = QUA
     inner = F.percentile_approx("score", [k / bins for k in range(1, bins)], _SKETCH_ACCURACY)
     # A sketch can differ between runs, so the edges are fixed before they are used twice.
     edges = checkpointed(scored.groupBy(*by).agg(F.array_append(inner, F.max("score")).alias("edges")))
-    filled = _summarise(scored.join(broadcast_if_small(edges), list(by)), by, _bin_of(F.col("edges"), bins))
+    filled = _bin_at_edges(scored.join(broadcast_if_small(edges), list(by)), by, F.col("edges"), bins)
     every_bin = edges.select(*by, F.posexplode("edges").alias("index", "upper_edge")).select(
         *by, (F.col("index") + 1).alias("bin_no"), "upper_edge"
     )
@@ -62,7 +62,7 @@ def sketched_quantile_bins(scored: DataFrame, by: Sequence[str], bins: int = QUA
 
 def uniform_bins(scored: DataFrame, by: Sequence[str], bins: int = UNIFORM_BINS) -> DataFrame:
     """Calibration in right-closed bins of equal width; empty bins are omitted."""
-    return _summarise(scored, by, _bin_of(F.lit([k / bins for k in range(1, bins + 1)]), bins))
+    return _bin_at_edges(scored, by, F.lit([k / bins for k in range(1, bins + 1)]), bins)
 
 
 def percent_buckets(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -71,14 +71,10 @@ def percent_buckets(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return buckets.select(*by, F.col("bin_no").alias("score_percent"), "pair_count", "actual_rate")
 
 
-def _bin_of(upper_edges: Column, bins: int) -> Column:
-    """The first bin whose upper edge is at least the score, by binary search."""
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(upper_edges, below + step - 1) < F.col("score"), below + step).otherwise(below)
-
-    steps = [2**power for power in reversed(range(bins.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance) + 1
+def _bin_at_edges(scored: DataFrame, by: Sequence[str], upper_edges: Column, bins: int) -> DataFrame:
+    """A pair belongs to the first bin whose upper edge is at least its score."""
+    located = with_count_below(scored, "edges_below", upper_edges, bins, "score")
+    return _summarise(located, by, F.col("edges_below") + 1)
 
 
 def _summarise(scored: DataFrame, by: Sequence[str], bin_no: Column) -> DataFrame:

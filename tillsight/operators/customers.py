@@ -15,16 +15,21 @@ def median_birth_year(customers: DataFrame, train_pairs: DataFrame) -> int | Non
     return ranks.agg(quantile("year_of_birth", 0.5).cast("int")).first()[0]
 
 
+def accounts_of(customers: DataFrame) -> DataFrame:
+    """The customer table, marked so that a left join to it shows who is new."""
+    return customers.withColumn("new_customer", F.lit(False))
+
+
 def with_account(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the raw customer attributes, and ``new_customer`` for those who have none."""
-    known = customers.withColumn("new_customer", F.lit(False))
-    return rows.join(known, "customer_id", "left").fillna({"new_customer": True})
+    return rows.join(accounts_of(customers), "customer_id", "left").fillna({"new_customer": True})
 
 
 def fill_demographics(rows: DataFrame, median_year: int | None) -> DataFrame:
-    """Fill the gaps that ``with_account`` leaves; ``is_female`` becomes 1, -1, or 0 for unknown."""
+    """Fill the gaps that a join to the accounts leaves; ``is_female`` becomes 1, -1, or 0 for unknown."""
     return rows.withColumns(
         {
+            "new_customer": F.coalesce("new_customer", F.lit(True)),
             "is_female": ternary(F.col("is_female")),
             "year_of_birth": birth_year_or(median_year),
             "is_premier": F.coalesce("is_premier", F.lit(False)),

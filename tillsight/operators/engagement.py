@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.defaults import LABEL, PAIR
 from tillsight.functions.statistics import share_of_summary
-from tillsight.operators.items import pair_counts
+from tillsight.operators.frames import union_all
 
 CONVERSION_CAP = 10
 
@@ -32,4 +32,10 @@ def conversion_by_views(views: DataFrame, labels: DataFrame, cap: int = CONVERSI
 
 
 def _viewed_labels(views: DataFrame, labels: DataFrame) -> DataFrame:
-    return labels.join(pair_counts(views, "view_count"), PAIR)
+    """One aggregate over both tables does the counting and the joining, without a sort."""
+    return (
+        union_all([views.select(*PAIR), labels.select(*PAIR, LABEL)])
+        .groupBy(*PAIR)
+        .agg(F.count_if(F.isnull(LABEL)).alias("view_count"), F.max(LABEL).alias(LABEL))
+        .where((F.col("view_count") > 0) & F.isnotnull(LABEL))
+    )

@@ -12,6 +12,7 @@ It is assembled from three parts, so that nothing is computed more often than it
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,11 @@ from tillsight.functions.encoding import flag_names, one_hot
 from tillsight.functions.statistics import log_popularity, ratio_or_zero
 from tillsight.operators import catalogue as catalogue_ops
 from tillsight.operators.cleaning import history_of, with_days_on_site
-from tillsight.operators.customers import fill_demographics, median_birth_year, with_account
+from tillsight.operators.customers import accounts_of, fill_demographics, median_birth_year
 from tillsight.operators.embedding import component_names, embed_brands
-from tillsight.operators.frames import lookup, restrict_to, stack, union_all
+from tillsight.operators.frames import broadcast_if_small, lookup, restrict_to, union_all
 from tillsight.operators.items import LEVELS, item_buyers, on_sale_share, with_catalogue
-from tillsight.operators.totals import Total, summing, with_totals
+from tillsight.operators.totals import Total, with_totals
 from tillsight.session import checkpointed, concurrently
 
 SPLIT = "data_split"
@@ -46,6 +47,8 @@ _PRODUCT_SIMILARITY = (
 )
 # The columns that ``pair_behaviour`` adds for ``finish`` to use up.
 _BEHAVIOUR = {*_BASIC_INPUTS, "country"}
+# A product's inputs are 17 numbers, so this many take about 60 MB. More are joined by shuffle.
+_BROADCAST_PRODUCTS = 400_000
 
 
 @dataclass(frozen=True)
@@ -107,7 +110,7 @@ class Evidence:
         aged = with_days_on_site(catalogue, as_of).select(
             "product_id", "product_type", "brand", "price_pence", "on_sale", "days_on_site"
         )
-        return cls(customers, checkpointed(aged), history_of(purchases, cutoff), views)
+        return cls(customers, aged, history_of(purchases, cutoff), views)
 
     @property
     def activity(self) -> DataFrame:
@@ -117,7 +120,7 @@ class Evidence:
         )
 
     def behaviour_of(self, pairs: DataFrame | None) -> DataFrame:
-        return pair_behaviour(pairs, self.activity, self.catalogue, self.customers)
+        return pair_behaviour(pairs, self.activity, self.catalogue, accounts_of(self.customers))
 
 
 @dataclass(frozen=True)
@@ -131,7 +134,7 @@ class FittedFeatures:
 
     def finish(self, behaviour: DataFrame) -> DataFrame:
         """Turn rows of ``pair_behaviour`` into their pairs' own columns followed by the inputs."""
-        rows = behaviour.join(self.products.drop("product_type", "brand"), "product_id", "left")
+        rows = behaviour.join(self._product_inputs, "product_id", "left")
         inputs = one_hot(F.col("country"), "country", self.feature_set.countries)
         for level in LEVELS:
             buyers = F.coalesce(f"{level}_buyers", F.lit(0))
@@ -142,9 +145,15 @@ class FittedFeatures:
         own = [name for name in behaviour.columns if name not in _BEHAVIOUR]
         return fill_demographics(rows, self.median_birth_year).withColumns(inputs).select(*own, *self.feature_set.inputs)
 
+    @cached_property
+    def _product_inputs(self) -> DataFrame:
+        return broadcast_if_small(self.products.drop("product_type", "brand"), _BROADCAST_PRODUCTS)
 
-def pair_behaviour(pairs: DataFrame | None, activity: DataFrame, catalogue: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add to ``pairs`` their customer's view counts, affinities, totals and account.
+
+def pair_behaviour(
+    pairs: DataFrame | None, activity: DataFrame, catalogue: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """Add to distinct ``pairs`` their customer's view counts, affinities, totals and account.
 
     ``activity`` has any number of rows per pair, with counts of ``views`` and of ``units`` bought.
     Without ``pairs``, every viewed pair is described. Further columns of ``pairs`` are kept.
@@ -152,39 +161,44 @@ def pair_behaviour(pairs: DataFrame | None, activity: DataFrame, catalogue: Data
     All of these are sums over one customer's rows. The pairs are therefore mixed in with the
     activity and shuffled by customer once, instead of being joined to seven aggregates.
     """
-    own = PAIR if pairs is None else pairs.columns
-    mixed = activity if pairs is None else union_all([pairs.withColumn("_wanted", F.lit(True)), activity])
-    views, units = F.col("views"), F.col("units")
-    # From fine to coarse along the same columns, so that three of the four scopes share a sort.
-    scopes = {"product": ("product_type", "product_id"), "type": ("product_type",), "brand": ("brand",)}
+    further = [] if pairs is None else [name for name in pairs.columns if name not in PAIR]
+    mixed = activity.withColumn("_wanted", F.col("views") > 0 if pairs is None else F.lit(False))
+    if pairs is not None:
+        mixed = union_all([pairs.withColumn("_wanted", F.lit(True)), mixed])
+
+    def one_row_per_pair(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PAIR, "product_type", "brand", "on_sale").agg(
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(f"product_{name}") for name in ("views", "units")),
+            *(F.max(name).alias(name) for name in ("_wanted", *further)),
+        )
+
+    units, on_sale = F.col("product_units"), F.col("on_sale")
     totals = [
-        Total(f"{level}_{name}", value, within)
-        for level, within in scopes.items()
-        for name, value in (("views", views), ("units", units))
-    ] + [
+        *(
+            Total(f"{level}_{name}", F.col(f"product_{name}"), within=(LEVELS[level],))
+            for level in ("type", "brand")
+            for name in ("views", "units")
+        ),
         Total("total_purchases", units),
-        Total("on_sale_purchases", F.when(F.col("on_sale"), units).otherwise(0)),
-        Total("flagged_purchases", F.when(F.col("on_sale").isNotNull(), units).otherwise(0)),
+        Total("on_sale_purchases", F.when(on_sale, units).otherwise(0)),
+        Total("flagged_purchases", F.when(on_sale.isNotNull(), units).otherwise(0)),
     ]
     summed = with_totals(
-        with_catalogue(mixed.fillna(0, ["views", "units"]), catalogue, "on_sale"),
+        with_catalogue(mixed, catalogue, "on_sale"),
         ["customer_id"],
         [F.col("product_id")],
         totals,
-        combine=summing("views", "units"),
+        combine=one_row_per_pair,
         gauge=mixed,
+        attributes=accounts,
     )
 
-    columns = []
+    columns = [F.col("total_purchases"), F.coalesce(on_sale_share(), F.lit(0.0)).alias("on_sale_share")]
     for level, code in LEVELS.items():
         known, seen = F.col(code).isNotNull(), F.col(f"{level}_views")
         affinity = ratio_or_zero(F.when(known, F.col(f"{level}_units")), "total_purchases")
         columns += [F.when(known & (seen > 0), seen).alias(f"{level}_view_count"), affinity.alias(f"{level}_affinity")]
-    described = summed.where(views > 0 if pairs is None else F.col("_wanted")).select(
-        *own, *columns, "total_purchases", F.coalesce(on_sale_share(), F.lit(0.0)).alias("on_sale_share")
-    )
-    account = ["is_female", "year_of_birth", "is_premier", "country"]
-    return with_account(described, customers).select(*described.columns, *account, "new_customer")
+    return summed.where("_wanted").select(*PAIR, *further, *accounts.drop("customer_id").columns, *columns)
 
 
 def catalogue_features(evidence: Evidence, feature_set: FeatureSet) -> DataFrame:
@@ -200,7 +214,7 @@ def catalogue_features(evidence: Evidence, feature_set: FeatureSet) -> DataFrame
         return checkpointed(lookup(compared, shares, "brand"))
 
     compared, embedding = concurrently(products.sparkSession, [compare, lambda: embed_brands(products)])
-    return checkpointed(lookup(compared, embedding, "brand"))
+    return lookup(compared, embedding, "brand")
 
 
 def fit_features(
@@ -236,11 +250,21 @@ def feature_table(
 
     The label is null in sets that have none.
     """
-    pairs = stack(
-        {name: rows.select(*(c for c in (*PAIR, LABEL) if c in rows.columns)) for name, rows in splits.items()}, SPLIT
+    # A pair may be in several sets. It is described once, with a column per set that holds its
+    # label as 0 or 1, or -1 for none, and is null if the pair is not in that set.
+    pairs = union_all(
+        rows.select(*PAIR, (F.col(LABEL).cast("int") if LABEL in rows.columns else F.lit(-1)).alias(f"_in_{name}"))
+        for name, rows in splits.items()
     )
     fitted, behaviour = concurrently(
         pairs.sparkSession,
         [lambda: fit_features(evidence, train_pairs, feature_set), lambda: evidence.behaviour_of(pairs)],
     )
-    return fitted.finish(behaviour)
+    memberships = F.array(*(F.struct(F.lit(name).alias(SPLIT), F.col(f"_in_{name}").alias(LABEL)) for name in splits))
+    label = F.col(LABEL)
+    return (
+        fitted.finish(behaviour)
+        .select("*", F.inline(memberships))
+        .where(label.isNotNull())
+        .select(SPLIT, *PAIR, F.when(label >= 0, label == 1).alias(LABEL), *feature_set.inputs)
+    )

@@ -51,6 +51,18 @@ def restrict_to(rows: DataFrame, population: DataFrame, *keys: str) -> DataFrame
     return lookup(rows, population.select(*keys).distinct(), keys, "left_semi")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, most: int = _BROADCAST_ROWS) -> DataFrame:
     """Count already computed rows and mark them for broadcast only if they are few."""
-    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def with_count_below(rows: DataFrame, name: str, ascending: Column, length: int, value: str) -> DataFrame:
+    """Add how many of the up to ``length`` entries of a sorted array are below column ``value``.
+
+    This is a binary search, unrolled so that it is compiled; array lambdas would be interpreted.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(length.bit_length())):
+        passed = F.get(ascending, F.col(name) + (2**power - 1)) < F.col(value)
+        rows = rows.withColumn(name, F.col(name) + F.when(passed, 2**power).otherwise(0))
+    return rows

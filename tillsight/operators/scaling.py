@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.statistics import spread, zscore
+from tillsight.functions.statistics import snap_to_zero, spread
 from tillsight.operators.frames import small_frame
 
 
@@ -27,16 +27,18 @@ class Scaling:
 
     @classmethod
     def fit(cls, train: DataFrame, inputs: Sequence[str]) -> "Scaling":
-        numbers = train.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in inputs))
-        return cls(numbers.agg(*(F.array(F.avg(name), spread(name)).alias(name) for name in inputs)).first().asDict())
+        # One narrow aggregate over all values runs far faster than a hundred aggregates side by side.
+        values = train.select(F.posexplode(F.array(*(F.expr(f"double(`{name}`)") for name in inputs))))
+        found = {index: moments for index, *moments in values.groupBy("pos").agg(F.avg("col"), spread("col")).collect()}
+        return cls({name: found.get(index, [None, None]) for index, name in enumerate(inputs)})
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {
-                name: zscore(F.col(name).cast("double"), F.lit(mean), F.lit(deviation))
-                for name, (mean, deviation) in self.moments.items()
-            }
-        )
+        def scaled(name: str, mean: float | None, deviation: float | None) -> Column:
+            if deviation is None:
+                return F.lit(None).cast("double")
+            return snap_to_zero((F.col(name).cast("double") - mean) * (1 / deviation))
+
+        return rows.withColumns({name: scaled(name, *moments) for name, moments in self.moments.items()})
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(name, *moments) for name, moments in self.moments.items()]

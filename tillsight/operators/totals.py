@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillsight.defaults import SEED
+from tillsight.operators.frames import with_count_below
 from tillsight.session import checkpointed, shuffle_partitions
 
 # Session setting: groups with fewer rows than this are never cut.
@@ -65,6 +66,7 @@ def with_totals(
     *,
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     gauge: DataFrame | None = None,
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``totals`` to ``rows``, which are read more than once and must be deterministic.
 
@@ -74,23 +76,25 @@ def with_totals(
 
     ``gauge`` is a cheaper frame with the same group and order columns, such as the input before a
     join, on which group sizes are estimated instead.
+
+    ``attributes``, with at most one row per group, are left-joined while rows are still grouped.
     """
     fingerprint = F.xxhash64(F.lit(SEED), *group)
     key = F.struct(fingerprint.alias("group"), *(part.alias(f"o{i}") for i, part in enumerate(order)))
     cuts = _find_cuts(rows if gauge is None else gauge, key)
-
-    def whole(part: DataFrame) -> DataFrame:
-        return _windowed(combine(part.repartition(*group) if group else part), group, order, totals)
-
-    def sliced(part: DataFrame) -> DataFrame:
-        return _sum_over_slices(checkpointed(_with_slice(combine(part), key, cuts)), group, order, totals)
-
     if cuts is None:
-        return whole(rows)
-    if not group:
-        return sliced(rows)
+        return _sum_whole_groups(rows, group, order, totals, combine, attributes)
+
     is_heavy = fingerprint.isin(cuts.heavy_groups)
-    return whole(rows.where(~is_heavy)).unionByName(sliced(rows.where(is_heavy)))
+    keyed = combine(rows.where(is_heavy)).withColumn(_KEY, key)
+    sliced = checkpointed(with_count_below(keyed, _SLICE, cuts.keys, cuts.size, _KEY).drop(_KEY))
+    heavy = _sum_over_slices(sliced, group, order, totals)
+    if not group:
+        return heavy
+    if attributes is not None:
+        # There are no more heavy groups than cuts.
+        heavy = heavy.join(F.broadcast(attributes.where(is_heavy)), list(group), "left")
+    return _sum_whole_groups(rows.where(~is_heavy), group, order, totals, combine, attributes).unionByName(heavy)
 
 
 def with_position(
@@ -165,15 +169,6 @@ def _find_cuts(rows: DataFrame, key: Column) -> _Cuts | None:
     return _Cuts(keys, len(found), sorted({cut.group for cut in found}))
 
 
-def _with_slice(rows: DataFrame, key: Column, cuts: _Cuts) -> DataFrame:
-    """Number slices by how many cuts lie at or before the row: a binary search, unrolled."""
-    rows = rows.withColumns({_KEY: key, _SLICE: F.lit(0)})
-    for power in reversed(range(cuts.size.bit_length())):
-        passed = F.get(cuts.keys, F.col(_SLICE) + (2**power - 1)) <= F.col(_KEY)
-        rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, 2**power).otherwise(0))
-    return rows.drop(_KEY)
-
-
 def _by_scope(totals: Sequence[Total]) -> Mapping[tuple[str, ...], list[Total]]:
     scopes: dict[tuple[str, ...], list[Total]] = {}
     for total in totals:
@@ -193,32 +188,44 @@ def _windowed(rows: DataFrame, group: Sequence[str], order: Sequence[Column], to
     return rows
 
 
+def _sum_whole_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    totals: Sequence[Total],
+    combine: Callable[[DataFrame], DataFrame],
+    attributes: DataFrame | None,
+) -> DataFrame:
+    summed = _windowed(combine(rows.repartition(*group) if group else rows), group, order, totals)
+    return summed if attributes is None else summed.join(attributes, list(group), "left")
+
+
 def _sum_over_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], totals: Sequence[Total]
 ) -> DataFrame:
-    result = _windowed(rows.repartition(*group, _SLICE), [*group, _SLICE], order, totals)
+    running = [total for total in totals if total.running]
+    # Dealing the slices out in turn loads tasks more evenly than hashing so few of them would.
+    dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), F.col(_SLICE)) if running else rows
+    result = _windowed(dealt, [_SLICE, *group], order, running)
     for within, scoped in _by_scope(totals).items():
-        keys = [*group, *within, _SLICE]
-        carried = _other_slices(rows, [*group, *within], scoped)
+        carried = _carried_into_slices(rows, [*group, *within], scoped)
         # Without a finer scope there is one row per slice, so at most a few times _MAX_SLICES.
         carried = carried if within else F.broadcast(carried)
-        result = (
-            result.join(carried, [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in keys])
-            .withColumns({total.name: F.col(total.name) + F.col(f"_carried_{total.name}") for total in scoped})
-            .drop(*carried.columns)
-        )
+        same_slice = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in (*group, *within, _SLICE)]
+        sums = {t.name: F.col(f"_carried_{t.name}") + (F.col(t.name) if t.running else 0) for t in scoped}
+        result = result.join(carried, same_slice, "left").withColumns(sums).drop(*carried.columns)
     return result.drop(_SLICE)
 
 
-def _other_slices(rows: DataFrame, scope: Sequence[str], totals: Sequence[Total]) -> DataFrame:
-    """Per scope and slice, what the earlier slices add to a running total, or all others to a plain one."""
+def _carried_into_slices(rows: DataFrame, scope: Sequence[str], totals: Sequence[Total]) -> DataFrame:
+    """Per scope and slice: the sum of the earlier slices for a running total, of all for any other."""
     sums = rows.groupBy(*scope, _SLICE).agg(*(F.sum(total.value).alias(total.name) for total in totals))
     so_far = Window.partitionBy(*scope).orderBy(_SLICE)
     everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = sums.withColumns(
         {
-            total.name: F.sum(total.name).over(so_far if total.running else everything) - F.col(total.name)
-            for total in totals
+            t.name: F.sum(t.name).over(so_far) - F.col(t.name) if t.running else F.sum(t.name).over(everything)
+            for t in totals
         }
     )
     return carried.toDF(*(f"_carried_{name}" for name in carried.columns))

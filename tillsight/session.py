@@ -12,13 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-_FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _CONCURRENT_ACTIONS = 6
 
+# Settings that the jobs' plans count on and that a running session can still take.
+_TUNING = {
+    # Split a hot join key even when an aggregate on that key follows the join.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, and wide feature rows would generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 RECOMMENDED_SETTINGS = {
+    **_TUNING,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    _FORCE_SKEW_JOIN: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming view counts never expire, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,13 +46,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even when an aggregate on that key follows the join.
-
-    A value that the user has set is left alone.
-    """
-    if spark.conf.get(_FORCE_SKEW_JOIN, None) is None:
-        spark.conf.set(_FORCE_SKEW_JOIN, "true")
+def tune_session(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the two settings above, unless the user has set them."""
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.session import split_skewed_joins
+from tillsight.session import tune_session
 
 INTERACTIONS = ("view_only", "image_zoom", "photo_swipes", "video_plays", "size_checks")
 
@@ -61,7 +61,7 @@ class Shop:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Shop":
         """The tables stored in ``data_dir`` as ``<name>.parquet``, each a file or a folder."""
-        split_skewed_joins(spark)
+        tune_session(spark)
 
         def read(name: str) -> DataFrame:
             return spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")

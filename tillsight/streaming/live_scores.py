@@ -26,14 +26,14 @@ class LiveScores:
 
     def __init__(self, workspace: Workspace, model_dir: str, snapshot_dir: str):
         spark = workspace.spark
-        self._workspace = workspace
+        self._checkpoint_dir = workspace.folder("live_probabilities_checkpoint")
         self._model, self._snapshot = concurrently(
             spark, [lambda: PurchaseModel.load(spark, model_dir), lambda: FeatureSnapshot.load(spark, snapshot_dir)]
         )
         self._probabilities = KeyedTable(spark, workspace.folder("live_probabilities"), PAIR)
 
     def start(self, views: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(views, self.apply_batch, self._workspace, interval)
+        return start_batches(views, self.apply_batch, self._checkpoint_dir, interval)
 
     def read(self) -> DataFrame:
         return self._probabilities.read()

@@ -23,12 +23,13 @@ class LiveSessions:
     """
 
     def __init__(self, workspace: Workspace, products: DataFrame, gap: timedelta = SESSION_GAP):
-        self._workspace, self._products, self._gap = workspace, products, gap
+        self._products, self._gap = products, gap
+        self._checkpoint_dir = workspace.folder("sessions_checkpoint")
         self._visits = AppendTable(workspace.spark, workspace.folder("visits"))
         self._sessions = KeyedTable(workspace.spark, workspace.folder("sessions"), SESSION)
 
     def start(self, views: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(views, self.apply_batch, self._workspace, interval)
+        return start_batches(views, self.apply_batch, self._checkpoint_dir, interval)
 
     def read(self) -> DataFrame:
         return self._sessions.read()

@@ -20,7 +20,8 @@ class LiveViewCounts:
     """
 
     def __init__(self, workspace: Workspace, products: DataFrame):
-        self._workspace, self._products = workspace, products
+        self._products = products
+        self._checkpoint_dir = workspace.folder("view_counts_checkpoint")
         self._counts = KeyedTable(workspace.spark, workspace.folder("view_counts"), _KEY)
 
     def start(self, views: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -29,7 +30,7 @@ class LiveViewCounts:
             .groupBy(*_KEY)
             .agg(F.count("*").alias("view_count"), F.max("viewed_at").alias("last_viewed_at"))
         )
-        return start_batches(counts, self._counts.upsert, self._workspace, interval, "update")
+        return start_batches(counts, self._counts.upsert, self._checkpoint_dir, interval, "update")
 
     def read(self) -> DataFrame:
         return self._counts.read()
