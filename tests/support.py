@@ -1,5 +1,6 @@
 """Helpers for comparing Spark results with DuckDB SQL and with one another."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.sources.shop import COLUMNS
@@ -37,6 +39,18 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_csv_files(data_dir: str, folder: Path, tables: Iterable[str]) -> str:
+    """Write tables as CSV files with Python's own writer, their columns reversed."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for table in tables:
+        rows = pq.read_table(f"{data_dir}/{table}.parquet")
+        with open(folder / f"{table}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, rows.column_names[::-1])
+            writer.writeheader()
+            writer.writerows(rows.to_pylist())
+    return str(folder)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: object):
     spark.conf.set(name, str(value))

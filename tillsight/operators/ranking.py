@@ -44,14 +44,14 @@ def buyers_only(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def buyer_hits(scored: DataFrame, by: Sequence[str], places: int = TOP_PLACES) -> DataFrame:
     """Per buyer: the ``best_place`` of a bought product, and ``hit`` if that is within ``places``."""
-    best = F.min(F.when(F.col(LABEL), F.col("place")))
-    return _per_buyer(scored, by, best.alias("best_place"), (best <= places).alias("hit"))
+    buyers = _per_customer(scored, by).where(F.col("positive_count") > 0)
+    return buyers.withColumn("hit", F.col("best_place") <= places)
 
 
 def hit_rates(scored: DataFrame, by: Sequence[str], places: Sequence[int] = HIT_PLACES) -> DataFrame:
-    """Per set, ``hit_at_N``: the share of buyers who bought one of their top N products."""
+    """Per set, ``hit_at_N``: the share of buyers who bought one of their top N products; null without buyers."""
     rates = [F.avg((F.col("best_place") <= n).cast("int")).alias(f"hit_at_{n}") for n in places]
-    return buyer_hits(scored, by).groupBy(*by).agg(*rates)
+    return _per_customer(scored, by).groupBy(*by).agg(*rates)
 
 
 def hit_matrix(scored: DataFrame, by: Sequence[str], places: int = MATRIX_PLACES) -> DataFrame:
@@ -61,9 +61,8 @@ def hit_matrix(scored: DataFrame, by: Sequence[str], places: int = MATRIX_PLACES
     def outcome(place: Column) -> Column:
         return F.when(place > F.col("pair_count"), -1).otherwise(F.array_contains("bought_places", place).cast("int"))
 
-    return _per_buyer(scored, by, bought_places.alias("bought_places")).select(
-        *by, "customer_id", F.transform(F.sequence(F.lit(1), F.lit(places)), outcome).alias("hits")
-    )
+    buyers = _per_customer(scored, by, bought_places.alias("bought_places")).where(F.col("positive_count") > 0)
+    return buyers.select(*by, "customer_id", F.transform(F.sequence(F.lit(1), F.lit(places)), outcome).alias("hits"))
 
 
 def ranking_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -82,10 +81,10 @@ def _best_first() -> list[Column]:
     return [-F.col("score"), F.col("product_id")]
 
 
-def _per_buyer(scored: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
+def _per_customer(scored: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
+    best_place = F.min(F.when(F.col(LABEL), F.col("place"))).alias("best_place")
     return (
         with_place(scored, by)
         .groupBy(*by, "customer_id")
-        .agg(F.count("*").alias("pair_count"), F.count_if(LABEL).alias("positive_count"), *measures)
-        .where(F.col("positive_count") > 0)
+        .agg(F.count("*").alias("pair_count"), F.count_if(LABEL).alias("positive_count"), best_place, *measures)
     )

@@ -132,7 +132,7 @@ CUSTOMER_HITS = f"{judged()} SELECT * EXCLUDE (avg_precision), best_place <= 3 A
 
 HIT_RATES = f"""{judged()}
 SELECT model_name, {", ".join(f"avg((best_place <= {n})::INT) AS hit_at_{n}" for n in (1, 2, 3, 5, 10))}
-FROM shopper WHERE positive_count > 0 GROUP BY ALL
+FROM shopper GROUP BY ALL
 """
 
 _GENDER = "CASE WHEN is_female THEN 'female' WHEN NOT is_female THEN 'male' END"
