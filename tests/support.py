@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,12 @@ def keyed(rows: DataFrame, *key: str) -> Mapping:
     return by_key
 
 
+def average_precision_of(rows: pd.DataFrame) -> float:
+    """The definition: over bought pairs, the mean bought share among pairs scoring at least as high."""
+    scores, bought = rows.score.to_numpy(), rows.purchased.to_numpy()
+    return sum(bought[scores >= score].mean() for score in scores[bought]) / bought.sum()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any row order; doubles may differ in the last digits."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))

@@ -7,6 +7,8 @@ import pytest
 
 from tillsight import cli
 from tillsight.models import learners, search
+from tillsight.models.training import Recipe
+from tillsight.plans import quick
 
 
 def arguments(command: str) -> dict:
@@ -32,10 +34,16 @@ def test_models_are_full_size_unless_asked_otherwise():
     assert arguments("raw_files_to_submission raw work")["learner"] == learners.SUBMISSION_TREES
     assert arguments("compare_classifiers data")["learners"] == learners.COMPARED_LEARNERS
     assert arguments("resumable_random_search data --resume")["trial_count"] == search.TRIAL_COUNT
-    quick = arguments("train_and_score_pairs data --quick --max-depth 2")["learner"]
-    assert quick == replace(learners.QUICK_TREES, max_depth=2)
+    small = arguments("train_and_score_pairs data --quick --max-depth 2")["learner"]
+    assert small == replace(quick.TREES, max_depth=2)
+
+
+def test_recipes_keep_the_defaults_of_their_job_unless_overridden():
     recipe = arguments("cross_validate_model data --resampler smote --scale --drop on_sale")["recipe"]
-    assert (recipe.learner.tree_count, recipe.resampler, recipe.scale, recipe.drop) == (100, "smote", True, ("on_sale",))
+    assert recipe == Recipe(learners.BoostedTrees(tree_count=100), "smote", scale=True, drop=("on_sale",))
+    assert arguments("cross_validate_model data --quick")["recipe"] == Recipe(quick.TREES)
+    searched = arguments("resumable_random_search data --seed 7")["recipe"]
+    assert searched == Recipe(learners.BoostedTrees(seed=7), "undersample", seed=7)
 
 
 def test_a_result_is_shown_or_written(spark, awkward_dir, tmp_path, capsys):

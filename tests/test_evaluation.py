@@ -57,9 +57,11 @@ def test_baselines_equal_the_general_metric_on_their_scores(spark, request, tabl
 
 
 def test_fold_baselines_add_up_to_the_overall_ones(spark, small_dir):
-    overall, folds = evaluation.dummy_baselines(spark, small_dir).first(), evaluation.fold_baselines(spark, small_dir).collect()
+    overall = evaluation.dummy_baselines(spark, small_dir).first()
+    folds = evaluation.fold_baselines(spark, small_dir).collect()
     assert sum(fold.buyers for fold in folds) == overall.buyers
-    assert sum(fold.buyers * fold.random_mean_ap for fold in folds) == pytest.approx(overall.buyers * overall.random_mean_ap)
+    pooled = sum(fold.buyers * fold.random_mean_ap for fold in folds) / overall.buyers
+    assert pooled == pytest.approx(overall.random_mean_ap)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -74,7 +76,8 @@ def test_sketched_bins_have_close_edges_and_exact_counts(spark, request, tables)
         for k in range(1, 101):
             found, target, error = bins[model, k], k * len(scores) / 100, 0.001 * len(scores) + 1
             assert previous <= found.upper_edge and found.upper_edge in scores
-            assert bisect_left(scores, found.upper_edge) - error <= target <= bisect_right(scores, found.upper_edge) + error
+            edge = found.upper_edge
+            assert bisect_left(scores, edge) - error <= target <= bisect_right(scores, edge) + error
             inside = rows[(rows.score > previous) & (rows.score <= found.upper_edge)]
             assert (found.pair_count, found.positive_count) == (len(inside), inside.bought.sum())
             assert found.mean_score == (pytest.approx(inside.score.mean()) if len(inside) else None)
@@ -91,7 +94,8 @@ def test_top_products_are_trimmed_before_the_shuffle_or_else_sliced(spark, awkwa
 
 def test_written_predictions_are_analysed(spark, awkward_dir, workspace, tmp_path):
     path = write_csv_files(awkward_dir, tmp_path / "csv", ["logged_scores"])
-    report = keyed(evaluation.analyse_test_predictions(spark, awkward_dir, path, workspace.path), "model_name", "metric")
+    analysis = evaluation.analyse_test_predictions(spark, awkward_dir, path, workspace.path)
+    report = keyed(analysis, "model_name", "metric")
     value = {key: row.metric_value for key, row in report.items()}
     expected = run_sql(awkward_dir, evaluation_sql.METRIC_REPORT).to_pylist()
 

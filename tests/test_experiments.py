@@ -4,19 +4,20 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import assert_same_rows, keyed, unfinish, versions
+from tests.support import assert_same_rows, average_precision_of, keyed, unfinish, versions
 from tillsight.models import search
-from tillsight.models.learners import QUICK_LEARNERS, BoostedTrees
+from tillsight.models.learners import BoostedTrees
 from tillsight.models.purchase_model import PurchaseModel
 from tillsight.models.training import Recipe
+from tillsight.operators.frames import union_all
 from tillsight.operators.metrics import COUNTS, METRICS
 from tillsight.operators.rebalancing import ClassBalance
-from tillsight.plans import modelling
-from tillsight.sources.increments import AppendTable
+from tillsight.plans import modelling, quick
 from tillsight.sources.shop import Shop
 from tillsight.sources.store import Workspace
 
-RECIPE = Recipe(BoostedTrees(tree_count=3, max_depth=3))
+TREES = BoostedTrees(tree_count=3, max_depth=3)
+RECIPE = Recipe(TREES)
 GRID = {"tree_count": (1, 2), "max_depth": (1, 2, 3), "learning_rate": (0.1, 0.3)}
 
 
@@ -39,12 +40,6 @@ def beats_chance(row):
     return row.avg_precision > 1.3 * row.positive_count / row.pair_count
 
 
-def average_precision(rows):
-    """The definition, on a pandas frame."""
-    scores, bought = rows.score.to_numpy(), rows.purchased.to_numpy()
-    return sum(bought[scores >= score].mean() for score in scores[bought]) / bought.sum()
-
-
 def test_cross_validation_holds_customers_out_and_reports_its_stored_scores(spark, medium_dir, shared, totals):
     report = keyed(modelling.cross_validate_model(spark, medium_dir, shared.path, RECIPE), "fold", "data_split")
     assert summed(*(report[fold, "valid"] for fold in range(3))) == totals
@@ -56,9 +51,10 @@ def test_cross_validation_holds_customers_out_and_reports_its_stored_scores(spar
 
         splits = dict(list(run.table("scores").read().toPandas().groupby("data_split")))
         assert set(splits["train"].customer_id).isdisjoint(splits["valid"].customer_id)
-        buyers = [average_precision(rows) for _, rows in splits["valid"].groupby("customer_id") if rows.purchased.any()]
+        customers = splits["valid"].groupby("customer_id")
+        buyers = [average_precision_of(rows) for _, rows in customers if rows.purchased.any()]
         assert report[fold, "valid"].mean_ap == pytest.approx(sum(buyers) / len(buyers))
-        assert report[fold, "valid"].avg_precision == pytest.approx(average_precision(splits["valid"]))
+        assert report[fold, "valid"].avg_precision == pytest.approx(average_precision_of(splits["valid"]))
     assert all(row.seconds > 0 for row in shared.table("cross_validation/metrics").read().collect())
 
 
@@ -79,7 +75,7 @@ def test_feature_sets_are_compared_on_the_same_folds(spark, medium_dir, shared,
 
 
 def test_four_learners_see_the_same_rows(spark, medium_dir, shared, totals):
-    learners = {name: replace(learner, tree_count=5, max_depth=4) for name, learner in QUICK_LEARNERS.items()}
+    learners = {name: replace(learner, tree_count=5, max_depth=4) for name, learner in quick.LEARNERS.items()}
     report = keyed(modelling.compare_classifiers(spark, medium_dir, shared.path, learners), "learner", "data_split")
     cells = shared.table("learners/confusion_matrices").read().toPandas().groupby(["learner", "data_split"]).pair_count
     assert dict(cells.sum()) == {key: row.pair_count for key, row in report.items()}
@@ -89,7 +85,7 @@ def test_four_learners_see_the_same_rows(spark, medium_dir, shared, totals):
 
 
 def test_only_training_rows_are_rebalanced(spark, medium_dir, shared):
-    report = keyed(modelling.compare_resamplers(spark, medium_dir, shared.path, RECIPE), "sampler", "data_split")
+    report = keyed(modelling.compare_resamplers(spark, medium_dir, shared.path, TREES), "sampler", "data_split")
     size, p = summed(report["none", "train"])
     n = size - p
     expected = {"oversample": [2 * n, n], "undersample": [2 * p, p], "smote": [2 * n, n]}
@@ -99,20 +95,21 @@ def test_only_training_rows_are_rebalanced(spark, medium_dir, shared):
 
 
 def test_correction_repairs_the_overprediction_of_an_undersampled_model(spark, medium_dir, shared):
-    bins = modelling.calibration_study(spark, medium_dir, shared.path).orderBy("bin_no").toPandas()
+    bins = quick.calibration_study(spark, medium_dir, shared.path).orderBy("bin_no").toPandas()
     valid = shared.table("calibration/scores").read().where("data_split = 'valid'").toPandas()
     assert (bins.pair_count.sum(), bins.positive_count.sum()) == (len(valid), valid.purchased.sum())
     assert bins.mean_raw_score.is_monotonic_increasing and bins.mean_corrected_score.is_monotonic_increasing
 
     raw, corrected, actual = (
-        (bins[name] * bins.pair_count).sum() / len(valid) for name in ("mean_raw_score", "mean_corrected_score", "actual_rate")
+        (bins[name] * bins.pair_count).sum() / len(valid)
+        for name in ("mean_raw_score", "mean_corrected_score", "actual_rate")
     )
     assert corrected == pytest.approx(valid.purchase_probability.mean())
     assert abs(corrected - actual) < abs(raw - actual) / 10
 
 
 def test_extending_stores_a_second_model_and_measures_both(spark, medium_dir, shared):
-    report = keyed(modelling.extend_boosted_model(spark, medium_dir, shared.path, RECIPE.learner), "model_stage")
+    report = keyed(modelling.extend_boosted_model(spark, medium_dir, shared.path, TREES), "model_stage")
     base, extended = (PurchaseModel.load(spark, shared.folder(f"{stage}_model")) for stage in ("base", "extended"))
     assert extended.classifier.toDebugString == base.classifier.toDebugString
     assert (len(base.extensions), len(extended.extensions)) == (0, 1)
@@ -135,17 +132,18 @@ def test_a_stopped_search_resumes_without_refitting(spark, medium_dir, shared):
     with pytest.raises(FileNotFoundError, match="No finished trial"):
         run(2, resume=True)
     unbroken = run(2).drop("place").toArrow()
-    unfinish(shared.folder("search/trials"))
+    unfinish(shared.folder("search/trial_1/result"))
     board = run(3, resume=True)
 
     assert [len(versions(shared.folder(f"search/trial_{number}/metrics"))) for number in range(3)] == [1, 2, 1]
     assert_same_rows(board.where("trial_no < 2").drop("place"), unbroken)
-    stored = AppendTable(spark, shared.folder("search/trials")).read().where("data_split = 'valid'").toPandas()
-    means = stored.groupby("trial_no").mean_ap.mean()
+    stored = union_all(shared.table(f"search/trial_{number}/result").read() for number in range(3))
+    means = stored.where("data_split = 'valid'").toPandas().groupby("trial_no").mean_ap.mean()
     rows = board.orderBy("place").collect()
     assert [row.trial_no for row in rows] == sorted(range(3), key=lambda number: (-means[number], number))
     for row in rows:
         assert row.valid_mean_ap == round(means[row.trial_no], 4)
-        assert BoostedTrees(row.tree_count, row.max_depth, row.learning_rate) == search.draw_settings(GRID, 3)[row.trial_no]
+        drawn = search.draw_settings(GRID, 3)[row.trial_no]
+        assert BoostedTrees(row.tree_count, row.max_depth, row.learning_rate) == drawn
     with pytest.raises(ValueError, match="another grid, seed or data"):
-        run(3, seed=1)
+        run(3, recipe=replace(search.SEARCH_RECIPE, seed=1))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.awkward_shop import awkward_rows
 from tests.support import assert_same_rows, keyed, run_sql, unfinish, versions, write_tables
 from tillsight.defaults import CUTOFF, PAIR
-from tillsight.models.datasets import FoldStore, split_of
+from tillsight.models.datasets import FoldStore, split_of, stored_features
 from tillsight.operators.correlations import pairwise_correlations
 from tillsight.operators.embedding import component_names
 from tillsight.operators.features import IMPROVED, INITIAL
@@ -19,6 +19,7 @@ from tillsight.operators.frames import small_frame
 from tillsight.operators.items import estimated_audience
 from tillsight.operators.scaling import Scaling
 from tillsight.plans import exploration, features, features_sql, loading
+from tillsight.sources.shop import Shop
 
 WORKED_EXAMPLE = {
     "customers": [
@@ -79,7 +80,12 @@ def test_values_worked_out_by_hand(spark, tmp_path):
             "brand_female_share": 0.8,
             "type_spend": -0.547510,
         },
-        (2, 14): {"product_log_popularity": -0.602060, "price_to_type": 0, "type_price_index": 1.154195, "type_spend": 0},
+        (2, 14): {
+            "product_log_popularity": -0.602060,
+            "price_to_type": 0,
+            "type_price_index": 1.154195,
+            "type_spend": 0,
+        },
         (9, 13): {"is_female": 0, "year_of_birth": 1987, "country_unknown": True, "brand_female_share": 0},
     }
     for pair, values in expected.items():
@@ -113,6 +119,20 @@ def test_stored_features_and_their_scaling_are_reused(spark, awkward_dir, worksp
     assert_same_rows(Scaling.from_frame(workspace.table("scaling").read()).apply(unscaled), scaled)
 
 
+def test_stored_features_are_rebuilt_when_a_table_changes(spark, workspace, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", **WORKED_EXAMPLE)
+    features.build_initial_features(spark, data_dir, workspace.path)
+    write_tables(tmp_path / "tables", **WORKED_EXAMPLE | {"labels_predict": [(4, 10, None), (4, 12, None)]})
+    rebuilt = features.build_initial_features(spark, data_dir, workspace.path)
+    assert set(keyed(split_of(rebuilt, "predict"), *PAIR)) == {(4, 10), (4, 12)}
+
+
+def test_training_features_need_no_pairs_to_predict(spark, workspace, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", **WORKED_EXAMPLE)
+    (tmp_path / "tables" / "labels_predict.parquet").unlink()
+    assert stored_features(Shop.open(spark, data_dir), workspace, INITIAL, ["train"]).count() == 6
+
+
 def test_each_fold_is_fitted_on_its_own_train_customers(spark, awkward_dir, awkward_shop, workspace, tmp_path):
     summary = features.build_fold_datasets(spark, awkward_dir, workspace.path)
     unfinish(workspace.folder("folds_improved/fold_1"))
@@ -138,7 +158,8 @@ def test_each_fold_is_fitted_on_its_own_train_customers(spark, awkward_dir, awkw
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_the_brand_embedding_matches_a_numpy_decomposition(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    profile = run_sql(data_dir, features_sql.BRAND_TYPE_PROFILE).to_pandas().pivot(index="brand", columns="product_type")
+    cells = run_sql(data_dir, features_sql.BRAND_TYPE_PROFILE).to_pandas()
+    profile = cells.pivot(index="brand", columns="product_type")
     centred = profile.to_numpy() - profile.to_numpy().mean(axis=0)
     components = np.linalg.svd(centred)[2][:5]
     components *= np.sign(components[range(5), np.abs(components).argmax(axis=1)])[:, None]
@@ -166,15 +187,18 @@ def test_components_without_variance_are_zero(spark, tmp_path, products, varying
 
 
 def test_small_audiences_are_exact(spark, awkward_dir):
-    assert_same_rows(features.approx_item_audience(spark, awkward_dir), run_sql(awkward_dir, features_sql.EXACT_ITEM_AUDIENCE))
+    exact = run_sql(awkward_dir, features_sql.EXACT_ITEM_AUDIENCE)
+    assert_same_rows(features.approx_item_audience(spark, awkward_dir), exact)
 
 
 def test_large_audiences_are_close_and_ignore_repeats(spark, awkward_shop):
     views = spark.range(200_000).select(F.col("id").alias("customer_id"), (10 + F.col("id") % 2).alias("product_id"))
     estimate = estimated_audience(views, views.limit(0), awkward_shop.products)
     for row in estimate.collect():
-        assert (row.viewers, row.buyers) == (pytest.approx(100_000 if row.item_level == "product" else 200_000, rel=0.05), 0)
-    assert_same_rows(estimated_audience(views.union(views).repartition(5), views.limit(0), awkward_shop.products), estimate)
+        viewers = 100_000 if row.item_level == "product" else 200_000
+        assert (row.viewers, row.buyers) == (pytest.approx(viewers, rel=0.05), 0)
+    repeated = views.union(views).repartition(5)
+    assert_same_rows(estimated_audience(repeated, views.limit(0), awkward_shop.products), estimate)
 
 
 def assert_correlations_match_pandas(found, table):
@@ -201,4 +225,5 @@ def test_correlations_cope_with_nulls_constants_and_large_offsets(spark, size):
     # ``partly`` varies, but not over the rows where ``sparse`` is present.
     rows = [(1e9 + i, 0.1, None, i * i if i % 3 == 0 else None, 0.3 if i % 3 == 0 else i) for i in range(size)]
     table = small_frame(spark, rows, "large double, constant double, absent double, sparse double, partly double")
-    assert_correlations_match_pandas(keyed(pairwise_correlations(table, table.columns), "feature_a", "feature_b"), table)
+    found = keyed(pairwise_correlations(table, table.columns), "feature_a", "feature_b")
+    assert_correlations_match_pandas(found, table)

@@ -28,8 +28,13 @@ def test_pence_are_exact(spark):
 
 
 def test_only_real_times_in_the_exact_format_are_parsed(spark):
-    good = {"2016-02-29 23:59:59": datetime(2016, 2, 29, 23, 59, 59), "2016-10-16 00:30:00.5": datetime(2016, 10, 16, 0, 30, 0, 500_000)}
-    bad = ["2017-02-29 00:00:00", "2017-01-01", "2017-01-01T00:00:00", " 2017-01-01 00:00:00", "2017-01-01 00:00:60", "\\N", ""]
+    good = {
+        "2016-02-29 23:59:59": datetime(2016, 2, 29, 23, 59, 59),
+        "2016-10-16 00:30:00.5": datetime(2016, 10, 16, 0, 30, 0, 500_000),
+    }
+    # Made up for the test: times that are impossible, incomplete or padded.
+    bad = ["2017-02-29 00:00:00", "2017-01-01 00:00:60", "2017-01-01", "2017-01-01T00:00:00", " 2017-01-01 00:00:00"]
+    bad += ["\\N", ""]
     assert applied(spark, parse_time, "string", [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
 
@@ -41,7 +46,8 @@ def test_digits_must_fit_their_type(spark):
 def test_csv_fields_invert_the_standard_writer(spark):
     chance = random.Random(3)
     records = [
-        ["".join(chance.choices('a,"\\ é', k=chance.randrange(5))) for _ in range(chance.randint(1, 6))] for _ in range(500)
+        ["".join(chance.choices('a,"\\ é', k=chance.randrange(5))) for _ in range(chance.randint(1, 6))]
+        for _ in range(500)
     ] + [['",' * 50_000, ""]]
     text = io.StringIO()
     csv.writer(text).writerows(records)
@@ -50,7 +56,8 @@ def test_csv_fields_invert_the_standard_writer(spark):
 
 
 def test_days_are_rounded_down(spark):
-    times = [datetime(2016, 12, 1), datetime(2017, 1, 31, 12), datetime(2017, 2, 1), datetime(2017, 2, 1, 23, 59, 59, 999_999)]
+    last_moment = datetime(2017, 2, 1, 23, 59, 59, 999_999)
+    times = [datetime(2016, 12, 1), datetime(2017, 1, 31, 12), datetime(2017, 2, 1), last_moment]
     assert applied(spark, lambda time: days_since(time, date(2017, 2, 1)), "timestamp_ntz", times) == [-62, -1, 0, 0]
 
 
@@ -68,12 +75,13 @@ def test_categories_may_not_share_a_flag():
 
 
 def test_prior_correction(spark):
-    corrected = applied(spark, lambda s: correct_prior(s, true_prior=0.02, sampled_prior=0.5), "double", [0, 0.5, 0.9, 1])
+    scores = [0, 0.5, 0.9, 1]
+    corrected = applied(spark, lambda s: correct_prior(s, true_prior=0.02, sampled_prior=0.5), "double", scores)
     assert corrected == pytest.approx([0, 0.02, 0.155172, 1], abs=1e-6)
 
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
-    draws = spark.range(50_000).select("id", random_fraction(42, "a", "id").alias("a"), random_fraction(42, "b", "id").alias("b"))
+    draws = spark.range(50_000).withColumns({purpose: random_fraction(42, purpose, "id") for purpose in "ab"})
     mean, variance, *correlations = draws.agg(F.avg("a"), F.variance("a"), F.corr("a", "b"), F.corr("a", "id")).first()
     assert (mean, variance) == pytest.approx((1 / 2, 1 / 12), abs=0.005)
     assert correlations == pytest.approx([0, 0], abs=0.02)

@@ -41,6 +41,14 @@ def test_staging_keeps_every_value_and_resumes(spark, awkward_dir, raw_dir, tmp_
     assert tuple(profile["customers", "is_female"])[2:] == (14, 2, 2)
 
 
+def test_only_a_raw_file_that_changed_is_staged_again(spark, raw_dir, tmp_path):
+    staged_dir = tmp_path / "staged"
+    stage_tables(spark, raw_dir, staged_dir)
+    Path(raw_dir, "labels_training.csv").write_text("customer_id,product_id,purchased\n1,10,True\n")
+    assert stage_tables(spark, raw_dir, staged_dir).labels_training.collect() == [(1, 10, True)]
+    assert [len(versions(staged_dir / table)) for table in RAW_TABLES] == [1, 1, 1, 1, 2, 1]
+
+
 def test_staging_names_all_missing_files(spark, raw_dir, tmp_path):
     for table in ("products", "labels_predict"):
         Path(raw_dir, f"{table}.csv").unlink()
@@ -130,7 +138,8 @@ def test_narrowed_tables_widen_back_to_the_original(spark, awkward_dir, awkward_
     report = keyed(loading.compact_types(spark, awkward_dir, workspace.path), "table_name", "column_name")
     for name in {table for table, _ in report}:
         original, narrowed = money_in_pence(awkward_shop.table(name)), workspace.table(f"compact_{name}").read()
-        assert all(kind == report[name, column].narrow_type for column, kind in narrowed.dtypes if (name, column) in report)
+        kinds = {(name, column): kind for column, kind in narrowed.dtypes if (name, column) in report}
+        assert kinds == {column: report[column].narrow_type for column in kinds}
         assert_same_rows(narrowed.select(*(F.col(column).cast(kind) for column, kind in original.dtypes)), original)
 
 
@@ -154,7 +163,8 @@ def test_denormalising_reports_row_and_null_counts(spark, awkward_dir, workspace
     sizes = dict(workspace.table("denormalised_row_counts").read().collect())
     nulls = keyed(workspace.table("denormalised_null_counts").read(), "column_name")
     assert sizes["result"] == wide.num_rows > sizes["labels_training"]
-    assert {name: row.null_count for name, row in nulls.items()} == {name: wide[name].null_count for name in wide.column_names}
+    expected = {name: wide[name].null_count for name in wide.column_names}
+    assert {name: row.null_count for name, row in nulls.items()} == expected
 
 
 def test_a_timeline_can_be_narrowed(spark, awkward_dir):

@@ -4,11 +4,12 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, keyed, unfinish, versions, write_csv_files
+from tests.support import assert_same_rows, average_precision_of, keyed, unfinish, versions, write_csv_files
 from tillsight.defaults import PAIR
 from tillsight.models.datasets import split_of
 from tillsight.models.learners import BoostedTrees, Forest
@@ -18,7 +19,7 @@ from tillsight.operators.features import IMPROVED
 from tillsight.operators.metrics import log_loss, roc_auc
 from tillsight.operators.outcomes import with_outcome
 from tillsight.operators.rebalancing import ClassBalance
-from tillsight.plans import evaluation, features, modelling
+from tillsight.plans import evaluation, features, modelling, quick
 from tillsight.session import checkpointed
 from tillsight.sources.csv_files import read_predictions
 from tillsight.sources.shop import Shop
@@ -34,7 +35,8 @@ def learnable(spark, start, chance="0.02 + 0.4 * int(x > 0.7)"):
     draw = "pmod(xxhash64(id, '{}'), 1000) / 1000"
     rows = spark.range(start, start + 6_000).selectExpr("id", f"{draw.format('x')} AS x", f"{draw.format('y')} AS y")
     purchased = f"{draw.format('luck')} < {chance} AS purchased"
-    return checkpointed(rows.selectExpr("id div 10 AS customer_id", "id AS product_id", "x", "y", "int(NULL) AS unknown", purchased))
+    ids = ["id div 10 AS customer_id", "id AS product_id"]
+    return checkpointed(rows.selectExpr(*ids, "x", "y", "int(NULL) AS unknown", purchased))
 
 
 def auc_of(scored):
@@ -44,7 +46,7 @@ def auc_of(scored):
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir):
     workspace = Workspace(spark)
-    return workspace, modelling.train_and_score_pairs(spark, medium_dir, workspace.path)
+    return workspace, quick.train_and_score_pairs(spark, medium_dir, workspace.path)
 
 
 def test_the_final_model_ranks_unseen_customers_and_is_calibrated(spark, medium_dir, trained):
@@ -68,9 +70,37 @@ def test_a_stored_model_scores_exactly_as_before_without_training(spark, medium_
     assert len(versions(workspace.folder("model"))) == len(versions(workspace.folder("features_improved"))) == 1
 
 
+def test_customers_are_recommended_their_most_probable_products(spark, medium_dir, trained):
+    workspace, scored = trained
+    best_first = scored.toPandas().sort_values(["purchase_probability", "product_id"], ascending=[False, True])
+    best_first["place"] = best_first.groupby("customer_id").cumcount() + 1
+    found = quick.recommend_products(spark, medium_dir, workspace.path)
+    expected = best_first.query("place <= 3")[found.columns]
+    assert sorted(found.collect()) == sorted(expected.itertuples(index=False, name=None))
+
+
+def test_the_final_report_matches_brute_force_and_favours_the_model(spark, medium_dir, trained):
+    workspace, scored = trained
+    report = keyed(quick.final_model_report(spark, medium_dir, workspace.path), "scorer")
+    assert report["model"].mean_ap > report["view_count"].mean_ap > report["popularity"].mean_ap
+
+    judged = with_outcome(scored, Shop.open(spark, medium_dir).purchases).withColumnRenamed("raw_score", "score")
+    pairs = judged.toPandas().sort_values(["score", "product_id"], ascending=[False, True])
+    buyers = [rows for _, rows in pairs.groupby("customer_id") if rows.purchased.any()]
+    margins = np.subtract.outer(pairs.score[pairs.purchased].to_numpy(), pairs.score[~pairs.purchased].to_numpy())
+    expected = {
+        "pair_count": len(pairs),
+        "buyers": len(buyers),
+        "mean_ap": np.mean([average_precision_of(rows) for rows in buyers]),
+        "roc_auc": (1 + np.sign(margins).mean()) / 2,
+        "hit_at_3": np.mean([rows.purchased.head(3).any() for rows in buyers]),
+    }
+    assert {name: report["model"][name] for name in expected} == pytest.approx(expected)
+
+
 def test_split_counts_match_the_printed_trees(spark, medium_dir, trained):
     workspace, _ = trained
-    found = modelling.feature_importance(spark, medium_dir, workspace.path).orderBy("place").collect()
+    found = quick.feature_importance(spark, medium_dir, workspace.path).orderBy("place").collect()
     printed = PurchaseModel.load(spark, workspace.folder("model")).classifier.toDebugString
     expected = Counter(IMPROVED.inputs[int(index)] for index in re.findall(r"If \(feature (\d+)", printed))
 
@@ -99,7 +129,8 @@ def test_a_restart_from_raw_files_keeps_finished_stages(spark, awkward_dir, awkw
     assert_same_rows(modelling.raw_files_to_submission(spark, raw_dir, workspace.path, TINY_TREES), first)
     loaded = modelling.raw_files_to_submission(spark, raw_dir, workspace.path, model_dir=workspace.folder("model"))
     assert_same_rows(loaded, first)
-    assert [len(versions(workspace.folder(name))) for name in ("staged/products", "features_improved", "model")] == [1] * 3
+    for stage in ("staged/products", "features_improved", "model"):
+        assert len(versions(workspace.folder(stage))) == 1
 
     written = Path(workspace.folder("predictions"), versions(workspace.folder("predictions"))[-1])
     assert next(written.glob("*.csv")).read_text().startswith("customer_id,product_id,purchase_probability\n")
@@ -108,7 +139,7 @@ def test_a_restart_from_raw_files_keeps_finished_stages(spark, awkward_dir, awkw
 
 
 def assert_learns_and_survives_storage(spark, workspace, recipe):
-    model, held_out = train_model(learnable(spark, 0), INPUTS, recipe).model, learnable(spark, 10_000)
+    model, held_out = train_model(learnable(spark, 0), INPUTS, recipe), learnable(spark, 10_000)
     scored = model.score(held_out)
     assert auc_of(scored) > 0.8
     assert scored.agg(F.avg("purchase_probability")).first()[0] == pytest.approx(0.14, abs=0.03)
@@ -141,14 +172,14 @@ def test_any_classifier_and_resampler_can_be_plugged_in(spark, workspace):
 
 def test_training_does_not_depend_on_how_rows_are_laid_out(spark):
     rows = learnable(spark, 0)
-    first, second = (train_model(part, INPUTS, Recipe(TINY_TREES)).model for part in (rows, rows.repartition(5)))
+    first, second = (train_model(part, INPUTS, Recipe(TINY_TREES)) for part in (rows, rows.repartition(5)))
     assert_same_rows(first.score(rows), second.score(rows))
 
 
 @pytest.mark.parametrize("learner", [TINY_TREES, Forest(tree_count=2)])
 def test_training_without_any_purchase_still_gives_probabilities(spark, learner):
     rows = learnable(spark, 0, chance="0")
-    model = train_model(rows, INPUTS, Recipe(learner, "undersample")).model
+    model = train_model(rows, INPUTS, Recipe(learner, "undersample"))
     assert 0 <= model.score(rows).first().purchase_probability < 0.5
 
 
@@ -163,12 +194,13 @@ def test_mistaken_recipes_are_refused(spark):
 
 def test_added_trees_learn_a_new_pattern_and_keep_the_old_one(spark, workspace):
     drifted = "0.02 + 0.4 * int(x > 0.7) + 0.3 * int(y > 0.8)"
-    base = train_model(learnable(spark, 0), INPUTS, Recipe(TINY_TREES, "undersample")).model
+    base = train_model(learnable(spark, 0), INPUTS, Recipe(TINY_TREES, "undersample"))
     extended = extend_model(base, learnable(spark, 10_000, drifted), TINY_TREES)
     twice = extend_model(extended, learnable(spark, 20_000, drifted), TINY_TREES)
 
     held_out = learnable(spark, 30_000, drifted)
-    losses = [model.score(held_out).agg(log_loss("purchase_probability")).first()[0] for model in (base, extended, twice)]
+    loss = log_loss("purchase_probability")
+    losses = [model.score(held_out).agg(loss).first()[0] for model in (base, extended, twice)]
     assert losses[0] > losses[1] > losses[2]
     assert auc_of(twice.score(held_out)) > auc_of(base.score(held_out)) + 0.05
     assert twice.classifier is base.classifier

@@ -21,7 +21,8 @@ from tillsight.sources.deliveries import CustomerFeatureStore, ItemPopularitySto
 def deliveries(awkward_shop):
     """All deliveries, and two overlapping groups of them with the later days first."""
     everything = daily_deliveries(outcomes_of(awkward_shop.purchases))
-    return everything, everything.where(F.col("delivery") >= "2017-01-13"), everything.where(F.col("delivery") <= "2017-01-13")
+    day = F.col("delivery")
+    return everything, everything.where(day >= "2017-01-13"), everything.where(day <= "2017-01-13")
 
 
 def test_customer_features_absorb_deliveries_in_any_order(awkward_dir, awkward_shop, workspace, deliveries):

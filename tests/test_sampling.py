@@ -17,7 +17,8 @@ from tillsight.plans import sampling
 
 
 def labelled(spark, size, purchased="id % 10 = 0"):
-    return spark.range(size).selectExpr("id div 7 AS customer_id", "id AS product_id", f"{purchased} AS purchased", "-id AS extra")
+    columns = ["id div 7 AS customer_id", "id AS product_id", f"{purchased} AS purchased", "-id AS extra"]
+    return spark.range(size).selectExpr(*columns)
 
 
 def reshuffled(rows):
@@ -44,7 +45,8 @@ def test_folds_are_balanced_and_hold_every_customer_once(spark, request, workspa
     data_dir = request.getfixturevalue(tables)
     customers = keyed(sampling.assign_customer_folds(spark, data_dir, workspace.path), "customer_id").values()
     folds = keyed(sampling.fold_sizes(spark, data_dir, workspace.path), "fold")
-    assert sum(fold.pair_count for fold in folds.values()) == spark.read.parquet(f"{data_dir}/labels_training.parquet").count()
+    pair_count = spark.read.parquet(f"{data_dir}/labels_training.parquet").count()
+    assert sum(fold.pair_count for fold in folds.values()) == pair_count
     for name in ("pair_count", "positive_count"):
         assert_balanced([folds[fold][name] for fold in range(3)], [customer[name] for customer in customers])
     assert all(customer.fold_percent == folds[customer.fold].fold_percent for customer in customers)
@@ -53,7 +55,7 @@ def test_folds_are_balanced_and_hold_every_customer_once(spark, request, workspa
 def test_a_stored_assignment_remembers_its_number_of_folds(awkward_shop, workspace):
     stored = FoldStore(awkward_shop, workspace, fold_count=5, seed=1)
     reopened = FoldStore.reopen(awkward_shop, workspace)
-    assert (reopened.fold_count, reopened.version) == (5, stored.version)
+    assert (reopened.fold_count, reopened.origin) == (5, stored.origin)
 
 
 @pytest.mark.parametrize("customers", [0, 1, 3])

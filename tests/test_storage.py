@@ -2,7 +2,6 @@
 
 import random
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.support import unfinish, versions
 from tillsight.operators.frames import small_frame
-from tillsight.session import shared_folder
 from tillsight.sources.increments import AppendTable, KeyedTable
 from tillsight.sources.store import Workspace
 
@@ -30,7 +28,7 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, workspace):
     table = workspace.table("numbers")
     table.write(spark.range(3))
     with pytest.raises(PySparkException):
-        table.write(spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stop")).alias("id")))
+        table.write(spark.range(100).selectExpr("if(id < 90, id, raise_error('stop')) AS id"))
     assert table.read().count() == 3
     assert table.write(spark.range(4)).count() == 4
 
@@ -83,9 +81,3 @@ def test_fresh_workspaces_lie_in_the_configured_shared_folder(spark):
     first, second = Workspace(spark).path, Workspace(spark).path
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)

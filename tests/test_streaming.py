@@ -16,6 +16,8 @@ from tillsight.models.learners import BoostedTrees
 from tillsight.models.purchase_model import PurchaseModel
 from tillsight.models.serving import prepare_live_scoring
 from tillsight.operators.frames import small_frame
+from tillsight.operators.sessions import sessions_of, visits_of
+from tillsight.operators.totals import in_heavy_group
 from tillsight.plans import features
 from tillsight.plans.features_sql import items_of
 from tillsight.streaming import jobs
@@ -86,6 +88,12 @@ def test_sessions(spark, awkward_dir, workspace, tmp_path, unfinished):
     assert sorted(sessions.collect()) == brute_force_sessions(awkward_rows()["product_views"])
 
 
+def test_heavy_customers_get_the_same_sessions(awkward_shop, tiny_slices):
+    visits = visits_of(awkward_shop.views, awkward_shop.products)
+    assert 0 < visits.where(in_heavy_group(visits, ["customer_id"])).count() < visits.count()
+    assert sorted(sessions_of(visits).collect()) == brute_force_sessions(awkward_rows()["product_views"])
+
+
 def test_a_late_view_joins_two_sessions_and_leaves_others_unwritten(spark, awkward_shop, workspace):
     def at(minutes):
         return datetime(2017, 1, 5, 23, 10) + timedelta(minutes=minutes)
@@ -94,7 +102,8 @@ def test_a_late_view_joins_two_sessions_and_leaves_others_unwritten(spark, awkwa
     job.apply_batch(view_frame(spark, [(1, 12, at(0)), (1, 10, at(60)), (1, 19, at(500))]), 0)
     job.apply_batch(view_frame(spark, [(1, 19, at(30))]), 1)
     assert sorted(job.read().collect()) == [(1, at(0), at(60), 3, 3, "7"), (1, at(500), at(500), 1, 1, None)]
-    assert spark.read.parquet(workspace.folder("sessions/v000002")).count() == 2
+    written = spark.read.parquet(workspace.folder("sessions/v000002")).select("session_start", "_deleted")
+    assert sorted(written.collect()) == [(at(0), False), (at(0), True), (at(60), True)]
 
 
 def test_live_scores(spark, awkward_dir, awkward_shop, workspace, tmp_path):

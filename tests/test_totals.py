@@ -57,7 +57,8 @@ def test_positions_over_a_whole_table_have_no_gaps(spark, slice_rows):
 
 def test_quantiles_match_numpy(spark, slice_rows):
     chance = random.Random(2)
-    groups = {"one": [5.0], "two": [1.0, 4.0], "tied": [2.0] * 50 + [3.0], "many": [chance.random() for _ in range(301)]}
+    many = [chance.random() for _ in range(301)]
+    groups = {"one": [5.0], "two": [1.0, 4.0], "tied": [2.0] * 50 + [3.0], "many": many}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     probabilities = [0, 0.25, 0.5, 0.9, 1]
     ranks = value_ranks(small_frame(spark, rows, "name string, value double"), ["name"], "value")

@@ -12,9 +12,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.models import learners, search
-from tillsight.models.training import RESAMPLERS, Recipe
-from tillsight.plans import auditing, evaluation, exploration, features, loading, modelling, refreshing, sampling
+from tillsight.models.learners import BoostedTrees
+from tillsight.models.training import RESAMPLERS
+from tillsight.plans import auditing, evaluation, exploration, features, loading, modelling, quick, refreshing, sampling
 from tillsight.session import build_session
 from tillsight.streaming import jobs as streaming
 
@@ -26,7 +26,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # Parameters that describe a model. They are assembled from the model options, not typed in whole.
-_MODEL_PARAMETERS = {"learner", "learners", "recipe", "extension", "grid", "trial_count"}
+_MODEL_PARAMETERS = {"learner", "learners", "recipe", "grid", "trial_count", "extension"}
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -62,21 +62,20 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     parameters = _parameters(JOBS[options.job])
     arguments = {name: getattr(options, name) for name in parameters if name not in _MODEL_PARAMETERS}
 
-    def trees(full_size: learners.BoostedTrees) -> learners.Learner:
-        return _overridden(learners.QUICK_TREES if options.quick else full_size, options)
+    def sized(name: str, small: Any) -> Any:
+        return small if options.quick else parameters[name].default
 
     if "learner" in parameters:
-        default = parameters["learner"].default
-        arguments["learner"] = trees(learners.FINAL_TREES if default is learners.QUICK_TREES else default)
-    if "recipe" in parameters:
-        learner = trees(learners.BoostedTrees())
-        arguments["recipe"] = Recipe(learner, options.resampler, options.scale, tuple(options.drop))
+        arguments["learner"] = _overridden(sized("learner", quick.TREES), options)
     if "learners" in parameters:
-        chosen = learners.QUICK_LEARNERS if options.quick else learners.COMPARED_LEARNERS
+        chosen = sized("learners", quick.LEARNERS)
         arguments["learners"] = {name: _overridden(learner, options) for name, learner in chosen.items()}
+    if "recipe" in parameters:
+        recipe = sized("recipe", replace(parameters["recipe"].default, learner=quick.TREES))
+        arguments["recipe"] = replace(_overridden(recipe, options), learner=_overridden(recipe.learner, options))
     if "grid" in parameters:
-        arguments["grid"] = options.grid or (search.QUICK_GRID if options.quick else search.SEARCH_GRID)
-        arguments["trial_count"] = options.trials or (search.QUICK_TRIAL_COUNT if options.quick else search.TRIAL_COUNT)
+        arguments["grid"] = options.grid or sized("grid", quick.GRID)
+        arguments["trial_count"] = options.trials or sized("trial_count", quick.TRIAL_COUNT)
     return arguments
 
 
@@ -105,15 +104,19 @@ def _add_model_options(command: argparse.ArgumentParser, parameters: dict[str, i
     if "grid" in parameters:
         group.add_argument("--grid", type=json.loads, help='values to try, as JSON: {"max_depth": [2, 6]}')
         group.add_argument("--trials", type=int, help="how many settings to try")
-        return
-    for field in fields(learners.BoostedTrees):
-        group.add_argument("--" + field.name.replace("_", "-"), type=field.type)
+        group.add_argument("--seed", type=int)
+    else:
+        for field in fields(BoostedTrees):
+            group.add_argument("--" + field.name.replace("_", "-"), type=field.type)
     if "recipe" in parameters:
-        group.add_argument("--resampler", choices=RESAMPLERS, default="none")
+        group.add_argument("--resampler", choices=RESAMPLERS)
         group.add_argument("--scale", action="store_true", help="standardise the inputs")
-        group.add_argument("--drop", nargs="+", default=(), help="inputs to leave out")
+        group.add_argument("--drop", nargs="+", help="inputs to leave out")
+        group.add_argument("--positive-weight", type=float, help="the weight of a purchased pair; others weigh 1")
 
 
-def _overridden(learner: learners.Learner, options: argparse.Namespace) -> learners.Learner:
-    given = {field.name: getattr(options, field.name, None) for field in fields(learner)}
-    return replace(learner, **{name: value for name, value in given.items() if value is not None})
+def _overridden[Settings](settings: Settings, options: argparse.Namespace) -> Settings:
+    """A learner or a recipe with those of its fields replaced that were given as options."""
+    given = {field.name: getattr(options, field.name, None) for field in fields(settings)}
+    frozen = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+    return replace(settings, **{name: value for name, value in frozen.items() if value is not None})

@@ -1,6 +1,6 @@
 """Stored feature tables: for the final model, for cross-validation and for live scoring."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import partial
@@ -16,9 +16,9 @@ from tillsight.operators.features import (
     Evidence,
     FeatureSet,
     FittedFeatures,
+    TrainingStatistics,
     catalogue_features,
     feature_table,
-    fit_features,
     pair_behaviour,
 )
 from tillsight.operators.folds import FOLD_COUNT, assign_folds
@@ -28,6 +28,9 @@ from tillsight.session import checkpointed, concurrently, once
 from tillsight.sources.shop import Shop
 from tillsight.sources.store import VersionedFolder, Workspace
 
+# The tables from which training features are built.
+TRAINING_TABLES = ("customers", "products", "purchases", "product_views", "labels_training")
+
 _LABEL_TABLES = {"train": "labels_training", "predict": "labels_predict"}
 
 
@@ -54,11 +57,17 @@ def stored_features(
     """The features of the training pairs and the pairs to predict, built unless already stored."""
 
     def build() -> DataFrame:
-        evidence = evidence_of(shop, cutoff, as_of)
-        return feature_table(evidence, shop.labels_training, feature_set, {s: shop.table(_LABEL_TABLES[s]) for s in splits})
+        pairs = {split: shop.table(_LABEL_TABLES[split]) for split in splits}
+        return feature_table(evidence_of(shop, cutoff, as_of), shop.labels_training, feature_set, pairs)
+
+    def made_with(names: Collection[str]) -> list:
+        origin = shop.origin(*TRAINING_TABLES, *map(_LABEL_TABLES.get, names))
+        return [origin, asdict(feature_set), sorted(names), cutoff, as_of]
 
-    made_with = [shop.origin, asdict(feature_set), splits, cutoff, as_of]
-    return workspace.table(f"features_{feature_set.name}").ensure(build, [SPLIT], made_with)
+    table = workspace.table(f"features_{feature_set.name}")
+    if table.is_current(made_with(_LABEL_TABLES)):
+        return table.read().where(F.col(SPLIT).isin(*splits))
+    return table.ensure(build, [SPLIT], made_with(splits))
 
 
 class FoldStore:
@@ -68,10 +77,11 @@ class FoldStore:
         """Reuse the workspace's assignment, or make one if it has none with these settings."""
         self._shop, self._workspace, self.fold_count = shop, workspace, fold_count
         table = workspace.table("fold_assignment")
-        made_with = {"origin": shop.origin, "fold_count": fold_count, "seed": seed}
-        self.assignment = table.ensure(lambda: assign_folds(shop.labels_training, fold_count, seed), made_with=made_with)
-        self.version = table.require("fold assignment").path
-        self._behaviour = once(self._describe_behaviour)
+        settings = {"origin": shop.origin("labels_training"), "fold_count": fold_count, "seed": seed}
+        self.assignment = table.ensure(lambda: assign_folds(shop.labels_training, fold_count, seed), made_with=settings)
+        self._assignment_path = table.require("fold assignment").path
+        self._evidence = once(lambda: evidence_of(shop))
+        self._behaviour, self._statistics = once(self._describe_behaviour), once(self._learn_statistics)
 
     @classmethod
     def reopen(cls, shop: Shop, workspace: Workspace) -> "FoldStore":
@@ -79,28 +89,30 @@ class FoldStore:
         made_with = workspace.table("fold_assignment").require("fold assignment").notes["made_with"]
         return cls(shop, workspace, made_with["fold_count"], made_with["seed"])
 
+    @property
+    def origin(self) -> dict[str, str]:
+        """What a result made from these folds records, so that it is rebuilt when they or the data change."""
+        return {"folds": self._assignment_path, **self._shop.origin(*TRAINING_TABLES)}
+
     def datasets(self, feature_set: FeatureSet, folds: Sequence[int] | None = None) -> dict[int, DataFrame]:
         """Each fold's 'train' and 'valid' rows, fitted on its train customers. Builds what is missing."""
         folds = range(self.fold_count) if folds is None else folds
         if not set(folds) <= set(range(self.fold_count)):
             raise ValueError(f"Folds are numbered 0 to {self.fold_count - 1}, not {list(folds)}")
         tables = {fold: self._workspace.table(f"folds_{feature_set.name}/fold_{fold}") for fold in folds}
-        made_with = [self.version, asdict(feature_set)]
-        unfinished = [fold for fold, table in tables.items() if not table.is_current(made_with)]
-        if unfinished:
-            spark, evidence = self._workspace.spark, evidence_of(self._shop)
-            products, behaviour = concurrently(
-                spark, [lambda: checkpointed(catalogue_features(evidence, feature_set)), self._behaviour]
-            )
-
-            def build(fold: int) -> None:
-                held_out = F.col("fold") == fold
-                fitted = fit_features(evidence, self.assignment.where(~held_out), feature_set, products)
-                rows = behaviour.withColumn(SPLIT, F.when(held_out, "valid").otherwise("train")).drop("fold")
-                tables[fold].write(fitted.finish(rows), [SPLIT], made_with)
-
-            concurrently(spark, [partial(build, fold) for fold in unfinished])
-        return {fold: table.read() for fold, table in tables.items()}
+        made_with = [self.origin, asdict(feature_set)]
+        spark, products = self._workspace.spark, once(lambda: catalogue_features(self._evidence(), feature_set))
+
+        def fit(fold: int) -> FittedFeatures:
+            return FittedFeatures.of(feature_set, *concurrently(spark, [products, partial(self._statistics, fold)]))
+
+        def build(fold: int) -> DataFrame:
+            fitted, behaviour = concurrently(spark, [partial(fit, fold), self._behaviour])
+            split = F.when(F.col("fold") == fold, "valid").otherwise("train")
+            return fitted.finish(behaviour.withColumn(SPLIT, split).drop("fold"))
+
+        actions = [partial(table.ensure, partial(build, fold), [SPLIT], made_with) for fold, table in tables.items()]
+        return dict(zip(tables, concurrently(spark, actions)))
 
     def dataset(self, feature_set: FeatureSet, fold: int) -> DataFrame:
         """One fold, without building or reading the others."""
@@ -108,11 +120,14 @@ class FoldStore:
 
     def _describe_behaviour(self) -> DataFrame:
         """The costly part of the features, which is the same for every fold and feature set."""
-        evidence = evidence_of(self._shop)
+        evidence = self._evidence()
         folds = self.assignment.select("customer_id", "fold")
         accounts = folds.join(accounts_of(evidence.customers), "customer_id", "left")
         return checkpointed(pair_behaviour(self._shop.labels_training, evidence.activity, evidence.catalogue, accounts))
 
+    def _learn_statistics(self, fold: int) -> TrainingStatistics:
+        return TrainingStatistics.of(self._evidence(), self.assignment.where(F.col("fold") != fold))
+
 
 @dataclass(frozen=True)
 class FeatureSnapshot:
@@ -129,7 +144,7 @@ class FeatureSnapshot:
     def describe(self, view_counts: DataFrame) -> DataFrame:
         """The inputs of the pairs in ``view_counts``, which must hold all ``views`` of its customers."""
         bought = restrict_to(self.units_bought, view_counts, "customer_id")
-        activity = union_all([view_counts.select(*PAIR, "views"), bought])
+        activity = checkpointed(union_all([view_counts, bought]))
         return self.fitted.finish(pair_behaviour(None, activity, self.fitted.products, accounts_of(self.customers)))
 
     def save(self, folder: str, made_with: object = None) -> None:
@@ -155,4 +170,5 @@ class FeatureSnapshot:
             spark.read.parquet(f"{version.path}/{name}") for name in ("products", "customers", "units_bought")
         )
         feature_set = FeatureSet(**notes["feature_set"])
-        return cls(FittedFeatures(feature_set, notes["median_birth_year"], notes["customer_count"], products), customers, units)
+        fitted = FittedFeatures(feature_set, notes["median_birth_year"], notes["customer_count"], products)
+        return cls(fitted, customers, units)

@@ -90,13 +90,3 @@ COMPARED_LEARNERS = {
     "random_forest": Forest(),
     "extra_trees": Forest(bootstrap=False),
 }
-
-# Boosting runs one Spark job per level of every tree, so the models above take many minutes even
-# on little data. These small ones answer the same questions in seconds.
-QUICK_TREES = BoostedTrees(tree_count=10, max_depth=4, learning_rate=0.2, subsample=0.8, min_leaf_rows=10)
-QUICK_LEARNERS = {
-    "boosted_trees": BoostedTrees(tree_count=10),
-    "gradient_boosting": BoostedTrees(tree_count=10, max_depth=3, learning_rate=0.1),
-    "random_forest": Forest(tree_count=10, max_depth=12),
-    "extra_trees": Forest(tree_count=10, max_depth=12, bootstrap=False),
-}

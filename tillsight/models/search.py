@@ -3,18 +3,20 @@
 import math
 import random
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.defaults import SEED
 from tillsight.models.datasets import FoldStore
-from tillsight.models.experiments import cross_validate
+from tillsight.models.experiments import cross_validate, holdouts_of
 from tillsight.models.learners import BoostedTrees
 from tillsight.models.training import Recipe
 from tillsight.operators.features import IMPROVED, SPLIT, FeatureSet
-from tillsight.sources.increments import AppendTable
+from tillsight.operators.frames import union_all
+from tillsight.session import concurrently, once
 from tillsight.sources.store import Workspace
 
 TRIAL_COUNT = 100
@@ -29,8 +31,8 @@ SEARCH_GRID = {
     "min_split_gain": (0.0, 0.0001, 0.001, 0.01),
     "min_leaf_rows": (1, 10, 50, 200),
 }
-QUICK_GRID = SEARCH_GRID | {"max_depth": (2, 3, 4), "tree_count": (3, 5, 8)}
-QUICK_TRIAL_COUNT = 3
+# Undersampled rows rank almost as well as all rows, and train many times faster.
+SEARCH_RECIPE = Recipe(resampler="undersample")
 
 _MAIN_SETTINGS = {"learning_rate": "double", "max_depth": "int", "subsample": "double", "tree_count": "int"}
 
@@ -50,29 +52,36 @@ def random_search(
     grid: Mapping[str, Sequence] = SEARCH_GRID,
     trial_count: int = TRIAL_COUNT,
     resume: bool = False,
-    seed: int = SEED,
+    recipe: Recipe = SEARCH_RECIPE,
     feature_set: FeatureSet = IMPROVED,
-    resampler: str = "undersample",
+    trials_at_once: int = 3,
 ) -> DataFrame:
-    """Cross-validate the drawn settings that are not stored yet, and return all stored trials.
+    """Cross-validate ``recipe`` with each drawn setting that is not stored yet, and return all the trials.
 
     A trial is stored, with its settings, fold metrics and running times, as soon as it finishes.
     ``resume`` insists that there are such trials, so that a mistyped folder does not start afresh.
     """
-    trials = AppendTable(workspace.spark, workspace.folder("trials"))
-    if resume:
-        trials.require("trial")
-    drawn = draw_settings(grid, trial_count, seed)
-    plan = [f"{trees} on {feature_set.name} features of {folds.version}, {resampler}" for trees in drawn]
-    finished = trials.progress(default=[])
-    if finished[: len(plan)] != plan[: len(finished)]:
-        raise ValueError(f"The trials in {trials.path} belong to a search with another grid, seed or data")
-
-    for trial_no in range(len(finished), len(drawn)):
-        recipe = Recipe(drawn[trial_no], resampler, seed=seed)
-        metrics = cross_validate(folds.datasets(feature_set), recipe, workspace.child(f"trial_{trial_no}"))
-        trials.append(_with_settings(metrics, trial_no, drawn[trial_no]), progress=plan[: trial_no + 1])
-    return trials.read()
+    drawn, origin = draw_settings(grid, trial_count, recipe.seed), folds.origin
+    tables = [workspace.table(f"trial_{trial_no}/result") for trial_no in range(len(drawn))]
+    made_with = [[origin, asdict(feature_set), replace(recipe, learner=trees)] for trees in drawn]
+    matching = [table.is_current(settings) for table, settings in zip(tables, made_with) if table.latest()]
+    if resume and not matching:
+        raise FileNotFoundError(f"No finished trial is stored in {workspace.path}")
+    if not all(matching):
+        raise ValueError(f"The trials in {workspace.path} belong to a search with another grid, seed or data")
+
+    holdouts = once(lambda: holdouts_of(folds.datasets(feature_set)))
+
+    def run_trial(trial_no: int) -> DataFrame:
+        trees = drawn[trial_no]
+        metrics = cross_validate(holdouts(), replace(recipe, learner=trees), workspace.child(f"trial_{trial_no}"))
+        return _with_settings(metrics, trial_no, trees)
+
+    trials = [
+        partial(table.ensure, partial(run_trial, trial_no), made_with=made_with[trial_no])
+        for trial_no, table in enumerate(tables)
+    ]
+    return union_all(concurrently(workspace.spark, trials, trials_at_once))
 
 
 def leaderboard(trials: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFrame:

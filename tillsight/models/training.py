@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GBTRegressor
@@ -58,37 +57,52 @@ class Recipe:
             raise ValueError(f"Unknown resampler {self.resampler!r}; choose from {list(RESAMPLERS)}")
 
 
-class Training(NamedTuple):
-    """A model, and the scaled and rebalanced rows that it was trained on."""
-
-    model: PurchaseModel
-    rows: DataFrame
+@dataclass(frozen=True)
+class TrainingSet:
+    """Scaled and rebalanced ``rows``, on which any number of learners can be fitted.
 
+    ``examples`` are the same rows in the form that MLlib takes.
+    """
 
-def train_model(train: DataFrame, inputs: Sequence[str], recipe: Recipe) -> Training:
-    """Scale, rebalance and fit. ``train`` is read several times, so it should be a stored table."""
-    unknown = set(recipe.drop) - set(inputs)
-    if unknown:
-        raise ValueError(f"Cannot drop {sorted(unknown)}: they are not inputs")
-    inputs = [name for name in inputs if name not in recipe.drop]
-    before = after = ClassBalance.of(train)
-    if not before.size:
-        raise ValueError("There are no training rows")
-
-    scaling = Scaling.fit(train, inputs) if recipe.scale else None
-    rows = scaling.apply(train) if scaling else train
-    resampler = RESAMPLERS[recipe.resampler] if isinstance(recipe.resampler, str) else recipe.resampler
-    if resampler:
-        rows = checkpointed(resampler(rows, inputs, recipe.seed))
-        after = ClassBalance.of(rows)
-
-    estimator = as_estimator(recipe.learner).setProbabilityCol(PROBABILITY)
-    target = F.col(LABEL).cast("double").alias(_TARGET, metadata=_TWO_CLASSES)
-    weight = None if recipe.positive_weight == 1 else _class_weight(recipe.positive_weight)
-    classifier = _fit(estimator, rows, inputs, after.size, target, weight)
-    weighted = after.positives * recipe.positive_weight
-    sampled_prior = weighted / (weighted + after.negatives)
-    return Training(PurchaseModel(classifier, inputs, before.prior, sampled_prior, scaling), rows)
+    rows: DataFrame
+    examples: DataFrame
+    inputs: Sequence[str]
+    true_prior: float
+    sampled_prior: float
+    scaling: Scaling | None
+
+    @classmethod
+    def prepare(cls, train: DataFrame, inputs: Sequence[str], recipe: Recipe) -> "TrainingSet":
+        """Follow the recipe up to its learner. ``train`` is read several times, so it should be a stored table."""
+        unknown = set(recipe.drop) - set(inputs)
+        if unknown:
+            raise ValueError(f"Cannot drop {sorted(unknown)}: they are not inputs")
+        inputs = [name for name in inputs if name not in recipe.drop]
+        before = after = ClassBalance.of(train)
+        if not before.size:
+            raise ValueError("There are no training rows")
+
+        scaling = Scaling.fit(train, inputs) if recipe.scale else None
+        rows = scaling.apply(train) if scaling else train
+        resampler = RESAMPLERS[recipe.resampler] if isinstance(recipe.resampler, str) else recipe.resampler
+        if resampler:
+            rows = checkpointed(resampler(rows, inputs, recipe.seed))
+            after = ClassBalance.of(rows)
+
+        target = F.col(LABEL).cast("double").alias(_TARGET, metadata=_TWO_CLASSES)
+        weight = None if recipe.positive_weight == 1 else _class_weight(recipe.positive_weight)
+        examples = _as_examples(rows, inputs, after.size, target, weight)
+        weighted = after.positives * recipe.positive_weight
+        return cls(rows, examples, inputs, before.prior, weighted / (weighted + after.negatives), scaling)
+
+    def fit(self, learner: Learner) -> PurchaseModel:
+        classifier = _fit(as_estimator(learner).setProbabilityCol(PROBABILITY), self.examples)
+        return PurchaseModel(classifier, self.inputs, self.true_prior, self.sampled_prior, self.scaling)
+
+
+def train_model(train: DataFrame, inputs: Sequence[str], recipe: Recipe) -> PurchaseModel:
+    """Scale, rebalance and fit."""
+    return TrainingSet.prepare(train, inputs, recipe).fit(recipe.learner)
 
 
 def extend_model(model: PurchaseModel, new_rows: DataFrame, trees: BoostedTrees, trust: float = 0.5) -> PurchaseModel:
@@ -108,8 +122,8 @@ def extend_model(model: PurchaseModel, new_rows: DataFrame, trees: BoostedTrees,
     score = F.col("raw_score")
     curvature = F.greatest(score * (1 - score), F.lit(_MIN_CURVATURE))
     step = ((F.col(LABEL).cast("double") - score) / curvature).alias(_TARGET)
-    regressor = GBTRegressor(**trees.mllib_settings())
-    extension = _fit(regressor, model.score(new_rows), model.inputs, size, step, curvature * _class_weight(odds_ratio))
+    examples = _as_examples(model.score(new_rows), model.inputs, size, step, curvature * _class_weight(odds_ratio))
+    extension = _fit(GBTRegressor(**trees.mllib_settings()), examples)
     return replace(model, extensions=[*model.extensions, (extension, trust)])
 
 
@@ -117,19 +131,19 @@ def _class_weight(positive_weight: float) -> Column:
     return F.when(F.col(LABEL), float(positive_weight)).otherwise(1.0)
 
 
-def _fit(
-    estimator: Estimator, rows: DataFrame, inputs: Sequence[str], size: int, target: Column, weight: Column | None
-) -> Model:
-    """Fit on rows laid out by key, so that MLlib's sampling does not depend on how they were stored."""
+def _as_examples(rows: DataFrame, inputs: Sequence[str], size: int, target: Column, weight: Column | None) -> DataFrame:
+    """Lay rows out by key, so that MLlib's sampling does not depend on how they were stored.
+
+    They are checkpointed, so an executor that is lost in mid-training costs one read of its share.
+    """
     fewest, most = (math.ceil(size / limit) for limit in reversed(_PARTITION_ROWS))
     partitions = min(most, max(fewest, shuffle_partitions(rows.sparkSession)))
-    columns = [VECTOR, target]
-    if weight is not None:
-        estimator.setWeightCol(_WEIGHT)
-        columns.append(weight.alias(_WEIGHT))
     arranged = rows.repartition(partitions, *PAIR).sortWithinPartitions(*PAIR, F.xxhash64(*inputs))
-    examples = with_vector(arranged, inputs).select(*columns).persist()
-    try:
-        return estimator.setFeaturesCol(VECTOR).setLabelCol(_TARGET).fit(examples)
-    finally:
-        examples.unpersist()
+    weights = [] if weight is None else [weight.alias(_WEIGHT)]
+    return checkpointed(with_vector(arranged, inputs).select(VECTOR, target, *weights))
+
+
+def _fit(estimator: Estimator, examples: DataFrame) -> Model:
+    if _WEIGHT in examples.columns:
+        estimator.setWeightCol(_WEIGHT)
+    return estimator.setFeaturesCol(VECTOR).setLabelCol(_TARGET).fit(examples)

@@ -35,22 +35,27 @@ def with_price_zscores(products: DataFrame) -> DataFrame:
 
 
 def with_gender_counts(products: DataFrame, purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add how often each product was bought by anyone of known gender, and by women."""
+    """Each product's codes and price, with how often it was bought by anyone of known gender, and by women."""
     counts = (
         purchases.join(customers.select("customer_id", "is_female"), "customer_id")
         .groupBy("product_id")
         .agg(F.count("is_female").alias("known_purchases"), F.count_if("is_female").alias("female_purchases"))
     )
-    return products.join(counts, "product_id", "left").fillna(0, ["known_purchases", "female_purchases"])
+    return (
+        products.select("product_id", "brand", "product_type", "price_pence")
+        .join(counts, "product_id", "left")
+        .fillna(0, ["known_purchases", "female_purchases"])
+    )
 
 
 def brand_female_shares(products: DataFrame) -> DataFrame:
     """From ``with_gender_counts``: the share of each brand's purchases made by women, 0 if unsold."""
     known = F.sum("known_purchases")
+    share = ratio_or_zero(F.sum("female_purchases"), known)
     return (
         products.where(F.col("brand").isNotNull())
         .groupBy("brand")
-        .agg(known.alias("known_purchases"), ratio_or_zero(F.sum("female_purchases"), known).alias("brand_female_share"))
+        .agg(known.alias("known_purchases"), share.alias("brand_female_share"))
     )
 
 
@@ -106,7 +111,8 @@ def brand_ranges(products: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("size"), quantile("price_pence", 0.5).alias("median_price"))
     )
     # A z-score rises with the price, so the z-score of the median is the median z-score.
-    cells = lookup(cells, price_levels(products, "product_type"), "product_type").withColumn("z", _price_z("median_price"))
+    types = price_levels(products, "product_type")
+    cells = lookup(cells, types, "product_type").withColumn("z", _price_z("median_price"))
     has_z = F.col("z").isNotNull()
     brands = cells.groupBy("brand").agg(
         F.collect_list(F.when(has_z, F.struct("product_type", F.struct("size", "z")))).alias("entries"),
@@ -114,7 +120,8 @@ def brand_ranges(products: DataFrame) -> DataFrame:
     )
 
     def describe(_: Column, cell: Column) -> Column:
-        return F.struct((cell["size"] / F.col("brand_size")).alias("catalogue_share"), cell["z"].alias("median_price_z"))
+        share = cell["size"] / F.col("brand_size")
+        return F.struct(share.alias("catalogue_share"), cell["z"].alias("median_price_z"))
 
     return brands.select("brand", F.transform_values(F.map_from_entries("entries"), describe).alias("types"))
 

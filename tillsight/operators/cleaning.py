@@ -127,4 +127,5 @@ def integer_ranges(table: DataFrame) -> DataFrame:
 
 def narrow_types(table: DataFrame, ranges: DataFrame) -> DataFrame:
     """Cast columns to the types that ``integer_ranges``, one row per column, found for them."""
-    return table.withColumns({row.column_name: F.col(row.column_name).cast(row.narrow_type) for row in ranges.collect()})
+    narrowest = ranges.select("column_name", "narrow_type").collect()
+    return table.withColumns({name: F.col(name).cast(data_type) for name, data_type in narrowest})

@@ -34,13 +34,15 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     count, tasks = F.col("row_count"), Window.partitionBy(*_PAIR)
     for side in "ab":
         mean = F.col(f"mean_{side}")
-        parts = parts.withColumn(f"drift_{side}", mean - F.try_divide(F.sum(count * mean).over(tasks), F.sum(count).over(tasks)))
+        overall_mean = F.try_divide(F.sum(count * mean).over(tasks), F.sum(count).over(tasks))
+        parts = parts.withColumn(f"drift_{side}", mean - overall_mean)
 
     def pooled(moment: str, first: str, second: str) -> Column:
         return F.sum(F.col(moment) + count * F.col(f"drift_{first}") * F.col(f"drift_{second}"))
 
     varies = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    ratio = F.try_divide(pooled("products", "a", "b"), F.sqrt(pooled("squares_a", "a", "a") * pooled("squares_b", "b", "b")))
+    scale = F.sqrt(pooled("squares_a", "a", "a") * pooled("squares_b", "b", "b"))
+    ratio = F.try_divide(pooled("products", "a", "b"), scale)
     correlation = F.col("correlation")
     return (
         parts.groupBy(*_PAIR)
@@ -76,7 +78,9 @@ def _task_moments(names: list[str]):
             squares += shifted**2 @ mask.T
             products += shifted @ shifted.T
             complete = present.all(axis=1)
-            for partners, rows in [(complete, values), *(([j], values[:, present[j]]) for j in np.flatnonzero(~complete))]:
+            # Columns without nulls share all rows; each of the others needs a look of its own.
+            gappy = (([j], values[:, present[j]]) for j in np.flatnonzero(~complete))
+            for partners, rows in [(complete, values), *gappy]:
                 low[:, partners] = np.fmin(low[:, partners], np.fmin.reduce(rows, axis=1, initial=np.inf)[:, None])
                 high[:, partners] = np.fmax(high[:, partners], np.fmax.reduce(rows, axis=1, initial=-np.inf)[:, None])
 

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +35,21 @@ def embed_brands(products: DataFrame, components: int = COMPONENTS) -> DataFrame
         return ranges.select("brand").withColumns(zeros)
 
     profiles = ranges.select("brand", array_to_vector(_profile(types)).alias("profile"))
-    pca = PCA(k=existing, inputCol="profile", outputCol="projection").fit(profiles)
+    pca, mean = concurrently(
+        products.sparkSession,
+        [
+            lambda: PCA(k=existing, inputCol="profile", outputCol="projection").fit(profiles),
+            lambda: profiles.agg(Summarizer.mean(F.col("profile"))).first()[0],
+        ],
+    )
     loadings = pca.pc.toArray()
-    signs = np.sign(loadings[np.abs(loadings).argmax(axis=0), np.arange(existing)])
+    signs = np.sign(loadings[np.abs(loadings).argmax(axis=0), np.arange(existing)]).tolist()
 
-    # MLlib projects without centring; subtracting the mean projection comes to the same.
+    # MLlib projects without centring; subtracting the projection of the mean comes to the same.
+    centre = (mean.toArray() @ loadings).tolist()
     projected = pca.transform(profiles).select("brand", vector_to_array("projection").alias("at"))
-    at = F.col("at")
-    centre = projected.agg(F.array(*(F.avg(at[i]) for i in range(existing)))).scalar()
-    coordinates = {names[i]: snap_to_zero((at[i] - F.col("centre")[i]) * float(signs[i])) for i in range(existing)}
-    return projected.withColumn("centre", centre).withColumns(zeros | coordinates).select("brand", *names)
+    coordinates = {names[i]: snap_to_zero((F.col("at")[i] - centre[i]) * signs[i]) for i in range(existing)}
+    return projected.withColumns(zeros | coordinates).select("brand", *names)
 
 
 def _profile(types: list[str]) -> Column:

@@ -4,9 +4,9 @@ It is assembled from three parts, so that nothing is computed more often than it
 
 * ``catalogue_features``: what is known about each product. Independent of any labels.
 * ``pair_behaviour``: what the customer has viewed and bought. Independent of any labels.
-* ``fit_features``: popularity and the median birth year. Learnt from training customers only.
+* ``TrainingStatistics``: popularity and the median birth year. Learnt from training customers only.
 
-``FittedFeatures.finish`` joins them.
+``FittedFeatures`` joins them.
 """
 
 from collections.abc import Mapping
@@ -123,6 +123,25 @@ class Evidence:
         return pair_behaviour(pairs, self.activity, self.catalogue, accounts_of(self.customers))
 
 
+@dataclass(frozen=True)
+class TrainingStatistics:
+    """All that features learn from the training customers. It is the same for every feature set."""
+
+    item_buyers: DataFrame
+    median_birth_year: int | None
+    customer_count: int
+
+    @classmethod
+    def of(cls, evidence: Evidence, train_pairs: DataFrame) -> "TrainingStatistics":
+        history = restrict_to(evidence.history, train_pairs, "customer_id")
+        parts = [
+            lambda: checkpointed(item_buyers(history, evidence.catalogue)),
+            lambda: median_birth_year(evidence.customers, train_pairs),
+            evidence.customers.count,
+        ]
+        return cls(*concurrently(train_pairs.sparkSession, parts))
+
+
 @dataclass(frozen=True)
 class FittedFeatures:
     """What was learnt from the training customers, with a row of inputs for every product."""
@@ -132,6 +151,18 @@ class FittedFeatures:
     customer_count: int
     products: DataFrame
 
+    @classmethod
+    def of(cls, feature_set: FeatureSet, products: DataFrame, statistics: TrainingStatistics) -> "FittedFeatures":
+        """Give the ``products`` of ``catalogue_features`` their buyers at all three levels."""
+        for level, code in LEVELS.items():
+            counts = statistics.item_buyers.where(F.col("item_level") == level).select(
+                F.col("item_key").try_cast(products.schema[code].dataType).alias(code),
+                F.col("buyers").alias(f"{level}_buyers"),
+            )
+            # A product can have buyers although it has left the catalogue.
+            products = products.join(counts, code, "full") if level == "product" else lookup(products, counts, code)
+        return cls(feature_set, statistics.median_birth_year, statistics.customer_count, checkpointed(products))
+
     def finish(self, behaviour: DataFrame) -> DataFrame:
         """Turn rows of ``pair_behaviour`` into their pairs' own columns followed by the inputs."""
         rows = behaviour.join(self._product_inputs, "product_id", "left")
@@ -143,7 +174,8 @@ class FittedFeatures:
             rows = rows.fillna(0.0, list(_PRODUCT_SIMILARITY))
             inputs["type_spend"] = F.when(F.col("type_affinity") > 0, F.col("type_price_index")).otherwise(0.0)
         own = [name for name in behaviour.columns if name not in _BEHAVIOUR]
-        return fill_demographics(rows, self.median_birth_year).withColumns(inputs).select(*own, *self.feature_set.inputs)
+        filled = fill_demographics(rows, self.median_birth_year)
+        return filled.withColumns(inputs).select(*own, *self.feature_set.inputs)
 
     @cached_property
     def _product_inputs(self) -> DataFrame:
@@ -156,15 +188,16 @@ def pair_behaviour(
     """Add to distinct ``pairs`` their customer's view counts, affinities, totals and account.
 
     ``activity`` has any number of rows per pair, with counts of ``views`` and of ``units`` bought.
-    Without ``pairs``, every viewed pair is described. Further columns of ``pairs`` are kept.
+    Without ``pairs``, every viewed pair is described. Further columns of either are kept, with
+    each pair's largest value.
 
     All of these are sums over one customer's rows. The pairs are therefore mixed in with the
     activity and shuffled by customer once, instead of being joined to seven aggregates.
     """
-    further = [] if pairs is None else [name for name in pairs.columns if name not in PAIR]
     mixed = activity.withColumn("_wanted", F.col("views") > 0 if pairs is None else F.lit(False))
     if pairs is not None:
         mixed = union_all([pairs.withColumn("_wanted", F.lit(True)), mixed])
+    further = mixed.drop(*PAIR, "views", "units", "_wanted").columns
 
     def one_row_per_pair(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PAIR, "product_type", "brand", "on_sale").agg(
@@ -205,42 +238,27 @@ def catalogue_features(evidence: Evidence, feature_set: FeatureSet) -> DataFrame
     """One row per catalogue entry, with those of its inputs that do not depend on labels."""
     products = evidence.catalogue
     if not feature_set.similarity:
-        return products
+        return checkpointed(products)
 
-    def compare() -> DataFrame:
+    def audiences() -> tuple[DataFrame, DataFrame]:
         counted = checkpointed(catalogue_ops.with_gender_counts(products, evidence.history, evidence.customers))
-        compared = lookup(catalogue_ops.with_price_zscores(products), catalogue_ops.type_indexes(counted), "product_type")
-        shares = catalogue_ops.brand_female_shares(counted).drop("known_purchases")
-        return checkpointed(lookup(compared, shares, "brand"))
-
-    compared, embedding = concurrently(products.sparkSession, [compare, lambda: embed_brands(products)])
-    return lookup(compared, embedding, "brand")
+        return checkpointed(catalogue_ops.type_indexes(counted)), catalogue_ops.brand_female_shares(counted)
 
+    priced, (types, brands), embedding = concurrently(
+        products.sparkSession,
+        [lambda: checkpointed(catalogue_ops.with_price_zscores(products)), audiences, lambda: embed_brands(products)],
+    )
+    brands = brands.drop("known_purchases").join(embedding, "brand")
+    return lookup(lookup(priced, types, "product_type"), brands, "brand")
 
-def fit_features(
-    evidence: Evidence, train_pairs: DataFrame, feature_set: FeatureSet, products: DataFrame | None = None
-) -> FittedFeatures:
-    """Learn popularity and the median birth year from the customers of ``train_pairs``.
 
-    Pass the result of ``catalogue_features`` as ``products`` to share it between several fits.
-    """
-    described, buyers, median, customer_count = concurrently(
+def fit_features(evidence: Evidence, train_pairs: DataFrame, feature_set: FeatureSet) -> FittedFeatures:
+    """Describe the catalogue, and learn popularity and the median birth year from ``train_pairs``."""
+    products, statistics = concurrently(
         train_pairs.sparkSession,
-        [
-            lambda: catalogue_features(evidence, feature_set) if products is None else products,
-            lambda: checkpointed(
-                item_buyers(restrict_to(evidence.history, train_pairs, "customer_id"), evidence.catalogue)
-            ),
-            lambda: median_birth_year(evidence.customers, train_pairs),
-            evidence.customers.count,
-        ],
+        [lambda: catalogue_features(evidence, feature_set), lambda: TrainingStatistics.of(evidence, train_pairs)],
     )
-    for level, code in LEVELS.items():
-        key = F.col("item_key").try_cast(described.schema[code].dataType).alias(code)
-        counts = buyers.where(F.col("item_level") == level).select(key, F.col("buyers").alias(f"{level}_buyers"))
-        # A product can have buyers although it has left the catalogue.
-        described = described.join(counts, code, "full") if level == "product" else lookup(described, counts, code)
-    return FittedFeatures(feature_set, median, customer_count, checkpointed(described))
+    return FittedFeatures.of(feature_set, products, statistics)
 
 
 def feature_table(

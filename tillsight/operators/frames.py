@@ -30,6 +30,12 @@ def stack(frames: Mapping[Any, DataFrame], tag: str) -> DataFrame:
     return union_all(frame.select(F.lit(key).alias(tag), "*") for key, frame in frames.items())
 
 
+def merge_summaries(summaries: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    """Put summaries with one row per ``by`` side by side. Unlike a join this needs no key, and matches nulls."""
+    stacked = union_all(summaries)
+    return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in by))
+
+
 def row_count(rows: DataFrame) -> Column:
     """The number of rows, as a scalar subquery."""
     return rows.agg(F.count("*")).scalar()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.defaults import LABEL, PAIR, SEED, THRESHOLD
 from tillsight.functions.randomness import random_below
 from tillsight.functions.statistics import ratio_or_zero
-from tillsight.operators.frames import union_all
+from tillsight.operators.frames import merge_summaries
 from tillsight.operators.totals import Total, summing, with_totals
 from tillsight.session import concurrently
 
@@ -96,14 +96,13 @@ def standard_metrics(scored: DataFrame, by: Sequence[str], threshold: float = TH
             lambda: average_precision(scored, by).select(*by, "avg_precision"),
         ],
     )
-    # Each part has one row per set and fills its own columns.
-    return union_all(parts).groupBy(*by).agg(*(F.max(name).alias(name) for name in COUNTS + METRICS))
+    return merge_summaries(parts, by).select(*by, *COUNTS, *METRICS)
 
 
 def confusion_cells(scored: DataFrame, by: Sequence[str], threshold: float = THRESHOLD) -> DataFrame:
     """Four rows per set: the ``pair_count`` of each combination of ``bought`` and ``predicted``."""
-    cells = "stack(4, true, true, tp, false, true, fp, true, false, fn, false, false, tn)"
-    return _confusion_counts(scored, by, threshold).select(*by, F.expr(cells).alias("bought", "predicted", "pair_count"))
+    cells = F.expr("stack(4, true, true, tp, false, true, fp, true, false, fn, false, false, tn)")
+    return _confusion_counts(scored, by, threshold).select(*by, cells.alias("bought", "predicted", "pair_count"))
 
 
 def precision_recall_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -58,7 +58,8 @@ class NeighbourIndex:
         # Of identical points only the first few by id can be anyone's neighbour. Spark applies this
         # limit before the shuffle, so a flood of copies reaches neither one task nor one cell.
         copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy(*PAIR))
-        useful = checkpointed(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1).drop("copy_no"))
+        first_copies = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
+        useful = checkpointed(first_copies.drop("copy_no"))
         tree = _divide_space(useful, cell_points, least=count + 1)
         return cls(checkpointed(_place(useful, tree)), tree, count)
 
@@ -80,7 +81,8 @@ class NeighbourIndex:
             residents = residents.sort_by([(name, "ascending") for name in PAIR])
             which, distances = np.empty((0, 0), np.int64), np.empty((0, 0))
             if asking.num_rows and residents.num_rows:
-                which, distances = cells.nearest(cells.matrix(asking["vector"]), cells.matrix(residents["vector"]), wanted)
+                vectors = cells.matrix(asking["vector"])
+                which, distances = cells.nearest(vectors, cells.matrix(residents["vector"]), wanted)
             who = asking.select(PAIR).take(np.repeat(np.arange(len(which)), which.shape[1]))
             whom = residents.select(PAIR).take(which.ravel())
             return pa.table([*who.columns, *whom.columns, distances.ravel()], [*PAIR, *NEIGHBOUR, "distance"])

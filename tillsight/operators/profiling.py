@@ -65,7 +65,8 @@ def top_with_other(table: DataFrame, category: Column, places: int = TOP_CATEGOR
 def every_nth_by_frequency(table: DataFrame, columns: Mapping[str, str], step: int) -> DataFrame:
     """Per named column, its values at places 1, ``step + 1`` and so on, rarest first; ties by value."""
     values = table.select(*(F.col(column).alias(kind) for kind, column in columns.items()))
-    counts = values.unpivot([], list(columns), "kind", "value").groupBy("kind", "value").agg(F.count("*").alias("row_count"))
+    long = values.unpivot([], list(columns), "kind", "value")
+    counts = long.groupBy("kind", "value").agg(F.count("*").alias("row_count"))
     placed = with_position(checkpointed(counts), ["kind"], [F.col("row_count"), F.col("value")], "place")
     return placed.where((F.col("place") - 1) % step == 0).select("kind", "place", "value", "row_count")
 
@@ -110,7 +111,8 @@ def describe(*tables: DataFrame) -> DataFrame:
 
     Each table is read once, into a histogram; everything else is computed from that.
     """
-    long = union_all(_long(table.select(*(F.col(c).cast("double") for c in table.columns)), table.columns) for table in tables)
+    numbers = [table.select(*(F.col(name).cast("double") for name in table.columns)) for table in tables]
+    long = union_all(_long(table, table.columns) for table in numbers)
     histogram = checkpointed(long.groupBy("column_name", "value").count())
     value, weight = F.col("value"), F.col("weight")
     means = histogram.groupBy("column_name").agg((F.sum(value * F.col("count")) / F.sum("count")).alias("mean"))
@@ -159,7 +161,8 @@ def _long(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _frequencies(table: DataFrame, value: Column) -> DataFrame:
-    return table.select(value.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(F.count("*").alias("row_count"))
+    values = table.select(value.alias("value")).where(F.col("value").isNotNull())
+    return values.groupBy("value").agg(F.count("*").alias("row_count"))
 
 
 def _leaders(counts: DataFrame, places: int) -> DataFrame:

@@ -5,14 +5,16 @@ with at least one bought pair in the scored set.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.defaults import LABEL, THRESHOLD
-from tillsight.operators.frames import restrict_to, union_all
-from tillsight.operators.metrics import mean_average_precision, metrics_by_row
+from tillsight.operators.frames import merge_summaries, restrict_to
+from tillsight.operators.metrics import mean_average_precision, metrics_by_row, roc_auc
 from tillsight.operators.totals import with_position
+from tillsight.session import concurrently
 
 TOP_PLACES = 3
 HIT_PLACES = (1, 2, 3, 5, 10)
@@ -73,8 +75,14 @@ def ranking_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     levels = scored.groupBy(*by).agg(
         F.count_if(F.col("score") > THRESHOLD).alias("pairs_above_half"), F.avg("score").alias("mean_score")
     )
-    parts = [precision, levels, hit_rates(scored, by)]
-    return union_all(metrics_by_row(part, by, part.columns[len(by) :]) for part in parts)
+    report = merge_summaries([precision, levels, hit_rates(scored, by)], by)
+    return metrics_by_row(report, by, report.columns[len(by) :])
+
+
+def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per set, the metrics that depend only on the order of scores, so that any scorers can be compared."""
+    measures = [partial(measure, scored, by) for measure in (mean_average_precision, roc_auc, hit_rates)]
+    return merge_summaries(concurrently(scored.sparkSession, measures), by)
 
 
 def _best_first() -> list[Column]:

@@ -15,7 +15,7 @@ from tillsight.functions.randomness import random_below, random_fraction
 from tillsight.operators.neighbours import NEIGHBOUR, NeighbourIndex, as_points
 from tillsight.operators.sampling import chosen_exactly, draws
 from tillsight.operators.totals import with_position
-from tillsight.session import checkpointed
+from tillsight.session import checkpointed, shuffle_partitions
 
 SMOTE_NEIGHBOURS = 5
 
@@ -100,6 +100,8 @@ def synthetic_minority(
         .search(points)
         .join(_numbered(points), PAIR)
         .join(points.toDF(*NEIGHBOUR, "target"), NEIGHBOUR)
+        # Each segment becomes many rows, so partitions must not be merged for their small size.
+        .repartition(shuffle_partitions(pairs.sparkSession), "parent_no", "neighbour_no")
     )
     drawn = _draw_parents(pairs, balance, balance.shortfall if choices > 0 else 0, seed).withColumns(
         {

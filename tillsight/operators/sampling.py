@@ -66,7 +66,11 @@ def sample_with_replacement(rows: DataFrame, size: int, seed: int = SEED, key: S
     picks = draws(rows, size if total else 0, "draw_no")
     picks = picks.withColumn("seat", random_below(max(total, 1), seed, "seat", "draw_no"))
     seats = with_totals(
-        picks.select("seat"), [], [F.col("seat")], [Total("holder", F.lit(1), running=True)], combine=lambda part: part.distinct()
+        picks.select("seat"),
+        [],
+        [F.col("seat")],
+        [Total("holder", F.lit(1), running=True)],
+        combine=lambda part: part.distinct(),
     )
     # The complemented seed keeps this sample independent of one drawn without replacement.
     holders = sample_without_replacement(rows, size, ~seed, key).withColumnRenamed("draw_no", "holder")

@@ -31,7 +31,9 @@ def per_segment(rows: DataFrame, segments: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(*entries))).where(F.col("segment_value").isNotNull())
 
 
-def segment_hit_rates(scored: DataFrame, customers: DataFrame, by: Sequence[str], places: int = TOP_PLACES) -> DataFrame:
+def segment_hit_rates(
+    scored: DataFrame, customers: DataFrame, by: Sequence[str], places: int = TOP_PLACES
+) -> DataFrame:
     """The hit rate of buyers with an account, by gender, country and birth year."""
     segments = {
         "gender": gender(F.col("is_female")),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.times import seconds_since
 from tillsight.operators.frames import lookup
+from tillsight.operators.totals import in_heavy_group
 
 SESSION_GAP = timedelta(minutes=30)
 SESSION = ["customer_id", "session_start"]
@@ -28,18 +29,30 @@ def visits_of(views: DataFrame, products: DataFrame, gap: timedelta = SESSION_GA
 def sessions_of(visits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session, with its span, its views, its distinct products and its most viewed type.
 
-    ``visits`` may hold several rows per product and slot, as separate batches give. Sessions are
-    cut on slots, of which even a customer who never pauses has only a few dozen a day.
+    ``visits`` may hold several rows per product and slot, as separate batches give, and are read more
+    than once. An ordinary customer's visits are shuffled once, to one task. A heavy customer's
+    sessions are cut on slots, of which even one who never pauses has only a few dozen a day.
     """
-    slots = visits.groupBy("customer_id", "slot").agg(F.min("first_at").alias("opens"), F.max("last_at").alias("closes"))
-    in_order = Window.partitionBy("customer_id").orderBy("slot")
-    continues = F.col("opens") <= F.lag("closes").over(in_order) + F.lit(gap)
-    starts = slots.withColumn("new_start", F.when(continues, None).otherwise(F.col("opens"))).select(
-        "customer_id", "slot", F.max("new_start").over(in_order).alias("session_start")
-    )
+    is_heavy = in_heavy_group(visits, ["customer_id"])
+    if is_heavy is None:
+        return _summarise(_with_session_start(visits, gap))
+    heavy, slot = visits.where(is_heavy), ["customer_id", "slot"]
+    slots = heavy.groupBy(*slot).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    placed = lookup(heavy, _with_session_start(slots, gap).select(*slot, "session_start"), slot)
+    return _summarise(_with_session_start(visits.where(~is_heavy), gap)).union(_summarise(placed))
+
+
+def _with_session_start(stretches: DataFrame, gap: timedelta) -> DataFrame:
+    """A stretch from ``first_at`` to ``last_at`` opens a session unless an earlier one ends within the gap."""
+    in_order = Window.partitionBy("customer_id").orderBy("first_at")
+    last_seen = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("first_at") <= last_seen + F.lit(gap), None).otherwise(F.col("first_at"))
+    return stretches.withColumn("opening", opening).withColumn("session_start", F.max("opening").over(in_order))
+
+
+def _summarise(visits: DataFrame) -> DataFrame:
     types = (
-        lookup(visits, starts, ["customer_id", "slot"])
-        .groupBy(*SESSION, "product_type")
+        visits.groupBy(*SESSION, "product_type")
         .agg(
             F.max("last_at").alias("last_at"),
             F.sum("views").alias("views"),

@@ -54,7 +54,8 @@ def daily_top_categories(events: DataFrame, time: str, category: Column, places:
     return (
         grid.drop("days")
         .join(counts, ["day", "value"], "left")
-        .select("day", F.col("value").alias("category"), "place", F.coalesce("event_count", F.lit(0)).alias("event_count"))
+        .fillna({"event_count": 0})
+        .select("day", F.col("value").alias("category"), "place", "event_count")
     )
 
 

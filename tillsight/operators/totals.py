@@ -79,13 +79,12 @@ def with_totals(
 
     ``attributes``, with at most one row per group, are left-joined while rows are still grouped.
     """
-    fingerprint = F.xxhash64(F.lit(SEED), *group)
-    key = F.struct(fingerprint.alias("group"), *(part.alias(f"o{i}") for i, part in enumerate(order)))
+    key = _slice_key(group, order)
     cuts = _find_cuts(rows if gauge is None else gauge, key)
     if cuts is None:
         return _sum_whole_groups(rows, group, order, totals, combine, attributes)
 
-    is_heavy = fingerprint.isin(cuts.heavy_groups)
+    is_heavy = _group_hash(group).isin(cuts.heavy_groups)
     keyed = combine(rows.where(is_heavy)).withColumn(_KEY, key)
     sliced = checkpointed(with_count_below(keyed, _SLICE, cuts.keys, cuts.size, _KEY).drop(_KEY))
     heavy = _sum_over_slices(sliced, group, order, totals)
@@ -97,6 +96,12 @@ def with_totals(
     return _sum_whole_groups(rows.where(~is_heavy), group, order, totals, combine, attributes).unionByName(heavy)
 
 
+def in_heavy_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
+    """A condition that holds for the groups that would overload a task; None if ``rows`` have no such group."""
+    cuts = _find_cuts(rows, _slice_key(group, []))
+    return None if cuts is None else _group_hash(group).isin(cuts.heavy_groups)
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, gauge: DataFrame | None = None
 ) -> DataFrame:
@@ -146,6 +151,15 @@ def summing(*measures: str) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
+def _group_hash(group: Sequence[str]) -> Column:
+    """Stands for a group of any columns and types. Two groups that collide are merely cut together."""
+    return F.xxhash64(F.lit(SEED), *group)
+
+
+def _slice_key(group: Sequence[str], order: Sequence[Column]) -> Column:
+    return F.struct(_group_hash(group).alias("group"), *(part.alias(f"o{i}") for i, part in enumerate(order)))
+
+
 def _find_cuts(rows: DataFrame, key: Column) -> _Cuts | None:
     """Cut after every slice-sized run of a group. Sample and cuts are bounded by ``_MAX_SLICES``."""
     spark = rows.sparkSession

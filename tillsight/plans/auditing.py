@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.defaults import PAIR
 from tillsight.operators import audits
 from tillsight.operators.cleaning import clean_purchases
-from tillsight.operators.frames import stack, union_all
+from tillsight.operators.frames import merge_summaries, stack
 from tillsight.operators.timelines import pair_steps
 from tillsight.session import checkpointed, concurrently
 from tillsight.sources.shop import Shop
@@ -58,15 +58,13 @@ def split_leakage_audit(spark: SparkSession, data_dir: str, work_dir: str | None
         ],
     )
     train_share = F.try_divide("train_customers", F.col("train_customers") + F.col("predict_customers"))
-    parts = union_all(
-        [
-            audits.overlap(customers, *sets, "customers"),
-            audits.overlap(products, *sets, "products"),
-            leaked.agg(F.count_distinct(*PAIR).alias("leaked_pairs"), F.count("*").alias("leaked_purchases")),
-        ]
-    )
-    *overlaps, pairs, purchases = parts.columns
-    row = parts.agg(*(F.max(name).alias(name) for name in parts.columns))
+    summaries = [
+        audits.overlap(customers, *sets, "customers"),
+        audits.overlap(products, *sets, "products"),
+        leaked.agg(F.count_distinct(*PAIR).alias("leaked_pairs"), F.count("*").alias("leaked_purchases")),
+    ]
+    row = merge_summaries(summaries, by=[])
+    *overlaps, pairs, purchases = row.columns
     return row.select(*overlaps, train_share.alias("train_customer_share"), pairs, purchases)
 
 

@@ -33,7 +33,8 @@ def analyse_test_predictions(
     Stores the pairs with their outcomes, those scoring above one half, and the report.
     """
     purchases, workspace = Shop.open(spark, data_dir).purchases, Workspace(spark, work_dir)
-    scored = workspace.table("scored_outcomes").write(with_outcome(usable_scores(read_scores(spark, scores_path)), purchases))
+    scores = usable_scores(read_scores(spark, scores_path))
+    scored = workspace.table("scored_outcomes").write(with_outcome(scores, purchases))
     report, _ = concurrently(
         spark,
         [

@@ -26,7 +26,9 @@ def judged(scores: str = _USABLE_SCORES) -> str:
     """
 
 
-_VIEW_SCORES = "SELECT 'views' AS model_name, customer_id, product_id, count(*) AS score FROM product_views GROUP BY ALL"
+_VIEW_SCORES = """
+SELECT 'views' AS model_name, customer_id, product_id, count(*) AS score FROM product_views GROUP BY ALL
+"""
 VIEW_COUNT_RANKING = f"""{judged(_VIEW_SCORES)}
 SELECT coalesce(sum(pair_count), 0)::BIGINT AS pair_count, coalesce(sum(positive_count), 0)::BIGINT AS bought_pairs,
        count(avg_precision) AS buyers, avg(avg_precision) AS mean_ap
@@ -128,7 +130,9 @@ SELECT model_name, customer_id, product_id, score, bought AS purchased FROM scor
 QUALIFY bool_or(bought) OVER (PARTITION BY model_name, customer_id)
 """
 
-CUSTOMER_HITS = f"{judged()} SELECT * EXCLUDE (avg_precision), best_place <= 3 AS hit FROM shopper WHERE positive_count > 0"
+CUSTOMER_HITS = f"""{judged()}
+SELECT * EXCLUDE (avg_precision), best_place <= 3 AS hit FROM shopper WHERE positive_count > 0
+"""
 
 HIT_RATES = f"""{judged()}
 SELECT model_name, {", ".join(f"avg((best_place <= {n})::INT) AS hit_at_{n}" for n in (1, 2, 3, 5, 10))}

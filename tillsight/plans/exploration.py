@@ -128,7 +128,9 @@ def brand_size_thresholds(spark: SparkSession, data_dir: str, sizes: Sequence[in
     return reaching.toDF("min_products", "brand_count", "brand_share")
 
 
-def rolling_product_additions(spark: SparkSession, data_dir: str, days: int = 30, brand: str | None = None) -> DataFrame:
+def rolling_product_additions(
+    spark: SparkSession, data_dir: str, days: int = 30, brand: str | None = None
+) -> DataFrame:
     """Products listed per day and in the trailing ``days``: overall, and for ``brand`` or else the largest."""
     products = Shop.open(spark, data_dir).products
     if brand is None:

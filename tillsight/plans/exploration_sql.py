@@ -133,7 +133,8 @@ NUMERIC_SUMMARY = " UNION ALL ".join(
 PRICE_DENSITY = """
 WITH prices AS (
     SELECT price::DOUBLE AS price, unnest(range(100) || range(100, 600, 10)) AS x,
-           (SELECT if(min(price) < max(price), stddev_samp(price::DOUBLE) * pow(count(*), -0.2), NULL) FROM products) AS h
+           (SELECT if(min(price) < max(price), stddev_samp(price::DOUBLE) * pow(count(*), -0.2), NULL)
+            FROM products) AS h
     FROM products),
 estimates AS (SELECT x, avg(exp(-pow((x - price) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS d FROM prices GROUP BY x)
 SELECT x::INT AS price_point, if(d < 1e-100, 0, d) AS density

@@ -154,4 +154,5 @@ def daily_brand_popularity(
 
 
 def _with_gender_counts(shop: Shop, cutoff: date | datetime) -> DataFrame:
-    return catalogue.with_gender_counts(price_in_pence(shop.products), history_of(shop.purchases, cutoff), shop.customers)
+    history = history_of(shop.purchases, cutoff)
+    return catalogue.with_gender_counts(price_in_pence(shop.products), history, shop.customers)

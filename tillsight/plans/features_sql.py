@@ -163,7 +163,8 @@ SELECT * EXCLUDE (new_customer, is_premier, product_affinity) FROM ({_WITH_SIMIL
 
 _INPUT = "COLUMNS(* EXCLUDE (data_split, customer_id, product_id, purchased))::DOUBLE"
 STANDARDISED_FEATURES = f"""
-SELECT data_split, customer_id, product_id, purchased, {zscore(_INPUT, "()", f"if(data_split = 'train', {_INPUT}, NULL)")}
+SELECT data_split, customer_id, product_id, purchased,
+       {zscore(_INPUT, "()", f"if(data_split = 'train', {_INPUT}, NULL)")}
 FROM ({INITIAL_FEATURES})
 """
 

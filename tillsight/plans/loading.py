@@ -49,7 +49,8 @@ def export_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the export lines that loading would reject, by file and reason, without storing anything."""
     lines = Shop.open(spark, data_dir).export_lines
     parsed = stack(
-        {"purchases": parse_exports(lines, PURCHASE_EXPORTS), "views": parse_exports(lines, VIEW_EXPORTS)}, "export_kind"
+        {"purchases": parse_exports(lines, PURCHASE_EXPORTS), "views": parse_exports(lines, VIEW_EXPORTS)},
+        "export_kind",
     )
     return (
         parsed.groupBy("export_kind", "file_name", "reason")

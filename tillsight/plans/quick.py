@@ -1,0 +1,87 @@
+"""The jobs that train, run with small models: for trying out a new data set, cluster or change.
+
+Boosting takes one Spark job per level of every tree, so full-size models need many minutes even on
+little data. These runs read the same rows and take the same steps; only the models are smaller.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillsight.models.learners import BoostedTrees, Forest
+from tillsight.models.search import SEARCH_GRID
+from tillsight.models.training import Recipe
+from tillsight.plans import modelling, refreshing
+
+TREES = BoostedTrees(tree_count=10, max_depth=4, learning_rate=0.2, subsample=0.8, min_leaf_rows=10)
+LEARNERS = {
+    "boosted_trees": BoostedTrees(tree_count=10),
+    "gradient_boosting": BoostedTrees(tree_count=10, max_depth=3, learning_rate=0.1),
+    "random_forest": Forest(tree_count=10, max_depth=12),
+    "extra_trees": Forest(tree_count=10, max_depth=12, bootstrap=False),
+}
+GRID = SEARCH_GRID | {"max_depth": (2, 3, 4), "tree_count": (3, 5, 8)}
+TRIAL_COUNT = 3
+
+
+def train_and_score_pairs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """A calibrated purchase probability for every pair to predict."""
+    return modelling.train_and_score_pairs(spark, data_dir, work_dir, TREES)
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The pairs to predict, scored by a model that is loaded from storage."""
+    return modelling.score_with_saved_model(spark, data_dir, work_dir, TREES)
+
+
+def recommend_products(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The three viewed products that each customer to predict is most likely to buy."""
+    return modelling.recommend_products(spark, data_dir, work_dir, TREES)
+
+
+def final_model_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The model's ranking quality on the customers to predict, beside two rules of thumb."""
+    return modelling.final_model_report(spark, data_dir, work_dir, TREES)
+
+
+def feature_importance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """How often the trees test each input."""
+    return modelling.feature_importance(spark, data_dir, work_dir, TREES)
+
+
+def cross_validate_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The standard metrics of every fold and split."""
+    return modelling.cross_validate_model(spark, data_dir, work_dir, Recipe(TREES))
+
+
+def resumable_random_search(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The leaderboard of a short search."""
+    return modelling.resumable_random_search(spark, data_dir, work_dir, GRID, TRIAL_COUNT)
+
+
+def compare_classifiers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The standard metrics of four tree learners."""
+    return modelling.compare_classifiers(spark, data_dir, work_dir, LEARNERS)
+
+
+def compare_resamplers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The standard metrics under four ways of rebalancing."""
+    return modelling.compare_resamplers(spark, data_dir, work_dir, TREES)
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The cross-validated metrics of the initial and the improved features."""
+    return modelling.compare_feature_sets(spark, data_dir, work_dir, Recipe(TREES))
+
+
+def calibration_study(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Raw and corrected scores against actual purchase rates."""
+    return modelling.calibration_study(spark, data_dir, work_dir, TREES)
+
+
+def extend_boosted_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The standard metrics before and after trees are added for new pairs."""
+    return modelling.extend_boosted_model(spark, data_dir, work_dir, TREES)
+
+
+def daily_batch_rescoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The probability of every viewed pair after two daily runs."""
+    return refreshing.daily_batch_rescoring(spark, data_dir, work_dir, learner=TREES)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.defaults import AS_OF, CUTOFF
-from tillsight.models.learners import QUICK_TREES, Learner
+from tillsight.models.learners import FINAL_TREES, Learner
 from tillsight.models.serving import MODEL, ensure_final_model, rescore_day
 from tillsight.operators.cleaning import history_of, outcomes_of
 from tillsight.sources.deliveries import CustomerFeatureStore, ItemPopularityStore, daily_deliveries
@@ -22,7 +22,7 @@ def daily_batch_rescoring(
     data_dir: str,
     work_dir: str | None = None,
     run_days: Sequence[date] = RUN_DAYS,
-    learner: Learner = QUICK_TREES,
+    learner: Learner = FINAL_TREES,
 ) -> DataFrame:
     """For each run day, refresh all features and rescore every viewed pair with the stored model.
 

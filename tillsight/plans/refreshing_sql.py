@@ -6,7 +6,8 @@ CURRENT_CUSTOMER_FEATURES = f"""
 WITH totals AS (
     SELECT customer_id, count(*) AS total_purchases, avg(on_sale::INT) AS on_sale_share
     FROM purchases LEFT JOIN products USING (product_id) GROUP BY ALL),
-counts AS (SELECT customer_id, item_level, item_key, count(*) AS purchase_count FROM {items_of("purchases")} GROUP BY ALL)
+counts AS (
+    SELECT customer_id, item_level, item_key, count(*) AS purchase_count FROM {items_of("purchases")} GROUP BY ALL)
 SELECT counts.*, total_purchases, purchase_count / total_purchases AS affinity, on_sale_share
 FROM counts JOIN totals USING (customer_id)
 """

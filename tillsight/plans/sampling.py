@@ -39,7 +39,9 @@ def oversample_minority(spark: SparkSession, data_dir: str, work_dir: str | None
     return balanced.groupBy(*PAIR, LABEL).agg(F.count("*").alias("copies"))
 
 
-def undersample_majority(spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def undersample_majority(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Store the labels with the commoner class cut down to equal size; return whether each pair was ``kept``."""
     labels = Shop.open(spark, data_dir).labels_training
     kept = rebalancing.kept_by_undersampling(labels, seed)

@@ -1,25 +1,28 @@
 """Spark session settings, the shared scratch folder, and running independent jobs together."""
 
+import operator
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
-_CONCURRENT_ACTIONS = 6
-
 # Settings that the jobs' plans count on and that a running session can still take.
 _TUNING = {
     # Split a hot join key even when an aggregate on that key follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and wide feature rows would generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming view counts never expire, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 RECOMMENDED_SETTINGS = {
@@ -27,11 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming view counts never expire, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Folds, trials and stream batches repeat the same plans; the default cache forgets their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for each column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -47,7 +47,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tune_session(spark: SparkSession) -> None:
-    """Give a session that was built elsewhere the two settings above, unless the user has set them."""
+    """Give a session that was built elsewhere the settings that jobs count on, unless the user has set them."""
     for name, value in _TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -80,23 +80,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     Tree training and small aggregates leave most cores idle between stages; overlapping them
-    fills the gaps.
+    fills the gaps. After a failure or an interrupt, actions that have not begun are dropped.
     """
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(operator.call, inheriting))
 
 
-def once(action: Callable[[], T]) -> Callable[[], T]:
-    """An action that runs on first use only, even if concurrent actions ask for it together."""
-    lock, remembered = threading.Lock(), cache(action)
+def once[T](action: Callable[..., T]) -> Callable[..., T]:
+    """An action that runs once for the same arguments, even if concurrent actions ask for it together."""
+    locks, remembered = {}, cache(action)
 
-    def result() -> T:
-        with lock:
-            return remembered()
+    def result(*arguments: Hashable) -> T:
+        with locks.setdefault(arguments, threading.Lock()):
+            return remembered(*arguments)
 
     return result

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tillsight.defaults import PAIR
 from tillsight.operators.frames import lookup
-from tillsight.operators.items import ITEM, on_sale_share, per_item, purchase_totals, with_catalogue, with_log_popularity
+from tillsight.operators.items import (
+    ITEM,
+    on_sale_share,
+    per_item,
+    purchase_totals,
+    with_catalogue,
+    with_log_popularity,
+)
 from tillsight.session import checkpointed
 from tillsight.sources.increments import AppendTable, KeyedTable
 from tillsight.sources.store import Workspace

@@ -73,20 +73,18 @@ def parse_exports(lines: DataFrame, export: ExportFormat) -> DataFrame:
     in ``reason``.
     """
     lines = lines.where(F.col("file_name").startswith(export.prefix))
-    header, fields = F.col("header"), F.col("fields")
-    split = lines.join(_valid_headers(lines, export), "file_name", "left").withColumn("fields", csv_fields(F.col("line_text")))
-
-    values = {
-        name: parse(F.get(fields, F.array_position(header, title).cast("int") - 1))
-        for title, (name, parse) in export.fields.items()
-    }
+    layouts, fields = _layouts(lines, export), F.col("fields")
+    split = lines.join(layouts, "file_name", "left").withColumn("fields", csv_fields(F.col("line_text")))
+    values = {name: parse(F.get(fields, F.col(f"{name}_index"))) for name, parse in export.fields.values()}
     if export.extra_counters:
-        values["extra_counters"] = _extra_counters(export)
+        split = split.withColumn("counters", _filled_counters())
+        numbers = F.map_values("counters")
+        values["extra_counters"] = F.when(F.forall(numbers, F.isnotnull), F.col("counters"))
     reason = (
-        F.when(header.isNull(), "no valid header")
+        F.when(F.isnull("width"), "no valid header")
         .when(F.col("line_no") == 1, F.lit(None))
         .when(fields.isNull(), "broken quotes")
-        .when(F.size(fields) != F.size(header), "wrong number of fields")
+        .when(F.size(fields) != F.col("width"), "wrong number of fields")
     )
     for name in values:
         reason = reason.when(F.isnull(name), f"bad {name}")
@@ -135,19 +133,37 @@ def counters_as_text(counters: Column) -> Column:
     return F.array_join(F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"])), ";")
 
 
-def _valid_headers(lines: DataFrame, export: ExportFormat) -> DataFrame:
-    header = F.col("header")
-    complete = F.size(F.array_except(F.lit(list(export.fields)), header)) == 0
+def _layouts(lines: DataFrame, export: ExportFormat) -> DataFrame:
+    """Per file with a valid header: its ``width``, the index of each field, and its ``extra`` columns."""
+    header, titles = F.col("header"), F.lit(list(export.fields))
+
+    def index_of(title: Column | str) -> Column:
+        return F.array_position(header, title).cast("int") - 1
+
+    complete = F.size(F.array_except(titles, header)) == 0
     distinct = (F.size(F.array_distinct(header)) == F.size(header)) & ~F.array_contains(header, "")
     allowed = F.lit(export.extra_counters) | (F.size(header) == len(export.fields))
-    headers = lines.where(F.col("line_no") == 1).select("file_name", csv_fields(F.col("line_text")).alias("header"))
-    return broadcast_if_small(checkpointed(headers.where(complete & distinct & allowed)))
+    extra = F.transform(F.array_except(header, titles), lambda title: F.struct(title, index_of(title)))
+    layouts = (
+        lines.where(F.col("line_no") == 1)
+        .select("file_name", csv_fields(F.col("line_text")).alias("header"))
+        .where(complete & distinct & allowed)
+        .select(
+            "file_name",
+            F.size(header).alias("width"),
+            *(index_of(title).alias(f"{name}_index") for title, (name, _) in export.fields.items()),
+            extra.cast("array<struct<title: string, index: int>>").alias("extra"),
+        )
+    )
+    return broadcast_if_small(checkpointed(layouts))
 
 
-def _extra_counters(export: ExportFormat) -> Column:
-    """The non-empty further counters by header name, or null if one of them is not a number."""
-    filled = F.filter(
-        F.arrays_zip("header", "fields"), lambda cell: ~cell["header"].isin(*export.fields) & (cell["fields"] != "")
-    )
-    entries = F.transform(filled, lambda cell: F.struct(cell["header"], _parse_counter(cell["fields"]).alias("number")))
-    return F.when(F.forall(entries, lambda entry: entry["number"].isNotNull()), F.map_from_entries(entries))
+def _filled_counters() -> Column:
+    """A line's non-empty further counters by header name; the value is null if it is not a number."""
+
+    def text(column: Column) -> Column:
+        return F.get("fields", column["index"])
+
+    filled = F.filter("extra", lambda column: text(column) != "")
+    entries = F.transform(filled, lambda column: F.struct(column["title"], _parse_counter(text(column))))
+    return F.map_from_entries(entries)

@@ -45,3 +45,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     system, location = _locate(spark, folder)
     return system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file or folder is rewritten or added to. No content is read."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return f"{path}: absent"
+    content, status = system.getContentSummary(location), system.getFileStatus(location)
+    size = f"{content.getLength()} bytes in {content.getFileCount()} files"
+    return f"{status.getPath().toString()}: {size}, modified at {status.getModificationTime()}"

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.session import tune_session
+from tillsight.sources import files
 
 INTERACTIONS = ("view_only", "image_zoom", "photo_swipes", "video_plays", "size_checks")
 
@@ -50,23 +51,25 @@ def schema_of(table: str) -> str:
 class Shop:
     """The shop's tables by name. A table is opened only when a job asks for it.
 
-    ``origin`` says where they come from; stored results record it so that they are not mistaken
-    for results of other data. ``cleaned`` tells staged tables from raw ones.
+    ``edition`` identifies a table's present contents. ``cleaned`` tells staged tables from raw ones.
     """
 
     table: Callable[[str], DataFrame]
-    origin: str
+    edition: Callable[[str], str]
     cleaned: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Shop":
         """The tables stored in ``data_dir`` as ``<name>.parquet``, each a file or a folder."""
         tune_session(spark)
-
-        def read(name: str) -> DataFrame:
-            return spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
-
-        return cls(read, str(data_dir))
+        return cls(
+            lambda name: spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet"),
+            lambda name: files.fingerprint(spark, f"{data_dir}/{name}.parquet"),
+        )
+
+    def origin(self, *tables: str) -> dict[str, str]:
+        """What a stored result records about its inputs, so that it is rebuilt when one of them changes."""
+        return {name: self.edition(name) for name in tables}
 
     @property
     def customers(self) -> DataFrame:

@@ -8,7 +8,7 @@ from tillsight.defaults import PAIR
 from tillsight.models.datasets import FeatureSnapshot
 from tillsight.models.purchase_model import PurchaseModel
 from tillsight.operators.features import VIEW_COUNTS
-from tillsight.operators.frames import restrict_to
+from tillsight.operators.frames import restrict_to, union_all
 from tillsight.operators.items import pair_counts
 from tillsight.session import checkpointed, concurrently
 from tillsight.sources.increments import KeyedTable
@@ -46,12 +46,12 @@ class LiveScores:
         if self._probabilities.latest() is None:
             changed = self._snapshot.describe(arrived)
         else:
-            known = checkpointed(self._probabilities.read(lambda rows: restrict_to(rows, arrived, "customer_id")))
-            counts = known.select(*PAIR, F.col("product_view_count").alias("views")).union(arrived)
             # Counts only ever rise, so a pair has changed exactly if their sum has.
             total = sum(F.coalesce(name, F.lit(0)) for name in VIEW_COUNTS)
-            before = known.select(*PAIR, total.alias("total_before"))
-            changed = self._snapshot.describe(counts).join(before, PAIR, "left")
-            changed = changed.where(~total.eqNullSafe(F.col("total_before")))
+            known = self._probabilities.read(lambda rows: restrict_to(rows, arrived, "customer_id")).select(
+                *PAIR, F.col("product_view_count").alias("views"), total.alias("total_before")
+            )
+            described = self._snapshot.describe(union_all([known, arrived]))
+            changed = described.where(~total.eqNullSafe(F.col("total_before")))
         scored = self._model.score(changed).select(*PAIR, *VIEW_COUNTS, "purchase_probability")
         self._probabilities.upsert(scored, progress=batch_no)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.times import moment
+from tillsight.operators.frames import lookup
 from tillsight.operators.sessions import SESSION, SESSION_GAP, sessions_of, visits_of
 from tillsight.session import checkpointed
 from tillsight.sources.increments import AppendTable, KeyedTable
@@ -45,23 +46,25 @@ class LiveSessions:
             self._sessions.upsert(sessions_of(arrived, self._gap), batch_no)
             return
 
-        spans = _spans(arrived, "first_at", "last_at")
+        spans = checkpointed(_spans(arrived, "first_at", "last_at"))
         stored = self._sessions.read(lambda rows: rows.join(spans, "customer_id", "left_semi"))
         gap = F.lit(self._gap)
         near = (F.col("session_end") + gap >= F.col("since")) & (F.col("session_start") - gap <= F.col("until"))
         touched = checkpointed(stored.join(spans, "customer_id").where(near).select(*SESSION, "session_end"))
-        recut = checkpointed(sessions_of(self._visits_in(_spans(spans.union(touched), "since", "until")), self._gap))
-        self._sessions.upsert(recut, batch_no, deleted=touched.join(recut, SESSION, "left_anti"))
+        visits = checkpointed(self._visits_around(spans.union(touched)))
+        self._sessions.upsert(sessions_of(visits, self._gap), batch_no, deleted=touched)
 
-    def _visits_in(self, spans: DataFrame) -> DataFrame:
-        visits = self._visits.read()
+    def _visits_around(self, stretches: DataFrame) -> DataFrame:
+        """Each customer's logged visits from the start of their first stretch to the end of their last."""
+        visits, first_at = self._visits.read(), F.col("first_at")
         # One bound for all customers lets the scan skip the files of earlier batches.
-        earliest = spans.agg(F.min("since")).first()[0]
+        earliest = stretches.agg(F.min("since")).first()[0]
         if earliest is not None:
-            visits = visits.where(F.col("first_at") >= moment(earliest))
-        return visits.join(spans, "customer_id").where(F.col("first_at").between(F.col("since"), F.col("until")))
+            visits = visits.where(first_at >= moment(earliest))
+        spanned = lookup(visits, _spans(stretches, "since", "until"), "customer_id", "inner")
+        return spanned.where(first_at.between(F.col("since"), F.col("until"))).select(*visits.columns)
 
 
 def _spans(rows: DataFrame, start: str, end: str) -> DataFrame:
     """The stretch of time that each customer's rows cover."""
-    return checkpointed(rows.groupBy("customer_id").agg(F.min(start).alias("since"), F.max(end).alias("until")))
+    return rows.groupBy("customer_id").agg(F.min(start).alias("since"), F.max(end).alias("until"))
