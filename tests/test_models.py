@@ -7,18 +7,21 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, average_precision_of, keyed, unfinish, versions, write_csv_files
 from tillsight.defaults import PAIR
+from tillsight.models.batch_scoring import batch_scorer, suits_batch_scoring
 from tillsight.models.datasets import split_of
 from tillsight.models.learners import BoostedTrees, Forest
-from tillsight.models.purchase_model import PurchaseModel
+from tillsight.models.purchase_model import PROBABILITY, PurchaseModel, with_vector
 from tillsight.models.training import Recipe, extend_model, train_model
 from tillsight.operators.features import IMPROVED
 from tillsight.operators.metrics import log_loss, roc_auc
 from tillsight.operators.outcomes import with_outcome
 from tillsight.operators.rebalancing import ClassBalance
+from tillsight.operators.scaling import input_array
 from tillsight.plans import evaluation, features, modelling, quick
 from tillsight.session import checkpointed
 from tillsight.sources.csv_files import read_predictions
@@ -170,6 +173,37 @@ def test_any_classifier_and_resampler_can_be_plugged_in(spark, workspace):
     assert_learns_and_survives_storage(spark, workspace, recipe)
 
 
+@pytest.mark.parametrize(
+    ("learner", "chance"),
+    [
+        (BoostedTrees(tree_count=18, max_depth=3, min_leaf_rows=500), "x * y"),
+        (Forest(tree_count=20, max_depth=7), "x * y"),
+        (TINY_TREES, "0"),
+    ],
+    ids=["boosted trees", "forest", "trees without splits"],
+)
+def test_batch_scoring_gives_the_scores_of_mllib(spark, learner, chance):
+    model = train_model(learnable(spark, 0, chance), INPUTS, Recipe(learner))
+    assert not suits_batch_scoring(model.classifier)
+    # Halved steps put rows exactly on the thresholds between the training values.
+    held_out = learnable(spark, 10_000).withColumn("x", F.col("product_id") % 2_000 / 2_000).coalesce(2)
+    in_batches = held_out.withColumn("raw_score", batch_scorer(spark, model.classifier)(input_array(INPUTS)))
+    assert_same_rows(in_batches, model.score(held_out).drop("purchase_probability"))
+
+
+def test_a_large_ensemble_is_scored_in_batches(spark, workspace):
+    model = train_model(learnable(spark, 0), INPUTS, Recipe(Forest(tree_count=40), positive_weight=3))
+    assert suits_batch_scoring(model.classifier)
+    held_out = learnable(spark, 10_000)
+    row_by_row = model.classifier.transform(with_vector(held_out, INPUTS))
+    score = vector_to_array(F.col(PROBABILITY))[1]
+    expected = row_by_row.select(*PAIR, score.alias("raw_score"), model.corrected(score).alias("purchase_probability"))
+
+    model.save(spark, workspace.folder("model"))
+    scored = PurchaseModel.load(spark, workspace.folder("model")).score(held_out)
+    assert_same_rows(scored.select(*expected.columns), expected)
+
+
 def test_training_does_not_depend_on_how_rows_are_laid_out(spark):
     rows = learnable(spark, 0)
     first, second = (train_model(part, INPUTS, Recipe(TINY_TREES)) for part in (rows, rows.repartition(5)))

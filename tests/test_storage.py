@@ -43,6 +43,13 @@ def test_a_half_written_table_is_redone_without_deleting_anything(spark, workspa
     assert versions(table.path) == ["v000001", "v000002"]
 
 
+def test_a_reader_sees_versions_that_others_add_later(spark, workspace):
+    reader = workspace.table("numbers")
+    for size in (1, 2, 3):
+        workspace.table("numbers").write(spark.range(size))
+        assert reader.read().count() == size
+
+
 def test_a_partitioned_table_keeps_its_columns_even_when_empty(spark, workspace):
     rows = spark.range(0).select(F.lit("a").alias("part"), "id")
     assert workspace.table("empty").write(rows, ["part"]).dtypes == rows.dtypes

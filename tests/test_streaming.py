@@ -106,6 +106,18 @@ def test_a_late_view_joins_two_sessions_and_leaves_others_unwritten(spark, awkwa
     assert sorted(written.collect()) == [(at(0), False), (at(0), True), (at(60), True)]
 
 
+def test_a_batch_reads_only_the_visits_that_its_sessions_can_reach(spark, awkward_shop, workspace):
+    views = [(1, 10, datetime(2017, 1, day, 12, minute)) for day, minute in ((1, 0), (5, 0), (5, 20), (5, 40))]
+    job = LiveSessions(workspace, awkward_shop.products)
+    job.apply_batch(view_frame(spark, views[:1]), 0)
+    # Made-up damage: reading the first day's visits again would fail.
+    for file in Path(workspace.folder("visits")).rglob("*.parquet"):
+        file.write_bytes(b"not parquet")
+    for batch_no in (1, 2, 3):
+        job.apply_batch(view_frame(spark, [views[batch_no]]), batch_no)
+    assert sorted(job.read().collect()) == brute_force_sessions(views)
+
+
 def test_live_scores(spark, awkward_dir, awkward_shop, workspace, tmp_path):
     prepare_live_scoring(awkward_shop, workspace, BoostedTrees(4, 4))
     live = run_with_a_stop(

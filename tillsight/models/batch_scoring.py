@@ -1,0 +1,95 @@
+"""Scoring with a large tree ensemble, a batch of rows at a time.
+
+MLlib ships a model's nodes as objects with every task and walks each row through all of them. With a
+thousand deep trees nearly every step then misses the processor's cache. Here the nodes are broadcast
+once as flat arrays, and a few trees at a time take a whole batch. The scores are the same.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from tillsight.sources.store import Workspace
+
+Ensemble = GBTClassificationModel | RandomForestClassificationModel
+
+# Smaller ensembles fit the cache as they are. The upper bound keeps the broadcast within 320 MB.
+_FEWEST_NODES = 20_000
+_MOST_NODES = 10_000_000
+_ROWS_PER_STEP = 1_000
+_TREES_PER_STEP = 16
+
+
+def suits_batch_scoring(model: Model) -> bool:
+    return isinstance(model, Ensemble) and _FEWEST_NODES <= model.totalNumNodes <= _MOST_NODES
+
+
+def batch_scorer(spark: SparkSession, ensemble: Ensemble) -> Callable[[Column], Column]:
+    """A function from an array of continuous inputs to the ensemble's probability of a purchase."""
+    shared, tree_count = spark.sparkContext.broadcast(_node_arrays(spark, ensemble)), ensemble.getNumTrees
+
+    @F.arrow_udf("double")
+    def sum_of_leaves(inputs: pa.Array) -> pa.Array:
+        feature, threshold, left, value, depth = shared.value
+        rows, sums = inputs.flatten().to_numpy().reshape(len(inputs), -1), np.zeros(len(inputs))
+        for first in range(0, len(rows), _ROWS_PER_STEP):
+            chunk = rows[first : first + _ROWS_PER_STEP]
+            row_starts = np.arange(0, chunk.size, chunk.shape[1])
+            for roots in np.array_split(np.arange(tree_count), 1 + tree_count // _TREES_PER_STEP):
+                at = roots[:, None]
+                # No index is out of range; "wrap" only spares NumPy the checks.
+                for _ in range(depth):
+                    tested = chunk.take(row_starts + feature.take(at, mode="wrap"), mode="wrap")
+                    at = left.take(at, mode="wrap") + (tested > threshold.take(at, mode="wrap"))
+                sums[first : first + len(chunk)] += value.take(at, mode="wrap").sum(axis=0)
+        return pa.array(sums)
+
+    if isinstance(ensemble, GBTClassificationModel):
+        return lambda inputs: 1 / (1 + F.exp(-2 * sum_of_leaves(inputs)))
+    return lambda inputs: sum_of_leaves(inputs) / tree_count
+
+
+def _node_arrays(spark: SparkSession, ensemble: Ensemble) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+    """Each node's feature, threshold, left child and value, and the depth of the deepest tree.
+
+    The roots come first, a right child follows its sibling, and a leaf leads to itself.
+    """
+    nodes = _stored_nodes(spark, ensemble)
+    stored_at = np.arange(len(nodes["id"]))
+    root, is_inner = stored_at - nodes["id"], nodes["left"] >= 0
+    levels = [np.unique(root)]
+    while len(parents := levels[-1][is_inner[levels[-1]]]):
+        levels.append(np.column_stack([root[parents] + nodes[side][parents] for side in ("left", "right")]).ravel())
+    order = np.concatenate(levels)
+    left = np.argsort(order)[np.where(is_inner, root + nodes["left"], stored_at)]
+    value = nodes["value"] * np.array(ensemble.treeWeights)[nodes["tree"]]
+    return nodes["feature"][order], nodes["threshold"][order], left[order], value[order], len(levels) - 1
+
+
+def _stored_nodes(spark: SparkSession, ensemble: Ensemble) -> dict[str, np.ndarray]:
+    """The nodes by tree and id. Python reaches them only through the table that MLlib saves."""
+    folder = Workspace(spark).folder("ensemble")
+    ensemble.write().session(spark).save(folder)
+    classes = F.col("impurityStats")
+    boosted = isinstance(ensemble, GBTClassificationModel)
+    nodes = (
+        spark.read.parquet(f"{folder}/data")
+        .select("treeID", "nodeData.*")
+        .select(
+            F.col("treeID").alias("tree"),
+            "id",
+            F.col("leftChild").alias("left"),
+            F.col("rightChild").alias("right"),
+            F.greatest("split.featureIndex", F.lit(0)).cast("bigint").alias("feature"),
+            F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(np.inf)).alias("threshold"),
+            (F.col("prediction") if boosted else classes[1] / (classes[0] + classes[1])).alias("value"),
+        )
+        .toArrow()
+        .sort_by([("tree", "ascending"), ("id", "ascending")])
+    )
+    return {name: nodes[name].to_numpy() for name in nodes.column_names}

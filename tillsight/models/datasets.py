@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.defaults import AS_OF, CUTOFF, PAIR, SEED
+from tillsight.defaults import AS_OF, CUTOFF, SEED
 from tillsight.operators.cleaning import clean_catalogue
 from tillsight.operators.customers import accounts_of
 from tillsight.operators.features import (

@@ -80,8 +80,9 @@ def as_estimator(learner: Learner) -> Estimator:
     return learner.copy() if isinstance(learner, Estimator) else learner.estimator()
 
 
-# The tuned model for undersampled rows, and the one for oversampled rows.
-FINAL_TREES = BoostedTrees(tree_count=1_000, max_depth=10, learning_rate=0.01, subsample=0.8)
+# For undersampled rows. Trees this deep need large leaves, or they memorise and lose their calibration.
+FINAL_TREES = BoostedTrees(tree_count=1_000, max_depth=10, learning_rate=0.01, subsample=0.8, min_leaf_rows=300)
+# For oversampled rows.
 SUBMISSION_TREES = BoostedTrees(tree_count=2_000, max_depth=6, learning_rate=0.01, subsample=0.8, column_subsample=0.8)
 
 COMPARED_LEARNERS = {

@@ -1,7 +1,8 @@
 """A trained model with everything that scoring needs: its inputs, scaling and class priors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.ml import Model, PipelineModel
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.statistics import correct_prior, share_of_summary
+from tillsight.models.batch_scoring import batch_scorer, suits_batch_scoring
 from tillsight.operators.frames import small_frame
 from tillsight.operators.scaling import Scaling, input_array
 from tillsight.sources.store import VersionedFolder
@@ -45,9 +47,13 @@ class PurchaseModel:
         return self.scaling.apply(features) if self.scaling else features
 
     def score_prepared(self, rows: DataFrame) -> DataFrame:
-        scored = self.classifier.transform(with_vector(rows, self.inputs))
-        score = F.col("raw_score")
-        scored = scored.select(*rows.columns, VECTOR, vector_to_array(F.col(PROBABILITY))[1].alias("raw_score"))
+        """``score`` for rows that are scaled already, such as those that the model was trained on."""
+        scored, score = with_vector(rows, self.inputs), F.col("raw_score")
+        if self._batch_scorer:
+            scored = scored.withColumn("raw_score", self._batch_scorer(input_array(self.inputs)))
+        else:
+            scored = self.classifier.transform(scored).withColumn("raw_score", vector_to_array(F.col(PROBABILITY))[1])
+        scored = scored.select(*rows.columns, VECTOR, "raw_score")
         for extension, weight in self.extensions:
             odds_factor = F.exp(weight * F.col(extension.getPredictionCol()))
             moved = score * odds_factor / (score * odds_factor + (1 - score))
@@ -60,6 +66,10 @@ class PurchaseModel:
             return score
         return correct_prior(score, true_prior=self.true_prior, sampled_prior=self.sampled_prior)
 
+    @cached_property
+    def _batch_scorer(self) -> Callable[[Column], Column] | None:
+        return batch_scorer(SparkSession.active(), self.classifier) if suits_batch_scoring(self.classifier) else None
+
     def save(self, spark: SparkSession, folder: str, made_with: Any = None) -> None:
         """Store the model as a new version in ``folder``."""
         notes = {

@@ -29,7 +29,7 @@ SEARCH_GRID = {
     "subsample": (0.8, 1.0),
     "tree_count": (100, 500, 1000),
     "min_split_gain": (0.0, 0.0001, 0.001, 0.01),
-    "min_leaf_rows": (1, 10, 50, 200),
+    "min_leaf_rows": (1, 10, 50, 300),
 }
 # Undersampled rows rank almost as well as all rows, and train many times faster.
 SEARCH_RECIPE = Recipe(resampler="undersample")

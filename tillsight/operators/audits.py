@@ -116,8 +116,8 @@ def sales_of(products: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def first_views_of(products: DataFrame, views: DataFrame) -> DataFrame:
     """When each of the given products was first viewed, if it ever was."""
-    seen = views.join(products, "product_id", "left_semi")
-    return seen.groupBy("product_id").agg(F.min("viewed_at").alias("first_viewed_at"))
+    first_views = views.groupBy("product_id").agg(F.min("viewed_at").alias("first_viewed_at"))
+    return products.select("product_id").join(first_views, "product_id")
 
 
 def _names(source: str, target: str) -> list[Column]:

@@ -24,7 +24,7 @@ from tillsight.operators import catalogue as catalogue_ops
 from tillsight.operators.cleaning import history_of, with_days_on_site
 from tillsight.operators.customers import accounts_of, fill_demographics, median_birth_year
 from tillsight.operators.embedding import component_names, embed_brands
-from tillsight.operators.frames import broadcast_if_small, lookup, restrict_to, union_all
+from tillsight.operators.frames import broadcast_if_small, lookup, union_all
 from tillsight.operators.items import LEVELS, item_buyers, on_sale_share, with_catalogue
 from tillsight.operators.totals import Total, with_totals
 from tillsight.session import checkpointed, concurrently
@@ -133,10 +133,11 @@ class TrainingStatistics:
 
     @classmethod
     def of(cls, evidence: Evidence, train_pairs: DataFrame) -> "TrainingStatistics":
-        history = restrict_to(evidence.history, train_pairs, "customer_id")
+        train_customers = checkpointed(train_pairs.select("customer_id").distinct())
+        history = evidence.history.join(train_customers, "customer_id", "left_semi")
         parts = [
             lambda: checkpointed(item_buyers(history, evidence.catalogue)),
-            lambda: median_birth_year(evidence.customers, train_pairs),
+            lambda: median_birth_year(evidence.customers, train_customers),
             evidence.customers.count,
         ]
         return cls(*concurrently(train_pairs.sparkSession, parts))

@@ -138,15 +138,14 @@ def log_loss(probability: str) -> Column:
     return F.avg(-F.log(F.greatest(given, F.lit(_LEAST_PROBABILITY))))
 
 
-def baseline_precision(labels: DataFrame, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
-    """The mean average precision of a constant scorer and of a coin flip: floors for any model.
+def buyer_baselines(labels: DataFrame, seed: int = SEED) -> DataFrame:
+    """Each buyer's average precision under a constant scorer and under a coin flip.
 
-    With at most two score values a customer's average precision follows from four counts, so
-    nothing has to be sorted.
+    With at most two score values it follows from four counts, so nothing has to be sorted.
     """
     heads = random_below(2, seed, "coin", *PAIR) == 1
     buyers = (
-        labels.groupBy(*by, "customer_id")
+        labels.groupBy("customer_id")
         .agg(
             F.count("*").alias("pairs"),
             F.count_if(LABEL).alias("bought"),
@@ -158,9 +157,13 @@ def baseline_precision(labels: DataFrame, by: Sequence[str] = (), seed: int = SE
     bought, bought_heads = F.col("bought"), F.col("bought_heads")
     overall = bought / F.col("pairs")
     flipped = (bought_heads * ratio_or_zero(bought_heads, "heads") + (bought - bought_heads) * overall) / bought
-    return buyers.groupBy(*by).agg(
-        F.count("*").alias("buyers"), F.avg(overall).alias("constant_mean_ap"), F.avg(flipped).alias("random_mean_ap")
-    )
+    return buyers.select("customer_id", overall.alias("constant_ap"), flipped.alias("random_ap"))
+
+
+def mean_baselines(buyers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From ``buyer_baselines``: the two mean average precisions that are floors for any model."""
+    means = [F.avg(f"{scorer}_ap").alias(f"{scorer}_mean_ap") for scorer in ("constant", "random")]
+    return buyers.groupBy(*by).agg(F.count("*").alias("buyers"), *means)
 
 
 def metrics_by_row(report: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:

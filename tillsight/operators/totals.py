@@ -169,7 +169,7 @@ def _find_cuts(rows: DataFrame, key: Column) -> _Cuts | None:
     if total <= 2 * slice_rows:
         return None
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(key.alias("key")).sample(step / slice_rows, SEED)
+    sample = rows.sample(step / slice_rows, SEED).select(key.alias("key"))
     found = (
         sample.withColumn("nth", F.row_number().over(Window.partitionBy("key.group").orderBy("key")))
         .where(F.col("nth") % step == 0)

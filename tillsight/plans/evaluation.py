@@ -54,14 +54,15 @@ def view_count_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dummy_baselines(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The mean average precision of a constant scorer and of a coin flip, as floors for any model."""
-    return metrics.baseline_precision(Shop.open(spark, data_dir).labels_training, seed=seed)
+    return metrics.mean_baselines(metrics.buyer_baselines(Shop.open(spark, data_dir).labels_training, seed))
 
 
 def fold_baselines(spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """The same floors on each fold's held-out customers, to set beside cross-validation results."""
     shop = Shop.open(spark, data_dir)
     assignment = FoldStore(shop, Workspace(spark, work_dir), seed=seed).assignment.select("customer_id", "fold")
-    return metrics.baseline_precision(shop.labels_training.join(assignment, "customer_id"), ["fold"], seed)
+    buyers = metrics.buyer_baselines(shop.labels_training, seed)
+    return metrics.mean_baselines(buyers.join(assignment, "customer_id"), ["fold"])
 
 
 def correct_prior(spark: SparkSession, data_dir: str, sampled_prior: float = LOGGED_PRIOR) -> DataFrame:

@@ -16,6 +16,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and wide feature rows would generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stored tables have two or three partitions; keeping a file open for each spares a sort of wide rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming view counts never expire, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

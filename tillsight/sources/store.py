@@ -8,7 +8,7 @@ read, and nothing is ever overwritten or deleted.
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -44,14 +44,18 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self._highest_seen = 0
 
-    def latest(self) -> Version | None:
-        """The newest finished version, if there is one."""
-        for number in reversed(self._numbers()):
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions."""
+        for number in range(self._highest_number(), 0, -1):
             marker = f"{self._version_path(number)}/{_MARKER}"
             if files.exists(self.spark, marker):
-                return Version(self._version_path(number), json.loads(files.read_text(self.spark, marker)))
-        return None
+                yield Version(self._version_path(number), json.loads(files.read_text(self.spark, marker)))
+
+    def latest(self) -> Version | None:
+        """The newest finished version, if there is one."""
+        return next(self.newest_first(), None)
 
     def require(self, what: str) -> Version:
         """The newest finished version; ``what`` names it in the error if there is none."""
@@ -68,15 +72,22 @@ class VersionedFolder:
 
     def add(self, write: Callable[[str], None], notes: Mapping[str, Any] | None = None) -> Version:
         """Call ``write`` with the path of a new version, then mark that version finished."""
-        path = self._version_path(max(self._numbers(), default=0) + 1)
+        path = self._version_path(self._highest_number() + 1)
         marker = json.dumps(notes or {}, default=str)
         write(path)
         files.publish_text(self.spark, f"{path}/{_MARKER}", marker)
         return Version(path, json.loads(marker))
 
-    def _numbers(self) -> list[int]:
-        names = files.children(self.spark, self.path)
-        return sorted(int(name[1:]) for name in names if _VERSION_NAME.fullmatch(name))
+    def _highest_number(self) -> int:
+        """Of any version, finished or not. A stream adds thousands a day, so they are listed only once."""
+        highest = self._highest_seen
+        if not highest:
+            names = filter(_VERSION_NAME.fullmatch, files.children(self.spark, self.path))
+            highest = max((int(name[1:]) for name in names), default=0)
+        while files.exists(self.spark, self._version_path(highest + 1)):
+            highest += 1
+        self._highest_seen = highest
+        return highest
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"

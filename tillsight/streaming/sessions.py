@@ -1,6 +1,6 @@
 """Browsing sessions, kept current as views arrive in any order."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,31 +37,39 @@ class LiveSessions:
 
     def apply_batch(self, views: DataFrame, batch_no: int) -> None:
         """Merge one batch in. Each table records the batch, so a replay redoes only what is missing."""
-        if self._visits.progress(default=-1) < batch_no:
-            self._visits.append(visits_of(views, self._products, self._gap), progress=batch_no)
         if self._sessions.progress(default=-1) >= batch_no:
             return
-        arrived = self._visits.read_append(-1)
-        if self._sessions.latest() is None:
+        first, last = views.agg(F.min("viewed_at"), F.max("viewed_at")).first()
+        arrived = self._log(views, batch_no, last)
+        if self._sessions.latest() is None or first is None:
             self._sessions.upsert(sessions_of(arrived, self._gap), batch_no)
             return
 
-        spans = checkpointed(_spans(arrived, "first_at", "last_at"))
+        spans, gap = checkpointed(_spans(arrived, "first_at", "last_at")), F.lit(self._gap)
         stored = self._sessions.read(lambda rows: rows.join(spans, "customer_id", "left_semi"))
-        gap = F.lit(self._gap)
         near = (F.col("session_end") + gap >= F.col("since")) & (F.col("session_start") - gap <= F.col("until"))
-        touched = checkpointed(stored.join(spans, "customer_id").where(near).select(*SESSION, "session_end"))
+        recent = stored.where(F.col("session_end") >= moment(first) - gap)
+        touched = checkpointed(recent.join(spans, "customer_id").where(near).select(*SESSION, "session_end"))
         visits = checkpointed(self._visits_around(spans.union(touched)))
         self._sessions.upsert(sessions_of(visits, self._gap), batch_no, deleted=touched)
 
+    def _log(self, views: DataFrame, batch_no: int, last_view: datetime | None) -> DataFrame:
+        """Store a batch's visits, with the latest time of any view so far, and return them."""
+        logged_batch, horizon = self._visits.progress(default=(-1, ""))
+        if logged_batch < batch_no:
+            horizon = max(horizon, last_view.isoformat()) if last_view else horizon
+            self._visits.append(visits_of(views, self._products, self._gap), progress=(batch_no, horizon))
+        return self._visits.read_append(-1)
+
     def _visits_around(self, stretches: DataFrame) -> DataFrame:
-        """Each customer's logged visits from the start of their first stretch to the end of their last."""
-        visits, first_at = self._visits.read(), F.col("first_at")
-        # One bound for all customers lets the scan skip the files of earlier batches.
-        earliest = stretches.agg(F.min("since")).first()[0]
-        if earliest is not None:
-            visits = visits.where(first_at >= moment(earliest))
-        spanned = lookup(visits, _spans(stretches, "since", "until"), "customer_id", "inner")
+        """Each customer's logged visits from the start of their first stretch to the end of their last.
+
+        Batches that were logged before any view was that recent are not even listed.
+        """
+        earliest, first_at = stretches.agg(F.min("since")).first()[0], F.col("first_at")
+        visits = self._visits.read_recent(lambda progress: progress[1] >= earliest.isoformat())
+        recent = visits.where(first_at >= moment(earliest))
+        spanned = lookup(recent, _spans(stretches, "since", "until"), "customer_id", "inner")
         return spanned.where(first_at.between(F.col("since"), F.col("until"))).select(*visits.columns)
 
 
