@@ -40,6 +40,8 @@ JOBS = [
     (exploration.daily_sales, exploration_sql.DAILY_SALES),
     (exploration.weekday_seasonality, exploration_sql.WEEKDAY_SEASONALITY),
     (exploration.daily_top_discounts, exploration_sql.DAILY_TOP_DISCOUNTS),
+    (exploration.discount_lifetimes, exploration_sql.DISCOUNT_LIFETIMES),
+    (exploration.repeat_purchase_share, exploration_sql.REPEAT_PURCHASE_SHARES),
     (exploration.basket_size_distribution, exploration_sql.BASKET_SIZES),
     (exploration.brand_size_thresholds, exploration_sql.BRAND_SIZE_THRESHOLDS),
     (exploration.rolling_product_additions, exploration_sql.ROLLING_PRODUCT_ADDITIONS),

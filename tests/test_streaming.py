@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_shop import PRODUCTS, awkward_rows
-from tests.support import assert_same_rows, keyed, run_sql, unfinish, versions, write_tables
+from tests.support import assert_same_rows, keyed, run_sql, session_setting, unfinish, versions, write_tables
 from tillsight.defaults import PAIR
 from tillsight.models.datasets import split_of
 from tillsight.models.learners import BoostedTrees
@@ -17,7 +17,7 @@ from tillsight.models.purchase_model import PurchaseModel
 from tillsight.models.serving import prepare_live_scoring
 from tillsight.operators.frames import small_frame
 from tillsight.operators.sessions import sessions_of, visits_of
-from tillsight.operators.totals import in_heavy_group
+from tillsight.operators.totals import MIN_SLICE_ROWS_SETTING, in_heavy_group
 from tillsight.plans import features
 from tillsight.plans.features_sql import items_of
 from tillsight.streaming import jobs
@@ -64,13 +64,15 @@ def view_frame(spark, views):
     return small_frame(spark, views, "customer_id bigint, product_id bigint, viewed_at timestamp_ntz")
 
 
-def test_view_counts(spark, awkward_dir, workspace, tmp_path):
-    counts = run_with_a_stop(
-        awkward_dir,
-        tmp_path / "views",
-        workspace.folder("view_counts_checkpoint"),
-        lambda folder: jobs.stream_view_counts(spark, awkward_dir, folder, workspace.path, files_per_batch=1),
-    )
+@pytest.mark.parametrize("slice_rows", [100_000, 3], ids=["no hot product", "hot products after the restart"])
+def test_view_counts(spark, awkward_dir, workspace, tmp_path, slice_rows):
+    thresholds = iter([100_000, slice_rows])
+
+    def run(folder):
+        with session_setting(spark, MIN_SLICE_ROWS_SETTING, next(thresholds)):
+            return jobs.stream_view_counts(spark, awkward_dir, folder, workspace.path, files_per_batch=1)
+
+    counts = run_with_a_stop(awkward_dir, tmp_path / "views", workspace.folder("view_counts_checkpoint"), run)
     expected = f"""SELECT customer_id, item_level, item_key, count(*) AS view_count, max(viewed_at) AS last_viewed_at
                    FROM {items_of("product_views")} GROUP BY ALL"""
     assert_same_rows(counts, run_sql(awkward_dir, expected))

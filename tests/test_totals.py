@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import keyed, session_setting
+from tests.support import assert_same_rows, keyed, session_setting
 from tillsight.operators.frames import lookup, small_frame
+from tillsight.operators.items import with_catalogue, with_catalogue_salted
 from tillsight.operators.totals import MIN_SLICE_ROWS_SETTING, Total, quantile, value_ranks, with_position, with_totals
 
 
@@ -86,3 +87,17 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     ):
         assert largest_task_share(rows.join(rows.groupBy("key").count(), "key", "left")) > 0.5
         assert largest_task_share(lookup(rows, rows.groupBy("key").count(), "key")) < 0.2
+
+
+def test_salting_spreads_a_hot_product_without_adaptive_execution(spark):
+    views = spark.range(0, 90_000, 1, 8).selectExpr("id AS customer_id", "if(id % 2 = 0, 7, id % 5000) AS product_id")
+    products = spark.range(4_000).selectExpr("id AS product_id", "id % 9 AS product_type", "nullif(id % 5, 0) AS brand")
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        plain = with_catalogue(views, products)
+        salted = with_catalogue_salted(views, products, F.col("product_id").isin(7, 4_999))
+        assert largest_task_share(plain) > 0.5
+        assert largest_task_share(salted) < 0.2
+        assert_same_rows(salted, plain.select(*salted.columns))

@@ -66,6 +66,8 @@ class Forest:
             maxDepth=self.max_depth,
             bootstrap=self.bootstrap,
             featureSubsetStrategy="sqrt",
+            # Rows remember their node, so that the growing trees need not be sent along with every pass.
+            cacheNodeIds=True,
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=_MAX_BINS,
             seed=self.seed,

@@ -29,6 +29,24 @@ def with_catalogue(rows: DataFrame, products: DataFrame, *more: str) -> DataFram
     return rows.join(products.select("product_id", "product_type", "brand", *more), "product_id", "left")
 
 
+def with_catalogue_salted(rows: DataFrame, products: DataFrame, is_hot: Column) -> DataFrame:
+    """``with_catalogue`` for stateful streams, where adaptive execution cannot split a hot product.
+
+    ``is_hot`` must hold for a bounded number of product ids. Their codes are broadcast, and their rows
+    pass through the join with the whole catalogue under scattered keys.
+    """
+    codes = F.struct("product_type", "brand")
+    hot = F.broadcast(products.where(is_hot).select("product_id", codes.alias("_hot_codes")))
+    route = F.when(is_hot, F.xxhash64(F.spark_partition_id(), "customer_id")).otherwise(F.col("product_id"))
+    return (
+        rows.withColumn("_route", route)
+        .join(products.select(F.col("product_id").alias("_route"), codes.alias("_codes")), "_route", "left")
+        .join(hot, "product_id", "left")
+        .withColumn("_codes", F.when(is_hot, F.col("_hot_codes")).otherwise(F.col("_codes")))
+        .select(*rows.columns, "_codes.*")
+    )
+
+
 def per_item(rows: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
     """Repeat rows from ``with_catalogue`` once for every level at which they have an item."""
     items = [
@@ -101,6 +119,17 @@ def item_affinity(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def repeat_shares(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Per level: the purchases that are not their customer's first of that item, and their share."""
+    repeats = F.count("*") - F.count_distinct("customer_id", "item_key")
+    return (
+        per_item(with_catalogue(purchases.select(*PAIR), products))
+        .groupBy("item_level")
+        .agg(F.count("*").alias("purchase_count"), repeats.alias("repeat_count"))
+        .withColumn("repeat_share", F.col("repeat_count") / F.col("purchase_count"))
+    )
+
+
 def estimated_audience(views: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Estimated distinct ``viewers`` and ``buyers`` of every item.
 

@@ -59,6 +59,24 @@ def daily_top_categories(events: DataFrame, time: str, category: Column, places:
     )
 
 
+def lifetimes(events: DataFrame, time: str, series: str, percent: int) -> DataFrame:
+    """Per series: its first and last day, and the ``bulk_day`` by which ``percent`` of its events had happened."""
+    daily = events.groupBy(series, F.col(time).cast("date").alias("day")).count()
+    whole = Window.partitionBy(series)
+    reached = 100 * F.sum("count").over(whole.orderBy("day")) >= percent * F.sum("count").over(whole)
+    return (
+        daily.withColumn("reached_on", F.when(reached, F.col("day")))
+        .groupBy(series)
+        .agg(
+            F.sum("count").alias("event_count"),
+            F.min("day").alias("first_day"),
+            F.min("reached_on").alias("bulk_day"),
+            F.max("day").alias("last_day"),
+        )
+        .withColumn("tail_days", F.datediff("last_day", "bulk_day"))
+    )
+
+
 def trailing_sum(days: int, by: Sequence[str] = ()) -> Column:
     """Over ``daily_counts``: the sum of the last ``days`` days, null until that many have passed."""
     window = Window.partitionBy(*by).orderBy("day").rowsBetween(1 - days, 0)

@@ -9,7 +9,7 @@ from tillsight.defaults import LABEL, NO_DISCOUNT, PAIR, UNKNOWN
 from tillsight.functions.encoding import band, text_or
 from tillsight.functions.statistics import share_of_summary
 from tillsight.models.datasets import split_of, stored_features
-from tillsight.operators import engagement, profiling, segments, timeseries
+from tillsight.operators import engagement, items, profiling, segments, timeseries
 from tillsight.operators.cleaning import fill_listing_times
 from tillsight.operators.correlations import correlations_with, pairwise_correlations
 from tillsight.operators.features import IMPROVED
@@ -115,6 +115,26 @@ def daily_top_discounts(spark: SparkSession, data_dir: str, places: int = profil
     return daily.toDF("sale_day", "discount_type", "place", "purchase_count")
 
 
+def discount_lifetimes(spark: SparkSession, data_dir: str, percent: int = 90) -> DataFrame:
+    """When each discount was first and last used, and by which day ``percent`` of its uses had been made.
+
+    A long ``tail_days`` after that day marks a code that is still accepted well after its campaign.
+    """
+    purchases = Shop.open(spark, data_dir).purchases
+    discounted = purchases.where(_discount() != NO_DISCOUNT)
+    lifetimes = timeseries.lifetimes(discounted, "purchased_at", "discount_type", percent)
+    return lifetimes.withColumnRenamed("event_count", "purchase_count")
+
+
+def repeat_purchase_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many purchases repeat a product, type or brand of the same customer.
+
+    The rarer repeats are at a level, the less a customer's affinity there can tell a model.
+    """
+    shop = Shop.open(spark, data_dir)
+    return items.repeat_shares(shop.purchases, shop.products)
+
+
 def basket_size_distribution(spark: SparkSession, data_dir: str, largest: int = 10) -> DataFrame:
     """How many items customers buy at once; all baskets above ``largest`` count as one size more."""
     purchases = Shop.open(spark, data_dir).purchases

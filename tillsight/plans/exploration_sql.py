@@ -1,6 +1,6 @@
 """What the exploration jobs return, in DuckDB SQL."""
 
-from tillsight.plans.features_sql import snapped, zscore
+from tillsight.plans.features_sql import items_of, snapped, zscore
 from tillsight.plans.loading_sql import CLEAN_PRODUCTS
 
 _DISCOUNT = "coalesce(nullif(discount_type, ''), 'No Discount')"
@@ -95,6 +95,24 @@ SELECT sale_day, label AS discount_type, place, count(unit) AS purchase_count
 FROM grid LEFT JOIN sales USING (sale_day, label) GROUP BY ALL
 """
 
+DISCOUNT_LIFETIMES = """
+WITH uses AS (
+    SELECT discount_type, count(*) AS purchase_count, list(purchased_at::DATE ORDER BY purchased_at) AS days
+    FROM purchases WHERE discount_type NOT IN ('', 'No Discount') GROUP BY ALL)
+SELECT discount_type, purchase_count, days[1] AS first_day, days[(90 * purchase_count + 99) // 100] AS bulk_day,
+       days[-1] AS last_day, (last_day - bulk_day)::INT AS tail_days
+FROM uses
+"""
+
+REPEAT_PURCHASE_SHARES = f"""
+WITH numbered AS (
+    SELECT item_level, row_number() OVER (PARTITION BY customer_id, item_level, item_key) > 1 AS repeats
+    FROM {items_of("purchases")})
+SELECT item_level, count(*) AS purchase_count, count(*) FILTER (repeats) AS repeat_count,
+       avg(repeats::INT) AS repeat_share
+FROM numbered GROUP BY ALL
+"""
+
 BASKET_SIZES = """
 SELECT least(n, 11)::INT AS basket_size, count(*) AS basket_count, count(*) / sum(count(*)) OVER () AS basket_share
 FROM (SELECT count(*) AS n FROM purchases GROUP BY customer_id, purchased_at) GROUP BY basket_size

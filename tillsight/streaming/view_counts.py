@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.operators.items import ITEM, per_item, with_catalogue
+from tillsight.operators.items import ITEM, per_item, with_catalogue, with_catalogue_salted
+from tillsight.operators.totals import in_heavy_group
 from tillsight.sources.increments import KeyedTable
 from tillsight.sources.store import Workspace
 from tillsight.streaming.views import start_batches
@@ -17,16 +18,23 @@ class LiveViewCounts:
 
     There is no watermark, because a view counts however late it comes. The upserted counts are
     totals, so a batch that is replayed after a stop does no harm.
+
+    ``past_views`` show which products draw so much traffic that their views must be spread over tasks.
     """
 
-    def __init__(self, workspace: Workspace, products: DataFrame):
+    def __init__(self, workspace: Workspace, products: DataFrame, past_views: DataFrame):
         self._products = products
+        self._is_hot = in_heavy_group(past_views, ["product_id"])
         self._checkpoint_dir = workspace.folder("view_counts_checkpoint")
         self._counts = KeyedTable(workspace.spark, workspace.folder("view_counts"), _KEY)
 
     def start(self, views: DataFrame, interval: str | None = None) -> StreamingQuery:
+        if self._is_hot is None:
+            coded = with_catalogue(views, self._products)
+        else:
+            coded = with_catalogue_salted(views, self._products, self._is_hot)
         counts = (
-            per_item(with_catalogue(views, self._products))
+            per_item(coded)
             .groupBy(*_KEY)
             .agg(F.count("*").alias("view_count"), F.max("viewed_at").alias("last_viewed_at"))
         )
