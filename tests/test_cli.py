@@ -51,3 +51,15 @@ def test_a_result_is_shown_or_written(spark, awkward_dir, tmp_path, capsys):
     assert {"added_7_days", "chosen_brand"} <= set(capsys.readouterr().out.replace("|", " ").split())
     cli.main(["brand_size_thresholds", awkward_dir, "--sizes", "3", "--output", str(tmp_path / "out")], spark)
     assert spark.read.parquet(str(tmp_path / "out")).collect() == [(3, 3, 3 / 8)]
+
+
+def test_spark_settings_are_parsed():
+    parser = cli.build_parser()
+    assert parser.parse_args("daily_sales data --conf a=1 --conf b=c=2".split()).conf == [("a", "1"), ("b", "c=2")]
+    with pytest.raises(SystemExit):
+        parser.parse_args("daily_sales data --conf a".split())
+
+
+def test_a_missing_input_ends_with_one_line(spark, awkward_dir, tmp_path):
+    with pytest.raises(SystemExit, match="tillsight: No finished model"):
+        cli.main(["score_pairs", awkward_dir, str(tmp_path)], spark)

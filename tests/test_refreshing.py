@@ -41,6 +41,17 @@ def test_customer_features_absorb_deliveries_in_any_order(awkward_dir, awkward_s
     assert_same_rows(store.read(), run_sql(awkward_dir, refreshing_sql.CURRENT_CUSTOMER_FEATURES))
 
 
+def test_late_rows_are_never_silently_ignored(awkward_dir, awkward_shop, workspace, deliveries):
+    everything, is_late = deliveries[0], F.col("customer_id") % 2 == 0
+    store = CustomerFeatureStore(workspace, awkward_shop.products)
+    store.start(history_of(awkward_shop.purchases))
+    store.merge(everything.where(~is_late))
+    with pytest.raises(ValueError, match="changed since they were merged"):
+        store.merge(everything)
+    store.merge(everything.where(is_late).withColumn("delivery", F.lit("late")))
+    assert_same_rows(store.read(), run_sql(awkward_dir, refreshing_sql.CURRENT_CUSTOMER_FEATURES))
+
+
 @pytest.mark.parametrize("stopped_in", [["item_popularity"], ["item_popularity", "item_buyers"]])
 def test_item_popularity_survives_a_stop_in_either_step(awkward_dir, awkward_shop, workspace, deliveries, stopped_in):
     everything, late, early = deliveries

@@ -27,12 +27,27 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 # Parameters that describe a model. They are assembled from the model options, not typed in whole.
 _MODEL_PARAMETERS = {"learner", "learners", "recipe", "grid", "trial_count", "extension"}
+_HELP = {
+    "data_dir": "the folder that holds the shop's Parquet tables",
+    "raw_dir": "the folder that holds the six raw CSV files",
+    "staged_dir": "where the cleaned tables are stored",
+    "views_dir": "the folder in which Parquet files of views arrive",
+    "model_dir": "the folder of a stored model",
+    "work_dir": "where the job stores its stages; give the same folder again to resume",
+    "cutoff": "purchases before this moment are history (default: %(default)s)",
+    "as_of": "days on the site are counted from this moment (default: %(default)s)",
+    "interval": "keep running, with a batch this often, such as '10 seconds'",
+}
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = build_parser().parse_args(argv)
-    result = JOBS[options.job](spark or build_session(options.master), **job_arguments(options))
+    spark = spark or build_session(options.master, dict(options.conf))
+    try:
+        result = JOBS[options.job](spark, **job_arguments(options))
+    except FileNotFoundError as missing:
+        raise SystemExit(f"tillsight: {missing}") from missing
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -54,6 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
         command.add_argument("--show", type=int, default=20, help="how many rows to show")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set one")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     return parser
 
 
@@ -79,6 +95,13 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return name, value
+
+
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
     return {name: parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"}
 
@@ -88,14 +111,15 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if isinstance(kind, UnionType):
         kind = [member for member in typing.get_args(kind) if member is not NoneType][-1]
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=_PARSERS.get(kind, kind))
+        command.add_argument(parameter.name, type=_PARSERS.get(kind, kind), help=_HELP.get(parameter.name))
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:
         many = typing.get_origin(kind) is Sequence
         kind = typing.get_args(kind)[0] if many else kind
         parse, count = _PARSERS.get(kind, kind), "+" if many else None
-        command.add_argument(flag, type=parse, nargs=count, default=parameter.default, help="default: %(default)s")
+        text = _HELP.get(parameter.name, None if parameter.default is None else "default: %(default)s")
+        command.add_argument(flag, type=parse, nargs=count, default=parameter.default, help=text)
 
 
 def _add_model_options(command: argparse.ArgumentParser, parameters: dict[str, inspect.Parameter]) -> None:

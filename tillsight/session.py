@@ -27,10 +27,8 @@ _TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Settings that only a new session can take.
 RECOMMENDED_SETTINGS = {
-    **_TUNING,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Folds, trials and stream batches repeat the same plans; the default cache forgets their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -45,11 +43,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tillsight")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    tune_session(spark)
+    return spark
 
 
 def tune_session(spark: SparkSession) -> None:
-    """Give a session that was built elsewhere the settings that jobs count on, unless the user has set them."""
+    """Give any session the settings that jobs count on, unless the user has set them."""
     for name, value in _TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

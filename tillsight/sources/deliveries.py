@@ -2,7 +2,8 @@
 
 ``start`` takes the history. ``merge`` takes later purchases with a ``delivery`` column that names the
 delivery of each row. Deliveries may come grouped and in any order; one that was merged before is
-ignored, and a merge that was stopped can simply be repeated.
+ignored, and a merge that was stopped can simply be repeated. Late rows need a delivery name of
+their own: a known name that comes with another number of rows is refused rather than ignored.
 """
 
 from pyspark.sql import DataFrame
@@ -45,13 +46,13 @@ class CustomerFeatureStore:
 
     def start(self, history: DataFrame) -> None:
         if self._counts.latest() is None:
-            self._counts.upsert(self._count(history), progress=[])
+            self._counts.upsert(self._count(history), progress={})
 
     def merge(self, deliveries: DataFrame) -> None:
         merged = self._counts.require("starting table").notes["progress"]
-        names, purchases = _unmerged(deliveries, merged)
-        if names:
-            self._counts.add_counts(checkpointed(self._count(purchases)), progress=merged + names)
+        sizes, purchases = _unmerged(deliveries, merged)
+        if sizes:
+            self._counts.add_counts(checkpointed(self._count(purchases)), progress=merged | sizes)
 
     def read(self) -> DataFrame:
         is_total = F.col("item_level") == _EVERYTHING
@@ -92,17 +93,17 @@ class ItemPopularityStore:
 
     def start(self, history: DataFrame) -> None:
         if self._buyers.latest() is None:
-            self._buyers.append(self._buyers_in(history), progress=[])
+            self._buyers.append(self._buyers_in(history), progress={})
         self._catch_up()
 
     def merge(self, deliveries: DataFrame) -> None:
         merged = self._buyers.require("starting table").notes["progress"]
-        names, purchases = _unmerged(deliveries, merged)
-        if names:
+        sizes, purchases = _unmerged(deliveries, merged)
+        if sizes:
             buyers = checkpointed(self._buyers_in(purchases))
             # Reducing the log to the delivery's keys first spares the log a shuffle.
             returning = self._buyers.read().join(buyers, _CUSTOMER_ITEM, "left_semi")
-            self._buyers.append(buyers.join(returning, _CUSTOMER_ITEM, "left_anti"), progress=merged + names)
+            self._buyers.append(buyers.join(returning, _CUSTOMER_ITEM, "left_anti"), progress=merged | sizes)
         self._catch_up()
 
     def read(self, customers: DataFrame) -> DataFrame:
@@ -119,11 +120,14 @@ class ItemPopularityStore:
             self._counts.add_counts(newcomers.withColumn("new_buyers", after_start), progress=counted + 1)
 
 
-def _unmerged(deliveries: DataFrame, merged: list[str]) -> tuple[list[str], DataFrame]:
-    """The names and the rows of the deliveries that are not among ``merged``."""
-    name = F.col("delivery").cast("string")
-    arrived = {row[0] for row in deliveries.select(name).distinct().collect()}
+def _unmerged(deliveries: DataFrame, merged: dict[str, int]) -> tuple[dict[str, int], DataFrame]:
+    """The sizes by name, and the rows, of the deliveries that are not among ``merged``."""
+    delivery = F.col("delivery").cast("string")
+    arrived = dict(deliveries.groupBy(delivery).count().collect())
     if None in arrived:
         raise ValueError("Every purchase must name its delivery")
-    names = sorted(arrived - set(merged))
-    return names, deliveries.where(name.isin(names))
+    changed = sorted(name for name, size in arrived.items() if merged.get(name, size) != size)
+    if changed:
+        raise ValueError(f"The deliveries {changed} have changed since they were merged")
+    sizes = {name: size for name, size in arrived.items() if name not in merged}
+    return sizes, deliveries.where(delivery.isin(*sizes))
