@@ -141,10 +141,13 @@ class FeatureSnapshot:
     def of(cls, evidence: Evidence, fitted: FittedFeatures) -> "FeatureSnapshot":
         return cls(fitted, evidence.customers, pair_counts(evidence.history, "units"))
 
-    def describe(self, view_counts: DataFrame) -> DataFrame:
-        """The inputs of the pairs in ``view_counts``, which must hold all ``views`` of its customers."""
+    def describe(self, view_counts: DataFrame, *earlier_counts: DataFrame) -> DataFrame:
+        """The inputs of all viewed pairs of the customers in ``view_counts``.
+
+        Together with ``earlier_counts`` it must hold all ``views`` of these customers, and of no others.
+        """
         bought = restrict_to(self.units_bought, view_counts, "customer_id")
-        activity = checkpointed(union_all([view_counts, bought]))
+        activity = checkpointed(union_all([view_counts, *earlier_counts, bought]))
         return self.fitted.finish(pair_behaviour(None, activity, self.fitted.products, accounts_of(self.customers)))
 
     def save(self, folder: str, made_with: object = None) -> None:

@@ -8,7 +8,7 @@ from tillsight.defaults import PAIR
 from tillsight.models.datasets import FeatureSnapshot
 from tillsight.models.purchase_model import PurchaseModel
 from tillsight.operators.features import VIEW_COUNTS
-from tillsight.operators.frames import restrict_to, union_all
+from tillsight.operators.frames import restrict_to
 from tillsight.operators.items import pair_counts
 from tillsight.session import checkpointed, concurrently
 from tillsight.sources.increments import KeyedTable
@@ -51,7 +51,7 @@ class LiveScores:
             known = self._probabilities.read(lambda rows: restrict_to(rows, arrived, "customer_id")).select(
                 *PAIR, F.col("product_view_count").alias("views"), total.alias("total_before")
             )
-            described = self._snapshot.describe(union_all([known, arrived]))
+            described = self._snapshot.describe(arrived, known)
             changed = described.where(~total.eqNullSafe(F.col("total_before")))
         scored = self._model.score(changed).select(*PAIR, *VIEW_COUNTS, "purchase_probability")
         self._probabilities.upsert(scored, progress=batch_no)
