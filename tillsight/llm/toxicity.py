@@ -36,12 +36,12 @@ class Ftrl:
     A feature is admitted once about ``min_texts`` of these have it. The sample bounds the model's size.
     """
 
-    alpha: float = 1.0
+    alpha: float = 3.0
     beta: float = 0.5
     l1: float = 3.0
     l2: float = 0.0
     epochs: int = 6
-    min_texts: int = 5
+    min_texts: int = 3
     max_rows: int = 24_000
     max_bytes: int = 96 << 20
     seed: int = 42
