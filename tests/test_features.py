@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,11 +158,24 @@ def test_each_fold_is_fitted_on_its_own_train_customers(spark, awkward_dir, awkw
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_the_brand_embedding_matches_a_numpy_decomposition(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+    assert_embedding_matches_numpy(spark, request.getfixturevalue(tables))
+
+
+def test_brands_are_profiled_and_embedded_over_thousands_of_types(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    products = """SELECT range AS product_id, floor(sqrt(hash(range) % 64))::VARCHAR AS brand,
+                         (range % 5001)::VARCHAR AS product_type, (hash(-range) % 90)::DECIMAL(12, 2) AS price
+                  FROM range(15003)"""
+    pq.write_table(run_sql(data_dir, products), f"{data_dir}/products.parquet")
+    assert_same_rows(features.brand_type_profile(spark, data_dir), run_sql(data_dir, features_sql.BRAND_TYPE_PROFILE))
+    assert_embedding_matches_numpy(spark, data_dir)
+
+
+def assert_embedding_matches_numpy(spark, data_dir):
     cells = run_sql(data_dir, features_sql.BRAND_TYPE_PROFILE).to_pandas()
     profile = cells.pivot(index="brand", columns="product_type")
     centred = profile.to_numpy() - profile.to_numpy().mean(axis=0)
-    components = np.linalg.svd(centred)[2][:5]
+    components = np.linalg.svd(centred, full_matrices=False)[2][:5]
     components *= np.sign(components[range(5), np.abs(components).argmax(axis=1)])[:, None]
 
     found = keyed(features.brand_embedding(spark, data_dir), "brand")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.statistics import ratio_or_zero, spread, zscore
 from tillsight.operators.frames import lookup
 from tillsight.operators.totals import quantile, value_ranks
-
-MAX_TYPES = 5_000
+from tillsight.session import checkpointed, shuffle_partitions
 
 
 def price_levels(products: DataFrame, code: str) -> DataFrame:
@@ -99,10 +98,10 @@ def type_spend(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def brand_ranges(products: DataFrame) -> DataFrame:
-    """One row per non-null brand, whose ``types`` map describes each type that it sells.
+    """One row for each non-null brand and each type that it sells.
 
-    An entry holds the type's ``catalogue_share`` of the brand and the ``median_price_z`` of the
-    brand's products within the type. Types whose prices do not vary have no z-score and no entry.
+    It holds the type's ``catalogue_share`` of the brand and the ``median_price_z`` of the brand's
+    products within the type. Types whose prices do not vary have no z-score and no row.
     """
     group = ["brand", "product_type"]
     cells = (
@@ -112,39 +111,28 @@ def brand_ranges(products: DataFrame) -> DataFrame:
     )
     # A z-score rises with the price, so the z-score of the median is the median z-score.
     types = price_levels(products, "product_type")
-    cells = lookup(cells, types, "product_type").withColumn("z", _price_z("median_price"))
-    has_z = F.col("z").isNotNull()
-    brands = cells.groupBy("brand").agg(
-        F.collect_list(F.when(has_z, F.struct("product_type", F.struct("size", "z")))).alias("entries"),
-        F.sum(F.when(has_z, F.col("size"))).alias("brand_size"),
-    )
-
-    def describe(_: Column, cell: Column) -> Column:
-        share = cell["size"] / F.col("brand_size")
-        return F.struct(share.alias("catalogue_share"), cell["z"].alias("median_price_z"))
-
-    return brands.select("brand", F.transform_values(F.map_from_entries("entries"), describe).alias("types"))
+    cells = lookup(cells, types, "product_type").withColumn("median_price_z", _price_z("median_price"))
+    cells = checkpointed(cells.select(*group, "size", "median_price_z").dropna())
+    share = (F.col("size") / F.col("brand_size")).alias("catalogue_share")
+    brands = cells.groupBy("brand").agg(F.sum("size").alias("brand_size"))
+    return lookup(cells, brands, "brand").select(*group, share, "median_price_z")
 
 
-def product_types(products: DataFrame) -> list[str]:
-    """The sorted non-null product types. They become columns, so their number is checked."""
-    distinct = products.select("product_type").dropna().distinct()
-    types = [row.product_type for row in distinct.orderBy("product_type").limit(MAX_TYPES + 1).collect()]
-    if len(types) > MAX_TYPES:
-        raise ValueError(f"A brand profile has entries for every product type and supports up to {MAX_TYPES}")
-    return types
+def codes(products: DataFrame, code: str) -> DataFrame:
+    """The distinct non-null values of the column ``code``."""
+    return products.select(code).dropna().distinct()
 
 
 def brand_type_grid(products: DataFrame) -> DataFrame:
-    """``brand_ranges`` as one row for every brand and every type, with 0 where there is no entry."""
-    every_type = F.explode(F.lit(product_types(products)).cast("array<string>"))
-    return (
-        brand_ranges(products)
-        .withColumn("product_type", every_type)
-        .withColumn("cell", F.try_element_at("types", "product_type"))
-        .select("brand", "product_type", "cell.*")
-        .fillna(0.0)
-    )
+    """``brand_ranges`` for every brand and every type, with 0 where there is no row.
+
+    Brands are dealt into lots and every type visits each lot, so any number of either spreads over the tasks.
+    """
+    lots = shuffle_partitions(products.sparkSession)
+    brands = codes(products, "brand").withColumn("lot", F.pmod(F.hash("brand"), F.lit(lots)))
+    types = codes(products, "product_type").withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    grid = brands.repartition(lots, "lot").join(types.repartition(lots, "lot"), "lot").drop("lot")
+    return grid.join(brand_ranges(products), grid.columns, "left").fillna(0.0)
 
 
 def _price_z(price: str) -> Column:

@@ -1,18 +1,27 @@
 """A few coordinates per brand, such that brands with similar ranges and prices lie close."""
 
+import json
+
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.statistics import snap_to_zero
-from tillsight.operators.catalogue import brand_ranges, product_types
+from tillsight.operators.catalogue import brand_ranges, codes
+from tillsight.operators.totals import with_position
 from tillsight.session import checkpointed, concurrently
 
 COMPONENTS = 5
 
+# MLlib's PCA decomposes the whole covariance matrix on one machine. Wider profiles get the same components
+# from its truncated SVD, which only multiplies by the distributed rows.
+_WIDEST_FOR_COVARIANCE = 1_000
+
 
 def component_names(components: int = COMPONENTS) -> list[str]:
     return [f"brand_pca_{i}" for i in range(components)]
@@ -25,36 +34,61 @@ def embed_brands(products: DataFrame, components: int = COMPONENTS) -> DataFrame
     largest loading is made positive, so signs are stable from run to run. A component that does
     not exist, or has no variance, gives 0.
     """
-    types, ranges = concurrently(
-        products.sparkSession, [lambda: product_types(products), lambda: checkpointed(brand_ranges(products))]
+    spark, by_code = products.sparkSession, [F.col("product_type")]
+    types, brands, ranges = concurrently(
+        spark,
+        [
+            lambda: checkpointed(with_position(codes(products, "product_type"), [], by_code, "type_no")),
+            lambda: checkpointed(codes(products, "brand")),
+            lambda: brand_ranges(products),
+        ],
     )
-    names = component_names(components)
-    existing = min(components, 2 * len(types), ranges.count() - 1)
+    type_count, brand_count = concurrently(spark, [types.count, brands.count])
+    names, existing = component_names(components), min(components, 2 * type_count, brand_count - 1)
     zeros = {name: F.lit(0.0) for name in names}
     if existing < 1:
-        return ranges.select("brand").withColumns(zeros)
+        return brands.withColumns(zeros)
 
-    profiles = ranges.select("brand", array_to_vector(_profile(types)).alias("profile"))
-    pca, mean = concurrently(
-        products.sparkSession,
+    entries = F.collect_list(F.struct("type_no", F.array("catalogue_share", "median_price_z")))
+    sold = ranges.join(types, "product_type").groupBy("brand").agg(F.map_from_entries(entries).alias("sold"))
+    sparse = checkpointed(brands.join(sold, "brand", "left"))
+    profiles = sparse.select(array_to_vector(_profile(type_count)).alias("profile"))
+    loadings, mean = concurrently(
+        spark,
         [
-            lambda: PCA(k=existing, inputCol="profile", outputCol="projection").fit(profiles),
-            lambda: profiles.agg(Summarizer.mean(F.col("profile"))).first()[0],
+            lambda: _loadings(profiles, 2 * type_count, existing),
+            lambda: profiles.agg(Summarizer.mean(F.col("profile"))).first()[0].toArray(),
         ],
     )
-    loadings = pca.pc.toArray()
-    signs = np.sign(loadings[np.abs(loadings).argmax(axis=0), np.arange(existing)]).tolist()
+    signed = (loading * np.sign(loading[np.abs(loading).argmax()]) for loading in loadings.T)
+    # Subtracting the projection of the mean comes to the same as centring, and keeps the profiles sparse.
+    coordinates = {name: snap_to_zero(_project(axis) - float(mean @ axis)) for name, axis in zip(names, signed)}
+    return sparse.withColumns(zeros | coordinates).select("brand", *names)
+
+
+def _profile(type_count: int) -> Column:
+    def entries(type_no: Column) -> Column:
+        return F.coalesce(F.try_element_at("sold", type_no), F.lit([0.0, 0.0]))
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(type_count).cast("bigint")), entries))
+
+
+def _loadings(profiles: DataFrame, width: int, components: int) -> np.ndarray:
+    """The leading principal components, one to a column."""
+    if width <= _WIDEST_FOR_COVARIANCE:
+        return PCA(k=components, inputCol="profile").fit(profiles).pc.toArray()
+    centring = StandardScaler(withMean=True, withStd=False, inputCol="profile", outputCol="centred").fit(profiles)
+    if not centring.std.numNonzeros():
+        return np.empty((width, 0))
+    centred = MLUtils.convertVectorColumnsFromML(centring.transform(profiles).select("centred"))
+    return RowMatrix(checkpointed(centred)).computeSVD(components).V.toArray()
 
-    # MLlib projects without centring; subtracting the projection of the mean comes to the same.
-    centre = (mean.toArray() @ loadings).tolist()
-    projected = pca.transform(profiles).select("brand", vector_to_array("projection").alias("at"))
-    coordinates = {names[i]: snap_to_zero((F.col("at")[i] - centre[i]) * signs[i]) for i in range(existing)}
-    return projected.withColumns(zeros | coordinates).select("brand", *names)
 
+def _project(loading: np.ndarray) -> Column:
+    by_type = F.from_json(F.lit(json.dumps(loading.reshape(-1, 2).tolist())), "array<array<double>>")
 
-def _profile(types: list[str]) -> Column:
-    def entries(product_type: Column) -> Column:
-        cell = F.try_element_at("types", product_type)
-        return F.array(*(F.coalesce(cell[name], F.lit(0.0)) for name in ("catalogue_share", "median_price_z")))
+    def add_entry(total: Column, entry: Column) -> Column:
+        weights = F.get(by_type, entry["key"].cast("int") - 1)
+        return total + entry["value"][0] * weights[0] + entry["value"][1] * weights[1]
 
-    return F.flatten(F.transform(F.lit(types), entries))
+    return F.coalesce(F.aggregate(F.array_sort(F.map_entries("sold")), F.lit(0.0), add_entry), F.lit(0.0))
