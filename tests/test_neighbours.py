@@ -6,11 +6,12 @@ import pytest
 from tests.support import assert_same_rows, keyed
 from tillsight.defaults import PAIR
 from tillsight.models.datasets import split_of
+from tillsight.operators import cells
 from tillsight.operators.features import INITIAL
 from tillsight.operators.frames import small_frame
 from tillsight.operators.neighbours import NEIGHBOUR, NeighbourIndex, as_points
 from tillsight.operators.rebalancing import ClassBalance, find_tomek_links, synthetic_minority
-from tillsight.plans import sampling
+from tillsight.plans import features, sampling
 from tillsight.sources.store import Workspace
 
 
@@ -59,7 +60,7 @@ def test_search_is_exact_across_cells_and_shards(spark, cloud):
     vectors, points = point_frame(spark, CLOUDS[cloud])
     index = NeighbourIndex.build(points, 5, cell_points=60)
     assert max(row["count"] for row in index.placed.groupBy("cell").count().collect()) < 150
-    assert neighbours_in(index.search(points, shard_queries=100)) == brute_force(vectors, 5)
+    assert neighbours_in(index.search(points, shard_queries=100, most_cells=64)) == brute_force(vectors, 5)
 
 
 def test_space_is_divided_in_several_passes_when_the_sample_is_large(spark):
@@ -70,6 +71,25 @@ def test_space_is_divided_in_several_passes_when_the_sample_is_large(spark):
     assert neighbours_in(index.search(points.where("product_id < 150"))) == brute_force(vectors, 2, queries)
 
 
+def test_a_query_visits_a_bounded_number_of_cells_nearest_first():
+    points = np.random.default_rng(7).normal(size=(20_000, 12))
+    tree, queries, unbounded = cells.split_sample(points, 40, 2), points[:50], np.full(50, np.inf)
+    everyone, everywhere = cells.cells_within(tree, queries, unbounded, len(tree))
+    who, where = cells.cells_within(tree, queries, unbounded, 16)
+    assert np.bincount(everyone).min() > 400 and set(np.bincount(who)) == {16}
+    assert np.array_equal(where.reshape(50, -1), everywhere.reshape(50, -1)[:, :16])
+    assert np.array_equal(where[::16], cells.home_cells(tree, queries))
+
+
+@pytest.mark.parametrize("job", [features.build_initial_features, features.standardise_features])
+def test_bounded_search_finds_nine_in_ten_true_neighbours(spark, medium_dir, job):
+    points = as_points(split_of(job(spark, medium_dir), "train"), INITIAL.inputs)
+    vectors = {pair: row.vector for pair, row in keyed(points, *PAIR).items()}
+    found = neighbours_in(NeighbourIndex.build(points, 5, cell_points=250).search(points.sample(0.02, 1)))
+    exact = brute_force(vectors, 5, list(found))
+    assert np.mean([distance <= exact[pair][-1][1] for pair in found for _, distance in found[pair]]) >= 0.9
+
+
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
 def trained_on(spark, request):
     """A data folder, a workspace, and the vector and label of each training pair."""

@@ -15,6 +15,7 @@ LEAF = (0, 0.0, -1)
 # Distance bounds are widened by this factor, so that rounding can never hide a tied neighbour.
 _SLACK = 1e-9
 _DISTANCES_PER_STEP = 2_000_000
+_BRANCHES_PER_STEP = 32_768
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -70,24 +71,32 @@ def home_cells(tree: np.ndarray, points: np.ndarray) -> np.ndarray:
     return at
 
 
-def cells_within(tree: np.ndarray, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every (point index, cell) for which the cell comes within the point's radius."""
+def cells_within(tree: np.ndarray, points: np.ndarray, radii: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """(Point index, cell) for the ``most`` nearest cells among those that come within each point's radius."""
+    step = max(1, _BRANCHES_PER_STEP // most)
+    starts = range(0, len(points), step)
+    who, where = zip(*(_descend(tree, points[at : at + step], radii[at : at + step], most) for at in starts))
+    return np.concatenate([indexes + at for indexes, at in zip(who, starts)]), np.concatenate(where)
+
+
+def _descend(tree: np.ndarray, points: np.ndarray, radii: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """A branch is as near as its nearest cell, so following the ``most`` nearest branches finds those cells."""
     limits = radii**2 * (1 + _SLACK)
+    # ``gaps`` holds the squared distance, per axis, from the point to the node's box.
     who, at, gaps = np.arange(len(points)), np.zeros(len(points), np.int32), np.zeros_like(points)
-    found_who, found_cells = [who[:0]], [at[:0]]
-    while len(who):
-        arrived = tree["left"][at] < 0
-        found_who.append(who[arrived])
-        found_cells.append(at[arrived])
-        who, nodes, gaps = who[~arrived], tree[at[~arrived]], gaps[~arrived]
-        offset = points[who, nodes["axis"]] - nodes["threshold"]
-        # ``gaps`` holds the squared distance, per axis, from the point to the node's box.
-        far_gaps = gaps.copy()
-        far_gaps[np.arange(len(who)), nodes["axis"]] = offset**2
-        crosses = far_gaps.sum(axis=1) <= limits[who]
-        at = np.concatenate([nodes["left"] + (offset >= 0), (nodes["left"] + (offset < 0))[crosses]])
-        who, gaps = np.concatenate([who, who[crosses]]), np.concatenate([gaps, far_gaps[crosses]])
-    return np.concatenate(found_who), np.concatenate(found_cells)
+    while len(inner := np.flatnonzero(tree["left"][at] >= 0)):
+        nodes, far_gaps = tree[at[inner]], gaps[inner]
+        offset = points[who[inner], nodes["axis"]] - nodes["threshold"]
+        far_gaps[np.arange(len(inner)), nodes["axis"]] = offset**2
+        at[inner] = nodes["left"] + (offset >= 0)
+        who, at = np.concatenate([who, who[inner]]), np.concatenate([at, nodes["left"] + (offset < 0)])
+        gaps = np.concatenate([gaps, far_gaps])
+        distances = gaps.sum(axis=1)
+        near = np.flatnonzero(distances <= limits[who])
+        near = near[np.lexsort((distances[near], who[near]))]
+        kept = near[np.arange(len(near)) - np.searchsorted(who[near], who[near]) < most]
+        who, at, gaps = who[kept], at[kept], gaps[kept]
+    return who, at
 
 
 def nearest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

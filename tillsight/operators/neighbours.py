@@ -1,9 +1,11 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours with a fixed amount of work for each query, however many points there are.
 
 Space is divided into cells of a few thousand points each. A query first meets the points of its
-own cell, which bounds how far its neighbours can be. It then visits only the cells that come
-within that distance, usually a handful. Neighbours are ordered by Euclidean distance, then by
-customer and product id.
+own cell, which bounds how far its neighbours can be. It then visits the nearest few of the cells
+that come within that distance (Beis and Lowe, 1997). Where a few inputs dominate the distance, that
+is all of them and the answer is exact; where many weigh alike, a neighbour is sometimes missed and the
+next nearest takes its place. Neighbours are ordered by Euclidean distance, then by customer and
+product id.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -26,6 +28,7 @@ cloudpickle.register_pickle_by_value(cells)
 NEIGHBOUR = ["neighbour_customer_id", "neighbour_product_id"]
 
 CELL_POINTS = 2_048
+CELL_VISITS = 16
 SHARD_QUERIES = 20_000
 
 # Beyond this many, cells grow instead of multiplying. It bounds the broadcast tree near 64 MB.
@@ -63,7 +66,9 @@ class NeighbourIndex:
         tree = _divide_space(useful, cell_points, least=count + 1)
         return cls(checkpointed(_place(useful, tree)), tree, count)
 
-    def search(self, queries: DataFrame, shard_queries: int = SHARD_QUERIES) -> DataFrame:
+    def search(
+        self, queries: DataFrame, shard_queries: int = SHARD_QUERIES, most_cells: int = CELL_VISITS
+    ) -> DataFrame:
         """For each query point, its nearest indexed points other than itself, by ``neighbour_no``."""
         tree, wanted = self.tree, self.count + 1
 
@@ -74,7 +79,7 @@ class NeighbourIndex:
             radii = np.full(len(vectors), np.inf)
             if residents.num_rows >= wanted:
                 radii = cells.nearest(vectors, cells.matrix(residents["vector"]), wanted)[1][:, -1]
-            who, where = cells.cells_within(tree.value, vectors, radii)
+            who, where = cells.cells_within(tree.value, vectors, radii, most_cells)
             return asking.select([*PAIR, "vector"]).take(who).append_column("cell", pa.array(where, pa.int32()))
 
         def match(asking: pa.Table, residents: pa.Table) -> pa.Table:
