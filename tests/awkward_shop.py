@@ -8,6 +8,8 @@ HOT_CUSTOMER = 1
 HOT_PRODUCT = 10
 NEW_CUSTOMERS = (90, 91)
 WITHDRAWN_PRODUCT = 6_000_000_099
+# The tables in which some text has a line break.
+MULTI_LINE = ("products", "purchases")
 
 CUSTOMERS = [
     (1, True, "UK", 1990, False),

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.awkward_shop import MULTI_LINE
 from tests.support import assert_same_rows, keyed, run_sql, unfinish, versions, write_csv_files
 from tillsight.operators.cleaning import money_in_pence
 from tillsight.plans import auditing, auditing_sql, loading, loading_sql
@@ -30,9 +31,9 @@ def raw_dir(awkward_dir, tmp_path):
 
 def test_staging_keeps_every_value_and_resumes(spark, awkward_dir, raw_dir, tmp_path):
     staged_dir = tmp_path / "staged"
-    stage_tables(spark, raw_dir, staged_dir)
+    stage_tables(spark, raw_dir, staged_dir, MULTI_LINE)
     unfinish(staged_dir / "purchases")
-    profile = keyed(loading.stage_raw_tables(spark, raw_dir, staged_dir), "table_name", "column_name")
+    profile = keyed(loading.stage_raw_tables(spark, raw_dir, staged_dir, MULTI_LINE), "table_name", "column_name")
 
     assert [len(versions(staged_dir / table)) for table in RAW_TABLES] == [1, 1, 2, 1, 1, 1]
     staged = load_staged(spark, staged_dir)
@@ -43,9 +44,9 @@ def test_staging_keeps_every_value_and_resumes(spark, awkward_dir, raw_dir, tmp_
 
 def test_only_a_raw_file_that_changed_is_staged_again(spark, raw_dir, tmp_path):
     staged_dir = tmp_path / "staged"
-    stage_tables(spark, raw_dir, staged_dir)
+    stage_tables(spark, raw_dir, staged_dir, MULTI_LINE)
     Path(raw_dir, "labels_training.csv").write_text("customer_id,product_id,purchased\n1,10,True\n")
-    assert stage_tables(spark, raw_dir, staged_dir).labels_training.collect() == [(1, 10, True)]
+    assert stage_tables(spark, raw_dir, staged_dir, MULTI_LINE).labels_training.collect() == [(1, 10, True)]
     assert [len(versions(staged_dir / table)) for table in RAW_TABLES] == [1, 1, 1, 1, 2, 1]
 
 
@@ -56,6 +57,11 @@ def test_staging_names_all_missing_files(spark, raw_dir, tmp_path):
         stage_tables(spark, raw_dir, tmp_path / "staged")
 
 
+def test_a_line_break_in_quotes_fails_unless_it_is_allowed(spark, raw_dir):
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        read_raw_table(spark, "purchases", f"{raw_dir}/purchases.csv").collect()
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     path = tmp_path / "labels.csv"
     path.write_text("customerId,purchased\n1,1\n")

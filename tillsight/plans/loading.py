@@ -1,5 +1,6 @@
 """Jobs that load and clean raw data."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -19,12 +20,12 @@ from tillsight.sources.store import Workspace
 _NUMERIC_TABLES = ("customers", "products", "purchases", "product_views")
 
 
-def stage_raw_tables(spark: SparkSession, raw_dir: str, staged_dir: str) -> DataFrame:
+def stage_raw_tables(spark: SparkSession, raw_dir: str, staged_dir: str, multi_line: Sequence[str] = ()) -> DataFrame:
     """Turn the six raw CSV files into cleaned, stored tables, and profile every stored column.
 
     Tables that are completely staged are skipped, so the job can be repeated after a stop.
     """
-    staged = stage_tables(spark, raw_dir, staged_dir)
+    staged = stage_tables(spark, raw_dir, staged_dir, multi_line)
     return stack({name: column_profile(staged.table(name)) for name in RAW_TABLES}, "table_name")
 
 
