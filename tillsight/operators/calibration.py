@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.defaults import LABEL
 from tillsight.operators.frames import broadcast_if_small, with_count_below
-from tillsight.operators.metrics import score_levels
+from tillsight.operators.metrics import score_counts, score_levels
 from tillsight.session import checkpointed
 
 QUANTILE_BINS = 100
@@ -30,7 +30,7 @@ def quantile_bins(
     bin_no = F.expr(f"if({lower} = 0, 1, ({bins} * {lower} - 1) div (all_pairs - 1) + 1)").cast("int")
     pairs = F.sum("pairs")
     return (
-        score_levels(scored, by)
+        score_levels(score_counts(scored, by), by)
         .groupBy(*by, bin_no.alias("bin_no"))
         .agg(
             pairs.alias("pair_count"),

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.statistics import spread
+
 _PAIR = ["feature_a", "feature_b"]
 _SIDED = ("mean", "squares", "low", "high")
 _MOMENTS = ", ".join(
@@ -51,11 +53,13 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     )
 
 
-def correlations_with(correlations: DataFrame, column: str) -> DataFrame:
-    """From ``pairwise_correlations``: every other column's correlation with ``column``."""
-    is_a, is_b = F.col("feature_a") == column, F.col("feature_b") == column
-    other = F.when(is_a, F.col("feature_b")).otherwise(F.col("feature_a"))
-    return correlations.where(is_a != is_b).select(other.alias("feature_name"), "row_count", "correlation")
+def correlations_with(table: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
+    """Each column's correlation with ``target`` alone, which a single aggregate can give."""
+    numbers = table.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in (target, *columns)))
+    cells = numbers.unpivot(target, list(columns), "feature_name", "value")
+    x, y = F.when(F.col(target).isNotNull(), F.col("value")), F.when(F.col("value").isNotNull(), F.col(target))
+    correlation = F.try_divide(F.covar_samp(x, y), spread(x) * spread(y))
+    return cells.groupBy("feature_name").agg(F.count(x).alias("row_count"), correlation.alias("correlation"))
 
 
 def _task_moments(names: list[str]):

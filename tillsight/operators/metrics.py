@@ -14,7 +14,7 @@ from tillsight.functions.randomness import random_below
 from tillsight.functions.statistics import ratio_or_zero
 from tillsight.operators.frames import merge_summaries
 from tillsight.operators.totals import Total, summing, with_totals
-from tillsight.session import concurrently
+from tillsight.session import checkpointed, concurrently
 
 COUNTS = ["pair_count", "positive_count"]
 METRICS = ["mean_ap", "avg_precision", "precision_score", "recall_score", "f1_score", "accuracy", "threshold_auc"]
@@ -22,18 +22,25 @@ METRICS = ["mean_ap", "avg_precision", "precision_score", "recall_score", "f1_sc
 _LEAST_PROBABILITY = 1e-15
 
 
+def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``pairs`` and ``positives`` of each set and distinct score, computed in one pass and kept.
+
+    They can stand in for ``scored`` wherever sets are measured as a whole.
+    """
+    return checkpointed(summing("pairs", "positives")(_counted(scored, by)))
+
+
 def score_levels(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per set and distinct score, the basis of all threshold-free metrics.
+    """One row per set and distinct score, the basis of all threshold-free metrics. Reads ``scored`` several times.
 
     ``pairs`` and ``positives`` count the rows with that score; ``pairs_reached`` and
     ``positives_reached`` those with at least that score; ``all_pairs`` and ``all_positives`` the
     set's. ``level_no`` numbers the scores from the highest.
     """
-    counted = scored.select(*by, "score", F.lit(1).alias("pairs"), F.col(LABEL).cast("int").alias("positives"))
     totals = [Total("level_no", F.lit(1), running=True)]
     for name in ("pairs", "positives"):
         totals += [Total(f"{name}_reached", F.col(name), running=True), Total(f"all_{name}", F.col(name))]
-    return with_totals(counted, by, [-F.col("score")], totals, combine=summing("pairs", "positives"))
+    return with_totals(_counted(scored, by), by, [-F.col("score")], totals, combine=summing("pairs", "positives"))
 
 
 def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -87,15 +94,14 @@ def threshold_metrics(scored: DataFrame, by: Sequence[str], threshold: float = T
 
 
 def standard_metrics(scored: DataFrame, by: Sequence[str], threshold: float = THRESHOLD) -> DataFrame:
-    """Per set: its counts and the seven ``METRICS``."""
-    parts = concurrently(
-        scored.sparkSession,
-        [
-            lambda: threshold_metrics(scored, by, threshold),
-            lambda: mean_average_precision(scored, by).select(*by, "mean_ap"),
-            lambda: average_precision(scored, by).select(*by, "avg_precision"),
-        ],
-    )
+    """Per set: its counts and the seven ``METRICS``. ``scored`` should be a stored table."""
+
+    def of_whole_sets() -> list[DataFrame]:
+        counts = score_counts(scored, by)
+        return [threshold_metrics(counts, by, threshold), average_precision(counts, by).select(*by, "avg_precision")]
+
+    whole, by_customer = concurrently(scored.sparkSession, [of_whole_sets, lambda: mean_average_precision(scored, by)])
+    parts = [*whole, by_customer.select(*by, "mean_ap")]
     return merge_summaries(parts, by).select(*by, *COUNTS, *METRICS)
 
 
@@ -121,7 +127,7 @@ def precision_recall_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.try_divide("positives_reached", "all_positives"),
     )
     points = F.when(F.col("level_no") == 1, F.array(start, level)).otherwise(F.array(level))
-    return score_levels(scored, by).where(still_finding).select(*by, F.inline(points))
+    return score_levels(score_counts(scored, by), by).where(still_finding).select(*by, F.inline(points))
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -129,7 +135,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     negatives = F.col("pairs") - F.col("positives")
     outscoring = F.col("positives_reached") - F.col("positives") / 2
     area = F.try_divide(F.sum(negatives * outscoring), F.sum(negatives).cast("double") * F.sum("positives"))
-    return score_levels(scored, by).groupBy(*by).agg(area.alias("roc_auc"))
+    return score_levels(score_counts(scored, by), by).groupBy(*by).agg(area.alias("roc_auc"))
 
 
 def log_loss(probability: str) -> Column:
@@ -180,11 +186,15 @@ def side_by_side(
     return long.groupBy(*by, "metric").pivot(across, list(values)).agg(F.avg("metric_value"))
 
 
+def _counted(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    if LABEL not in scored.columns:
+        return scored
+    return scored.select(*by, "score", F.lit(1).alias("pairs"), F.col(LABEL).cast("int").alias("positives"))
+
+
 def _confusion_counts(scored: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
-    bought, predicted = F.col(LABEL), F.col("score") > threshold
-    return scored.groupBy(*by).agg(
-        F.count_if(bought & predicted).alias("tp"),
-        F.count_if(~bought & predicted).alias("fp"),
-        F.count_if(bought & ~predicted).alias("fn"),
-        F.count_if(~bought & ~predicted).alias("tn"),
-    )
+    bought, unbought = F.col("positives"), F.col("pairs") - F.col("positives")
+    above = (F.col("score") > threshold).cast("int")
+    cells = {"tp": bought * above, "fp": unbought * above, "fn": bought * (1 - above), "tn": unbought * (1 - above)}
+    sums = (F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in cells.items())
+    return _counted(scored, by).groupBy(*by).agg(*sums)

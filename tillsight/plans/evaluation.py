@@ -79,12 +79,12 @@ def correct_prior(spark: SparkSession, data_dir: str, sampled_prior: float = LOG
 
 def customer_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model ranked the products that each customer bought."""
-    return metrics.average_precision(_scored(spark, data_dir), [*BY_MODEL, "customer_id"])
+    return metrics.average_precision(_stored(spark, data_dir), [*BY_MODEL, "customer_id"])
 
 
 def metric_report(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """The seven standard metrics of each model, led by mean average precision per customer."""
-    return metrics.standard_metrics(_scored(spark, data_dir), BY_MODEL, threshold)
+    return metrics.standard_metrics(_stored(spark, data_dir), BY_MODEL, threshold)
 
 
 def metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def quantile_calibration(spark: SparkSession, data_dir: str, bins: int = calibra
 
 def approx_quantile_calibration(spark: SparkSession, data_dir: str, bins: int = calibration.QUANTILE_BINS) -> DataFrame:
     """The same from estimated bin edges, which is cheaper for very large score sets."""
-    return calibration.sketched_quantile_bins(_scored(spark, data_dir), BY_MODEL, bins)
+    return calibration.sketched_quantile_bins(_stored(spark, data_dir), BY_MODEL, bins)
 
 
 def uniform_calibration(spark: SparkSession, data_dir: str, bins: int = calibration.UNIFORM_BINS) -> DataFrame:
@@ -139,36 +139,41 @@ def top_products_per_customer(spark: SparkSession, data_dir: str, places: int =
 
 def buyer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scored pairs of the customers who bought something: the rows that ranking metrics rest on."""
-    return ranking.buyers_only(_scored(spark, data_dir), BY_MODEL)
+    return ranking.buyers_only(_stored(spark, data_dir), BY_MODEL)
 
 
 def customer_hits(spark: SparkSession, data_dir: str, places: int = ranking.TOP_PLACES) -> DataFrame:
     """Which buyers bought one of their top products, and which did not."""
-    return ranking.buyer_hits(_scored(spark, data_dir), BY_MODEL, places)
+    return ranking.buyer_hits(_stored(spark, data_dir), BY_MODEL, places)
 
 
 def top_n_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of buyers who bought one of their top 1, 2, 3, 5 and 10 products."""
-    return ranking.hit_rates(_scored(spark, data_dir), BY_MODEL)
+    return ranking.hit_rates(_stored(spark, data_dir), BY_MODEL)
 
 
 def hit_rate_by_segment(spark: SparkSession, data_dir: str, places: int = ranking.TOP_PLACES) -> DataFrame:
     """The hit rate by gender, country and birth year."""
-    return segments.segment_hit_rates(_scored(spark, data_dir), Shop.open(spark, data_dir).customers, BY_MODEL, places)
+    return segments.segment_hit_rates(_stored(spark, data_dir), Shop.open(spark, data_dir).customers, BY_MODEL, places)
 
 
 def map_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean average precision by gender, country and birth year, new customers included."""
     shop = Shop.open(spark, data_dir)
     median = median_birth_year(shop.customers, shop.labels_training)
-    return segments.segment_precision(_scored(spark, data_dir), shop.customers, BY_MODEL, IMPROVED.countries, median)
+    return segments.segment_precision(_stored(spark, data_dir), shop.customers, BY_MODEL, IMPROVED.countries, median)
 
 
 def ranked_hit_matrix(spark: SparkSession, data_dir: str, places: int = ranking.MATRIX_PLACES) -> DataFrame:
     """For every buyer, which of their best-scored products they bought."""
-    return ranking.hit_matrix(_scored(spark, data_dir), BY_MODEL, places)
+    return ranking.hit_matrix(_stored(spark, data_dir), BY_MODEL, places)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.open(spark, data_dir)
     return with_outcome(usable_scores(shop.logged_scores), shop.purchases)
+
+
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``_scored``, computed once, for the measures that read it several times."""
+    return checkpointed(_scored(spark, data_dir))
