@@ -1,6 +1,7 @@
 """Helpers for comparing Spark results with DuckDB SQL and with one another."""
 
 import csv
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,8 +13,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.models.learners import FINAL_TREES
 from tillsight.sources.shop import COLUMNS
 
+# The default model in everything but the number of trees.
+SHORT_FINAL = FINAL_TREES.with_trees(10)
+
 _DUCKDB_TYPES = {"string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
 
@@ -61,6 +66,25 @@ def session_setting(spark: SparkSession, name: str, value: object):
         spark.conf.unset(name)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """Gives a list that, after the block, holds the operators of every query run within it, from the event log."""
+
+    def flushed_log() -> Path:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"))
+
+    def operators(node: dict) -> list[str]:
+        return [node["simpleString"], *(line for child in node["children"] for line in operators(child))]
+
+    seen, start = [], flushed_log().stat().st_size
+    yield seen
+    with flushed_log().open("rb") as log:
+        log.seek(start)
+        begun = (json.loads(line) for line in log if b"SQLExecutionStart" in line[:100])
+        seen += (line for event in begun for line in operators(event["sparkPlanInfo"]))
+
+
 def versions(folder: str | Path) -> list[str]:
     """The versions of a stored result, finished or not."""
     return sorted(path.name for path in Path(folder).glob("v*"))

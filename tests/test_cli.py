@@ -8,7 +8,6 @@ import pytest
 from tillsight import cli
 from tillsight.models import learners, search
 from tillsight.models.training import Recipe
-from tillsight.plans import quick
 
 
 def arguments(command: str) -> dict:
@@ -34,14 +33,15 @@ def test_models_are_full_size_unless_asked_otherwise():
     assert arguments("raw_files_to_submission raw work")["learner"] == learners.SUBMISSION_TREES
     assert arguments("compare_classifiers data")["learners"] == learners.COMPARED_LEARNERS
     assert arguments("resumable_random_search data --resume")["trial_count"] == search.TRIAL_COUNT
-    small = arguments("train_and_score_pairs data --quick --max-depth 2")["learner"]
-    assert small == replace(quick.TREES, max_depth=2)
+    small = arguments("train_and_score_pairs data --tree-count 10 --max-depth 2")["learner"]
+    assert small == replace(learners.FINAL_TREES, tree_count=10, learning_rate=0.1, max_depth=2)
+    assert arguments("retune_served_model data --tree-count 5")["grid"] == search.SEARCH_GRID | {"tree_count": [5]}
 
 
 def test_recipes_keep_the_defaults_of_their_job_unless_overridden():
     recipe = arguments("cross_validate_model data --resampler smote --scale --drop on_sale")["recipe"]
     assert recipe == Recipe(learners.BoostedTrees(tree_count=100), "smote", scale=True, drop=("on_sale",))
-    assert arguments("cross_validate_model data --quick")["recipe"] == Recipe(quick.TREES)
+    assert arguments("cross_validate_model data --tree-count 3")["recipe"] == Recipe(learners.BoostedTrees(3))
     searched = arguments("resumable_random_search data --seed 7")["recipe"]
     assert searched == Recipe(learners.BoostedTrees(seed=7), "undersample", seed=7)
 

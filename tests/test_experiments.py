@@ -4,15 +4,16 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import assert_same_rows, average_precision_of, keyed, unfinish, versions
+from tests.support import SHORT_FINAL, assert_same_rows, average_precision_of, keyed, unfinish, versions
 from tillsight.models import search
-from tillsight.models.learners import BoostedTrees
+from tillsight.models.datasets import FoldStore
+from tillsight.models.learners import COMPARED_LEARNERS, BoostedTrees
 from tillsight.models.purchase_model import PurchaseModel
 from tillsight.models.training import Recipe
 from tillsight.operators.frames import union_all
 from tillsight.operators.metrics import COUNTS, METRICS
 from tillsight.operators.rebalancing import ClassBalance
-from tillsight.plans import modelling, quick
+from tillsight.plans import cold_start, modelling, retraining
 from tillsight.sources.shop import Shop
 from tillsight.sources.store import Workspace
 
@@ -63,6 +64,19 @@ def test_a_quick_trial_cuts_every_split(spark, medium_dir, shared):
     assert [row.pair_count for row in report.collect()] == [2_000] * 6
 
 
+def test_train_and_valid_metrics_stand_side_by_side_with_running_times(spark, medium_dir, shared):
+    report = keyed(modelling.overfitting_report(spark, medium_dir, shared.path, RECIPE), "fold", "metric")
+    for row in shared.table("cross_validation/metrics").read().collect():
+        assert [report[row.fold, metric][row.data_split] for metric in METRICS] == [row[metric] for metric in METRICS]
+        assert report[row.fold, "mean_ap"].seconds == row.seconds
+
+
+def test_a_quick_search_cuts_every_split(spark, medium_dir, shared):
+    folds = FoldStore(Shop.open(spark, medium_dir), shared)
+    trials = search.random_search(folds, shared.child("quick_search"), GRID, 1, trial_rows=2_000)
+    assert [row.valid_pairs for row in search.fold_results(trials).collect()] == [2_000] * 3
+
+
 def test_feature_sets_are_compared_on_the_same_folds(spark, medium_dir, shared, totals):
     report = keyed(modelling.compare_feature_sets(spark, medium_dir, shared.path, RECIPE), "feature_set", "data_split")
     assert len(versions(shared.folder("fold_assignment"))) == 1
@@ -75,7 +89,7 @@ def test_feature_sets_are_compared_on_the_same_folds(spark, medium_dir, shared,
 
 
 def test_four_learners_see_the_same_rows(spark, medium_dir, shared, totals):
-    learners = {name: replace(learner, tree_count=5, max_depth=4) for name, learner in quick.LEARNERS.items()}
+    learners = {name: replace(learner, tree_count=5, max_depth=4) for name, learner in COMPARED_LEARNERS.items()}
     report = keyed(modelling.compare_classifiers(spark, medium_dir, shared.path, learners), "learner", "data_split")
     cells = shared.table("learners/confusion_matrices").read().toPandas().groupby(["learner", "data_split"]).pair_count
     assert dict(cells.sum()) == {key: row.pair_count for key, row in report.items()}
@@ -92,10 +106,11 @@ def test_only_training_rows_are_rebalanced(spark, medium_dir, shared):
     for name, counts in expected.items():
         assert summed(report[name, "train"]) == counts
         assert summed(report[name, "valid"]) == summed(report["none", "valid"])
+    assert all(beats_chance(report[name, "valid"]) for name in modelling.COMPARED_RESAMPLERS)
 
 
 def test_correction_repairs_the_overprediction_of_an_undersampled_model(spark, medium_dir, shared):
-    bins = quick.calibration_study(spark, medium_dir, shared.path).orderBy("bin_no").toPandas()
+    bins = modelling.calibration_study(spark, medium_dir, shared.path, SHORT_FINAL).orderBy("bin_no").toPandas()
     valid = shared.table("calibration/scores").read().where("data_split = 'valid'").toPandas()
     assert (bins.pair_count.sum(), bins.positive_count.sum()) == (len(valid), valid.purchased.sum())
     assert bins.mean_raw_score.is_monotonic_increasing and bins.mean_corrected_score.is_monotonic_increasing
@@ -108,14 +123,44 @@ def test_correction_repairs_the_overprediction_of_an_undersampled_model(spark, m
     assert abs(corrected - actual) < abs(raw - actual) / 10
 
 
-def test_extending_stores_a_second_model_and_measures_both(spark, medium_dir, shared):
-    report = keyed(modelling.extend_boosted_model(spark, medium_dir, shared.path, TREES), "model_stage")
-    base, extended = (PurchaseModel.load(spark, shared.folder(f"{stage}_model")) for stage in ("base", "extended"))
-    assert extended.classifier.toDebugString == base.classifier.toDebugString
-    assert (len(base.extensions), len(extended.extensions)) == (0, 1)
+def test_added_trees_lower_the_held_out_loss(spark, medium_dir, shared):
+    report = keyed(retraining.compare_extended_model(spark, medium_dir, shared.path, TREES), "model_stage")
     assert summed(report["base"]) == summed(report["extended"])
     assert beats_chance(report["extended"])
-    assert report["extended"].log_loss < 1.05 * report["base"].log_loss
+    assert report["extended"].log_loss < report["base"].log_loss
+
+
+def test_the_cold_start_study_reports_its_stored_scores(spark, medium_dir, shared, totals):
+    report = keyed(cold_start.cold_start_study(spark, medium_dir, shared.path, TREES), "augmentation", "audience")
+    shop = Shop.open(spark, medium_dir)
+    new = ClassBalance.of(shop.labels_training.join(shop.customers, "customer_id", "left_anti"))
+    assert len(report) == len({row.avg_precision for row in report.values()}) == 9
+    for name in cold_start.AUGMENTATIONS:
+        assert summed(report[name, "all"]) == summed(report[name, "as_new"]) == totals
+        assert summed(report[name, "new"]) == [new.size, new.positives] and beats_chance(report[name, "all"])
+        stored = union_all(shared.table(f"cold_start/{name}/fold_{fold}").read() for fold in range(3))
+        pooled = average_precision_of(stored.where("audience = 'as_new'").toPandas())
+        assert report[name, "as_new"].avg_precision == pytest.approx(pooled)
+
+
+def test_retuning_serves_the_winner_and_refits_no_finished_trial(spark, medium_dir, shared, totals):
+    def retune():
+        rival = {"tree_count": [3], "max_depth": [3]}
+        return retraining.retune_served_model(spark, medium_dir, shared.path, BoostedTrees(1, 1), rival, 2)
+
+    report = keyed(retune(), "trial_no", "fold")
+    assert {key: (row.tree_count, row.chosen) for key, row in report.items()} == {
+        (trial_no, fold): outcome for trial_no, outcome in enumerate([(1, False), (3, True)]) for fold in range(3)
+    }
+    winner = [report[1, fold] for fold in range(3)]
+    assert [sum(row.valid_pairs for row in winner), sum(row.valid_positives for row in winner)] == totals
+    for row in winner:
+        assert row.train_pairs == 2 * (totals[1] - row.valid_positives) and row.seconds > 0
+        assert row.valid_avg_precision > 1.3 * row.valid_positives / row.valid_pairs
+    assert PurchaseModel.load(spark, shared.folder("model")).settings == TREES
+
+    assert sorted(retune().collect()) == [(0, *row[1:]) for row in winner]
+    assert len(versions(shared.folder("model"))) == 2
 
 
 def test_draws_are_distinct_and_a_longer_search_begins_the_same():

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, executed_plans, run_sql
 from tillsight.plans import (
     auditing,
     auditing_sql,
@@ -69,6 +69,7 @@ JOBS = [
     (features.type_indexes, features_sql.TYPE_INDEXES),
     (features.customer_type_spend, features_sql.TYPE_SPEND),
     (features.features_at_view_time, features_sql.FEATURES_AT_VIEW_TIME),
+    (features.build_view_examples, features_sql.VIEW_EXAMPLES),
     (features.daily_brand_popularity, features_sql.DAILY_BRAND_POPULARITY),
     (sampling.quick_trial_rows, sampling_sql.FIRST_TRAINING_PAIRS),
     (evaluation.view_count_ranking, evaluation_sql.VIEW_COUNT_RANKING),
@@ -118,12 +119,18 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 @pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
 def test_job_matches_sql(spark, request, job, sql, tables):
     data_dir = request.getfixturevalue(tables)
-    result = job(spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-    assert_same_rows(result, run_sql(data_dir, sql))
+    with executed_plans(spark) as operators:
+        assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql))
+    assert operators and not [operator for operator in operators if operator.startswith(UNSCALABLE_OPERATORS)]
 
 
 @pytest.mark.parametrize("job", SLICING_JOBS)
 def test_cutting_heavy_groups_changes_no_result(spark, awkward_dir, tiny_slices, job):
     assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, dict(JOBS)[job]))
+
+
+@pytest.mark.parametrize("job", [evaluation.metric_report, evaluation.quantile_calibration, evaluation.top_n_hit_rates])
+def test_scores_are_scanned_once_even_when_groups_are_heavy(spark, awkward_dir, tiny_slices, job):
+    with executed_plans(spark) as operators:
+        job(spark, awkward_dir).collect()
+    assert sum(operator.startswith("FileScan") and "model_name" in operator for operator in operators) == 1

@@ -2,27 +2,35 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, average_precision_of, keyed, unfinish, versions, write_csv_files
+from tests.awkward_shop import MULTI_LINE
+from tests.support import (
+    SHORT_FINAL,
+    assert_same_rows,
+    average_precision_of,
+    keyed,
+    unfinish,
+    versions,
+    write_csv_files,
+)
 from tillsight.defaults import PAIR
-from tillsight.models.batch_scoring import batch_scorer, suits_batch_scoring
 from tillsight.models.datasets import split_of
-from tillsight.models.learners import BoostedTrees, Forest
-from tillsight.models.purchase_model import PROBABILITY, PurchaseModel, with_vector
+from tillsight.models.learners import FINAL_TREES, SUBMISSION_TREES, BoostedTrees, Forest
+from tillsight.models.purchase_model import PurchaseModel
 from tillsight.models.training import Recipe, extend_model, train_model
 from tillsight.operators.features import IMPROVED
 from tillsight.operators.metrics import log_loss, roc_auc
 from tillsight.operators.outcomes import with_outcome
 from tillsight.operators.rebalancing import ClassBalance
-from tillsight.operators.scaling import input_array
-from tillsight.plans import evaluation, features, modelling, quick
+from tillsight.plans import evaluation, features, modelling
 from tillsight.session import checkpointed
 from tillsight.sources.csv_files import read_predictions
 from tillsight.sources.shop import Shop
@@ -33,10 +41,10 @@ TINY_TREES = BoostedTrees(tree_count=3, max_depth=2, subsample=0.8)
 INPUTS = ["x", "y", "unknown"]
 
 
-def learnable(spark, start, chance="0.02 + 0.4 * int(x > 0.7)"):
-    """6,000 pairs that are bought with the given chance."""
+def learnable(spark, start, chance="0.02 + 0.4 * int(x > 0.7)", size=6_000):
+    """Pairs that are bought with the given chance."""
     draw = "pmod(xxhash64(id, '{}'), 1000) / 1000"
-    rows = spark.range(start, start + 6_000).selectExpr("id", f"{draw.format('x')} AS x", f"{draw.format('y')} AS y")
+    rows = spark.range(start, start + size).selectExpr("id", f"{draw.format('x')} AS x", f"{draw.format('y')} AS y")
     purchased = f"{draw.format('luck')} < {chance} AS purchased"
     ids = ["id div 10 AS customer_id", "id AS product_id"]
     return checkpointed(rows.selectExpr(*ids, "x", "y", "int(NULL) AS unknown", purchased))
@@ -49,7 +57,7 @@ def auc_of(scored):
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir):
     workspace = Workspace(spark)
-    return workspace, quick.train_and_score_pairs(spark, medium_dir, workspace.path)
+    return workspace, modelling.train_and_score_pairs(spark, medium_dir, workspace.path, SHORT_FINAL)
 
 
 def test_the_final_model_ranks_unseen_customers_and_is_calibrated(spark, medium_dir, trained):
@@ -62,7 +70,18 @@ def test_the_final_model_ranks_unseen_customers_and_is_calibrated(spark, medium_
     p, rows = ClassBalance.of(shop.labels_training).prior, scored.collect()
     for _, _, s, probability in rows:
         assert 0 <= s <= 1 and probability == pytest.approx(s * p / (s * p + (1 - s) * (1 - p)))
-    assert sum(row.purchase_probability for row in rows) / len(rows) == pytest.approx(p, abs=0.02)
+    assert sum(row.purchase_probability for row in rows) / len(rows) == pytest.approx(p, rel=0.35)
+
+
+def test_the_default_settings_tell_pairs_apart_on_little_data(spark, small_dir):
+    scored = modelling.train_and_score_pairs(spark, small_dir, learner=replace(FINAL_TREES, tree_count=10))
+    assert scored.select("raw_score").distinct().count() > 20
+
+
+def test_the_submission_ranks_unseen_customers(spark, medium_dir, workspace, tmp_path):
+    raw_dir = write_csv_files(medium_dir, tmp_path / "raw", RAW_TABLES)
+    scored = modelling.raw_files_to_submission(spark, raw_dir, workspace.path, SUBMISSION_TREES.with_trees(5))
+    assert auc_of(with_outcome(scored, Shop.open(spark, medium_dir).purchases)) >= 0.65
 
 
 def test_a_stored_model_scores_exactly_as_before_without_training(spark, medium_dir, trained):
@@ -77,14 +96,14 @@ def test_customers_are_recommended_their_most_probable_products(spark, medium_di
     workspace, scored = trained
     best_first = scored.toPandas().sort_values(["purchase_probability", "product_id"], ascending=[False, True])
     best_first["place"] = best_first.groupby("customer_id").cumcount() + 1
-    found = quick.recommend_products(spark, medium_dir, workspace.path)
+    found = modelling.recommend_products(spark, medium_dir, workspace.path)
     expected = best_first.query("place <= 3")[found.columns]
     assert sorted(found.collect()) == sorted(expected.itertuples(index=False, name=None))
 
 
 def test_the_final_report_matches_brute_force_and_favours_the_model(spark, medium_dir, trained):
     workspace, scored = trained
-    report = keyed(quick.final_model_report(spark, medium_dir, workspace.path), "scorer")
+    report = keyed(modelling.final_model_report(spark, medium_dir, workspace.path), "scorer")
     assert report["model"].mean_ap > report["view_count"].mean_ap > report["popularity"].mean_ap
 
     judged = with_outcome(scored, Shop.open(spark, medium_dir).purchases).withColumnRenamed("raw_score", "score")
@@ -103,7 +122,7 @@ def test_the_final_report_matches_brute_force_and_favours_the_model(spark, mediu
 
 def test_split_counts_match_the_printed_trees(spark, medium_dir, trained):
     workspace, _ = trained
-    found = quick.feature_importance(spark, medium_dir, workspace.path).orderBy("place").collect()
+    found = modelling.feature_importance(spark, medium_dir, workspace.path, SHORT_FINAL).orderBy("place").collect()
     printed = PurchaseModel.load(spark, workspace.folder("model")).classifier.toDebugString
     expected = Counter(IMPROVED.inputs[int(index)] for index in re.findall(r"If \(feature (\d+)", printed))
 
@@ -124,13 +143,14 @@ def test_a_missing_model_or_input_is_named(spark, medium_dir, trained, tmp_path)
 
 def test_a_restart_from_raw_files_keeps_finished_stages(spark, awkward_dir, awkward_shop, workspace, tmp_path):
     raw_dir = write_csv_files(awkward_dir, tmp_path / "raw", RAW_TABLES)
-    first = modelling.raw_files_to_submission(spark, raw_dir, workspace.path, TINY_TREES).toArrow()
+    submit = partial(modelling.raw_files_to_submission, spark, raw_dir, workspace.path, multi_line=MULTI_LINE)
+    first = submit(TINY_TREES).toArrow()
     assert_same_rows(first.select(PAIR), awkward_shop.labels_predict.select(*PAIR))
     assert_same_rows(workspace.table("features_improved").read(), features.build_improved_features(spark, awkward_dir))
 
     unfinish(workspace.folder("predictions"))
-    assert_same_rows(modelling.raw_files_to_submission(spark, raw_dir, workspace.path, TINY_TREES), first)
-    loaded = modelling.raw_files_to_submission(spark, raw_dir, workspace.path, model_dir=workspace.folder("model"))
+    assert_same_rows(submit(TINY_TREES), first)
+    loaded = submit(model_dir=workspace.folder("model"))
     assert_same_rows(loaded, first)
     for stage in ("staged/products", "features_improved", "model"):
         assert len(versions(workspace.folder(stage))) == 1
@@ -173,41 +193,13 @@ def test_any_classifier_and_resampler_can_be_plugged_in(spark, workspace):
     assert_learns_and_survives_storage(spark, workspace, recipe)
 
 
-@pytest.mark.parametrize(
-    ("learner", "chance"),
-    [
-        (BoostedTrees(tree_count=18, max_depth=3, min_leaf_rows=500), "x * y"),
-        (Forest(tree_count=20, max_depth=7), "x * y"),
-        (TINY_TREES, "0"),
-    ],
-    ids=["boosted trees", "forest", "trees without splits"],
-)
-def test_batch_scoring_gives_the_scores_of_mllib(spark, learner, chance):
-    model = train_model(learnable(spark, 0, chance), INPUTS, Recipe(learner))
-    assert not suits_batch_scoring(model.classifier)
-    # Halved steps put rows exactly on the thresholds between the training values.
-    held_out = learnable(spark, 10_000).withColumn("x", F.col("product_id") % 2_000 / 2_000).coalesce(2)
-    in_batches = held_out.withColumn("raw_score", batch_scorer(spark, model.classifier)(input_array(INPUTS)))
-    assert_same_rows(in_batches, model.score(held_out).drop("purchase_probability"))
-
-
-def test_a_large_ensemble_is_scored_in_batches(spark, workspace):
-    model = train_model(learnable(spark, 0), INPUTS, Recipe(Forest(tree_count=40), positive_weight=3))
-    assert suits_batch_scoring(model.classifier)
-    held_out = learnable(spark, 10_000)
-    row_by_row = model.classifier.transform(with_vector(held_out, INPUTS))
-    score = vector_to_array(F.col(PROBABILITY))[1]
-    expected = row_by_row.select(*PAIR, score.alias("raw_score"), model.corrected(score).alias("purchase_probability"))
-
-    model.save(spark, workspace.folder("model"))
-    scored = PurchaseModel.load(spark, workspace.folder("model")).score(held_out)
-    assert_same_rows(scored.select(*expected.columns), expected)
-
+def test_training_depends_neither_on_how_rows_are_laid_out_nor_on_the_session(spark):
+    def scores(session, partitions):
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = learnable(session, 0, size=60_000).repartition(partitions)
+        return train_model(rows, INPUTS, Recipe(TINY_TREES)).score(learnable(session, 0))
 
-def test_training_does_not_depend_on_how_rows_are_laid_out(spark):
-    rows = learnable(spark, 0)
-    first, second = (train_model(part, INPUTS, Recipe(TINY_TREES)) for part in (rows, rows.repartition(5)))
-    assert_same_rows(first.score(rows), second.score(rows))
+    assert_same_rows(scores(spark.newSession(), 1), scores(spark.newSession(), 5))
 
 
 @pytest.mark.parametrize("learner", [TINY_TREES, Forest(tree_count=2)])

@@ -1,71 +1,68 @@
 """Daily merges and rescoring: order, repeats and stops must not show in the result."""
 
+import os
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_rows
 from tests.support import assert_same_rows, keyed, run_sql, unfinish, versions, write_tables
 from tillsight.defaults import PAIR
-from tillsight.models.datasets import FeatureSnapshot, split_of
+from tillsight.models.datasets import split_of
 from tillsight.models.learners import BoostedTrees
 from tillsight.models.purchase_model import PurchaseModel
-from tillsight.operators.cleaning import history_of, outcomes_of
-from tillsight.operators.items import pair_counts
+from tillsight.models.snapshots import FeatureSnapshot
 from tillsight.plans import features, refreshing, refreshing_sql
-from tillsight.sources.deliveries import CustomerFeatureStore, ItemPopularityStore, daily_deliveries
-
-
-@pytest.fixture
-def deliveries(awkward_shop):
-    """All deliveries, and two overlapping groups of them with the later days first."""
-    everything = daily_deliveries(outcomes_of(awkward_shop.purchases))
-    day = F.col("delivery")
-    return everything, everything.where(day >= "2017-01-13"), everything.where(day <= "2017-01-13")
-
-
-def test_customer_features_absorb_deliveries_in_any_order(awkward_dir, awkward_shop, workspace, deliveries):
-    everything, late, early = deliveries
-    store = CustomerFeatureStore(workspace, awkward_shop.products)
-    with pytest.raises(FileNotFoundError, match="starting table"):
-        store.merge(late)
-    store.start(history_of(awkward_shop.purchases))
-    store.merge(late)
-    store.merge(early)
-    unfinish(workspace.folder("customer_counts"))
-    store.merge(everything)
-    store.merge(everything)
-
-    assert len(versions(workspace.folder("customer_counts"))) == 4
-    assert_same_rows(store.read(), run_sql(awkward_dir, refreshing_sql.CURRENT_CUSTOMER_FEATURES))
-
-
-def test_late_rows_are_never_silently_ignored(awkward_dir, awkward_shop, workspace, deliveries):
-    everything, is_late = deliveries[0], F.col("customer_id") % 2 == 0
-    store = CustomerFeatureStore(workspace, awkward_shop.products)
-    store.start(history_of(awkward_shop.purchases))
-    store.merge(everything.where(~is_late))
-    with pytest.raises(ValueError, match="changed since they were merged"):
-        store.merge(everything)
-    store.merge(everything.where(is_late).withColumn("delivery", F.lit("late")))
-    assert_same_rows(store.read(), run_sql(awkward_dir, refreshing_sql.CURRENT_CUSTOMER_FEATURES))
-
-
-@pytest.mark.parametrize("stopped_in", [["item_popularity"], ["item_popularity", "item_buyers"]])
-def test_item_popularity_survives_a_stop_in_either_step(awkward_dir, awkward_shop, workspace, deliveries, stopped_in):
-    everything, late, early = deliveries
-    store = ItemPopularityStore(workspace, awkward_shop.products)
-    store.start(history_of(awkward_shop.purchases))
-    store.merge(late)
-    for table in stopped_in:
-        unfinish(workspace.folder(table))
-    for group in (early, everything, late):
-        store.merge(group)
-    assert_same_rows(store.read(awkward_shop.customers), run_sql(awkward_dir, refreshing_sql.CURRENT_ITEM_POPULARITY))
-
-
-def test_daily_rescoring_equals_scoring_from_scratch(spark, awkward_dir, awkward_shop, workspace, tmp_path):
+
+CUSTOMERS = (refreshing.refresh_customer_features, refreshing_sql.CURRENT_CUSTOMER_FEATURES)
+ITEMS = (refreshing.refresh_item_popularity, refreshing_sql.CURRENT_ITEM_POPULARITY)
+
+
+def spoil(file: Path) -> None:
+    """Made-up damage that keeps the size and the time, so that only reading the file would notice."""
+    before = file.stat()
+    file.write_bytes(b"x" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "stopped_in"),
+    [(*CUSTOMERS, ["customer_counts"]), (*ITEMS, ["item_buyers"]), (*ITEMS, ["item_popularity", "item_buyers"])],
+    ids=["customers", "items, stop between the writes", "items, stop before them"],
+)
+def test_late_rows_and_stops_end_in_the_full_rebuild(spark, awkward_dir, workspace, tmp_path, job, sql, stopped_in):
+    # Every file has rows from before the cutoff, and of days that an earlier file has brought too.
+    purchases, folder = pq.read_table(f"{awkward_dir}/purchases.parquet"), tmp_path / "purchases"
+    folder.mkdir()
+    for number in range(3):
+        pq.write_table(purchases.take(list(range(number, len(purchases), 3))), folder / f"{number}.parquet")
+        job(spark, awkward_dir, workspace.path, str(folder))
+        if number == 0:
+            spoil(folder / "0.parquet")
+        for table in stopped_in if number == 1 else []:
+            unfinish(workspace.folder(table))
+
+    written = versions(workspace.folder(stopped_in[0]))
+    assert_same_rows(job(spark, awkward_dir, workspace.path, str(folder)), run_sql(awkward_dir, sql))
+    assert versions(workspace.folder(stopped_in[0])) == written
+
+
+@pytest.mark.parametrize(("job", "sql"), [CUSTOMERS, ITEMS], ids=["customers", "items"])
+def test_a_rewritten_file_or_catalogue_leads_to_a_rebuild(spark, workspace, tmp_path, job, sql):
+    tables = awkward_rows()
+    data_dir = write_tables(tmp_path / "shop", **tables)
+    job(spark, data_dir, workspace.path)
+    tables["purchases"] += [(77, 14, 5, None, datetime(2016, 12, 30)), (78, 14, 5, None, datetime(2017, 1, 1))]
+    tables["products"] = [(product, "9", *rest) for product, _, *rest in tables["products"]]
+    changed_dir = write_tables(tmp_path / "changed", **tables)
+    for table in ("purchases.parquet", "products.parquet"):
+        Path(data_dir, table).write_bytes(Path(changed_dir, table).read_bytes())
+        assert_same_rows(job(spark, data_dir, workspace.path), run_sql(data_dir, sql))
+
+
+def test_daily_rescoring_equals_scoring_from_scratch(spark, awkward_dir, workspace, tmp_path):
     def run(*days):
         return refreshing.daily_batch_rescoring(spark, awkward_dir, workspace.path, days, BoostedTrees(4, 4))
 
@@ -77,7 +74,7 @@ def test_daily_rescoring_equals_scoring_from_scratch(spark, awkward_dir, awkward
 
     run(last_day)
     final = run(first_day, last_day)
-    assert [len(versions(workspace.folder(name))) for name in ("model", "daily_probabilities")] == [1, 2]
+    assert [len(versions(workspace.folder(name))) for name in ("model", "probabilities")] == [1, 2]
     assert final.select("run_day").distinct().collect() == [(last_day,)]
 
     tables["labels_predict"] = {(*row[:2], None) for row in tables["product_views"]}
@@ -87,5 +84,5 @@ def test_daily_rescoring_equals_scoring_from_scratch(spark, awkward_dir, awkward
     expected = PurchaseModel.load(spark, workspace.folder("model")).score(rebuilt)
     assert_same_rows(final.drop("run_day"), expected.select(*final.drop("run_day").columns))
 
-    snapshot = FeatureSnapshot.load(spark, workspace.folder("feature_snapshot"))
-    assert_same_rows(snapshot.describe(pair_counts(awkward_shop.views, "views")), rebuilt)
+    snapshot = FeatureSnapshot(spark, workspace.versions("feature_snapshot").latest())
+    assert_same_rows(snapshot.describe().drop("live_view_count"), rebuilt)

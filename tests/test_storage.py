@@ -84,6 +84,25 @@ def test_upserts_and_deletes_match_a_dictionary_across_compaction(spark, workspa
     assert ("v000001" in folders) == (base_rows > 5)
 
 
+def test_one_customer_is_read_from_a_small_share_of_the_files(spark, workspace):
+    table = KeyedTable(spark, workspace.folder("keyed"), ["customer_id", "id"])
+    table.upsert(spark.range(5_000).selectExpr("id % 500 AS customer_id", "id"))
+    found = table.read(small_frame(spark, [(7,)], "customer_id bigint"))
+    assert sorted(row.id for row in found.collect()) == list(range(7, 5_000, 500))
+    assert 8 * len(found.inputFiles()) <= len(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("layout", [{"spread_by": "id"}, {}], ids=["bucketed", "partitioned"])
+def test_many_appends_leave_few_parts_and_a_small_marker(spark, workspace, layout):
+    table = AppendTable(spark, workspace.folder("log"), **layout)
+    for step in range(19):
+        row = spark.range(step, step + 1, 1, 1).withColumn("kind", F.lit("a"))
+        table.append(row, progress=step, partition_by=[] if layout else ["kind"])
+    rows = table.read() if layout else table.read_partition("kind", "a")
+    assert sorted(row.id for row in rows.collect()) == list(range(19))
+    assert (table.append_count(), table.progress(), len(table.latest().notes["earlier"])) == (19, 18, 4)
+
+
 def test_fresh_workspaces_lie_in_the_configured_shared_folder(spark):
     first, second = Workspace(spark).path, Workspace(spark).path
     assert first != second

@@ -2,27 +2,28 @@
 
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward_shop import PRODUCTS, awkward_rows
+from tests.awkward_shop import HOT_PRODUCT, PRODUCTS, awkward_rows
 from tests.support import assert_same_rows, keyed, run_sql, session_setting, unfinish, versions, write_tables
 from tillsight.defaults import PAIR
 from tillsight.models.datasets import split_of
 from tillsight.models.learners import BoostedTrees
 from tillsight.models.purchase_model import PurchaseModel
-from tillsight.models.serving import prepare_live_scoring
+from tillsight.models.serving import Probabilities, prepare_live_scoring
 from tillsight.operators.frames import small_frame
 from tillsight.operators.sessions import sessions_of, visits_of
 from tillsight.operators.totals import MIN_SLICE_ROWS_SETTING, in_heavy_group
-from tillsight.plans import features
+from tillsight.plans import features, refreshing
 from tillsight.plans.features_sql import items_of
 from tillsight.streaming import jobs
-from tillsight.streaming.live_scores import LiveScores
 from tillsight.streaming.sessions import LiveSessions
+from tillsight.streaming.view_counts import LiveViewCounts
+from tillsight.streaming.views import read_view_stream
 
 
 def run_with_a_stop(data_dir, folder: Path, checkpoint_dir: str, run, unfinished=()):
@@ -78,6 +79,19 @@ def test_view_counts(spark, awkward_dir, workspace, tmp_path, slice_rows):
     assert_same_rows(counts, run_sql(awkward_dir, expected))
 
 
+def test_a_product_that_turns_hot_in_mid_stream_is_spread(spark, awkward_dir, awkward_shop, workspace, tmp_path):
+    views = pq.read_table(f"{awkward_dir}/product_views.parquet")
+    (tmp_path / "views").mkdir()
+    for number in range(3):
+        pq.write_table(views, tmp_path / "views" / f"{number}.parquet")
+    with session_setting(spark, MIN_SLICE_ROWS_SETTING, 3):
+        job = LiveViewCounts(workspace, awkward_shop.products, past_views=awkward_shop.views.limit(0))
+        assert job.is_hot is None
+        job.run(read_view_stream(spark, tmp_path / "views", files_per_batch=1))
+    assert awkward_shop.products.where(job.is_hot).where(f"product_id = {HOT_PRODUCT}").count() == 1
+    assert job.read().where("item_level = 'product'").groupBy().sum("view_count").first()[0] == 3 * len(views)
+
+
 @pytest.mark.parametrize("unfinished", [[], ["sessions"]], ids=["stop after the write", "stop between the writes"])
 def test_sessions(spark, awkward_dir, workspace, tmp_path, unfinished):
     sessions = run_with_a_stop(
@@ -120,22 +134,56 @@ def test_a_batch_reads_only_the_visits_that_its_sessions_can_reach(spark, awkwar
     assert sorted(job.read().collect()) == brute_force_sessions(views)
 
 
+def scored_in_batch(workspace, folder, **days):
+    """Every viewed pair, scored by the stored model on features built from all views at once."""
+    spark, tables = workspace.spark, awkward_rows()
+    tables["labels_predict"] = {(*row[:2], None) for row in tables["product_views"]}
+    rebuilt = split_of(features.build_improved_features(spark, write_tables(folder, **tables), **days), "predict")
+    return PurchaseModel.load(spark, workspace.folder("model")).score(rebuilt)
+
+
 def test_live_scores(spark, awkward_dir, awkward_shop, workspace, tmp_path):
     prepare_live_scoring(awkward_shop, workspace, BoostedTrees(4, 4))
     live = run_with_a_stop(
         awkward_dir,
         tmp_path / "views",
-        workspace.folder("live_probabilities_checkpoint"),
+        workspace.folder("probabilities_checkpoint"),
         lambda folder: jobs.stream_live_scores(spark, folder, workspace.path, files_per_batch=1),
     )
-    tables = awkward_rows()
-    tables["labels_predict"] = {(*row[:2], None) for row in tables["product_views"]}
-    rebuilt = split_of(features.build_improved_features(spark, write_tables(tmp_path / "all", **tables)), "predict")
-    assert_same_rows(live, PurchaseModel.load(spark, workspace.folder("model")).score(rebuilt).select(*live.columns))
+    assert_same_rows(live, scored_in_batch(workspace, tmp_path / "all").select(*live.columns))
 
     # One more view rewrites just that customer's pairs of the same type or brand.
-    job = LiveScores(workspace, workspace.folder("model"), workspace.folder("feature_snapshot"))
-    job.apply_batch(view_frame(spark, [(1, 10, datetime(2017, 1, 31))]), 99)
-    table = workspace.folder("live_probabilities")
+    Probabilities(workspace).add_views(view_frame(spark, [(1, 10, datetime(2017, 1, 31))]), 5)
+    table = workspace.folder("probabilities")
     related = {(1, product) for product, brand, product_type, *_ in PRODUCTS if brand == "1" or product_type == "7"}
     assert set(keyed(spark.read.parquet(f"{table}/{versions(table)[-1]}"), *PAIR)) == related & set(keyed(live, *PAIR))
+
+
+def test_daily_runs_and_live_scoring_keep_one_table(spark, awkward_dir, workspace, tmp_path):
+    first_day, second_day, tables = date(2017, 1, 30), date(2017, 1, 31), awkward_rows()
+    views = tables["product_views"]
+    # Besides the views since the first run, one customer's views of the 13th reach the shop only after it.
+    new = [row for row in views if row[2].date() >= first_day or (row[0], row[2].day) == (1, 13)]
+    before_dir = write_tables(tmp_path / "before", **tables | {"product_views": [r for r in views if r not in new]})
+    batches = [view_frame(spark, new[number::3]) for number in range(3)]
+
+    refreshing.daily_batch_rescoring(spark, before_dir, workspace.path, [first_day], BoostedTrees(4, 4))
+    live = Probabilities(workspace)
+    live.add_views(batches[0], 0)
+    so_far = Counter(row[:2] for row in views if row not in new) + Counter(row[:2] for row in new[::3])
+    assert {pair: row.product_view_count for pair, row in keyed(live.read(), *PAIR).items()} == so_far
+
+    # The second run sees views that the stream has brought, and others that it has yet to bring.
+    for _ in range(2):
+        refreshing.daily_batch_rescoring(spark, awkward_dir, workspace.path, [second_day])
+    assert len(versions(workspace.folder("probabilities"))) == 3
+    unfinish(workspace.folder("probabilities"))
+    for batch_no in (1, 1, 2):
+        live.add_views(batches[batch_no], batch_no)
+
+    final = jobs.served_probabilities(spark, workspace.path)
+    expected = scored_in_batch(workspace, tmp_path / "all", cutoff=second_day, as_of=second_day)
+    shared_columns = final.drop("run_day", "live_view_count").columns
+    assert_same_rows(final.select(shared_columns), expected.select(shared_columns))
+    since_run = Counter(row[:2] for row in views if row[2].date() >= second_day)
+    assert all((row.run_day, row.live_view_count) == (second_day, since_run[row[:2]]) for row in final.collect())

@@ -12,15 +12,29 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.models.learners import BoostedTrees
+from tillsight.models.learners import BoostedTrees, Learner
 from tillsight.models.training import RESAMPLERS
-from tillsight.plans import auditing, evaluation, exploration, features, loading, modelling, quick, refreshing, sampling
+from tillsight.plans import (
+    auditing,
+    cold_start,
+    evaluation,
+    exploration,
+    features,
+    loading,
+    modelling,
+    refreshing,
+    retraining,
+    sampling,
+)
 from tillsight.session import build_session
 from tillsight.streaming import jobs as streaming
 
+_PREPARING = (loading, auditing, exploration, features, sampling)
+_PREDICTING = (modelling, cold_start, evaluation, retraining, refreshing, streaming)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (loading, auditing, exploration, features, sampling, modelling, evaluation, refreshing, streaming)
+    for module in (*_PREPARING, *_PREDICTING)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -32,6 +46,8 @@ _HELP = {
     "raw_dir": "the folder that holds the six raw CSV files",
     "staged_dir": "where the cleaned tables are stored",
     "views_dir": "the folder in which Parquet files of views arrive",
+    "purchases_dir": "the folder in which Parquet files of purchases arrive (default: the shop's own table)",
+    "multi_line": "the raw tables whose quoted fields may hold line breaks; each of their files is read by one task",
     "model_dir": "the folder of a stored model",
     "work_dir": "where the job stores its stages; give the same folder again to resume",
     "cutoff": "purchases before this moment are history (default: %(default)s)",
@@ -74,24 +90,21 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
-    """The job's keyword arguments. Models are full-size unless ``--quick`` is given."""
+    """The job's keyword arguments. Models are full-size unless options say otherwise."""
     parameters = _parameters(JOBS[options.job])
     arguments = {name: getattr(options, name) for name in parameters if name not in _MODEL_PARAMETERS}
-
-    def sized(name: str, small: Any) -> Any:
-        return small if options.quick else parameters[name].default
-
     if "learner" in parameters:
-        arguments["learner"] = _overridden(sized("learner", quick.TREES), options)
+        arguments["learner"] = _resized(parameters["learner"].default, options)
     if "learners" in parameters:
-        chosen = sized("learners", quick.LEARNERS)
-        arguments["learners"] = {name: _overridden(learner, options) for name, learner in chosen.items()}
+        learners = parameters["learners"].default
+        arguments["learners"] = {name: _resized(learner, options) for name, learner in learners.items()}
     if "recipe" in parameters:
-        recipe = sized("recipe", replace(parameters["recipe"].default, learner=quick.TREES))
-        arguments["recipe"] = replace(_overridden(recipe, options), learner=_overridden(recipe.learner, options))
+        recipe = parameters["recipe"].default
+        arguments["recipe"] = replace(_overridden(recipe, options), learner=_resized(recipe.learner, options))
     if "grid" in parameters:
-        arguments["grid"] = options.grid or sized("grid", quick.GRID)
-        arguments["trial_count"] = options.trials or sized("trial_count", quick.TRIAL_COUNT)
+        grid = options.grid or parameters["grid"].default
+        arguments["grid"] = grid | {"tree_count": [options.tree_count]} if options.tree_count else grid
+        arguments["trial_count"] = options.trials or parameters["trial_count"].default
     return arguments
 
 
@@ -124,10 +137,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 
 def _add_model_options(command: argparse.ArgumentParser, parameters: dict[str, inspect.Parameter]) -> None:
     group = command.add_argument_group("model")
-    group.add_argument("--quick", action="store_true", help="use small models that train in seconds")
     if "grid" in parameters:
         group.add_argument("--grid", type=json.loads, help='values to try, as JSON: {"max_depth": [2, 6]}')
         group.add_argument("--trials", type=int, help="how many settings to try")
+        group.add_argument("--tree-count", type=int, help="give every trial this many trees")
         group.add_argument("--seed", type=int)
     else:
         for field in fields(BoostedTrees):
@@ -139,6 +152,10 @@ def _add_model_options(command: argparse.ArgumentParser, parameters: dict[str, i
         group.add_argument("--positive-weight", type=float, help="the weight of a purchased pair; others weigh 1")
 
 
+def _resized(learner: Learner, options: argparse.Namespace) -> Learner:
+    return _overridden(learner.with_trees(options.tree_count) if options.tree_count else learner, options)
+
+
 def _overridden[Settings](settings: Settings, options: argparse.Namespace) -> Settings:
     """A learner or a recipe with those of its fields replaced that were given as options."""
     given = {field.name: getattr(options, field.name, None) for field in fields(settings)}

@@ -21,4 +21,5 @@ NO_DISCOUNT = "No Discount"
 MISSING_DATE_MARKER = "\\N"
 
 PAIR = ["customer_id", "product_id"]
+VIEW = [*PAIR, "viewed_at"]
 LABEL = "purchased"

@@ -14,9 +14,9 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def seconds_since(time: Column, origin: date | datetime = _EPOCH) -> Column:
+def seconds_since(time: Column, origin: date | datetime | Column = _EPOCH) -> Column:
     """Exact decimal seconds from ``origin`` to ``time``."""
-    return (time - moment(origin)).cast("decimal(18,6)")
+    return (time - (origin if isinstance(origin, Column) else moment(origin))).cast("decimal(18,6)")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -24,6 +24,6 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return moment(_EPOCH) + seconds.cast("decimal(18,6)").cast("interval second")
 
 
-def days_since(time: Column, origin: date | datetime) -> Column:
+def days_since(time: Column, origin: date | datetime | Column) -> Column:
     """Whole days from ``origin`` to ``time``, rounded down: noon of the day before gives -1."""
     return F.floor(seconds_since(time, origin) / _SECONDS_PER_DAY).cast("int")

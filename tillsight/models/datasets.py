@@ -1,17 +1,18 @@
-"""Stored feature tables: for the final model, for cross-validation and for live scoring."""
+"""Stored feature tables: for the final model, for cross-validation and for training on single views."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.defaults import AS_OF, CUTOFF, SEED
 from tillsight.operators.cleaning import clean_catalogue
 from tillsight.operators.customers import accounts_of
 from tillsight.operators.features import (
+    IMPROVED,
     SPLIT,
     Evidence,
     FeatureSet,
@@ -22,11 +23,10 @@ from tillsight.operators.features import (
     pair_behaviour,
 )
 from tillsight.operators.folds import FOLD_COUNT, assign_folds
-from tillsight.operators.frames import restrict_to, union_all
-from tillsight.operators.items import pair_counts
+from tillsight.operators.view_examples import view_examples
 from tillsight.session import checkpointed, concurrently, once
 from tillsight.sources.shop import Shop
-from tillsight.sources.store import VersionedFolder, Workspace
+from tillsight.sources.store import Workspace
 
 # The tables from which training features are built.
 TRAINING_TABLES = ("customers", "products", "purchases", "product_views", "labels_training")
@@ -36,9 +36,11 @@ _LABEL_TABLES = {"train": "labels_training", "predict": "labels_predict"}
 
 def evidence_of(shop: Shop, cutoff: date | datetime = CUTOFF, as_of: date | datetime = AS_OF) -> Evidence:
     """What features may use of the shop's raw or staged tables."""
-    products = shop.products
-    catalogue = products.withColumnRenamed("price", "price_pence") if shop.cleaned else clean_catalogue(products)
-    return Evidence.before(shop.customers, catalogue, shop.purchases, shop.views, cutoff, as_of)
+    return Evidence.before(shop.customers, _catalogue_of(shop), shop.purchases, shop.views, cutoff, as_of)
+
+
+def _catalogue_of(shop: Shop) -> DataFrame:
+    return shop.products.withColumnRenamed("price", "price_pence") if shop.cleaned else clean_catalogue(shop.products)
 
 
 def split_of(features: DataFrame, name: str) -> DataFrame:
@@ -70,6 +72,22 @@ def stored_features(
     return table.ensure(build, [SPLIT], made_with(splits))
 
 
+def training_features(shop: Shop, workspace: Workspace, feature_set: FeatureSet = IMPROVED) -> DataFrame:
+    """The labelled features of the training pairs alone, built unless already stored."""
+    return split_of(stored_features(shop, workspace, feature_set, ["train"]), "train")
+
+
+def stored_view_examples(shop: Shop, workspace: Workspace) -> DataFrame:
+    """One labelled row of improved inputs for each view of a training pair, built unless already stored."""
+
+    def build() -> DataFrame:
+        parts = [lambda: training_features(shop, workspace), lambda: checkpointed(_catalogue_of(shop))]
+        train, catalogue = concurrently(workspace.spark, parts)
+        return view_examples(train, shop.views, shop.purchases, catalogue, shop.customers.count())
+
+    return workspace.table("view_examples").ensure(build, made_with=shop.origin(*TRAINING_TABLES))
+
+
 class FoldStore:
     """A stored assignment of customers to folds, and each fold's stored features."""
 
@@ -118,6 +136,10 @@ class FoldStore:
         """One fold, without building or reading the others."""
         return self.datasets(feature_set, [fold])[fold]
 
+    def median_birth_year(self, fold: int) -> int | None:
+        """The year that fills gaps in this fold's features."""
+        return self._statistics(fold).median_birth_year
+
     def _describe_behaviour(self) -> DataFrame:
         """The costly part of the features, which is the same for every fold and feature set."""
         evidence = self._evidence()
@@ -127,51 +149,3 @@ class FoldStore:
 
     def _learn_statistics(self, fold: int) -> TrainingStatistics:
         return TrainingStatistics.of(self._evidence(), self.assignment.where(F.col("fold") != fold))
-
-
-@dataclass(frozen=True)
-class FeatureSnapshot:
-    """All that is needed to describe any pair later on, apart from the customer's views."""
-
-    fitted: FittedFeatures
-    customers: DataFrame
-    units_bought: DataFrame
-
-    @classmethod
-    def of(cls, evidence: Evidence, fitted: FittedFeatures) -> "FeatureSnapshot":
-        return cls(fitted, evidence.customers, pair_counts(evidence.history, "units"))
-
-    def describe(self, view_counts: DataFrame, *earlier_counts: DataFrame) -> DataFrame:
-        """The inputs of all viewed pairs of the customers in ``view_counts``.
-
-        Together with ``earlier_counts`` it must hold all ``views`` of these customers, and of no others.
-        """
-        bought = restrict_to(self.units_bought, view_counts, "customer_id")
-        activity = checkpointed(union_all([view_counts, *earlier_counts, bought]))
-        return self.fitted.finish(pair_behaviour(None, activity, self.fitted.products, accounts_of(self.customers)))
-
-    def save(self, folder: str, made_with: object = None) -> None:
-        spark, fitted = self.customers.sparkSession, self.fitted
-        tables = {"products": fitted.products, "customers": self.customers, "units_bought": self.units_bought}
-        notes = {
-            "feature_set": asdict(fitted.feature_set),
-            "median_birth_year": fitted.median_birth_year,
-            "customer_count": fitted.customer_count,
-            "made_with": made_with,
-        }
-
-        def write(path: str) -> None:
-            concurrently(spark, [partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items()])
-
-        VersionedFolder(spark, folder).add(write, notes)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeatureSnapshot":
-        version = VersionedFolder(spark, folder).require("feature snapshot")
-        notes = version.notes
-        products, customers, units = (
-            spark.read.parquet(f"{version.path}/{name}") for name in ("products", "customers", "units_bought")
-        )
-        feature_set = FeatureSet(**notes["feature_set"])
-        fitted = FittedFeatures(feature_set, notes["median_birth_year"], notes["customer_count"], products)
-        return cls(fitted, customers, units)

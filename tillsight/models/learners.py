@@ -1,6 +1,6 @@
 """The tree learners, described by their settings and built from MLlib's estimators."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -16,7 +16,8 @@ class BoostedTrees:
     """Gradient-boosted trees with log-loss (Friedman, 2001).
 
     ``subsample`` is the share of rows per tree and ``column_subsample`` the share of inputs per
-    node. ``min_split_gain`` and ``min_leaf_rows`` regularise; MLlib has no L1 or L2 penalty.
+    node. MLlib has no L1 or L2 penalty; ``min_split_gain`` and ``min_leaf_share``, the least share of
+    the training rows in a leaf, regularise instead.
     """
 
     tree_count: int = 100
@@ -25,9 +26,14 @@ class BoostedTrees:
     subsample: float = 1.0
     column_subsample: float = 1.0
     min_split_gain: float = 0.0
-    min_leaf_rows: int = 1
+    min_leaf_share: float = 0.0
     seed: int = SEED
 
+    def with_trees(self, tree_count: int) -> "BoostedTrees":
+        """Another number of the same trees. Fewer take longer steps to get as far, up to a rate of 0.1."""
+        as_far = min(self.learning_rate * self.tree_count / tree_count, 0.1)
+        return replace(self, tree_count=tree_count, learning_rate=max(self.learning_rate, as_far))
+
     def estimator(self) -> Estimator:
         return GBTClassifier(**self.mllib_settings())
 
@@ -39,7 +45,7 @@ class BoostedTrees:
             "subsamplingRate": self.subsample,
             "featureSubsetStrategy": "all" if self.column_subsample == 1 else str(self.column_subsample),
             "minInfoGain": self.min_split_gain,
-            "minInstancesPerNode": self.min_leaf_rows,
+            "minWeightFractionPerNode": self.min_leaf_share,
             "maxBins": _MAX_BINS,
             "seed": self.seed,
         }
@@ -60,6 +66,9 @@ class Forest:
     min_leaf_rows: int = 1
     seed: int = SEED
 
+    def with_trees(self, tree_count: int) -> "Forest":
+        return replace(self, tree_count=tree_count)
+
     def estimator(self) -> Estimator:
         return RandomForestClassifier(
             numTrees=self.tree_count,
@@ -83,7 +92,8 @@ def as_estimator(learner: Learner) -> Estimator:
 
 
 # For undersampled rows. Trees this deep need large leaves, or they memorise and lose their calibration.
-FINAL_TREES = BoostedTrees(tree_count=1_000, max_depth=10, learning_rate=0.01, subsample=0.8, min_leaf_rows=300)
+# The leaf share is the best in a cross-validation on the training labels.
+FINAL_TREES = BoostedTrees(tree_count=1_000, max_depth=10, learning_rate=0.01, subsample=0.8, min_leaf_share=0.05)
 # For oversampled rows.
 SUBMISSION_TREES = BoostedTrees(tree_count=2_000, max_depth=6, learning_rate=0.01, subsample=0.8, column_subsample=0.8)
 

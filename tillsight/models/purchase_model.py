@@ -1,8 +1,7 @@
 """A trained model with everything that scoring needs: its inputs, scaling and class priors."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml import Model, PipelineModel
@@ -11,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.statistics import correct_prior, share_of_summary
-from tillsight.models.batch_scoring import batch_scorer, suits_batch_scoring
+from tillsight.models.learners import BoostedTrees
 from tillsight.operators.frames import small_frame
 from tillsight.operators.scaling import Scaling, input_array
-from tillsight.sources.store import VersionedFolder
+from tillsight.sources.store import Version, VersionedFolder
 
 VECTOR = "_inputs"
 PROBABILITY = "_probability"
@@ -25,7 +24,7 @@ class PurchaseModel:
     """``true_prior`` and ``sampled_prior`` are the purchased shares before and after rebalancing.
 
     ``extensions`` are regression ensembles added later, each with the weight by which its
-    prediction moves the log-odds.
+    prediction moves the log-odds. ``settings`` are those of the classifier, if it is boosted trees.
     """
 
     classifier: Model
@@ -34,6 +33,7 @@ class PurchaseModel:
     sampled_prior: float
     scaling: Scaling | None = None
     extensions: Sequence[tuple[Model, float]] = ()
+    settings: BoostedTrees | None = None
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the model's own ``raw_score`` and the prior-corrected ``purchase_probability``."""
@@ -48,12 +48,8 @@ class PurchaseModel:
 
     def score_prepared(self, rows: DataFrame) -> DataFrame:
         """``score`` for rows that are scaled already, such as those that the model was trained on."""
-        scored, score = with_vector(rows, self.inputs), F.col("raw_score")
-        if self._batch_scorer:
-            scored = scored.withColumn("raw_score", self._batch_scorer(input_array(self.inputs)))
-        else:
-            scored = self.classifier.transform(scored).withColumn("raw_score", vector_to_array(F.col(PROBABILITY))[1])
-        scored = scored.select(*rows.columns, VECTOR, "raw_score")
+        scored, score = self.classifier.transform(with_vector(rows, self.inputs)), F.col("raw_score")
+        scored = scored.select(*rows.columns, VECTOR, vector_to_array(F.col(PROBABILITY))[1].alias("raw_score"))
         for extension, weight in self.extensions:
             odds_factor = F.exp(weight * F.col(extension.getPredictionCol()))
             moved = score * odds_factor / (score * odds_factor + (1 - score))
@@ -66,19 +62,17 @@ class PurchaseModel:
             return score
         return correct_prior(score, true_prior=self.true_prior, sampled_prior=self.sampled_prior)
 
-    @cached_property
-    def _batch_scorer(self) -> Callable[[Column], Column] | None:
-        return batch_scorer(SparkSession.active(), self.classifier) if suits_batch_scoring(self.classifier) else None
-
-    def save(self, spark: SparkSession, folder: str, made_with: Any = None) -> None:
-        """Store the model as a new version in ``folder``."""
+    def save(self, spark: SparkSession, folder: str, made_with: Any = None, **remarks: Any) -> None:
+        """Store the model as a new version in ``folder``, with ``remarks`` among its notes."""
         notes = {
             "inputs": list(self.inputs),
             "true_prior": self.true_prior,
             "sampled_prior": self.sampled_prior,
             "scaling": self.scaling and self.scaling.moments,
             "extension_weights": [weight for _, weight in self.extensions],
+            "settings": self.settings and asdict(self.settings),
             "made_with": made_with,
+            **remarks,
         }
         stages = PipelineModel([self.classifier, *(extension for extension, _ in self.extensions)])
         VersionedFolder(spark, folder).add(stages.write().session(spark).save, notes)
@@ -86,7 +80,10 @@ class PurchaseModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PurchaseModel":
         """The newest finished model in ``folder``."""
-        version = VersionedFolder(spark, folder).require("model")
+        return cls.of_version(VersionedFolder(spark, folder).require("model"))
+
+    @classmethod
+    def of_version(cls, version: Version) -> "PurchaseModel":
         notes = version.notes
         classifier, *extensions = PipelineModel.load(version.path).stages
         return cls(
@@ -96,6 +93,7 @@ class PurchaseModel:
             notes["sampled_prior"],
             notes["scaling"] and Scaling(notes["scaling"]),
             list(zip(extensions, notes["extension_weights"])),
+            notes.get("settings") and BoostedTrees(**notes["settings"]),
         )
 
 

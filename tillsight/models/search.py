@@ -1,12 +1,13 @@
 """Random search over boosted-tree settings (Bergstra and Bengio, 2012) that can be stopped and resumed."""
 
+import hashlib
 import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.defaults import SEED
@@ -15,9 +16,9 @@ from tillsight.models.experiments import cross_validate, holdouts_of
 from tillsight.models.learners import BoostedTrees
 from tillsight.models.training import Recipe
 from tillsight.operators.features import IMPROVED, SPLIT, FeatureSet
-from tillsight.operators.frames import union_all
+from tillsight.operators.frames import stack
 from tillsight.session import concurrently, once
-from tillsight.sources.store import Workspace
+from tillsight.sources.store import StoredTable, Workspace
 
 TRIAL_COUNT = 100
 LEADERBOARD_PLACES = 10
@@ -29,11 +30,12 @@ SEARCH_GRID = {
     "subsample": (0.8, 1.0),
     "tree_count": (100, 500, 1000),
     "min_split_gain": (0.0, 0.0001, 0.001, 0.01),
-    "min_leaf_rows": (1, 10, 50, 300),
+    "min_leaf_share": (0.001, 0.005, 0.02, 0.05),
 }
 # Undersampled rows rank almost as well as all rows, and train many times faster.
 SEARCH_RECIPE = Recipe(resampler="undersample")
 
+_TRIALS_AT_ONCE = 3
 _MAIN_SETTINGS = {"learning_rate": "double", "max_depth": "int", "subsample": "double", "tree_count": "int"}
 
 
@@ -54,43 +56,74 @@ def random_search(
     resume: bool = False,
     recipe: Recipe = SEARCH_RECIPE,
     feature_set: FeatureSet = IMPROVED,
-    trials_at_once: int = 3,
+    trial_rows: int | None = None,
 ) -> DataFrame:
     """Cross-validate ``recipe`` with each drawn setting that is not stored yet, and return all the trials.
 
     A trial is stored, with its settings, fold metrics and running times, as soon as it finishes.
     ``resume`` insists that there are such trials, so that a mistyped folder does not start afresh.
+    ``trial_rows`` cuts every split down to its first so many pairs, for a quick first search.
     """
-    drawn, origin = draw_settings(grid, trial_count, recipe.seed), folds.origin
-    tables = [workspace.table(f"trial_{trial_no}/result") for trial_no in range(len(drawn))]
-    made_with = [[origin, asdict(feature_set), replace(recipe, learner=trees)] for trees in drawn]
-    matching = [table.is_current(settings) for table, settings in zip(tables, made_with) if table.latest()]
+    drawn = {f"trial_{number}": trees for number, trees in enumerate(draw_settings(grid, trial_count, recipe.seed))}
+    trials = _Trials(folds, workspace, recipe, feature_set, trial_rows)
+    matching = [trials.is_stored(name, trees) for name, trees in drawn.items() if trials.table(name).latest()]
     if resume and not matching:
         raise FileNotFoundError(f"No finished trial is stored in {workspace.path}")
     if not all(matching):
         raise ValueError(f"The trials in {workspace.path} belong to a search with another grid, seed or data")
+    return trials.run(drawn)
 
-    holdouts = once(lambda: holdouts_of(folds.datasets(feature_set)))
 
-    def run_trial(trial_no: int) -> DataFrame:
-        trees = drawn[trial_no]
-        metrics = cross_validate(holdouts(), replace(recipe, learner=trees), workspace.child(f"trial_{trial_no}"))
-        return _with_settings(metrics, trial_no, trees)
+def challenge(folds: FoldStore, workspace: Workspace, contenders: Sequence[BoostedTrees]) -> DataFrame:
+    """Cross-validate distinct settings, numbered in order. Those stored by any earlier challenge are not refitted."""
+    named = {f"trial_{hashlib.sha256(repr(trees).encode()).hexdigest()[:16]}": trees for trees in contenders}
+    return _Trials(folds, workspace, SEARCH_RECIPE, IMPROVED, trial_rows=None).run(named)
 
-    trials = [
-        partial(table.ensure, partial(run_trial, trial_no), made_with=made_with[trial_no])
-        for trial_no, table in enumerate(tables)
-    ]
-    return union_all(concurrently(workspace.spark, trials, trials_at_once))
+
+class _Trials:
+    """Cross-validations of one recipe with different trees, each stored under its name as soon as it finishes."""
+
+    def __init__(
+        self, folds: FoldStore, workspace: Workspace, recipe: Recipe, features: FeatureSet, trial_rows: int | None
+    ):
+        self._workspace, self._recipe = workspace, recipe
+        self._data = [folds.origin, asdict(features), trial_rows]
+        self._holdouts = once(lambda: holdouts_of(folds.datasets(features), trial_rows))
+
+    def table(self, name: str) -> StoredTable:
+        return self._workspace.table(f"{name}/result")
+
+    def is_stored(self, name: str, trees: BoostedTrees) -> bool:
+        return self.table(name).is_current([self._data, replace(self._recipe, learner=trees)])
+
+    def run(self, named: Mapping[str, BoostedTrees]) -> DataFrame:
+        actions = [partial(self._ensure, name, trees) for name, trees in named.items()]
+        return stack(dict(enumerate(concurrently(self._workspace.spark, actions, _TRIALS_AT_ONCE))), "trial_no")
+
+    def _ensure(self, name: str, trees: BoostedTrees) -> DataFrame:
+        recipe = replace(self._recipe, learner=trees)
+
+        def measure() -> DataFrame:
+            return _with_settings(cross_validate(self._holdouts(), recipe, self._workspace.child(name)), trees)
+
+        return self.table(name).ensure(measure, made_with=[self._data, recipe])
+
+
+def fold_results(trials: DataFrame) -> DataFrame:
+    """One row per trial and fold, with train and validation figures side by side and the running time."""
+    counts = {
+        "train_pairs": _of_split("train", "pair_count"),
+        "valid_pairs": _of_split("valid", "pair_count"),
+        "valid_positives": _of_split("valid", "positive_count"),
+    }
+    figures = counts | _ranking_metrics() | {"seconds": F.col("seconds")}
+    by_fold = trials.groupBy("trial_no", "fold", *_MAIN_SETTINGS, "other_settings")
+    return by_fold.agg(*(F.max(figure).alias(name) for name, figure in figures.items()))
 
 
 def leaderboard(trials: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFrame:
     """The best trials by validation mean average precision, with fold means rounded to four decimals."""
-    means = {
-        f"{split}_{metric}": F.avg(F.when(F.col(SPLIT) == split, F.col(metric)))
-        for metric in ("mean_ap", "avg_precision")
-        for split in ("train", "valid")
-    }
+    means = {name: F.avg(metric) for name, metric in _ranking_metrics().items()}
     trial = ["trial_no", *_MAIN_SETTINGS, "other_settings"]
     best_first = [F.desc("valid_mean_ap"), "trial_no"]
     return (
@@ -107,8 +140,17 @@ def leaderboard(trials: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFram
     )
 
 
-def _with_settings(metrics: DataFrame, trial_no: int, trees: BoostedTrees) -> DataFrame:
+def _of_split(split: str, column: str) -> Column:
+    return F.when(F.col(SPLIT) == split, F.col(column))
+
+
+def _ranking_metrics() -> dict[str, Column]:
+    metrics = ("mean_ap", "avg_precision")
+    return {f"{split}_{metric}": _of_split(split, metric) for metric in metrics for split in ("train", "valid")}
+
+
+def _with_settings(metrics: DataFrame, trees: BoostedTrees) -> DataFrame:
     settings = asdict(trees)
     main = [F.lit(settings.pop(name)).cast(data_type).alias(name) for name, data_type in _MAIN_SETTINGS.items()]
     others = ", ".join(f"{name}={value}" for name, value in settings.items())
-    return metrics.select(F.lit(trial_no).alias("trial_no"), *main, F.lit(others).alias("other_settings"), "*")
+    return metrics.select(*main, F.lit(others).alias("other_settings"), "*")

@@ -15,7 +15,7 @@ from tillsight.models.purchase_model import PROBABILITY, VECTOR, PurchaseModel,
 from tillsight.operators import rebalancing
 from tillsight.operators.rebalancing import ClassBalance
 from tillsight.operators.scaling import Scaling
-from tillsight.session import checkpointed, shuffle_partitions
+from tillsight.session import checkpointed
 
 # Takes the training rows, the names of their inputs and a seed.
 Resampler = Callable[[DataFrame, Sequence[str], int], DataFrame]
@@ -28,8 +28,10 @@ RESAMPLERS: dict[str, Resampler | None] = {
     "tomek": lambda rows, inputs, _: rebalancing.remove_tomek_links(rows, inputs),
 }
 
-# Every tree level is a pass over all training partitions, so they should be neither tiny nor huge.
-_PARTITION_ROWS = (25_000, 2_000_000)
+# Every tree level is a pass over all training partitions, so they should be neither tiny nor huge. Between
+# these sizes, their number and their size both grow as the square root of the rows.
+_SMALL_PARTITION = 12_000
+_LARGE_PARTITION = 2_000_000
 _TARGET = "_target"
 _WEIGHT = "_weight"
 # Declaring both classes saves MLlib a pass, and keeps two probabilities if only one class occurs.
@@ -97,7 +99,13 @@ class TrainingSet:
 
     def fit(self, learner: Learner) -> PurchaseModel:
         classifier = _fit(as_estimator(learner).setProbabilityCol(PROBABILITY), self.examples)
-        return PurchaseModel(classifier, self.inputs, self.true_prior, self.sampled_prior, self.scaling)
+        settings = learner if isinstance(learner, BoostedTrees) else None
+        return PurchaseModel(classifier, self.inputs, self.true_prior, self.sampled_prior, self.scaling, (), settings)
+
+
+def undersampling_by(*key: str) -> Resampler:
+    """Undersampling for rows that hold a pair more than once and are told apart by ``key``."""
+    return lambda rows, _, seed: rebalancing.undersample(rows, seed, key)
 
 
 def train_model(train: DataFrame, inputs: Sequence[str], recipe: Recipe) -> PurchaseModel:
@@ -132,13 +140,12 @@ def _class_weight(positive_weight: float) -> Column:
 
 
 def _as_examples(rows: DataFrame, inputs: Sequence[str], size: int, target: Column, weight: Column | None) -> DataFrame:
-    """Lay rows out by key, so that MLlib's sampling does not depend on how they were stored.
+    """Lay rows out by their keys and number alone, so that MLlib's sampling is the same on any cluster.
 
     They are checkpointed, so an executor that is lost in mid-training costs one read of its share.
     """
-    fewest, most = (math.ceil(size / limit) for limit in reversed(_PARTITION_ROWS))
-    partitions = min(most, max(fewest, shuffle_partitions(rows.sparkSession)))
-    arranged = rows.repartition(partitions, *PAIR).sortWithinPartitions(*PAIR, F.xxhash64(*inputs))
+    partitions = math.ceil(max(math.sqrt(size / _SMALL_PARTITION), size / _LARGE_PARTITION))
+    arranged = rows.repartition(partitions, *PAIR).sortWithinPartitions(*PAIR, F.xxhash64(LABEL, *inputs))
     weights = [] if weight is None else [weight.alias(_WEIGHT)]
     return checkpointed(with_vector(arranged, inputs).select(VECTOR, target, *weights))
 

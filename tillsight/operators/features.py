@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.defaults import AS_OF, CUTOFF, LABEL, PAIR, UNKNOWN
@@ -173,7 +173,7 @@ class FittedFeatures:
             inputs[f"{level}_log_popularity"] = log_popularity(buyers, F.lit(self.customer_count))
         if self.feature_set.similarity:
             rows = rows.fillna(0.0, list(_PRODUCT_SIMILARITY))
-            inputs["type_spend"] = F.when(F.col("type_affinity") > 0, F.col("type_price_index")).otherwise(0.0)
+            inputs["type_spend"] = type_spend()
         own = [name for name in behaviour.columns if name not in _BEHAVIOUR]
         filled = fill_demographics(rows, self.median_birth_year)
         return filled.withColumns(inputs).select(*own, *self.feature_set.inputs)
@@ -183,8 +183,13 @@ class FittedFeatures:
         return broadcast_if_small(self.products.drop("product_type", "brand"), _BROADCAST_PRODUCTS)
 
 
+def type_spend() -> Column:
+    """The price index of the pair's type if the customer has bought that type, else 0."""
+    return F.when(F.col("type_affinity") > 0, F.col("type_price_index")).otherwise(0.0)
+
+
 def pair_behaviour(
-    pairs: DataFrame | None, activity: DataFrame, catalogue: DataFrame, accounts: DataFrame
+    pairs: DataFrame | None, activity: DataFrame, catalogue: DataFrame, accounts: DataFrame | None = None
 ) -> DataFrame:
     """Add to distinct ``pairs`` their customer's view counts, affinities, totals and account.
 
@@ -232,7 +237,8 @@ def pair_behaviour(
         known, seen = F.col(code).isNotNull(), F.col(f"{level}_views")
         affinity = ratio_or_zero(F.when(known, F.col(f"{level}_units")), "total_purchases")
         columns += [F.when(known & (seen > 0), seen).alias(f"{level}_view_count"), affinity.alias(f"{level}_affinity")]
-    return summed.where("_wanted").select(*PAIR, *further, *accounts.drop("customer_id").columns, *columns)
+    attributes = [] if accounts is None else accounts.drop("customer_id").columns
+    return summed.where("_wanted").select(*PAIR, *further, *attributes, *columns)
 
 
 def catalogue_features(evidence: Evidence, feature_set: FeatureSet) -> DataFrame:

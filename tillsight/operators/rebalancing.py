@@ -59,17 +59,17 @@ class ClassBalance:
         return F.col(LABEL) == self.minority
 
 
-def kept_by_undersampling(pairs: DataFrame, seed: int = SEED) -> Column:
+def kept_by_undersampling(pairs: DataFrame, seed: int = SEED, key: Sequence[str] = PAIR) -> Column:
     """True for the whole minority and for exactly as many majority pairs, uniformly chosen."""
     balance = ClassBalance.of(pairs)
     if not balance.shortfall:
         return F.lit(True)
-    return balance.is_minority | chosen_exactly(pairs.where(~balance.is_minority), balance.minority_size, seed)
+    return balance.is_minority | chosen_exactly(pairs.where(~balance.is_minority), balance.minority_size, seed, key)
 
 
-def undersample(pairs: DataFrame, seed: int = SEED) -> DataFrame:
+def undersample(pairs: DataFrame, seed: int = SEED, key: Sequence[str] = PAIR) -> DataFrame:
     """Drop majority pairs at random until the classes are equal. A filter; nothing is shuffled."""
-    return pairs.where(kept_by_undersampling(pairs, seed))
+    return pairs.where(kept_by_undersampling(pairs, seed, key))
 
 
 def oversampling_copies(pairs: DataFrame, seed: int = SEED) -> DataFrame:

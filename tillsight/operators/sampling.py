@@ -4,12 +4,14 @@
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.defaults import PAIR, SEED
 from tillsight.functions.randomness import RANDOM_BITS, random_below, random_bits
+from tillsight.functions.times import moment
 from tillsight.operators.totals import Total, min_slice_rows, with_position, with_totals
 from tillsight.session import checkpointed, shuffle_partitions
 
@@ -106,4 +108,5 @@ def _ticket(seed: int, key: Sequence[str]) -> Column:
 
 
 def _struct_literal(values: Sequence, data_type) -> Column:
-    return F.struct(*map(F.lit, values)).cast(data_type.simpleString())
+    literals = (moment(value) if isinstance(value, datetime) else F.lit(value) for value in values)
+    return F.struct(*literals).cast(data_type.simpleString())

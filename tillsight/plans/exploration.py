@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.defaults import LABEL, NO_DISCOUNT, PAIR, UNKNOWN
 from tillsight.functions.encoding import band, text_or
 from tillsight.functions.statistics import share_of_summary
-from tillsight.models.datasets import split_of, stored_features
+from tillsight.models.datasets import training_features
 from tillsight.operators import engagement, items, profiling, segments, timeseries
 from tillsight.operators.cleaning import fill_listing_times
 from tillsight.operators.correlations import correlations_with, pairwise_correlations
@@ -229,13 +229,14 @@ def purchase_variety(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The correlation of every model input with every other and with the label, over the training pairs."""
-    features = stored_features(Shop.open(spark, data_dir), Workspace(spark, work_dir), IMPROVED, ["train"])
-    return pairwise_correlations(split_of(features, "train"), [LABEL, *IMPROVED.inputs])
+    train = training_features(Shop.open(spark, data_dir), Workspace(spark, work_dir))
+    return pairwise_correlations(train, [LABEL, *IMPROVED.inputs])
 
 
 def label_correlations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """How strongly each model input goes with a purchase."""
-    return correlations_with(feature_correlations(spark, data_dir, work_dir), LABEL)
+    train = training_features(Shop.open(spark, data_dir), Workspace(spark, work_dir))
+    return correlations_with(train, LABEL, IMPROVED.inputs)
 
 
 def _discount():

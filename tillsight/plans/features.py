@@ -4,13 +4,13 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.defaults import AS_OF, CUTOFF, LABEL, PAIR
-from tillsight.models.datasets import FoldStore, split_of, stored_features
+from tillsight.defaults import AS_OF, CUTOFF, LABEL, PAIR, VIEW
+from tillsight.models.datasets import FoldStore, split_of, stored_features, stored_view_examples
 from tillsight.operators import catalogue, items
 from tillsight.operators.cleaning import clean_purchases, history_of, price_in_pence
 from tillsight.operators.customers import customer_profile
 from tillsight.operators.embedding import embed_brands
-from tillsight.operators.features import IMPROVED, INITIAL, POPULARITIES, SPLIT
+from tillsight.operators.features import IMPROVED, INITIAL, POPULARITIES, SPLIT, VIEW_COUNTS
 from tillsight.operators.folds import FOLD_COUNT
 from tillsight.operators.frames import restrict_to, stack
 from tillsight.operators.outcomes import with_outcome
@@ -141,7 +141,17 @@ def approx_item_audience(spark: SparkSession, data_dir: str, cutoff: date | date
 def features_at_view_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view with the customer's counts and affinities as they stood then, using nothing later."""
     shop = Shop.open(spark, data_dir)
-    return features_as_of_views(shop.views, shop.purchases, shop.products)
+    return features_as_of_views(shop.views, shop.purchases, shop.products).drop("on_sale_share")
+
+
+def build_view_examples(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store one labelled example with all 32 inputs per view of a training pair; return those that move with time.
+
+    The label says whether the pair was bought at or after the view. No input uses anything later than it.
+    """
+    habits = ("total_purchases", "type_affinity", "brand_affinity", "on_sale_share", "type_spend")
+    examples = stored_view_examples(Shop.open(spark, data_dir), Workspace(spark, work_dir))
+    return examples.select(*VIEW, LABEL, *VIEW_COUNTS, *habits, *POPULARITIES, "days_on_site")
 
 
 def daily_brand_popularity(

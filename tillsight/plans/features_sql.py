@@ -194,6 +194,29 @@ ASOF LEFT JOIN {_units_before("brand")} b
     ON b.customer_id = v.customer_id AND b.code = brand AND viewed_at > b.purchased_at
 """
 
+_EARLIER_BUYERS = {
+    level: f"""(SELECT count(*) FROM firsts
+                WHERE item_level = '{level}' AND item_key = {key} AND first_at < viewed_at::DATE)"""
+    for level, key in _ITEM_KEYS.items()
+}
+VIEW_EXAMPLES = f"""
+WITH firsts AS (
+    SELECT item_level, item_key, min(purchased_at) AS first_at FROM {items_of("purchases")}
+    WHERE customer_id IN (SELECT customer_id FROM labels_training) GROUP BY item_level, item_key, customer_id)
+SELECT l.customer_id, l.product_id, viewed_at,
+       EXISTS (FROM purchases s WHERE s.customer_id = l.customer_id AND s.product_id = l.product_id
+               AND purchased_at >= viewed_at) AS purchased,
+       {_per_level("LEVEL_view_count")}, total_purchases, type_affinity, brand_affinity,
+       (SELECT coalesce(avg(q.on_sale::INT), 0) FROM purchases s JOIN products q ON q.product_id = s.product_id
+        WHERE s.customer_id = l.customer_id AND purchased_at < viewed_at) AS on_sale_share,
+       if(type_affinity > 0, coalesce(type_price_index, 0), 0) AS type_spend,
+       {", ".join(f"{log_share(buyers)} AS {level}_log_popularity" for level, buyers in _EARLIER_BUYERS.items())},
+       floor((epoch_us(date_on_site) - epoch_us(viewed_at)) / 86400e6)::INT AS days_on_site
+FROM (FROM ({FEATURES_AT_VIEW_TIME}) SEMI JOIN labels_training USING (customer_id, product_id)) l
+LEFT JOIN ({CLEAN_PRODUCTS}) p ON p.product_id = l.product_id
+LEFT JOIN ({TYPE_INDEXES}) i ON i.product_type = p.product_type
+"""
+
 DAILY_BRAND_POPULARITY = f"""
 WITH grid AS (
     SELECT brand, unnest(generate_series(DATE '2017-01-01', DATE '2017-01-31', INTERVAL 1 DAY))::DATE AS as_of_day

@@ -1,18 +1,16 @@
 """Jobs that bring stored features and scores up to date, day by day."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillsight.defaults import AS_OF, CUTOFF
+from tillsight.defaults import AS_OF, CUTOFF, PAIR
 from tillsight.models.learners import FINAL_TREES, Learner
-from tillsight.models.serving import MODEL, ensure_final_model, rescore_day
-from tillsight.operators.cleaning import history_of, outcomes_of
-from tillsight.sources.deliveries import CustomerFeatureStore, ItemPopularityStore, daily_deliveries
+from tillsight.models.serving import Probabilities, ensure_any_model, rescore_day
+from tillsight.sources.deliveries import CustomerFeatureStore, ItemPopularityStore, deliveries
 from tillsight.sources.shop import Shop
-from tillsight.sources.store import VersionedFolder, Workspace
+from tillsight.sources.store import Workspace
 
 RUN_DAYS = (AS_OF.date() - timedelta(days=1), AS_OF.date())
 
@@ -29,40 +27,35 @@ def daily_batch_rescoring(
     A model is trained only if the workspace has none. Returns the probability table after the last day.
     """
     shop, workspace = Shop.open(spark, data_dir), Workspace(spark, work_dir)
-    if VersionedFolder(spark, workspace.folder(MODEL)).latest() is None:
-        ensure_final_model(shop, workspace, learner)
-    tables = [rescore_day(shop, workspace, workspace.folder(MODEL), run_day) for run_day in sorted(run_days)]
-    return tables[-1]
+    ensure_any_model(shop, workspace, learner)
+    for run_day in sorted(run_days):
+        rescore_day(shop, workspace, run_day)
+    table = Probabilities(workspace).read()
+    return table.select(*PAIR, "run_day", "product_view_count", "total_purchases", "purchase_probability")
 
 
 def refresh_customer_features(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: date | datetime = CUTOFF
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, purchases_dir: str | None = None
 ) -> DataFrame:
-    """Keep customers' totals and affinities current by merging in the days that are not yet stored."""
-    shop = Shop.open(spark, data_dir)
-    store = CustomerFeatureStore(Workspace(spark, work_dir), shop.products)
-    store.start(history_of(shop.purchases, cutoff))
-    for deliveries in _backlog_then_latest_day(shop.purchases, cutoff):
-        store.merge(deliveries)
+    """Keep customers' totals and affinities current by merging in the purchase files that are new."""
+    shop, workspace = Shop.open(spark, data_dir), Workspace(spark, work_dir)
+    store, ledger = CustomerFeatureStore(workspace, shop.products), workspace.table("customer_deliveries")
+    for delivery in deliveries(ledger, purchases_dir or f"{data_dir}/purchases.parquet", shop.origin("products")):
+        store.merge(delivery)
     return store.read()
 
 
 def refresh_item_popularity(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: date | datetime = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    purchases_dir: str | None = None,
+    cutoff: date | datetime = CUTOFF,
 ) -> DataFrame:
     """Keep items' buyer counts current in the same way, so that new products and brands start quickly."""
-    shop = Shop.open(spark, data_dir)
-    store = ItemPopularityStore(Workspace(spark, work_dir), shop.products)
-    store.start(history_of(shop.purchases, cutoff))
-    for deliveries in _backlog_then_latest_day(shop.purchases, cutoff):
-        store.merge(deliveries)
+    shop, workspace = Shop.open(spark, data_dir), Workspace(spark, work_dir)
+    store, ledger = ItemPopularityStore(workspace, shop.products, cutoff), workspace.table("item_deliveries")
+    made_with = [shop.origin("products"), cutoff]
+    for delivery in deliveries(ledger, purchases_dir or f"{data_dir}/purchases.parquet", made_with):
+        store.merge(delivery)
     return store.read(shop.customers)
-
-
-def _backlog_then_latest_day(purchases: DataFrame, cutoff: date | datetime) -> Iterator[DataFrame]:
-    """The daily deliveries since ``cutoff``: all earlier days as one group, then the newest."""
-    deliveries = daily_deliveries(outcomes_of(purchases, cutoff))
-    latest_day = deliveries.agg(F.max("purchased_at").cast("date")).first()[0]
-    if latest_day is not None:
-        yield history_of(deliveries, latest_day)
-        yield outcomes_of(deliveries, latest_day)

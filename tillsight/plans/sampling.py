@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.defaults import LABEL, PAIR, SEED
-from tillsight.models.datasets import FoldStore, split_of, stored_features
+from tillsight.models.datasets import FoldStore, training_features
 from tillsight.operators import rebalancing, sampling
 from tillsight.operators.features import INITIAL
 from tillsight.operators.folds import FOLD_COUNT, fold_summary
@@ -72,7 +72,7 @@ def approx_minority_neighbours(
 ) -> DataFrame:
     """The most similar purchased pairs of each purchased training pair.
 
-    Only nearby cells are searched, but always all that could matter, so the answer is in fact exact.
+    A bounded number of nearby cells is searched. Distances are exact; a true neighbour is rarely missed.
     """
     points = as_points(_initial_train_rows(data_dir, Workspace(spark, work_dir)).where(LABEL), INITIAL.inputs)
     return NeighbourIndex.build(points, count).search(points)
@@ -97,4 +97,4 @@ def quick_trial_rows(spark: SparkSession, data_dir: str, size: int = TRIAL_SIZE)
 
 
 def _initial_train_rows(data_dir: str, workspace: Workspace) -> DataFrame:
-    return split_of(stored_features(Shop.open(workspace.spark, data_dir), workspace, INITIAL, ["train"]), "train")
+    return training_features(Shop.open(workspace.spark, data_dir), workspace, INITIAL)

@@ -3,8 +3,9 @@
 import operator
 import tempfile
 import threading
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -18,13 +19,6 @@ _TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stored tables have two or three partitions; keeping a file open for each spares a sort of wide rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streaming view counts never expire, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the keys would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Settings that only a new session can take.
@@ -55,6 +49,19 @@ def tune_session(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within the block, those of the settings that the user has not set."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

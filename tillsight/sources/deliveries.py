@@ -1,15 +1,21 @@
-"""Stored purchase features that absorb each day's purchases without rereading earlier ones.
+"""Stored purchase features that absorb new purchases without rereading earlier ones.
 
-``start`` takes the history. ``merge`` takes later purchases with a ``delivery`` column that names the
-delivery of each row. Deliveries may come grouped and in any order; one that was merged before is
-ignored, and a merge that was stopped can simply be repeated. Late rows need a delivery name of
-their own: a known name that comes with another number of rows is refused rather than ignored.
+A delivery is the files that have arrived in the purchases folder since the last run. Its rows may
+have any purchase date, so late rows are nothing special. A ledger lists the merged files. If one of
+them has been rewritten or removed, or the catalogue or the cutoff has changed, the stored features
+no longer follow from the data, and the next delivery is all files, from scratch.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import cached_property
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.defaults import PAIR
+from tillsight.functions.times import moment
 from tillsight.operators.frames import lookup
 from tillsight.operators.items import (
     ITEM,
@@ -20,17 +26,52 @@ from tillsight.operators.items import (
     with_log_popularity,
 )
 from tillsight.session import checkpointed
-from tillsight.sources.increments import AppendTable, KeyedTable
-from tillsight.sources.store import Workspace
+from tillsight.sources.increments import KeyedTable
+from tillsight.sources.shop import schema_of
+from tillsight.sources.store import StoredTable, Workspace
 
 _CUSTOMER_ITEM = ["customer_id", *ITEM]
+_FILE = ["path", "length", "modificationTime"]
 # The level and key of the row that holds a customer's totals.
 _EVERYTHING = "all"
 
 
-def daily_deliveries(purchases: DataFrame) -> DataFrame:
-    """Name each row's delivery after its day of purchase."""
-    return purchases.withColumn("delivery", F.col("purchased_at").cast("date").cast("string"))
+@dataclass(frozen=True)
+class Delivery:
+    """A version of the ledger: all ``files`` known by then, of which those marked ``new`` are delivered."""
+
+    number: int
+    files: DataFrame
+
+    @cached_property
+    def from_scratch(self) -> bool:
+        return self.files.where("NOT new").isEmpty()
+
+    @property
+    def purchases(self) -> DataFrame:
+        paths = [row.path for row in self.files.where("new").select("path").collect()]
+        return self.files.sparkSession.read.schema(schema_of("purchases")).parquet(*paths)
+
+
+def deliveries(ledger: StoredTable, purchases_path: str, made_with: Any) -> Iterator[Delivery]:
+    """What to merge, in order: the last delivery again, in case its merge was stopped, and then what is new.
+
+    ``made_with`` is all that the stored features depend on besides the purchases.
+    """
+
+    def last_recorded() -> Delivery:
+        return Delivery(ledger.require("ledger").number, ledger.read())
+
+    # Only names, sizes and times are read, not contents.
+    present = ledger.spark.read.format("binaryFile").load(purchases_path).select(*_FILE)
+    marked = present.withColumn("new", F.lit(True))
+    if ledger.is_current(made_with) and ledger.read().join(present, _FILE, "left_anti").isEmpty():
+        yield last_recorded()
+        marked = present.join(ledger.read().withColumn("new", F.lit(False)), _FILE, "left").fillna({"new": True})
+        if marked.where("new").isEmpty():
+            return
+    ledger.write(marked, made_with=made_with)
+    yield last_recorded()
 
 
 class CustomerFeatureStore:
@@ -44,24 +85,23 @@ class CustomerFeatureStore:
         self._products = products
         self._counts = KeyedTable(workspace.spark, workspace.folder("customer_counts"), _CUSTOMER_ITEM)
 
-    def start(self, history: DataFrame) -> None:
-        if self._counts.latest() is None:
-            self._counts.upsert(self._count(history), progress={})
-
-    def merge(self, deliveries: DataFrame) -> None:
-        merged = self._counts.require("starting table").notes["progress"]
-        sizes, purchases = _unmerged(deliveries, merged)
-        if sizes:
-            self._counts.add_counts(checkpointed(self._count(purchases)), progress=merged | sizes)
+    def merge(self, delivery: Delivery) -> None:
+        """A delivery that has been merged before changes nothing and is not read."""
+        if self._counts.progress(default=0) >= delivery.number:
+            return
+        counts = self._count(delivery.purchases)
+        if delivery.from_scratch:
+            self._counts.replace(counts, delivery.number)
+        else:
+            self._counts.add_counts(checkpointed(counts), delivery.number)
 
     def read(self) -> DataFrame:
-        is_total = F.col("item_level") == _EVERYTHING
-        totals = self._counts.read(lambda rows: rows.where(is_total)).select(
+        counts, is_total = self._counts.read(), F.col("item_level") == _EVERYTHING
+        totals = counts.where(is_total).select(
             "customer_id", F.col("purchase_count").alias("total_purchases"), on_sale_share().alias("on_sale_share")
         )
-        items = self._counts.read(lambda rows: rows.where(~is_total))
         affinity = (F.col("purchase_count") / F.col("total_purchases")).alias("affinity")
-        return lookup(items, totals, "customer_id").select(
+        return lookup(counts.where(~is_total), totals, "customer_id").select(
             *_CUSTOMER_ITEM, "purchase_count", "total_purchases", affinity, "on_sale_share"
         )
 
@@ -80,54 +120,41 @@ class CustomerFeatureStore:
 
 
 class ItemPopularityStore:
-    """Each item's exact number of buyers.
+    """Each item's exact number of buyers, and of those who first bought it from ``cutoff`` on.
 
-    Distinct counts do not add up, so a log of who has bought what is kept beside them. A merge
-    appends the newcomers to that log, and the counts then catch up with the log.
+    Distinct counts do not add up, so a table of who has bought what, and whether before the cutoff, is
+    kept beside them. The counts move by what a delivery changes in that table, and are written first.
     """
 
-    def __init__(self, workspace: Workspace, products: DataFrame):
-        self._products = products
-        self._buyers = AppendTable(workspace.spark, workspace.folder("item_buyers"))
-        self._counts = KeyedTable(workspace.spark, workspace.folder("item_popularity"), ITEM)
-
-    def start(self, history: DataFrame) -> None:
-        if self._buyers.latest() is None:
-            self._buyers.append(self._buyers_in(history), progress={})
-        self._catch_up()
-
-    def merge(self, deliveries: DataFrame) -> None:
-        merged = self._buyers.require("starting table").notes["progress"]
-        sizes, purchases = _unmerged(deliveries, merged)
-        if sizes:
-            buyers = checkpointed(self._buyers_in(purchases))
-            # Reducing the log to the delivery's keys first spares the log a shuffle.
-            returning = self._buyers.read().join(buyers, _CUSTOMER_ITEM, "left_semi")
-            self._buyers.append(buyers.join(returning, _CUSTOMER_ITEM, "left_anti"), progress=merged | sizes)
-        self._catch_up()
+    def __init__(self, workspace: Workspace, products: DataFrame, cutoff: date | datetime):
+        self._products, self._cutoff = products, cutoff
+        self._buyers = KeyedTable(workspace.spark, workspace.folder("item_buyers"), _CUSTOMER_ITEM)
+        self._counts = KeyedTable(workspace.spark, workspace.folder("item_popularity"), ITEM, "item_key")
+
+    def merge(self, delivery: Delivery) -> None:
+        """A delivery that has been merged before changes nothing and is not read."""
+        if self._buyers.progress(default=0) >= delivery.number:
+            return
+        changes, afresh = self._changes(delivery), delivery.from_scratch
+        if self._counts.progress(default=0) < delivery.number:
+            # A known buyer changes only if a late row shows that they had bought before the cutoff after all.
+            new_buyers = F.count_if(~F.col("early")) - F.count_if("known")
+            buyers = F.count_if(~F.col("known"))
+            moves = changes.groupBy(*ITEM).agg(buyers.alias("buyers"), new_buyers.alias("new_buyers"))
+            (self._counts.replace if afresh else self._counts.add_counts)(moves, delivery.number)
+        (self._buyers.replace if afresh else self._buyers.upsert)(changes.drop("known"), delivery.number)
 
     def read(self, customers: DataFrame) -> DataFrame:
-        """``buyers`` per item, those of them who came after the start, and the log popularity."""
+        """``buyers`` and ``new_buyers`` per item, and its log popularity."""
         return with_log_popularity(self._counts.read(), customers)
 
-    def _buyers_in(self, purchases: DataFrame) -> DataFrame:
-        return per_item(with_catalogue(purchases.select(*PAIR), self._products)).select(*_CUSTOMER_ITEM).distinct()
-
-    def _catch_up(self) -> None:
-        for counted in range(self._counts.progress(default=0), self._buyers.append_count()):
-            newcomers = self._buyers.read_append(counted).groupBy(*ITEM).agg(F.count("*").alias("buyers"))
-            after_start = F.col("buyers") * (1 if counted else 0)
-            self._counts.add_counts(newcomers.withColumn("new_buyers", after_start), progress=counted + 1)
-
-
-def _unmerged(deliveries: DataFrame, merged: dict[str, int]) -> tuple[dict[str, int], DataFrame]:
-    """The sizes by name, and the rows, of the deliveries that are not among ``merged``."""
-    delivery = F.col("delivery").cast("string")
-    arrived = dict(deliveries.groupBy(delivery).count().collect())
-    if None in arrived:
-        raise ValueError("Every purchase must name its delivery")
-    changed = sorted(name for name, size in arrived.items() if merged.get(name, size) != size)
-    if changed:
-        raise ValueError(f"The deliveries {changed} have changed since they were merged")
-    sizes = {name: size for name, size in arrived.items() if name not in merged}
-    return sizes, deliveries.where(delivery.isin(*sizes))
+    def _changes(self, delivery: Delivery) -> DataFrame:
+        """The buyers of items about whom the delivery says something new."""
+        early = F.bool_or(F.col("purchased_at") < moment(self._cutoff)).alias("early")
+        bought = per_item(with_catalogue(delivery.purchases, self._products))
+        buyers = checkpointed(bought.groupBy(*_CUSTOMER_ITEM).agg(early))
+        if delivery.from_scratch:
+            return buyers.withColumn("known", F.lit(False))
+        before = self._buyers.read(buyers.select(*_CUSTOMER_ITEM)).withColumnRenamed("early", "was_early")
+        changed = buyers.join(before, _CUSTOMER_ITEM, "left").where("was_early IS NULL OR early AND NOT was_early")
+        return checkpointed(changed.select(*buyers.columns, F.col("was_early").isNotNull().alias("known")))

@@ -49,9 +49,12 @@ class VersionedFolder:
     def newest_first(self) -> Iterator[Version]:
         """The finished versions."""
         for number in range(self._highest_number(), 0, -1):
-            marker = f"{self._version_path(number)}/{_MARKER}"
-            if files.exists(self.spark, marker):
-                yield Version(self._version_path(number), json.loads(files.read_text(self.spark, marker)))
+            if files.exists(self.spark, f"{self._version_path(number)}/{_MARKER}"):
+                yield self.version(f"v{number:06d}")
+
+    def version(self, name: str) -> Version:
+        """A finished version by its name."""
+        return Version(f"{self.path}/{name}", json.loads(files.read_text(self.spark, f"{self.path}/{name}/{_MARKER}")))
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
@@ -134,5 +137,8 @@ class Workspace:
     def child(self, name: str) -> "Workspace":
         return Workspace(self.spark, self.folder(name))
 
+    def versions(self, name: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.folder(name))
+
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, self.folder(name))

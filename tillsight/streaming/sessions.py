@@ -26,7 +26,7 @@ class LiveSessions:
     def __init__(self, workspace: Workspace, products: DataFrame, gap: timedelta = SESSION_GAP):
         self._products, self._gap = products, gap
         self._checkpoint_dir = workspace.folder("sessions_checkpoint")
-        self._visits = AppendTable(workspace.spark, workspace.folder("visits"))
+        self._visits = AppendTable(workspace.spark, workspace.folder("visits"), "customer_id", ["first_at"])
         self._sessions = KeyedTable(workspace.spark, workspace.folder("sessions"), SESSION)
 
     def start(self, views: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -46,7 +46,7 @@ class LiveSessions:
             return
 
         spans, gap = checkpointed(_spans(arrived, "first_at", "last_at")), F.lit(self._gap)
-        stored = self._sessions.read(lambda rows: rows.join(spans, "customer_id", "left_semi"))
+        stored = self._sessions.read(spans.select("customer_id"))
         near = (F.col("session_end") + gap >= F.col("since")) & (F.col("session_start") - gap <= F.col("until"))
         recent = stored.where(F.col("session_end") >= moment(first) - gap)
         touched = checkpointed(recent.join(spans, "customer_id").where(near).select(*SESSION, "session_end"))
@@ -59,15 +59,17 @@ class LiveSessions:
         if logged_batch < batch_no:
             horizon = max(horizon, last_view.isoformat()) if last_view else horizon
             self._visits.append(visits_of(views, self._products, self._gap), progress=(batch_no, horizon))
-        return self._visits.read_append(-1)
+        return self._visits.read_last()
 
     def _visits_around(self, stretches: DataFrame) -> DataFrame:
         """Each customer's logged visits from the start of their first stretch to the end of their last.
 
-        Batches that were logged before any view was that recent are not even listed.
+        Parts logged before any view was that recent are not listed, nor are the buckets of other customers.
+        Within a bucket visits lie in time order, so Parquet skips the older ones.
         """
         earliest, first_at = stretches.agg(F.min("since")).first()[0], F.col("first_at")
-        visits = self._visits.read_recent(lambda progress: progress[1] >= earliest.isoformat())
+        customers = stretches.select("customer_id")
+        visits = self._visits.read(customers, lambda progress: progress[1] >= earliest.isoformat())
         recent = visits.where(first_at >= moment(earliest))
         spanned = lookup(recent, _spans(stretches, "since", "until"), "customer_id", "inner")
         return spanned.where(first_at.between(F.col("since"), F.col("until"))).select(*visits.columns)
