@@ -37,7 +37,8 @@ def leaky_corpus():
     for item in items * 25:
         rate = rng.choice([0, 0.1, 0.25, 0.4])
         copy = ["other" if rng.random() < rate else word for word in item[rng.randrange(2) :]]
-        texts.append(f"{prose(rng, rng.randrange(3) * 9)} {', '.join(copy).capitalize()}. {prose(rng, rng.randrange(2))}")
+        before, after = prose(rng, rng.randrange(3) * 9), prose(rng, rng.randrange(2))
+        texts.append(f"{before} {', '.join(copy).capitalize()}. {after}")
     return list(enumerate(texts)), [*enumerate(map(" ".join, items)), (None, None), (9, ""), (10, " ".join(items[4]))]
 
 

@@ -16,7 +16,8 @@ ROWS = [*enumerate(Counter(SIZES).elements()), (None, "mid"), (None, "mid"), (7,
 
 def assert_even_and_gapless(rows, shard_count):
     sizes = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(s, n) for s in range(shard_count) for n in range(sizes[s])]
+    places = [(shard, slot) for shard in range(shard_count) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == places
     assert {sizes[shard] for shard in range(shard_count)} <= {len(rows) // shard_count, len(rows) // shard_count + 1}
 
 

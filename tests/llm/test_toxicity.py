@@ -51,7 +51,8 @@ def test_updates_equal_the_scalar_algorithm():
         for i in examples[at]:
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / 0.3 * weight(i)
             n[i] += gradient**2
-    assert follow_the_leader(list(map(np.array, examples)), labels, 8, settings) == pytest.approx([*map(weight, range(8))])
+    fitted = follow_the_leader(list(map(np.array, examples)), labels, 8, settings)
+    assert fitted == pytest.approx([weight(i) for i in range(8)])
 
 
 def test_words_bigrams_and_skip_grams_are_learnt_with_few_weights(model):

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import arrays
 from tillsight.llm.cluster import map_batches, scratch_tables, stored
-from tillsight.llm.corpus import whole_text
+from tillsight.llm.corpus import BROADCAST_IDS, whole_text
 from tillsight.llm.words import Words, plain_words
-from tillsight.operators.frames import lookup
+from tillsight.operators.frames import broadcast_if_small, lookup
 
 WINDOW_WORDS = 18
 MATCHING_WORDS = 13
@@ -69,7 +69,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         seed_filter = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
 
         schema = "doc_id long, row_key long, words binary, hits array<struct<seed: long, place: long>>"
-        suspects = store(map_batches(_keyed(docs).select("doc_id", "row_key", whole_text()), _hits, schema, seed_filter))
+        texts = _keyed(docs).select("doc_id", "row_key", whole_text())
+        suspects = store(map_batches(texts, _hits, schema, seed_filter))
         alignments = (
             lookup(suspects.select("row_key", F.inline("hits")), item_seeds, "seed", "inner")
             .groupBy("row_key", "item")
@@ -97,7 +98,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows that overlap no benchmark item, unchanged."""
-    return _keyed(docs).join(find_overlaps(docs, benchmark), "row_key", "left_anti").select("row.*")
+    contaminated = broadcast_if_small(find_overlaps(docs, benchmark).select("row_key"), BROADCAST_IDS)
+    return _keyed(docs).join(contaminated, "row_key", "left_anti").select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -146,8 +148,8 @@ def _filter_marks(batches: Iterator[pa.RecordBatch], cell_count: int) -> Iterato
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for block in arrays.blocks(batches):
         words = plain_words(block["text"])
-        long_enough = pa.array(words.counts >= SHORTEST_ITEM)
-        yield [block["item_id"].filter(long_enough), arrays.packed_column(words.hashes, words.offsets).filter(long_enough)]
+        columns = block["item_id"], arrays.packed_column(words.hashes, words.offsets)
+        yield [column.filter(words.counts >= SHORTEST_ITEM) for column in columns]
 
 
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
