@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsight.session import shared_folder
+from tillsight.session import shared_folder, unless_set
 from tillsight.sources import files
 
+type Store = Callable[[DataFrame], DataFrame]
+
 _STEP_SETTINGS = {
     # Once a step's result is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -61,7 +63,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like ``stored`` whose tables lie in one new folder, which is removed when the block ends."""
     folder = _new_folder(spark)
     try:
@@ -77,12 +79,6 @@ def _new_folder(spark: SparkSession) -> str:
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    unset = [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STEP_SETTINGS[name])
-    try:
+    with unless_set(spark, _STEP_SETTINGS):
         rows.write.parquet(path)
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     return spark.read.schema(rows.schema).parquet(path)

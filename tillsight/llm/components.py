@@ -4,15 +4,14 @@ Each step is a minimum per node and a join. The minimum is pre-aggregated and th
 split, so a node with very many neighbours never has to fit one task.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.cluster import Store
 from tillsight.operators.frames import lookup
 
 
-def component_roots(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def component_roots(links: DataFrame, store: Store) -> DataFrame:
     """``node, root`` for every linked node but the roots; a root is the smallest node of its component.
 
     ``links`` has two columns of nodes. ``store`` cuts the lineage after every step.

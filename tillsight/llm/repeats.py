@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from tillsight.llm import arrays
-from tillsight.llm.cluster import map_batches, stored
+from tillsight.llm.cluster import Store, map_batches, scratch_tables, stored
 from tillsight.llm.corpus import Census
 from tillsight.operators.frames import lookup
 from tillsight.session import shuffle_partitions
@@ -55,7 +55,8 @@ def remove_repeats(
     rows = docs.drop("kept", "removed_spans").select(
         Census.of(docs).row_key.alias("key"), "text", F.struct("*").dropFields("text").alias("rest")
     )
-    unique = stored(_unique_suffixes(rows.select("key", "text"), min_bytes, max_task_stretches))
+    with scratch_tables(docs.sparkSession) as store:
+        unique = stored(_unique_suffixes(rows.select("key", "text"), min_bytes, max_task_stretches, store))
     added = StructType.fromDDL("kept binary, removed_spans array<struct<start: long, end: long>>")
     schema = StructType([rows.schema["rest"], *added])
     cut = map_batches(rows.join(unique, "key", "left"), _cut_texts, schema, min_bytes, whole_characters)
@@ -78,7 +79,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     return cut.where(untouched | (F.length("kept") > 0)).select(row.alias("row")).select("row.*")
 
 
-def _unique_suffixes(texts: DataFrame, depth: int, max_task_stretches: int) -> DataFrame:
+def _unique_suffixes(texts: DataFrame, depth: int, max_task_stretches: int, store: Store) -> DataFrame:
     """Per ``key``, the runs of suffixes whose first ``depth`` bytes occur nowhere else."""
     stretches = (
         map_batches(texts, _anchored_stretches, f"anchor long, digest long, {_RUN}", depth)
@@ -86,7 +87,7 @@ def _unique_suffixes(texts: DataFrame, depth: int, max_task_stretches: int) -> D
         .agg(F.min("key").alias("key"), F.min_by("start", "key").alias("start"), (F.count("*") == 1).alias("single"))
         .drop("digest")
     )
-    stretches = stored(stretches)
+    stretches = store(stretches)
     unsorted = (
         stretches.groupBy("anchor")
         .agg(F.count("*").alias("members"), F.bool_or("single").alias("undecided"))
@@ -95,7 +96,7 @@ def _unique_suffixes(texts: DataFrame, depth: int, max_task_stretches: int) -> D
     )
     in_sorted_bucket = F.col("crowded").isNull()
     request = F.struct("anchor", "start", "suffixes", "single", "crowded")
-    by_text = stored(
+    by_text = store(
         lookup(stretches, unsorted, "anchor")
         .where(F.col("single") | ~in_sorted_bucket)
         .repartition("key")
@@ -105,7 +106,7 @@ def _unique_suffixes(texts: DataFrame, depth: int, max_task_stretches: int) -> D
             F.collect_list(F.when(~in_sorted_bucket, request)).alias("requests"),
         )
     )
-    fetched = stored(
+    fetched = store(
         texts.join(by_text.where(F.size("requests") > 0), "key")
         .select("key", F.col("text").cast("binary").alias("content"), "requests")
         .select("key", "content", F.inline("requests"))
