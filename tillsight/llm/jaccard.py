@@ -15,6 +15,7 @@ Shingles are compared by 64-bit hashes.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -91,9 +92,12 @@ def _private_counts(texts: DataFrame, text_bytes: int, shingle_words: int, perce
     share = min(1.0, (100 - percent) / 100 / _PRIVATE_SHARE)
     lots = max(1, math.ceil(text_bytes * share / _TEXT_BYTES_PER_LOT))
     dealt = map_batches(texts, _deal_shingles, "lot int, marks binary, owners binary", shingle_words, share, lots)
-    gathered = dealt.repartition("lot").sortWithinPartitions("lot")
-    counts = map_batches(gathered, _count_private, "doc_id long, private long")
-    return counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
+    returned = map_batches(_by_lot(dealt), _return_private, "lot int, owners binary", lots)
+    return map_batches(_by_lot(returned), _count_owners, "doc_id long, private long")
+
+
+def _by_lot(rows: DataFrame) -> DataFrame:
+    return rows.repartition("lot").sortWithinPartitions("lot")
 
 
 def _links(nodes: DataFrame, percent: int, max_task_shingles: int, store: Store) -> DataFrame:
@@ -162,12 +166,15 @@ def _deal_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int, share:
         sets = [shingle_sets(block["text"], shingle_words, share) for block in arrays.blocks([large])]
         shingles = np.concatenate([elements for elements, _ in sets])
         owners = np.repeat(large["doc_id"].to_numpy(), np.concatenate([np.diff(offsets) for _, offsets in sets]))
-        lot = ((shingles >> np.uint64(32)) % np.uint64(lots)).astype(np.min_scalar_type(lots))
         kept = _at_most_twice(shingles)
-        order = kept[np.argsort(lot[kept], kind="stable")]
-        offsets = np.append(np.flatnonzero(arrays.run_heads(lot[order])), len(order))
-        marks = arrays.packed_column(shingles[order].astype(np.uint32), offsets)
-        yield [lot[order[offsets[:-1]]], marks, arrays.packed_column(owners[order], offsets)]
+        yield _packed_by_lot(shingles[kept], lots, shingles[kept].astype(np.uint32), owners[kept])
+
+
+def _packed_by_lot(hashes: np.ndarray, lots: int, *columns: np.ndarray) -> list:
+    lot = ((hashes >> np.uint64(32)) % np.uint64(lots)).astype(np.min_scalar_type(lots))
+    order = np.argsort(lot, kind="stable")
+    offsets = np.append(np.flatnonzero(arrays.run_heads(lot[order])), len(order))
+    return [lot[order[offsets[:-1]]], *(arrays.packed_column(column[order], offsets) for column in columns)]
 
 
 def _at_most_twice(values: np.ndarray) -> np.ndarray:
@@ -178,15 +185,24 @@ def _at_most_twice(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(wanted)
 
 
-def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for lots in arrays.whole_groups(arrays.blocks(batches, "marks"), "lot"):
-        marks, offsets = arrays.flat_values(lots["marks"], np.uint32)
-        owners, _ = arrays.flat_values(lots["owners"], np.int64)
-        bounds = offsets[arrays.group_offsets(lots, "lot")]
-        for start, end in zip(bounds, bounds[1:]):
-            placed = np.sort(marks[start:end].astype(np.int64) << 32 | np.arange(start, end))
-            private = placed[arrays.alone(arrays.run_heads(placed >> 32))] & 0xFFFFFFFF
-            yield np.unique(owners[private], return_counts=True)
+def _each_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for several in arrays.whole_groups(arrays.blocks(batches, "owners"), "lot"):
+        yield from (several[start:end] for start, end in pairwise(arrays.group_offsets(several, "lot")))
+
+
+def _return_private(batches: Iterator[pa.RecordBatch], lots: int) -> Iterator[list]:
+    """The owner of every mark that occurs once, dealt into lots by owner."""
+    for lot in _each_lot(batches):
+        marks, _ = arrays.flat_values(lot["marks"], np.uint32)
+        placed = np.sort(marks.astype(np.int64) << 32 | np.arange(len(marks)))
+        private = placed[arrays.alone(arrays.run_heads(placed >> 32))] & 0xFFFFFFFF
+        owners = np.sort(arrays.flat_values(lot["owners"], np.int64)[0][private])
+        yield _packed_by_lot(arrays.mix(owners.view(np.uint64)), lots, owners)
+
+
+def _count_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for lot in _each_lot(batches):
+        yield np.unique(arrays.flat_values(lot["owners"], np.int64)[0], return_counts=True)
 
 
 def _linkable_sets(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[list]:
