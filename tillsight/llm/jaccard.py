@@ -26,10 +26,10 @@ from xxhash import xxh3_128_digest
 from tillsight.llm import arrays
 from tillsight.llm.cluster import map_batches, scratch_tables, stored
 from tillsight.llm.components import component_roots
-from tillsight.llm.corpus import Census
+from tillsight.llm.corpus import BROADCAST_IDS, Census
 from tillsight.llm.signatures import PartEnum
 from tillsight.llm.words import whitespace_words
-from tillsight.operators.frames import lookup, restrict_to
+from tillsight.operators.frames import broadcast_if_small, lookup, restrict_to
 from tillsight.session import shuffle_partitions
 
 type Store = Callable[[DataFrame], DataFrame]
@@ -37,6 +37,7 @@ type Store = Callable[[DataFrame], DataFrame]
 # Private shingles are counted in just enough of the hash range to set aside texts that are this much their own.
 _PRIVATE_SHARE = 0.45
 _TEXT_BYTES_PER_LOT = 2 << 20
+_MOST_TASK_SETS = 1024
 
 
 def similarity_components(
@@ -61,6 +62,7 @@ def similarity_components(
 
     with scratch_tables(docs.sparkSession) as store:
         private = store(_private_counts(texts, census.text_bytes, shingle_words, percent))
+        private = broadcast_if_small(private, BROADCAST_IDS)
         schema = "doc_id long, n_shingles long, digest binary, shingles binary"
         sets = store(map_batches(texts.join(private, "doc_id", "left"), _linkable_sets, schema, shingle_words, percent))
         linkable = sets.where(F.col("digest").isNotNull())
@@ -84,6 +86,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
         row = F.max_by(F.struct("*"), F.struct("text")).alias("row")
         named = docs.dropna(subset="doc_id").groupBy("doc_id").agg(row).select("row.*")
         docs = named.union(docs.where(F.col("doc_id").isNull()))
+    copies = broadcast_if_small(copies, BROADCAST_IDS)
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
@@ -106,26 +109,36 @@ def _links(nodes: DataFrame, percent: int, max_task_shingles: int, store: Store)
     signed = store(map_batches(nodes, _sign, "signature long, node long", PartEnum(percent)))
     shared = signed.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     members = lookup(signed, shared.where("leader < last"), "signature", "inner").select("leader", "node").distinct()
-    members = store(members.join(nodes.select("node", "n_shingles"), "node"))
-
-    crowded = members.groupBy("leader").agg(F.sum("n_shingles").alias("load")).where(F.col("load") > max_task_shingles)
-    leaders = nodes.select(F.col("node").alias("leader"), F.col("shingles").alias("leader_shingles"))
-    beside_leader = lookup(members, leaders.join(crowded, "leader", "left_semi"), "leader", "inner")
-    beside_leader = beside_leader.join(nodes.select("node", "shingles"), "node")
-    near = store(map_batches(beside_leader, _near_leader, "leader long, node long", percent))
-
+    # Even a tiny set takes room in a task, which bounds the number of sets that are compared there.
+    load = F.least(F.greatest("n_shingles", F.lit(max_task_shingles // _MOST_TASK_SETS)), F.lit(max_task_shingles))
+    members = store(members.join(nodes.select("node", load.alias("load")), "node"))
+    near = _near_crowded_leaders(members, nodes, percent, max_task_shingles, store)
     tiles = _tiles(members.join(near.withColumn("near", F.lit(True)), ["leader", "node"], "left"), max_task_shingles)
     tiles = tiles.join(nodes.select("node", "shingles"), "node")
     in_tasks = tiles.repartition(partitions, "tile").sortWithinPartitions("tile", "node")
     return map_batches(in_tasks, _verify_tiles, "leader long, node long", percent).union(near)
 
 
+def _near_crowded_leaders(
+    members: DataFrame, nodes: DataFrame, percent: int, max_task_shingles: int, store: Store
+) -> DataFrame:
+    """``leader, node`` for those who link with the leader of a circle that is too large for one task."""
+    loads = members.groupBy("leader").agg(F.sum("load").alias("load"))
+    crowded = store(loads.where(F.col("load") > max_task_shingles).select("leader"))
+    if crowded.isEmpty():
+        return members.select("leader", "node").limit(0)
+    crowded, sets = broadcast_if_small(crowded, BROADCAST_IDS), nodes.select("node", "shingles")
+    leaders = sets.toDF("leader", "leader_shingles").join(crowded, "leader")
+    pairs = lookup(members.join(crowded, "leader").join(sets, "node"), leaders, "leader", "inner")
+    return store(map_batches(pairs, _near_leader, "leader long, node long", percent))
+
+
 def _tiles(members: DataFrame, max_task_shingles: int) -> DataFrame:
     """``tile, node``: any two members of a circle meet in a tile, unless both are ``near`` its leader."""
     far = F.col("near").isNull()
 
     def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.least("n_shingles", F.lit(max_task_shingles)))) / max_task_shingles)
+        return F.ceil(F.sum(F.when(chosen, F.col("load"))) / max_task_shingles)
 
     sizes = members.groupBy("leader").agg(blocks_for(far).alias("far_blocks"), blocks_for(~far).alias("near_blocks"))
     far_blocks, near_blocks = F.col("far_blocks"), F.coalesce("near_blocks", F.lit(0))
