@@ -32,7 +32,8 @@ def by_comparing_all_pairs(rows, size, percent):
         sets[doc_id] = {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    return {(doc_id, len(sets[doc_id]), first) for doc_id, first in smallest_reachable(sets, links).items()}
+    degrees = Counter(doc_id for link in links for doc_id in link)
+    return {(key, len(sets[key]), first, degrees[key]) for key, first in smallest_reachable(sets, links).items()}
 
 
 def drifting_copies():
@@ -69,11 +70,16 @@ def test_unrelated_sets_share_no_signature():
     assert len(set(signatures.tolist())) == len(signatures)
 
 
-@pytest.mark.parametrize(("size", "percent", "max_task_shingles"), [(3, 90, 1 << 20), (5, 80, 600)])
-def test_components_equal_comparing_all_pairs(spark, size, percent, max_task_shingles):
+@pytest.mark.parametrize(
+    ("size", "percent", "count_links", "max_task_shingles"),
+    [(3, 90, True, 1 << 19), (5, 80, True, 600), (3, 80, False, 600)],
+    ids=["whole circles", "hubs and tiles", "components alone"],
+)
+def test_the_join_equals_comparing_all_pairs(spark, size, percent, count_links, max_task_shingles):
     rows = drifting_copies()
-    result = similarity_components(frame(spark, rows, clashing=CLASHING), size, percent, max_task_shingles).collect()
-    assert len(result) == len(rows) and set(map(tuple, result)) == by_comparing_all_pairs(rows, size, percent)
+    result = similarity_components(frame(spark, rows, clashing=CLASHING), size, percent, count_links, max_task_shingles)
+    expected = [row[: 3 + count_links] for row in by_comparing_all_pairs(rows, size, percent)]
+    assert sorted(result.collect()) == sorted(expected)
 
 
 def test_one_of_each_group_stays_even_with_odd_ids(spark):

@@ -2,52 +2,51 @@
 
 1. Documents that provably link with nothing are set aside: those with too many shingles that no other
    document has. Equal sets go on as one.
-2. Sets get PartEnum signatures. The smallest set number with a signature *leads* it, and all who share a
-   signature with a leader form its *circle*. Similar sets thus meet in a circle, once and not once for
-   each common signature, and no pairs are listed.
-3. Tasks verify circles on the sets themselves and return only a spanning forest. In a circle too large
-   for a task, members are first checked against the leader; those that link with it need no comparison
-   among themselves, and the remaining comparisons are cut into tiles.
-4. Connected components join the forests.
+2. Every set gets its PartEnum ``signatures``. Similar sets share one.
+3. Those that share one are verified on the sets themselves, in ``circles``.
+4. Connected components join what the tasks have linked.
 
 Shingles are compared by 64-bit hashes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillsight.llm import arrays
+from tillsight.llm.circles import verified_links
 from tillsight.llm.cluster import map_batches, scratch_tables, stored
 from tillsight.llm.components import component_roots
 from tillsight.llm.corpus import BROADCAST_IDS, Census
 from tillsight.llm.signatures import PartEnum
 from tillsight.llm.words import whitespace_words
-from tillsight.operators.frames import broadcast_if_small, lookup, restrict_to
-from tillsight.session import shuffle_partitions
-
-type Store = Callable[[DataFrame], DataFrame]
+from tillsight.operators.frames import broadcast_if_small, lookup
 
 # Private shingles are counted in just enough of the hash range to set aside texts that are this much their own.
 _PRIVATE_SHARE = 0.45
 _TEXT_BYTES_PER_LOT = 2 << 20
-_MOST_TASK_SETS = 1024
 
 
 def similarity_components(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, max_task_shingles: int = 1 << 20
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    max_task_shingles: int = 1 << 19,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id reachable by links.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable), ``n_links``.
 
     Words stand between ASCII white space, with A-Z lowered. A document's set is its distinct runs of
     ``shingle_words`` words, or its whole sequence if it is shorter. Two documents link if 100 times their
-    intersection is at least ``percent`` times their union. ``max_task_shingles`` bounds memory and never
+    intersection is at least ``percent`` times their union. Without ``count_links`` the last column is left
+    out, which spares most comparisons among near copies. ``max_task_shingles`` bounds memory and never
     changes the result.
 
     A text that is null or has no words has an empty set and no links. Rows without ``doc_id`` are left out;
@@ -66,14 +65,20 @@ def similarity_components(
         schema = "doc_id long, n_shingles long, digest binary, shingles binary"
         sets = store(map_batches(texts.join(private, "doc_id", "left"), _linkable_sets, schema, shingle_words, percent))
         linkable = sets.where(F.col("digest").isNotNull())
-        classes = linkable.groupBy("digest").agg(F.min("doc_id").alias("node"))
+        classes = store(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
         nodes = linkable.select(F.col("doc_id").alias("node"), "n_shingles", "shingles")
-        nodes = store(restrict_to(nodes, classes, "node"))
-        roots = component_roots(_links(nodes, percent, max_task_shingles, store), store)
+        nodes = store(nodes.join(broadcast_if_small(classes.drop("digest"), BROADCAST_IDS), "node"))
+
+        signed = store(map_batches(nodes, _sign, "signature long, node long", PartEnum(percent)))
+        links = verified_links(signed, nodes, Fraction(percent, 100), count_links, max_task_shingles, store)
+        roots = component_roots(links.select("node", "joined_to"), store)
 
-        named = lookup(linkable, classes.join(roots, "node", "left"), "digest")
-        linked = named.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
-        return stored(linked.union(sets.where(F.col("digest").isNull()).select("doc_id", "n_shingles", "doc_id")))
+        totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+        described = lookup(linkable, classes.join(roots, "node", "left").join(totals, "node", "left"), "digest")
+        n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        linked = described.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"), n_links)
+        set_aside = sets.where(F.col("digest").isNull()).select("doc_id", "n_shingles", "doc_id", F.lit(0))
+        return stored(linked.union(set_aside).drop(*([] if count_links else ["n_links"])))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -81,12 +86,12 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
 
     Rows without ``doc_id`` all stay; of rows that share one, at most the one with the greatest text does.
     """
-    copies = similarity_components(docs, shingle_words, percent).where("doc_id != component_id").select("doc_id")
+    components = similarity_components(docs, shingle_words, percent, count_links=False)
+    copies = broadcast_if_small(components.where("doc_id != component_id").select("doc_id"), BROADCAST_IDS)
     if docs.agg(F.count("doc_id") > F.count_distinct("doc_id")).first()[0]:
         row = F.max_by(F.struct("*"), F.struct("text")).alias("row")
         named = docs.dropna(subset="doc_id").groupBy("doc_id").agg(row).select("row.*")
         docs = named.union(docs.where(F.col("doc_id").isNull()))
-    copies = broadcast_if_small(copies, BROADCAST_IDS)
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
@@ -103,55 +108,6 @@ def _by_lot(rows: DataFrame) -> DataFrame:
     return rows.repartition("lot").sortWithinPartitions("lot")
 
 
-def _links(nodes: DataFrame, percent: int, max_task_shingles: int, store: Store) -> DataFrame:
-    """Verified links between distinct sets: not all of them, but enough to connect whatever all of them would."""
-    partitions = shuffle_partitions(nodes.sparkSession)
-    signed = store(map_batches(nodes, _sign, "signature long, node long", PartEnum(percent)))
-    shared = signed.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    members = lookup(signed, shared.where("leader < last"), "signature", "inner").select("leader", "node").distinct()
-    # Even a tiny set takes room in a task, which bounds the number of sets that are compared there.
-    load = F.least(F.greatest("n_shingles", F.lit(max_task_shingles // _MOST_TASK_SETS)), F.lit(max_task_shingles))
-    members = store(members.join(nodes.select("node", load.alias("load")), "node"))
-    near = _near_crowded_leaders(members, nodes, percent, max_task_shingles, store)
-    tiles = _tiles(members.join(near.withColumn("near", F.lit(True)), ["leader", "node"], "left"), max_task_shingles)
-    tiles = tiles.join(nodes.select("node", "shingles"), "node")
-    in_tasks = tiles.repartition(partitions, "tile").sortWithinPartitions("tile", "node")
-    return map_batches(in_tasks, _verify_tiles, "leader long, node long", percent).union(near)
-
-
-def _near_crowded_leaders(
-    members: DataFrame, nodes: DataFrame, percent: int, max_task_shingles: int, store: Store
-) -> DataFrame:
-    """``leader, node`` for those who link with the leader of a circle that is too large for one task."""
-    loads = members.groupBy("leader").agg(F.sum("load").alias("load"))
-    crowded = store(loads.where(F.col("load") > max_task_shingles).select("leader"))
-    if crowded.isEmpty():
-        return members.select("leader", "node").limit(0)
-    crowded, sets = broadcast_if_small(crowded, BROADCAST_IDS), nodes.select("node", "shingles")
-    leaders = sets.toDF("leader", "leader_shingles").join(crowded, "leader")
-    pairs = lookup(members.join(crowded, "leader").join(sets, "node"), leaders, "leader", "inner")
-    return store(map_batches(pairs, _near_leader, "leader long, node long", percent))
-
-
-def _tiles(members: DataFrame, max_task_shingles: int) -> DataFrame:
-    """``tile, node``: any two members of a circle meet in a tile, unless both are ``near`` its leader."""
-    far = F.col("near").isNull()
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("load"))) / max_task_shingles)
-
-    sizes = members.groupBy("leader").agg(blocks_for(far).alias("far_blocks"), blocks_for(~far).alias("near_blocks"))
-    far_blocks, near_blocks = F.col("far_blocks"), F.coalesce("near_blocks", F.lit(0))
-    lot = F.xxhash64("node")
-    block = F.when(far, F.pmod(lot, far_blocks)).otherwise(far_blocks + F.pmod(lot, near_blocks))
-    partners = F.sequence(F.lit(0), far_blocks + F.when(far, near_blocks).otherwise(0) - 1)
-    return (
-        lookup(members, sizes.where(far_blocks > 0), "leader", "inner")
-        .select("leader", "node", block.alias("block"), F.explode(partners).alias("partner"))
-        .select(F.xxhash64("leader", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"), "node")
-    )
-
-
 def shingle_sets(texts: pa.Array, shingle_words: int, share: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order, and their offsets; only ``share`` of the hash range."""
     words = whitespace_words(texts)

@@ -101,7 +101,7 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component among those that share 90% of their three-word shingles."""
+    """Each document's component and number of links among those that share 90% of their three-word shingles."""
     return jaccard.similarity_components(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
 
 
