@@ -60,7 +60,7 @@ def test_classes_find_close_texts_and_no_others(spark):
     rows += [(200 + number, text + "0123456789" * 2) for number, text in enumerate(originals)]
     # Each of these is close to the one before it, but only the first is close to the original.
     rows += [(400 + step, originals[1][: -6 * step] + "?" * 6 * step) for step in (1, 2, 3)]
-    result = edit_classes(frame(spark, rows, clashing=CLASHING), max_edits=8).collect()
+    result = edit_classes(frame(spark, rows, clashing=CLASHING), max_edits=8, block_chars=5_000).collect()
     assert Counter(row.doc_id for row in result) == Counter(doc_id for doc_id, _ in rows if doc_id is not None)
     classes = dict(result)
     assert sum(classes[100 + number] == number for number in range(40)) >= 38

@@ -5,7 +5,7 @@ The smallest node with a signature *leads* it, and all who share a signature wit
 signature. A task gets the sets themselves and returns a line for each: what it is joined to, and by
 how many links.
 
-A circle too large for a task is first compared with its leader alone. Those near it gather round it as
+A circle too large for a task is first compared with its leader alone. Those near it take it as
 their *hub* and need no comparison among themselves. The remaining comparisons are cut into tiles.
 """
 
@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm import arrays
@@ -37,10 +37,8 @@ def verified_links(
     ``signed`` has ``signature, node``. ``nodes`` has ``node, n_shingles, shingles`` and the number of ``copies``
     that each stands for. Without ``count_links``, sets already connected are not compared and totals fall short.
     """
-    shared = signed.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    led = lookup(signed, shared.where("leader < last"), "signature", "inner").select("node", "leader").distinct()
     load = F.least(F.greatest("n_shingles", F.lit(max_task_shingles // _MOST_BLOCK_SETS)), F.lit(max_task_shingles))
-    candidates = led.groupBy("node").agg(F.collect_list("leader").alias("leaders"))
+    candidates = circles_of(signed).groupBy("node").agg(F.collect_list("leader").alias("leaders"))
     candidates = store(candidates.join(nodes.select("node", "copies", load.alias("load")), "node"))
     members, sets = candidates.withColumn("leader", F.explode("leaders")), nodes.select("node", "shingles")
 
@@ -48,12 +46,23 @@ def verified_links(
     hubs = _hubs(members, sets, (1 + threshold) / 2 if count_links else threshold, max_task_shingles, store)
     gathered = lookup(hubs, hubs.groupBy("hub").agg(F.sum("copies").alias("gathered")), "hub")
 
-    tiles = _tiles(members.join(hubs.drop("copies"), "node", "left"), max_task_shingles).join(sets, "node")
+    earlier = F.filter("leaders", lambda leader: leader < F.col("leader")).alias("earlier")
+    tiles = (
+        in_tiles(members.join(hubs.drop("copies"), "node", "left"), max_task_shingles)
+        .select("tile", "node", "copies", "hub", "block", "partner", earlier)
+        .join(sets, "node")
+    )
     in_tasks = tiles.repartition(shuffle_partitions(nodes.sparkSession), "tile").sortWithinPartitions("tile", "node")
     compared = map_batches(in_tasks, _verify_tiles, "node long, joined_to long, links long", threshold, count_links)
     return store(compared.union(gathered.select("node", "hub", F.col("gathered") - F.col("copies"))))
 
 
+def circles_of(signed: DataFrame) -> DataFrame:
+    """``node, leader`` from ``signature, node``; a signature that nobody shares has no leader."""
+    shared = signed.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    return lookup(signed, shared.where("leader < last"), "signature", "inner").select("node", "leader").distinct()
+
+
 def _hubs(members: DataFrame, sets: DataFrame, nearness: Fraction, max_task_shingles: int, store: Store) -> DataFrame:
     """``node, copies, hub`` for those near the leader of a crowded circle; the smallest such leader is their hub."""
     loads = members.groupBy("leader").agg(F.sum("load").alias("load"))
@@ -68,8 +77,11 @@ def _hubs(members: DataFrame, sets: DataFrame, nearness: Fraction, max_task_shin
     return store(near.groupBy("node", "copies").agg(F.min("leader").alias("hub")))
 
 
-def _tiles(members: DataFrame, max_task_shingles: int) -> DataFrame:
-    """Deal each circle into blocks, and let every two blocks meet in a ``tile``, but not two of its main hub."""
+def in_tiles(members: DataFrame, block_load: int) -> DataFrame:
+    """Repeat ``leader, node, hub, load`` rows once for each ``tile``, where their ``block`` meets a ``partner`` block.
+
+    Each circle is dealt into blocks of about ``block_load``. Every two meet, unless both are of its main hub.
+    """
     main = F.when(F.col("hub").isNotNull(), F.struct("load", "hub"))
     circles = (
         members.groupBy("leader", "hub")
@@ -78,22 +90,14 @@ def _tiles(members: DataFrame, max_task_shingles: int) -> DataFrame:
         .agg(F.sum("load").alias("total"), F.max(main).alias("main"))
     )
     inner_load = F.coalesce("main.load", F.lit(0))
-    inner, outer = (F.ceil(load / max_task_shingles) for load in (inner_load, F.col("total") - inner_load))
+    inner, outer = (F.ceil(load / block_load) for load in (inner_load, F.col("total") - inner_load))
     is_inner, lot = F.col("hub") == F.col("main.hub"), F.xxhash64("node")
     block = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), outer + F.when(is_inner, 0).otherwise(inner) - 1)
-
-    def is_earlier(leader: Column) -> Column:
-        return leader < F.col("leader")
-
     return (
         lookup(members, circles.where(outer > 0), "leader", "inner")
-        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
-        .select(
-            F.xxhash64("leader", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
-            *("node", "copies", "hub", "block", "partner"),
-            F.filter("leaders", is_earlier).alias("earlier"),
-        )
+        .select(*members.columns, block.alias("block"), F.explode(partners).alias("partner"))
+        .withColumn("tile", F.xxhash64("leader", F.least("block", "partner"), F.greatest("block", "partner")))
     )
 
 

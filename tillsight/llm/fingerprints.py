@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.circles import circles_of, in_tiles
 from tillsight.llm.cluster import scratch_tables, ship_package, stored
 from tillsight.llm.components import component_roots
 from tillsight.llm.corpus import whole_text
@@ -16,6 +17,8 @@ from tillsight.operators.frames import lookup
 
 BITS = WALKS * BITS_PER_WALK
 _BAND_DIGITS = 8
+# Even a short text counts as this fraction of a block, which bounds the number compared in a task.
+_MOST_BLOCK_TEXTS = 128
 
 
 def fingerprint(spark: SparkSession, text: Column, seed: int = 42) -> Column:
@@ -46,15 +49,15 @@ def likeness(one: Column, other: Column) -> Column:
     return F.greatest(1 - 2 * differing / BITS, F.lit(0.0))
 
 
-def edit_classes(docs: DataFrame, max_edits: int = 8, seed: int = 42) -> DataFrame:
+def edit_classes(docs: DataFrame, max_edits: int = 8, seed: int = 42, block_chars: int = 1 << 20) -> DataFrame:
     """One row per input row: ``doc_id`` and ``class_id``, the smallest id reachable by links.
 
-    Two texts link if their fingerprints share a band and they are at most ``max_edits`` code points apart.
+    Two texts link if their bands bring them into one circle and they are at most ``max_edits`` code points apart.
     No link is false, and equal texts always link, null and empty ones among them; a true link can be missed,
     mostly between short texts. Rows without ``doc_id`` are left out, and rows that share one are linked.
 
-    Copies go on as one text. A bucket's members are checked against its first one; after that, only those
-    outside the bucket's largest class are compared with the others.
+    Copies go on as one text. A circle's members are checked against its leader first. Those that are then
+    still in different classes meet in tiles of about twice ``block_chars``, which never changes the result.
     """
     texts = docs.dropna(subset="doc_id").select("doc_id", whole_text()).withColumn("digest", F.sha2("text", 256))
     with scratch_tables(docs.sparkSession) as store:
@@ -63,28 +66,31 @@ def edit_classes(docs: DataFrame, max_edits: int = 8, seed: int = 42) -> DataFra
         copies = lookup(texts.select("doc_id", "digest"), nodes.select("digest", "node"), "digest").drop("digest")
 
         keys = (F.shiftleft(band, 8) + number for number, band in enumerate(bands(F.col("fingerprint"))))
-        banded = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-        shared = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.max("node").alias("last"))
-        members = store(lookup(banded, shared.where("other < last"), "bucket", "inner"))
-        stars = component_roots(_within_edits(members, nodes, max_edits).union(copies), store)
-        roots = component_roots(_within_edits(_open_pairs(members, stars), nodes, max_edits).union(stars), store)
+        members = store(circles_of(nodes.select("node", F.explode(F.array(*keys)).alias("signature"))))
+        members = members.join(nodes.select("node", "text"), "node")
+        beside_leader = lookup(members, nodes.select("node", "text").toDF("leader", "leader_text"), "leader", "inner")
+        near = beside_leader.where(F.levenshtein("text", "leader_text", max_edits) >= 0).select("node", "leader")
+        stars = component_roots(near.union(copies), store)
+        roots = component_roots(_links_between(stars, members, max_edits, block_chars).union(stars), store)
 
         labelled = lookup(texts.select("doc_id"), roots.toDF("doc_id", "root"), "doc_id")
         return stored(labelled.select("doc_id", F.coalesce("root", "doc_id").alias("class_id")))
 
 
-def _open_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``node, other``: members of one bucket and of different classes, the first outside the largest there."""
-    classed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    sizes = classed.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-    outsiders = lookup(classed, largest, "bucket").where("root != largest")
-    everyone = classed.toDF("bucket", "other", "other_root")
-    return outsiders.join(everyone, "bucket").where("other_root = largest OR other_root < root")
+def _links_between(classes: DataFrame, members: DataFrame, max_edits: int, block_chars: int) -> DataFrame:
+    """The roots of different ``classes`` that have texts within ``max_edits`` in one circle."""
+    chars = F.length("text")
+    load = F.least(F.greatest(chars, F.lit(block_chars // _MOST_BLOCK_TEXTS)), F.lit(block_chars))
+    described = {"hub": F.coalesce("root", "node"), "chars": chars, "load": load}
+    tiles = in_tiles(members.join(classes, "node", "left").withColumns(described), block_chars)
+    member = F.struct("hub", "block", "partner", "chars", "text")
+    gathered = tiles.groupBy("tile").agg(F.collect_list(member).alias("met"))
 
+    def links_of(one: Column) -> Column:
+        def is_linked(other: Column) -> Column:
+            due = (other.hub < one.hub) & (other.block == one.partner) & (F.abs(other.chars - one.chars) <= max_edits)
+            return due & (F.levenshtein(one.text, other.text, max_edits) >= 0)
 
-def _within_edits(pairs: DataFrame, nodes: DataFrame, max_edits: int) -> DataFrame:
-    texts = nodes.select("node", "text")
-    candidates = pairs.select("node", "other").where("node != other").distinct()
-    both = lookup(lookup(candidates, texts, "node", "inner"), texts.toDF("other", "other_text"), "other", "inner")
-    return both.where(F.levenshtein("text", "other_text", max_edits) >= 0).select("node", "other")
+        return F.struct(one.hub.alias("hub"), F.array_distinct(F.filter("met", is_linked).hub).alias("others"))
+
+    return gathered.select(F.inline(F.transform("met", links_of))).select("hub", F.explode("others"))
