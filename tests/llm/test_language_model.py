@@ -11,7 +11,7 @@ from tests.support import keyed
 from tillsight.llm import jobs, maxent
 from tillsight.llm.language_model import Training, score_texts, train_language_model
 
-SMALL = Training(row_bits=14, lexicon_size=50, rounds=2, tokens_per_task=20_000)
+SMALL = Training(row_bits=14, lexicon_size=50, phases=2, tokens_per_task=20_000)
 
 
 def tokens(text):

@@ -3,7 +3,7 @@
 Token counts are a table of any size. Only its most frequent entries and a weight table of fixed size
 are broadcast; rarer tokens get their counts by a join. Tokens are identified by 64-bit hashes.
 
-Training is one pass over all training texts, in a few rounds. In each, every task takes gradient
+Training is one pass over all training texts, in a few phases. In each, every task takes gradient
 steps on its own texts from the shared weights, and Spark averages the changes row by row.
 """
 
@@ -34,7 +34,7 @@ class Training:
 
     row_bits: int = 18
     lexicon_size: int = 1 << 16
-    rounds: int = 3
+    phases: int = 3
     learning_rate: float = 0.4
     tokens_per_task: int = 7_000_000
 
@@ -63,10 +63,10 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
 
     weights = np.zeros((1 << settings.row_bits, WIDTH), np.float32)
     energy = np.zeros(len(weights), np.float32)
-    tasks = max(1, math.ceil(lexicon.total / settings.rounds / settings.tokens_per_task))
-    for number in range(settings.rounds):
+    tasks = max(1, math.ceil(lexicon.total / settings.phases / settings.tokens_per_task))
+    for number in range(settings.phases):
         state = docs.sparkSession.sparkContext.broadcast((lexicon, weights, energy))
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == number).coalesce(tasks)
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.phases)) == number).coalesce(tasks)
         updates = map_batches(share, _local_updates, _UPDATES, state, settings.learning_rate)
         averaged = map_batches(updates.repartition("slab").sortWithinPartitions("slab"), _average_updates, _UPDATES)
         with scratch_tables(docs.sparkSession) as store:
