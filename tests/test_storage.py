@@ -1,7 +1,6 @@
 """Stored tables: versions, stops in mid-write, upserts, and the shared folder."""
 
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -79,7 +78,7 @@ def test_upserts_and_deletes_match_a_dictionary_across_compaction(spark, workspa
 
     assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
     assert table.progress() == 11
-    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    folders = {file.split("/keyed/")[1].split("/")[0] for file in table.read().inputFiles()}
     assert len(folders) <= 9
     assert ("v000001" in folders) == (base_rows > 5)
 
