@@ -164,7 +164,7 @@ def test_the_brand_embedding_matches_a_numpy_decomposition(spark, request, table
 def test_brands_are_profiled_and_embedded_over_thousands_of_types(spark, tmp_path):
     data_dir = write_tables(tmp_path)
     products = """SELECT range AS product_id, floor(sqrt(hash(range) % 64))::VARCHAR AS brand,
-                         (range % 5001)::VARCHAR AS product_type, (hash(-range) % 90)::DECIMAL(12, 2) AS price
+                         (range % 5001)::VARCHAR AS product_type, (hash(-range) % 9999991)::DECIMAL(12, 2) AS price
                   FROM range(15003)"""
     pq.write_table(run_sql(data_dir, products), f"{data_dir}/products.parquet")
     assert_same_rows(features.brand_type_profile(spark, data_dir), run_sql(data_dir, features_sql.BRAND_TYPE_PROFILE))
