@@ -11,14 +11,15 @@ from tillsight.session import shared_folder
 def test_each_stage_takes_out_its_own_cases(spark, medium_dir):
     rng = random.Random(0)
     original, passage, clean = prose(rng, 300), prose(rng, 60), prose(rng, 200)
+    opening, ending = f"{prose(rng, 80)}:", f"; {prose(rng, 80)}"
     (item,) = table_rows(medium_dir, "benchmark", "text")[0]
     texts = {
         # Insults made up for the test.
         1: "you stupid pathetic idiot, worthless moron, disgusting loser, clown, scum, trash",
         2: original,
         3: original.replace(" ", " new ", 1),
-        4: f"First opening:{passage}",
-        5: f"{passage}; second ending",
+        4: opening + passage,
+        5: passage + ending,
         6: f"{prose(rng, 50)} {item}",
         7: clean,
         8: None,
@@ -30,7 +31,7 @@ def test_each_stage_takes_out_its_own_cases(spark, medium_dir):
         assert docs.dtypes == before.dtypes
         gone.append({row.doc_id for row in before.collect()} - {row.doc_id for row in docs.collect()})
     assert gone == [{1}, {3}, set(), {6}]
-    left = {2: original, 4: "First opening:", 5: "; second ending", 7: clean, 8: None}
+    left = {2: original, 4: opening, 5: ending, 7: clean, 8: None}
     assert sorted(docs.collect()) == [(key, text, "en", None, text and len(text)) for key, text in left.items()]
     assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, medium_dir).collect()} == left.keys()
 
