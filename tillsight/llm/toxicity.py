@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from tillsight.llm import arrays
 from tillsight.llm.cluster import map_batches, ship_package
 from tillsight.llm.corpus import whole_text
-from tillsight.llm.words import plain_words
+from tillsight.llm.words import stemmed_words
 
 # Besides single words: pairs of words this far apart, that is bigrams and bigrams that skip a word.
 _PAIR_DISTANCES = (1, 2)
+# A single word also counts by its beginning, so that the inflections of an insult share their evidence.
+_STEM_BYTES = 5
 # Every text has this feature; its weight is the intercept.
 _ALWAYS = np.uint64(1)
 _COUNTER_BITS = 25
 _SIEVE_BITS = 20
+_UNMERGED_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -36,11 +39,11 @@ class Ftrl:
     A feature is admitted once about ``min_texts`` of these have it. The sample bounds the model's size.
     """
 
-    alpha: float = 3.0
-    beta: float = 0.5
-    l1: float = 3.0
+    alpha: float = 10.0
+    beta: float = 1.0
+    l1: float = 12.0
     l2: float = 0.0
-    epochs: int = 6
+    epochs: int = 8
     min_texts: int = 3
     max_rows: int = 24_000
     max_bytes: int = 96 << 20
@@ -111,9 +114,9 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of every occurrence of a feature."""
-    words = plain_words(texts)
+    words, stems = stemmed_words(texts, _STEM_BYTES)
     row, leading = arrays.owners_of(words.offsets), words.hashes
-    rows, features = [np.arange(len(texts)), row], [np.full(len(texts), _ALWAYS), words.hashes]
+    rows, features = [np.arange(len(texts)), row, row], [np.full(len(texts), _ALWAYS), words.hashes, stems]
     for distance in _PAIR_DISTANCES:
         leading = leading * arrays.GOLDEN
         same_text = row[distance:] == row[:-distance]
@@ -146,6 +149,8 @@ def _examples(sample: list[pa.RecordBatch], min_texts: int) -> tuple[np.ndarray,
         cells, texts = np.unique(_distinct(cell << 32 | row) >> 32, return_counts=True)
         counters[cells] = np.minimum(counters[cells] + texts, 255)
         admitted.append(_distinct(feature[counters[cell] >= min_texts]))
+        if len(admitted) > _UNMERGED_BLOCKS:
+            admitted = [_distinct(np.concatenate(admitted))]
     index, examples = pd.Index(_distinct(np.concatenate(admitted))), []
     for block in sample:
         row, feature = _features(block["text"])

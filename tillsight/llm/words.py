@@ -43,18 +43,29 @@ class Words:
 
 def whitespace_words(texts: pa.Array) -> Words:
     """What stands between ASCII white space, with A-Z lowered. Null has no words."""
-    data, offsets = terminated_bytes(texts, _AT_WHITESPACE)
-    return _hashed(data, offsets)
+    return _hashed(*terminated_bytes(texts, _AT_WHITESPACE))
 
 
 def plain_words(texts: pa.Array) -> Words:
     """Words in lower case, without ASCII, Latin-1 or typographic punctuation. Null has no words."""
+    return _hashed(*_plain_bytes(texts))
+
+
+def stemmed_words(texts: pa.Array, stem_bytes: int) -> tuple[Words, np.ndarray]:
+    """``plain_words``, and for each word a hash of its first ``stem_bytes`` bytes, at most eight."""
+    data, offsets = _plain_bytes(texts)
+    starts, lengths = word_spans(data)
+    stems = mix(octets(data)[starts] & LOW_BYTES[np.minimum(lengths, stem_bytes)])
+    return Words(hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)), stems
+
+
+def _plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = terminated_bytes(pc.utf8_lower(texts), _AT_PUNCTUATION)
     latin_signs, three_byte_signs = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
     typographic = three_byte_signs[data[three_byte_signs + 1] == 0x80]
     data[latin_signs[:, None] + np.arange(2)] = SPACE
     data[typographic[:, None] + np.arange(3)] = SPACE
-    return _hashed(data, offsets)
+    return data, offsets
 
 
 def terminated_bytes(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
