@@ -47,11 +47,8 @@ def verified_links(
     gathered = lookup(hubs, hubs.groupBy("hub").agg(F.sum("copies").alias("gathered")), "hub")
 
     earlier = F.filter("leaders", lambda leader: leader < F.col("leader")).alias("earlier")
-    tiles = (
-        in_tiles(members.join(hubs.drop("copies"), "node", "left"), max_task_shingles)
-        .select("tile", "node", "copies", "hub", "block", "partner", earlier)
-        .join(sets, "node")
-    )
+    tiles = in_tiles(members.join(hubs.drop("copies"), "node", "left"), max_task_shingles)
+    tiles = _with_sets(store(tiles.select("tile", "node", "copies", "hub", "block", "partner", earlier)), sets)
     in_tasks = tiles.repartition(shuffle_partitions(nodes.sparkSession), "tile").sortWithinPartitions("tile", "node")
     compared = map_batches(in_tasks, _verify_tiles, "node long, joined_to long, links long", threshold, count_links)
     return store(compared.union(gathered.select("node", "hub", F.col("gathered") - F.col("copies"))))
@@ -63,16 +60,20 @@ def circles_of(signed: DataFrame) -> DataFrame:
     return lookup(signed, shared.where("leader < last"), "signature", "inner").select("node", "leader").distinct()
 
 
+def _with_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give stored narrow rows the set of their ``node``. The sets, which are far larger, move only if they must."""
+    return sets.join(broadcast_if_small(rows, BROADCAST_IDS), "node")
+
+
 def _hubs(members: DataFrame, sets: DataFrame, nearness: Fraction, max_task_shingles: int, store: Store) -> DataFrame:
     """``node, copies, hub`` for those near the leader of a crowded circle; the smallest such leader is their hub."""
     loads = members.groupBy("leader").agg(F.sum("load").alias("load"))
-    crowded = store(loads.where(F.col("load") > max_task_shingles).select("leader"))
-    if crowded.isEmpty():
-        return members.select("node", "copies", F.col("leader").alias("hub")).limit(0)
-    crowded = broadcast_if_small(crowded, BROADCAST_IDS)
-    leaders = sets.toDF("leader", "leader_shingles").join(crowded, "leader")
-    followers = members.select("leader", "node", "copies").join(crowded, "leader").join(sets, "node")
-    pairs = lookup(followers, leaders, "leader", "inner")
+    crowded = loads.where(F.col("load") > max_task_shingles).select("leader")
+    followers = store(lookup(members.select("leader", "node", "copies"), crowded, "leader", "inner"))
+    if followers.isEmpty():
+        return followers.select("node", "copies", F.col("leader").alias("hub")).limit(0)
+    leaders = _with_sets(followers.where("node = leader").select("node"), sets).toDF("leader", "leader_shingles")
+    pairs = lookup(_with_sets(followers, sets), leaders, "leader", "inner")
     near = map_batches(pairs, _near_leader, "node long, copies long, leader long", nearness)
     return store(near.groupBy("node", "copies").agg(F.min("leader").alias("hub")))
 
