@@ -18,6 +18,10 @@ from tillsight.sources import files
 
 type Store = Callable[[DataFrame], DataFrame]
 
+# A batch is held several times over outside the heap, by the executor and by its Python worker.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 << 20
+
 _STEP_SETTINGS = {
     # Once a step's result is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -26,8 +30,15 @@ _STEP_SETTINGS = {
 }
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Get the session ready for Python steps over long texts. Sets the size of Arrow batches unless the user has."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 @cache
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package, also where it is installed only beside the session."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
@@ -45,13 +56,15 @@ def map_batches(
     rows: DataFrame, step: Callable[..., Iterator[Sequence]], schema: str | StructType, *arguments: object
 ) -> DataFrame:
     """Run ``step(batches, *arguments)`` on every partition. It yields lists of columns in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batches, *arguments):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on for other steps.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = step.__name__
     return rows.mapInArrow(run, struct)

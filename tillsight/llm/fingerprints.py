@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.circles import circles_of, in_tiles
-from tillsight.llm.cluster import scratch_tables, ship_package, stored
+from tillsight.llm.cluster import prepare_workers, scratch_tables, stored
 from tillsight.llm.components import component_roots
 from tillsight.llm.corpus import whole_text
 from tillsight.llm.walks import BITS_PER_WALK, WALKS, embedding_for
@@ -23,7 +23,7 @@ _MOST_BLOCK_TEXTS = 128
 
 def fingerprint(spark: SparkSession, text: Column, seed: int = 42) -> Column:
     """``BITS`` bits of the whole text, in hexadecimal. Equal texts get equal ones; null is empty and all zeros."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("string")
     def sampled_walks(texts: pa.Array) -> pa.Array:

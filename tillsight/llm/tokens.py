@@ -52,7 +52,7 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndar
 class WordCache:
     """The ids of recent words, by 64-bit hash. A word evicts the one in its slot; a full pool starts afresh."""
 
-    def __init__(self, tokenizer: Tokenizer, slot_bits: int = 22, pool_ids: int = 1 << 23):
+    def __init__(self, tokenizer: Tokenizer, slot_bits: int = 21, pool_ids: int = 1 << 22):
         self._tokenizer = tokenizer
         self._shift = np.uint64(64 - slot_bits)
         self._slots = np.zeros(1 << slot_bits, [("word", np.uint64), ("start", np.int32), ("count", np.int32)])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import arrays
-from tillsight.llm.cluster import map_batches, ship_package
+from tillsight.llm.cluster import map_batches, prepare_workers
 from tillsight.llm.corpus import whole_text
 from tillsight.llm.words import stemmed_words
 
@@ -59,7 +59,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a whole text is toxic. Null and empty texts get that of the intercept alone."""
-        ship_package(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
