@@ -188,56 +188,3 @@ def _sign(batches: Iterator[pa.RecordBatch], scheme: PartEnum) -> Iterator[list]
     for block in arrays.blocks(batches, "shingles"):
         row, signatures = scheme.signatures(*arrays.flat_values(block["shingles"], np.uint64))
         yield [signatures.view(np.int64), block["node"].take(row)]
-
-
-def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    merged = np.sort(np.concatenate([one, other]), kind="stable")
-    common = np.count_nonzero(merged[1:] == merged[:-1])
-    return 100 * common >= percent * (len(merged) - common)
-
-
-def _sets_of(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(content, np.uint64) for content in column.to_pylist()]
-
-
-def _near_leader(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[list]:
-    for block in arrays.blocks(batches, "shingles"):
-        pairs = zip(_sets_of(block["shingles"]), _sets_of(block["leader_shingles"]))
-        yield block.select(["leader", "node"]).filter([_similar(*pair, percent) for pair in pairs]).columns
-
-
-def _verify_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[list]:
-    for tiles in arrays.whole_groups(arrays.blocks(batches, "shingles"), "tile"):
-        sets, bounds = _sets_of(tiles["shingles"]), arrays.group_offsets(tiles, "tile").tolist()
-        first = np.concatenate([a + _first_of_component(sets[a:b], percent) for a, b in zip(bounds, bounds[1:])])
-        joined = np.flatnonzero(first != np.arange(len(first)))
-        yield [tiles["node"].take(first[joined]), tiles["node"].take(joined)]
-
-
-def _first_of_component(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first one reachable from it. Sets already reached are not compared again.
-
-    Each set is folded into a row of parity bits. Rows differ in no more bits than their sets do in
-    elements, which rules out most pairs without an intersection.
-    """
-    if len(sets) == 2:
-        return np.array([0, not _similar(*sets, percent)])
-    sizes = np.array([len(elements) for elements in sets])
-    elements, width = np.concatenate(sets), int(sizes.mean()) // 8 + 1
-    parity = np.zeros((len(sets), width), np.uint64)
-    word = np.repeat(np.arange(len(sets)) * width, sizes) + ((elements >> np.uint64(33)).view(np.int64) * width >> 31)
-    np.bitwise_xor.at(parity.ravel(), word, np.uint64(1) << (elements & np.uint64(63)))
-
-    first = np.arange(len(sets))
-    unreached, frontier = first.copy(), []
-    while len(unreached):
-        if not frontier:
-            frontier, unreached = [unreached[0]], unreached[1:]
-        one = frontier.pop()
-        apart = np.bitwise_count(parity[unreached] ^ parity[one]).sum(axis=1, dtype=np.int64)
-        possible = unreached[apart * (100 + percent) <= (sizes[unreached] + sizes[one]) * (100 - percent)]
-        if reached := [other for other in possible.tolist() if _similar(sets[one], sets[other], percent)]:
-            first[reached] = first[one]
-            frontier += reached
-            unreached = unreached[first[unreached] == unreached]
-    return first
