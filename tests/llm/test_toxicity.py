@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import CLASHING, ODD_TEXTS, frame, made_up_words, table_rows, unchanged
 from tests.support import keyed
 from tillsight.llm import jobs
-from tillsight.llm.toxicity import Ftrl, fit_toxicity, follow_the_leader, score_toxicity, without_toxic
+from tillsight.llm.toxicity import Example, Ftrl, fit_toxicity, follow_the_leader, score_toxicity, without_toxic
 
 LABELS = "doc_id long, toxic int"
 VOCABULARY = [*made_up_words(random.Random(0), 400), "blue", "goose", "you", "turnip"]
@@ -39,7 +39,8 @@ def model(training):
 
 def test_updates_equal_the_scalar_algorithm():
     rng, settings = random.Random(0), Ftrl(alpha=0.3, beta=1.0, l1=0.4, l2=0.1, epochs=2)
-    examples = [rng.sample(range(8), 3) for _ in range(50)]
+    examples = [{i: rng.randint(1, 3) for i in rng.sample(range(8), 3)} for _ in range(50)]
+    scales = np.linspace(1, 0.2, 8)
     labels = [int(0 in example) for example in examples]
     z, n, order = [0.0] * 8, [0.0] * 8, np.random.default_rng(settings.seed)
 
@@ -47,11 +48,13 @@ def test_updates_equal_the_scalar_algorithm():
         return 0.0 if abs(z[i]) <= 0.4 else -(z[i] - math.copysign(0.4, z[i])) / ((1 + math.sqrt(n[i])) / 0.3 + 0.1)
 
     for at in [*order.permutation(50), *order.permutation(50)]:
-        gradient = 1 / (1 + math.exp(-sum(map(weight, examples[at])))) - labels[at]
-        for i in examples[at]:
+        values = {i: count * scales[i] for i, count in examples[at].items()}
+        error = 1 / (1 + math.exp(-sum(weight(i) * value for i, value in values.items()))) - labels[at]
+        for i, value in values.items():
+            gradient = error * value
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / 0.3 * weight(i)
             n[i] += gradient**2
-    fitted = follow_the_leader(list(map(np.array, examples)), labels, 8, settings)
+    fitted = follow_the_leader([Example(*np.array(list(some.items())).T) for some in examples], labels, scales, settings)
     assert fitted == pytest.approx([weight(i) for i in range(8)])
 
 
@@ -61,6 +64,12 @@ def test_words_bigrams_and_skip_grams_are_learnt_with_few_weights(model):
     assert np.array_equal(scores >= 0.5, toxic) and len(model.weights) < 100
 
 
+def test_repeats_count_up_to_a_bound_and_inflections_share_evidence(model):
+    texts = ["", "snarfling", "snarfle", "snarfle " * 2, "snarfle " * 3, "snarfle " * 50]
+    empty, inflected, once, twice, thrice, often = model.probabilities(pa.array(texts)).to_pylist()
+    assert empty < inflected <= once < twice <= thrice == often
+
+
 def test_whole_texts_and_odd_rows_are_scored(spark, model):
     clean = f"{made_up_text(random.Random(3), False)} {' '.join(map(str, range(150_000)))}"
     rows = [(0, f"{clean} snarfle"), (1, clean), (1, clean), *((None, text) for text in ODD_TEXTS)]
@@ -88,4 +97,4 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
     labels = table_rows(large_dir, "labels", "doc_id", "toxic")
     truth, guess = np.array([(toxic, result[key].predicted) for key, toxic in labels if result[key].held_out]).T
     caught = (truth & guess).sum()
-    assert caught / truth.sum() >= 0.8 and caught / guess.sum() >= 0.95
+    assert caught / truth.sum() >= 0.9 and caught / guess.sum() >= 0.95

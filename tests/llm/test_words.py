@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import split_words
 from tillsight.llm import arrays
-from tillsight.llm.words import plain_words, whitespace_words
+from tillsight.llm.words import plain_words, stemmed_words, whitespace_words
 
 TEXTS = st.lists(st.none() | st.text("aAbÉ\x00\xa0\x1c \t\n\x0b\x0c\r", max_size=60), min_size=1, max_size=8)
 
@@ -30,6 +30,12 @@ def test_plain_words_ignore_case_and_punctuation():
     assert np.array_equal(*np.split(words.hashes, 2)) and words.counts.tolist() == [3, 3]
 
 
+def test_stems_are_the_beginnings_of_longer_words():
+    _, (stems,) = stemmed_words(pa.array(["Turnips turn, up", None, "returning"]), [4])
+    spelled = plain_words(pa.array(["turn", "", "retu"]))
+    assert np.array_equal(stems.hashes, spelled.hashes) and np.array_equal(stems.offsets, spelled.offsets)
+
+
 def test_blocks_are_bounded_and_groups_stay_whole():
     batch = pa.record_batch({"key": [1, 1, 2, 2, 2, 3], "text": ["aa", "bb", None, "c" * 9, "d", "e"]})
     cut = list(arrays.blocks([batch], block_bytes=4))

@@ -4,11 +4,15 @@ FTRL-proximal (McMahan et al., 2013) gives each feature its own learning rate, s
 learnt from few examples, and its L1 term leaves most weights at exactly zero. Only the others are
 kept, under their full 64-bit hashes: the model is small enough to broadcast, and a long clean text
 cannot collect toxic weights through collisions.
+
+A feature's value grows with its first few occurrences, so an insult that is repeated outweighs a word
+that resembles one. The fit scales values by their rarity, which makes weights on common words dear.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,8 +27,10 @@ from tillsight.llm.words import stemmed_words
 
 # Besides single words: pairs of words this far apart, that is bigrams and bigrams that skip a word.
 _PAIR_DISTANCES = (1, 2)
-# A single word also counts by its beginning, so that the inflections of an insult share their evidence.
-_STEM_BYTES = 5
+# A single word also counts by its beginnings, so that the inflections of an insult share their evidence.
+_STEM_BYTES = range(4, 9)
+# Occurrences beyond this many add nothing.
+_MOST_OCCURRENCES = 3
 # Every text has this feature; its weight is the intercept.
 _ALWAYS = np.uint64(1)
 _COUNTER_BITS = 25
@@ -41,7 +47,7 @@ class Ftrl:
 
     alpha: float = 10.0
     beta: float = 1.0
-    l1: float = 12.0
+    l1: float = 1.0
     l2: float = 0.0
     epochs: int = 8
     min_texts: int = 3
@@ -50,9 +56,20 @@ class Ftrl:
     seed: int = 42
 
 
+class Example(NamedTuple):
+    """The numbers of a text's features, and how often each counts."""
+
+    features: np.ndarray
+    counts: np.ndarray
+
+    def among(self, wanted: np.ndarray) -> "Example":
+        kept = wanted[self.features]
+        return Example(self.features[kept], self.counts[kept])
+
+
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The non-zero ``weights`` and the hashes of their ``features``."""
+    """The non-zero ``weights`` of one occurrence, and the hashes of their ``features``."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -74,12 +91,11 @@ class ToxicityModel:
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[self.features >> shift] = True
         margins = np.zeros(len(texts))
-        for first, count in arrays.block_bounds(texts, 1 << 19):
+        for first, count in arrays.block_bounds(texts, 1 << 18):
             row, feature = _features(texts.slice(first, count))
             likely = np.flatnonzero(sieve.take((feature >> shift).view(np.int64)))
-            number = index.get_indexer(feature[likely])
-            present = _distinct((row[likely] << 32 | number)[number >= 0])
-            margins[first : first + count] = np.bincount(present >> 32, self.weights[present & 0xFFFFFFFF], count)
+            row, number, counts = _counted(row[likely], index.get_indexer(feature[likely]))
+            margins[first : first + count] = np.bincount(row, self.weights[number] * counts, count)
         return pa.array(0.5 + 0.5 * np.tanh(margins / 2))
 
 
@@ -116,7 +132,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of every occurrence of a feature."""
     words, stems = stemmed_words(texts, _STEM_BYTES)
     row, leading = arrays.owners_of(words.offsets), words.hashes
-    rows, features = [np.arange(len(texts)), row, row], [np.full(len(texts), _ALWAYS), words.hashes, stems]
+    rows = [np.arange(len(texts)), row, *(arrays.owners_of(stem.offsets) for stem in stems)]
+    features = [np.full(len(texts), _ALWAYS), words.hashes, *(stem.hashes for stem in stems)]
     for distance in _PAIR_DISTANCES:
         leading = leading * arrays.GOLDEN
         same_text = row[distance:] == row[:-distance]
@@ -130,6 +147,12 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[arrays.run_heads(values)]
 
 
+def _counted(row: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, feature number and bounded count, in that order. Occurrences numbered -1 are left out."""
+    present, counts = np.unique((row << 32 | number)[number >= 0], return_counts=True)
+    return present >> 32, present.astype(np.int32), np.minimum(counts, _MOST_OCCURRENCES).astype(np.uint8)
+
+
 def _bounded_sample(batches: Iterator[pa.RecordBatch], max_bytes: int) -> list[pa.RecordBatch]:
     sample = []
     for block in arrays.blocks(batches):
@@ -139,8 +162,8 @@ def _bounded_sample(batches: Iterator[pa.RecordBatch], max_bytes: int) -> list[p
     return sample
 
 
-def _examples(sample: list[pa.RecordBatch], min_texts: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The admitted features, and for each text the numbers of those that it has."""
+def _examples(sample: list[pa.RecordBatch], min_texts: int) -> tuple[np.ndarray, list[Example]]:
+    """The admitted features, and each text in terms of them."""
     counters, shift = np.zeros(1 << _COUNTER_BITS, np.uint8), np.uint64(64 - _COUNTER_BITS)
     admitted = [np.array([_ALWAYS])]
     for block in sample:
@@ -154,27 +177,38 @@ def _examples(sample: list[pa.RecordBatch], min_texts: int) -> tuple[np.ndarray,
     index, examples = pd.Index(_distinct(np.concatenate(admitted))), []
     for block in sample:
         row, feature = _features(block["text"])
-        number = index.get_indexer(feature)
-        present = _distinct((row << 32 | number)[number >= 0])
-        examples += np.split(present.astype(np.int32), np.searchsorted(present >> 32, np.arange(1, len(block))))
+        row, number, counts = _counted(row, index.get_indexer(feature))
+        cuts = np.searchsorted(row, np.arange(1, len(block)))
+        examples += map(Example, np.split(number, cuts), np.split(counts, cuts))
     return index.to_numpy(), examples
 
 
+def _occurrence_values(features: np.ndarray, examples: list[Example], min_texts: int) -> np.ndarray:
+    """What one occurrence adds to a feature's value: its inverse document frequency, scaled so that values reach 1."""
+    texts = np.zeros(len(features))
+    for example in examples:
+        texts[example.features] += 1
+    total = max(len(examples), 1)
+    rarity = np.log1p(total / np.maximum(texts, min_texts)) / math.log1p(total / min_texts)
+    return np.where(features == _ALWAYS, 1.0, rarity / _MOST_OCCURRENCES)
+
+
 def _proximal_weights(z: np.ndarray, root_n: np.ndarray, settings: Ftrl) -> np.ndarray:
     beyond_l1 = z - np.minimum(np.maximum(z, -settings.l1), settings.l1)
     return -beyond_l1 / ((settings.beta + root_n) / settings.alpha + settings.l2)
 
 
-def follow_the_leader(examples: list[np.ndarray], labels: list[int], size: int, settings: Ftrl) -> np.ndarray:
-    """FTRL-proximal over examples that list their features. ``z`` and ``n`` are named as in the paper."""
-    z, root_n = np.zeros(size), np.zeros(size)
+def follow_the_leader(examples: list[Example], labels: list[int], scales: np.ndarray, settings: Ftrl) -> np.ndarray:
+    """FTRL-proximal; a feature's value is its count times its scale. ``z`` and ``n`` are named as in the paper."""
+    z, root_n = np.zeros((2, len(scales)))
     order = np.random.default_rng(settings.seed)
     for _ in range(settings.epochs):
         for example in order.permutation(len(examples)).tolist():
-            present = examples[example].astype(np.intp)
+            present = examples[example].features.astype(np.intp)
+            values = examples[example].counts * scales[present]
             old_z, old_root = z[present], root_n[present]
             weights = _proximal_weights(old_z, old_root, settings)
-            gradient = 0.5 + 0.5 * math.tanh(weights.sum() / 2) - labels[example]
+            gradient = (0.5 + 0.5 * math.tanh((weights * values).sum() / 2) - labels[example]) * values
             root_n[present] = new_root = np.sqrt(old_root * old_root + gradient * gradient)
             z[present] = old_z + gradient - (new_root - old_root) / settings.alpha * weights
     return _proximal_weights(z, root_n, settings)
@@ -184,5 +218,9 @@ def _fit(batches: Iterator[pa.RecordBatch], settings: Ftrl) -> Iterator[list]:
     sample = _bounded_sample(batches, settings.max_bytes)
     labels = [label for block in sample for label in block["toxic"].to_pylist()]
     features, examples = _examples(sample, settings.min_texts)
-    weights = follow_the_leader(examples, labels, len(features), settings)
+    scales = _occurrence_values(features, examples, settings.min_texts)
+    # Early mistakes leave weights on harmless words. Few of these gain one again in a fresh fit in another order.
+    chosen = (follow_the_leader(examples, labels, scales, settings) != 0) | (features == _ALWAYS)
+    examples = [example.among(chosen) for example in examples]
+    weights = follow_the_leader(examples, labels, scales, replace(settings, seed=settings.seed + 1)) * scales
     yield [features[weights != 0].view(np.int64), weights[weights != 0]]

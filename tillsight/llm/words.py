@@ -1,6 +1,7 @@
 """The words of a block of texts as 64-bit hashes, found without a Python loop over words."""
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,12 +52,19 @@ def plain_words(texts: pa.Array) -> Words:
     return _hashed(*_plain_bytes(texts))
 
 
-def stemmed_words(texts: pa.Array, stem_bytes: int) -> tuple[Words, np.ndarray]:
-    """``plain_words``, and for each word a hash of its first ``stem_bytes`` bytes, at most eight."""
+def stemmed_words(texts: pa.Array, stem_bytes: Iterable[int]) -> tuple[Words, list[Words]]:
+    """``plain_words``, and for each of ``stem_bytes`` the beginnings of all longer words.
+
+    A beginning has the hash of the word that it spells, so a word and its inflections have one hash in common.
+    """
     data, offsets = _plain_bytes(texts)
     starts, lengths = word_spans(data)
-    stems = mix(octets(data)[starts] & LOW_BYTES[np.minimum(lengths, stem_bytes)])
-    return Words(hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)), stems
+
+    def hashed(begins: np.ndarray, sizes: np.ndarray) -> Words:
+        return Words(hash_spans(data, begins, sizes), np.searchsorted(begins, offsets))
+
+    longer = {size: starts[lengths > size] for size in stem_bytes}
+    return hashed(starts, lengths), [hashed(begins, np.full(len(begins), size)) for size, begins in longer.items()]
 
 
 def _plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
