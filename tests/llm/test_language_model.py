@@ -41,14 +41,15 @@ def model(spark, corpus):
     return train_language_model(frame(spark, enumerate(corpus), clashing=CLASHING).repartition(3), SMALL)
 
 
-@pytest.mark.parametrize("size", [0, 20, 600])
-def test_probabilities_of_the_next_token_add_up_to_one(size):
+@pytest.mark.parametrize("levels", [1, 2, 3, 4])
+@pytest.mark.parametrize("size", [0, 20, 600, 5000])
+def test_probabilities_of_the_next_token_add_up_to_one(size, levels):
     rng = np.random.default_rng(size)
     counts = np.sort(rng.integers(1, 500, size))[::-1]
-    lexicon = maxent.Lexicon(np.arange(size), counts, int(counts.sum()), size)
+    lexicon = maxent.Lexicon(np.arange(size), counts, int(counts.sum()), size, levels)
     texts = np.array([[-1, min(3, size - 1), last] for last in [*range(size), -1]])
-    choices = maxent.Choices.of(texts.ravel(), np.arange(len(texts) + 1) * 3, 10)
-    gains = maxent.log10_gains(choices, rng.normal(size=(1024, maxent.WIDTH)).astype("f4"), lexicon.log_priors)
+    choices = maxent.Choices.of(texts.ravel(), np.arange(len(texts) + 1) * 3, lexicon, 10)
+    gains = maxent.log10_gains(choices, rng.normal(size=(1024, maxent.WIDTH)).astype("f4"), lexicon)
     assert (10 ** gains[2::3] * np.append(counts + 1, 1)).sum() / lexicon.smoothed_total == pytest.approx(1, abs=1e-4)
 
 
@@ -67,6 +68,15 @@ def test_bigram_and_skip_patterns_are_learnt(spark, model):
     assert right.score > broken_skip.score + 1 and right.score > broken_bigram.score + 1
 
 
+def test_the_history_predicts_words_far_down_the_lexicon(spark):
+    rng = random.Random(1)
+    texts = [" ".join(f"key{n} value{n}" for n in rng.sample(range(600), 600)) for _ in range(40)]
+    model = train_language_model(frame(spark, enumerate(texts)), Training(phases=1))
+    probes = [(2 * n + wrong, f"key{n} value{(n + 300 * wrong) % 600}") for n in range(600) for wrong in (0, 1)]
+    scores = np.array([row.score for row in sorted(score_texts(frame(spark, probes), model).collect())])
+    assert np.mean(scores[::2] > scores[1::2] + 0.5) > 0.95
+
+
 def test_empty_tables(spark):
     untaught = train_language_model(frame(spark, []), SMALL)
     assert score_texts(frame(spark, [(1, "a b")]), untaught).first()[1:] == pytest.approx((3, 0, 0, 0), abs=1e-6)

@@ -30,10 +30,14 @@ _SCORES = ("n_tokens", "n_known", "base_score", "score")
 
 @dataclass(frozen=True)
 class Training:
-    """``2 ** row_bits`` rows of weights and ``lexicon_size`` tokens bound what is broadcast."""
+    """``2 ** row_bits`` rows of weights and ``lexicon_size`` tokens bound what is broadcast.
+
+    With ``levels`` softmaxes for each token, the history tells apart the ``16 ** levels - 1`` most frequent ones.
+    """
 
     row_bits: int = 18
     lexicon_size: int = 1 << 16
+    levels: int = 3
     phases: int = 3
     learning_rate: float = 0.4
     tokens_per_task: int = 7_000_000
@@ -59,7 +63,7 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     counts = stored(partial.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
     head = counts.orderBy(F.desc("count"), "token").limit(settings.lexicon_size).toArrow()
-    lexicon = Lexicon(head["token"].to_numpy(), head["count"].to_numpy(), total or 0, distinct)
+    lexicon = Lexicon(head["token"].to_numpy(), head["count"].to_numpy(), total or 0, distinct, settings.levels)
 
     weights = np.zeros((1 << settings.row_bits, WIDTH), np.float32)
     energy = np.zeros(len(weights), np.float32)
@@ -119,7 +123,7 @@ def _local_updates(batches: Iterator[pa.RecordBatch], state: Broadcast, rate: fl
     weights, energy = shared_weights.copy(), shared_energy.copy()
     for block in arrays.blocks(batches, block_bytes=1 << 18):
         tokens, offsets = maxent.tokens_of(block["text"])
-        choices = Choices.of(lexicon.ranks(tokens), offsets, _row_bits(weights))
+        choices = Choices.of(lexicon.ranks(tokens), offsets, lexicon, _row_bits(weights))
         maxent.descend(choices, weights, energy, lexicon.log_priors, rate)
     weights -= shared_weights
     gained = (energy - shared_energy).reshape(-1, _SLAB_ROWS)
@@ -153,7 +157,7 @@ def _score_frequent(batches: Iterator[pa.RecordBatch], state: Broadcast) -> Iter
     for block in arrays.blocks(batches, block_bytes=1 << 18):
         tokens, offsets = maxent.tokens_of(block["text"])
         ranks = lexicon.ranks(tokens)
-        gains = maxent.log10_gains(Choices.of(ranks, offsets, _row_bits(weights)), weights, lexicon.log_priors)
+        gains = maxent.log10_gains(Choices.of(ranks, offsets, lexicon, _row_bits(weights)), weights, lexicon)
         rare = np.flatnonzero(ranks < 0)
         yield [
             block["rest"],

@@ -1,10 +1,11 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax (Mikolov et al., 2011).
 
-    P(token | history) = P(class | history) * P(member | class, history) * P(token | member)
+    P(token | history) = P(class | history) * P(subclass | class, history) * ... * P(token | member)
 
-The most frequent tokens are members of their own; all others share the last member and divide it by
-their smoothed counts. Both softmaxes start from the unigram distribution and add one row of weights
-for each feature of the history, found by hashing the feature together with the softmax it feeds.
+Classes group tokens by frequency. Each level divides them ``WIDTH`` ways, down to *members*. The most
+frequent tokens are members of their own; all others share the last member and divide it by their
+smoothed counts. Every softmax starts from the unigram distribution and adds one row of weights for
+each feature of the history, found by hashing the feature together with the softmax it feeds.
 """
 
 from dataclasses import dataclass
@@ -17,11 +18,11 @@ import pyarrow as pa
 from tillsight.llm.arrays import GOLDEN, mix
 from tillsight.llm.words import whitespace_words
 
-# The number of classes, and of members in each.
+# The number of outcomes of each softmax.
 WIDTH = 16
-MEMBERS = WIDTH * WIDTH
 
 _CONTEXT_WORDS = 1 << 14
+_PAIRED_WORDS = 255
 _MINIBATCH = 4096
 _INITIAL_ENERGY = 4.0
 
@@ -34,12 +35,16 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True, eq=False)
 class Lexicon:
-    """The most frequent ``tokens`` in descending order of their ``counts``, and the totals of all training tokens."""
+    """The most frequent ``tokens`` in descending order of their ``counts``, and the totals of all training tokens.
+
+    ``levels`` softmaxes lead to each of the ``WIDTH ** levels`` members.
+    """
 
     tokens: np.ndarray
     counts: np.ndarray
     total: int
     distinct: int
+    levels: int
 
     @property
     def smoothed_total(self) -> int:
@@ -56,36 +61,35 @@ class Lexicon:
 
     @cached_property
     def log_priors(self) -> np.ndarray:
-        """Unigram log-probabilities: row 0 of the classes, row ``1 + c`` of the members of class ``c``."""
-        own = self.counts[: MEMBERS - 1] + 1
-        mass = np.full(MEMBERS, 1e-20)
+        """Unigram log-probabilities with one row for each softmax, level after level."""
+        mass = np.full(WIDTH**self.levels, 1e-20)
+        own = self.counts[: len(mass) - 1] + 1
         mass[: len(own)], mass[-1] = own, self.smoothed_total - own.sum()
-        by_class = mass.reshape(WIDTH, WIDTH)
-        rows = np.vstack([by_class.sum(axis=1), by_class])
+        rows = np.vstack([mass.reshape(WIDTH**level, WIDTH, -1).sum(axis=2) for level in range(self.levels)])
         return np.log(rows / rows.sum(axis=1, keepdims=True)).astype(np.float32)
 
+    @cached_property
+    def paths(self) -> np.ndarray:
+        """For each member and level, where the outcome that leads to it lies in the flattened ``log_priors``."""
+        softmaxes = WIDTH ** np.arange(self.levels)
+        return (np.cumsum(softmaxes) - softmaxes) * WIDTH + np.arange(WIDTH**self.levels)[:, None] // softmaxes[::-1]
+
 
 @dataclass(frozen=True)
 class Choices:
-    """A sparse batch with two choices for each token: which softmax, its weight rows by feature, and the outcome."""
+    """A sparse batch with a choice for each token and level: the softmax, its weight rows by feature, the outcome."""
 
     softmax: np.ndarray
     rows: np.ndarray
     outcome: np.ndarray
 
     @classmethod
-    def of(cls, ranks: np.ndarray, offsets: np.ndarray, row_bits: int) -> "Choices":
-        """Features: the last word, the word before it alone (a skip), and the members of both together."""
-        word = np.where((ranks < 0) | (ranks >= _CONTEXT_WORDS), _CONTEXT_WORDS, ranks)
-        member = np.minimum(word, MEMBERS - 1)
-        last_word, last_member = _shifted(word, offsets, _CONTEXT_WORDS + 1), _shifted(member, offsets, MEMBERS)
-        pair = _shifted(last_member, offsets, MEMBERS) * (MEMBERS + 1) + last_member
-        features = np.stack([last_word * 3, _shifted(last_word, offsets, _CONTEXT_WORDS + 1) * 3 + 1, pair * 3 + 2])
-        hashed = mix(features.view(np.uint64) + GOLDEN) >> np.uint64(64 - row_bits)
-        token_class, in_class = np.divmod(member, WIDTH)
-        softmax = np.column_stack([np.zeros_like(token_class), token_class + 1]).ravel()
-        rows = (np.repeat(hashed.view(np.int64), 2, axis=1) + softmax) & ((1 << row_bits) - 1)
-        return cls(softmax, rows, np.column_stack([token_class, in_class]).ravel())
+    def of(cls, ranks: np.ndarray, offsets: np.ndarray, lexicon: Lexicon, row_bits: int) -> "Choices":
+        members = np.where(ranks < 0, len(lexicon.paths) - 1, ranks)
+        softmax, outcome = np.divmod(lexicon.paths.take(members, axis=0, mode="clip").ravel(), WIDTH)
+        hashed = mix(_history_features(ranks, offsets).view(np.uint64) + GOLDEN) >> np.uint64(64 - row_bits)
+        rows = (np.repeat(hashed.view(np.int64), lexicon.levels, axis=1) + softmax) & ((1 << row_bits) - 1)
+        return cls(softmax, rows, outcome)
 
     def minibatches(self) -> list["Choices"]:
         parts = (slice(start, start + _MINIBATCH) for start in range(0, len(self.softmax), _MINIBATCH))
@@ -107,6 +111,15 @@ class Choices:
         return np.arange(len(self.outcome)) * WIDTH + self.outcome
 
 
+def _history_features(ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Three numbers for each token: the last word, the word before it alone (a skip), and both together."""
+    word = np.where((ranks < 0) | (ranks >= _CONTEXT_WORDS), _CONTEXT_WORDS, ranks)
+    last_word = _shifted(word, offsets, _CONTEXT_WORDS + 1)
+    last_paired = _shifted(np.minimum(word, _PAIRED_WORDS), offsets, _PAIRED_WORDS + 1)
+    pair = _shifted(last_paired, offsets, _PAIRED_WORDS + 1) * (_PAIRED_WORDS + 2) + last_paired
+    return np.stack([last_word * 3, _shifted(last_word, offsets, _CONTEXT_WORDS + 1) * 3 + 1, pair * 3 + 2])
+
+
 def _shifted(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndarray:
     """For each token, the value of the one before it in its text."""
     shifted = np.roll(values, 1)
@@ -114,11 +127,11 @@ def _shifted(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndarr
     return shifted
 
 
-def log10_gains(choices: Choices, weights: np.ndarray, log_priors: np.ndarray) -> np.ndarray:
+def log10_gains(choices: Choices, weights: np.ndarray, lexicon: Lexicon) -> np.ndarray:
     """For each token, log10 of how many times likelier the model makes it than the unigram distribution does."""
-    chosen = [part.probabilities(weights, log_priors).take(part.taken) for part in choices.minibatches()]
-    gains = np.log(np.concatenate(chosen)) - log_priors.take(choices.softmax * WIDTH + choices.outcome)
-    return (gains[::2].astype(np.float64) + gains[1::2]) / np.log(10)
+    chosen = [part.probabilities(weights, lexicon.log_priors).take(part.taken) for part in choices.minibatches()]
+    gains = np.log(np.concatenate(chosen)) - lexicon.log_priors.take(choices.softmax * WIDTH + choices.outcome)
+    return np.einsum("ij->i", gains.reshape(-1, lexicon.levels), dtype=np.float64) / np.log(10)
 
 
 def descend(choices: Choices, weights: np.ndarray, energy: np.ndarray, log_priors: np.ndarray, rate: float) -> None:
