@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 from datetime import date, datetime
 from types import NoneType, UnionType
@@ -32,7 +32,9 @@ from tillsight.streaming import jobs as streaming
 _PREPARING = (loading, auditing, exploration, features, sampling)
 _PREDICTING = (modelling, cold_start, evaluation, retraining, refreshing, streaming)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+type Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: job
     for module in (*_PREPARING, *_PREDICTING)
     for name, job in vars(module).items()
@@ -42,7 +44,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # Parameters that describe a model. They are assembled from the model options, not typed in whole.
 _MODEL_PARAMETERS = {"learner", "learners", "recipe", "grid", "trial_count", "extension"}
 _HELP = {
-    "data_dir": "the folder that holds the shop's Parquet tables",
+    "data_dir": "the folder that holds the Parquet tables",
     "raw_dir": "the folder that holds the six raw CSV files",
     "staged_dir": "where the cleaned tables are stored",
     "views_dir": "the folder in which Parquet files of views arrive",
@@ -58,10 +60,13 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = build_parser().parse_args(argv)
+    run_job(build_parser().parse_args(argv), spark)
+
+
+def run_job(options: argparse.Namespace, spark: SparkSession | None = None) -> None:
     spark = spark or build_session(options.master, dict(options.conf))
     try:
-        result = JOBS[options.job](spark, **job_arguments(options))
+        result = options.job(spark, **job_arguments(options))
     except FileNotFoundError as missing:
         raise SystemExit(f"tillsight: {missing}") from missing
     if options.output:
@@ -72,10 +77,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillsight", description="Purchase-propensity analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    add_commands(parser, JOBS)
+    return parser
+
+
+def add_commands(parser: argparse.ArgumentParser, jobs: Jobs) -> None:
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+        command.set_defaults(job=job)
         parameters = _parameters(job)
         for parameter in parameters.values():
             if parameter.name not in _MODEL_PARAMETERS:
@@ -86,12 +97,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="how many rows to show")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set one")
         command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
-    return parser
 
 
 def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     """The job's keyword arguments. Models are full-size unless options say otherwise."""
-    parameters = _parameters(JOBS[options.job])
+    parameters = _parameters(options.job)
     arguments = {name: getattr(options, name) for name in parameters if name not in _MODEL_PARAMETERS}
     if "learner" in parameters:
         arguments["learner"] = _resized(parameters["learner"].default, options)
