@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillsight.llm.worker_memory import task_of
 from tillsight.session import shared_folder, unless_set
 from tillsight.sources import files
 
@@ -61,10 +62,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in step(batches, *arguments):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
-        # The worker lives on for other steps.
-        pa.default_memory_pool().release_unused()
+        with task_of(step.__name__):
+            for columns in step(batches, *arguments):
+                yield pa.record_batch(list(columns), schema=arrow_schema)
 
     run.__name__ = step.__name__
     return rows.mapInArrow(run, struct)

@@ -7,7 +7,7 @@ words in a table of fixed size and asks the tokenizer only about new ones.
 
 import string
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 from itertools import batched, chain
 
 import numpy as np
@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from tillsight.llm.arrays import offsets_of, ranges
 from tillsight.llm.words import hash_spans, terminated_bytes, word_spans
+from tillsight.llm.worker_memory import kept_during_step
 
 type Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -27,7 +28,7 @@ _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 _PROBES = ["The cat sat, and It's  HERE.\nOf the\tend;\r\nNew York: yes! Why?\x0b\x0cÉté 12.5 ", " a", "a.b, c", ""]
 
 
-@lru_cache(maxsize=1)
+@kept_during_step
 def encoder_for(definition: str) -> Encoder:
     """A function from texts to their unsigned 32-bit ids and offsets. No special tokens are added."""
     tokenizer = Tokenizer.from_str(definition)

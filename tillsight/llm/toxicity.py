@@ -24,6 +24,7 @@ from tillsight.llm import arrays
 from tillsight.llm.cluster import map_batches, prepare_workers
 from tillsight.llm.corpus import whole_text
 from tillsight.llm.words import stemmed_words
+from tillsight.llm.worker_memory import release_freed, task_of
 
 # Besides single words: pairs of words this far apart, that is bigrams and bigrams that skip a word.
 _PAIR_DISTANCES = (1, 2)
@@ -80,8 +81,9 @@ class ToxicityModel:
         model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            return model.value.probabilities(texts)
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            with task_of("toxicity"):
+                yield from map(model.value.probabilities, batches)
 
         # Not to be copied into a filter and evaluated twice.
         return toxicity.asNondeterministic()(F.make_valid_utf8(text))
@@ -158,12 +160,12 @@ def _bounded_sample(batches: Iterator[pa.RecordBatch], max_bytes: int) -> list[p
     for block in arrays.blocks(batches):
         if block["text"].nbytes <= max_bytes:
             max_bytes -= block["text"].nbytes
-            sample.append(pa.concat_batches([block]))
+            # In NumPy's heap, so that the examples can take the place of the texts.
+            sample.append(pa.concat_batches([block], pa.system_memory_pool()))
     return sample
 
 
-def _examples(sample: list[pa.RecordBatch], min_texts: int) -> tuple[np.ndarray, list[Example]]:
-    """The admitted features, and each text in terms of them."""
+def _admitted_features(sample: list[pa.RecordBatch], min_texts: int) -> np.ndarray:
     counters, shift = np.zeros(1 << _COUNTER_BITS, np.uint8), np.uint64(64 - _COUNTER_BITS)
     admitted = [np.array([_ALWAYS])]
     for block in sample:
@@ -174,8 +176,15 @@ def _examples(sample: list[pa.RecordBatch], min_texts: int) -> tuple[np.ndarray,
         admitted.append(_distinct(feature[counters[cell] >= min_texts]))
         if len(admitted) > _UNMERGED_BLOCKS:
             admitted = [_distinct(np.concatenate(admitted))]
-    index, examples = pd.Index(_distinct(np.concatenate(admitted))), []
-    for block in sample:
+    return _distinct(np.concatenate(admitted))
+
+
+def _examples(sample: list[pa.RecordBatch], min_texts: int) -> tuple[np.ndarray, list[Example]]:
+    """The admitted features, and each text in terms of them. Uses up ``sample``."""
+    index, examples = pd.Index(_admitted_features(sample, min_texts)), []
+    release_freed()
+    while sample:
+        block = sample.pop(0)
         row, feature = _features(block["text"])
         row, number, counts = _counted(row, index.get_indexer(feature))
         cuts = np.searchsorted(row, np.arange(1, len(block)))
