@@ -1,11 +1,13 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tests.llm.support import CLASHING, ODD_TEXTS, frame, prose, unchanged
+from tests.llm.support import CLASHING, ODD_TEXTS, frame, prose, smallest_reachable, unchanged
+from tillsight.llm.edits import EditLimit, Texts, gram_bands
 from tillsight.llm.fingerprints import BITS, edit_classes, fingerprint, likeness, with_fingerprints
 from tillsight.llm.walks import embedding_for
 
@@ -17,6 +19,15 @@ def edited(rng, text, edits):
     return text
 
 
+def distance(one, other):
+    row = list(range(len(other) + 1))
+    for done, char in enumerate(one, 1):
+        above, row = row, [done]
+        for at, against in enumerate(other):
+            row.append(min(above[at] + (char != against), above[at + 1] + 1, row[at] + 1))
+    return row[-1]
+
+
 def test_walking_together_equals_walking_alone():
     rng = random.Random(0)
     texts = [*ODD_TEXTS[1:], *(prose(rng, rng.randrange(200)) for _ in range(30)), "z" * 128, "z" * 256]
@@ -68,5 +79,43 @@ def test_classes_find_close_texts_and_no_others(spark):
     assert [classes[doc_id] for doc_id in (301, 302, 401, 402, 403)] == [300, 0, 1, 1, 1]
 
 
+def test_the_limit_grows_with_the_length(spark):
+    # The texts and their corruptions are made up for the test.
+    rng = random.Random(4)
+    originals = [*(prose(rng, words) for words in (50, 200, 500, 3000) * 5), "ab " * 1000]
+    rows = [*enumerate(originals)]
+    rows += [(100 + number, edited(rng, text, len(text) // 25)) for number, text in enumerate(originals)]
+    rows += [(200 + number, text + "?" * (len(text) // 19)) for number, text in enumerate(originals)]
+    rows += [(300 + number, "!" * (len(text) // 19 + 1) + text) for number, text in enumerate(originals)]
+    classes = dict(edit_classes(frame(spark, rows)).collect())
+    assert classes == {doc_id: doc_id % 100 if doc_id < 300 else doc_id for doc_id, _ in rows}
+
+
+def test_no_link_between_short_texts_is_missed(spark):
+    # The texts and their corruptions are made up for the test.
+    rng = random.Random(5)
+    originals = [prose(rng, 60)[:chars] for chars in range(12, 245, 3)]
+    copies = [edited(rng, text, rng.randint(7, 10)) for text in originals]
+    docs = frame(spark, enumerate(["", "x", *originals, *copies]))
+    limit = F.greatest(F.lit(8), F.floor(F.greatest(F.length("text"), F.length("other")) / 20))
+    links = docs.crossJoin(docs.toDF("other_id", "other")).where(F.levenshtein("text", "other") <= limit)
+    expected = smallest_reachable(range(docs.count()), links.select("doc_id", "other_id").collect())
+    assert dict(edit_classes(docs, block_chars=1_000).collect()) == expected
+
+
+def test_verification_agrees_with_the_full_table_of_distances():
+    rng = random.Random(6)
+    texts = ["", "", "a" * 30, *("".join(rng.choices("aab😀", k=rng.randrange(30))) for _ in range(60))]
+    pairs = np.array(list(combinations(range(len(texts)), 2)))
+    apart = np.array([distance(texts[one], texts[other]) for one, other in pairs])
+    for edits in range(31):
+        assert (Texts(pa.array(texts), EditLimit(0, edits)).near(*pairs.T) == (apart <= edits)).all()
+
+
+def test_gram_bands_do_not_depend_on_neighbouring_texts():
+    texts = [*ODD_TEXTS[1:], prose(random.Random(7), 100), ""]
+    assert gram_bands(pa.array(texts)).tolist() == [gram_bands(pa.array([text]))[0].tolist() for text in texts]
+
+
 def test_no_documents_give_no_rows(spark):
     assert with_fingerprints(frame(spark, [])).collect() == edit_classes(frame(spark, [])).collect() == []

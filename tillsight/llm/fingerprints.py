@@ -1,22 +1,36 @@
 """Document fingerprints whose Hamming distance follows edit distance, and classes of texts a few edits apart.
 
 A fingerprint is bits sampled from the random walks of ``walks``. Cut into bands, it brings texts that
-differ by a few characters into a common bucket, and the edit distance itself verifies them.
+differ by a few characters into a common bucket, and the edit distance itself verifies them. Walks fall
+out of step after many edits, so the gram bands of ``edits`` add buckets, and short texts all meet by length.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm import arrays
 from tillsight.llm.circles import circles_of, in_tiles
-from tillsight.llm.cluster import prepare_workers, scratch_tables, stored
+from tillsight.llm.cluster import Store, map_batches, prepare_workers, scratch_tables, stored
 from tillsight.llm.components import component_roots
-from tillsight.llm.corpus import whole_text
+from tillsight.llm.corpus import BROADCAST_IDS, whole_text
+from tillsight.llm.edits import GRAM_BANDS, EditLimit, Texts, gram_bands
 from tillsight.llm.walks import BITS_PER_WALK, WALKS, embedding_for
-from tillsight.operators.frames import lookup
+from tillsight.operators.frames import broadcast_if_small, lookup
+from tillsight.session import shuffle_partitions
 
 BITS = WALKS * BITS_PER_WALK
+NEAR_COPIES = EditLimit(percent=5, least=8)
+# Texts up to this length are compared with all others of a similar length.
+EXACT_CHARS = 256
+
 _BAND_DIGITS = 8
+_COMPARED_BYTES = 2 << 20
 # Even a short text counts as this fraction of a block, which bounds the number compared in a task.
 _MOST_BLOCK_TEXTS = 128
 
@@ -49,48 +63,96 @@ def likeness(one: Column, other: Column) -> Column:
     return F.greatest(1 - 2 * differing / BITS, F.lit(0.0))
 
 
-def edit_classes(docs: DataFrame, max_edits: int = 8, seed: int = 42, block_chars: int = 1 << 20) -> DataFrame:
+def edit_classes(
+    docs: DataFrame, max_edits: int | EditLimit = NEAR_COPIES, seed: int = 42, block_chars: int = 1 << 20
+) -> DataFrame:
     """One row per input row: ``doc_id`` and ``class_id``, the smallest id reachable by links.
 
-    Two texts link if their bands bring them into one circle and they are at most ``max_edits`` code points apart.
-    No link is false, and equal texts always link, null and empty ones among them; a true link can be missed,
-    mostly between short texts. Rows without ``doc_id`` are left out, and rows that share one are linked.
+    Two texts link if they meet in a circle and are at most ``max_edits`` code points apart, which is a share of
+    their length or a fixed number. No link is false. Equal texts always link, null and empty ones among them,
+    and no link between texts of up to ``EXACT_CHARS`` is missed. Longer ones meet by their bands, which can miss
+    a pair whose edits are scattered and close to the limit. Rows without ``doc_id`` are left out, and rows that
+    share one are linked.
 
     Copies go on as one text. A circle's members are checked against its leader first. Those that are then
     still in different classes meet in tiles of about twice ``block_chars``, which never changes the result.
     """
+    limit = max_edits if isinstance(max_edits, EditLimit) else EditLimit(percent=0, least=max_edits)
     texts = docs.dropna(subset="doc_id").select("doc_id", whole_text()).withColumn("digest", F.sha2("text", 256))
     with scratch_tables(docs.sparkSession) as store:
-        distinct = texts.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("text").alias("text"))
-        nodes = store(with_fingerprints(distinct, seed))
+        nodes = store(texts.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("text").alias("text")))
         copies = lookup(texts.select("doc_id", "digest"), nodes.select("digest", "node"), "digest").drop("digest")
 
-        keys = (F.shiftleft(band, 8) + number for number, band in enumerate(bands(F.col("fingerprint"))))
-        members = store(circles_of(nodes.select("node", F.explode(F.array(*keys)).alias("signature"))))
-        members = members.join(nodes.select("node", "text"), "node")
-        beside_leader = lookup(members, nodes.select("node", "text").toDF("leader", "leader_text"), "leader", "inner")
-        near = beside_leader.where(F.levenshtein("text", "leader_text", max_edits) >= 0).select("node", "leader")
+        circles = store(circles_of(_signatures(nodes, limit, seed, store)))
+        in_circle = broadcast_if_small(store(circles.select("node").distinct()), BROADCAST_IDS)
+        compared = store(nodes.select("node", "text").join(in_circle, "node"))
+        members = circles.join(compared, "node")
+        beside_leader = lookup(members.where("node != leader"), compared.toDF("leader", "led_by"), "leader", "inner")
+        near = map_batches(beside_leader, _near_leader, circles.schema, limit)
         stars = component_roots(near.union(copies), store)
-        roots = component_roots(_links_between(stars, members, max_edits, block_chars).union(stars), store)
+        roots = component_roots(_links_between(stars, members, limit, block_chars).union(stars), store)
 
         labelled = lookup(texts.select("doc_id"), roots.toDF("doc_id", "root"), "doc_id")
         return stored(labelled.select("doc_id", F.coalesce("root", "doc_id").alias("class_id")))
 
 
-def _links_between(classes: DataFrame, members: DataFrame, max_edits: int, block_chars: int) -> DataFrame:
-    """The roots of different ``classes`` that have texts within ``max_edits`` in one circle."""
-    chars = F.length("text")
-    load = F.least(F.greatest(chars, F.lit(block_chars // _MOST_BLOCK_TEXTS)), F.lit(block_chars))
-    described = {"hub": F.coalesce("root", "node"), "chars": chars, "load": load}
-    tiles = in_tiles(members.join(classes, "node", "left").withColumns(described), block_chars)
-    member = F.struct("hub", "block", "partner", "chars", "text")
-    gathered = tiles.groupBy("tile").agg(F.collect_list(member).alias("met"))
+def _signatures(nodes: DataFrame, limit: EditLimit, seed: int, store: Store) -> DataFrame:
+    """``node, signature``: the bands of each text's walks and grams and, if it is short, two ranges of lengths."""
+
+    @F.arrow_udf("array<long>")
+    def sampled_grams(texts: pa.Array) -> pa.Array:
+        parts = [gram_bands(texts.slice(*bounds)) for bounds in arrays.block_bounds(texts, 1 << 17)]
+        return arrays.list_column(np.concatenate(parts).ravel(), np.arange(len(texts) + 1) * GRAM_BANDS)
 
-    def links_of(one: Column) -> Column:
-        def is_linked(other: Column) -> Column:
-            due = (other.hub < one.hub) & (other.block == one.partner) & (F.abs(other.chars - one.chars) <= max_edits)
-            return due & (F.levenshtein(one.text, other.text, max_edits) >= 0)
+    described = {"chars": F.length("text"), "grams": sampled_grams("text")}
+    signed = store(with_fingerprints(nodes.select("node", "text"), seed).withColumns(described).drop("text"))
+    walks = F.array(*(F.shiftleft(band, 8) + number for number, band in enumerate(bands(F.col("fingerprint")))))
+    # Short texts within the limit lie in the same range of lengths or in neighbouring ones.
+    length_range = F.floor(F.col("chars") / max(1, int(limit.at(EXACT_CHARS))))
+    ranges = F.when(F.col("chars") <= EXACT_CHARS, F.array(-1 - length_range, -2 - length_range)).otherwise(F.array())
+    return signed.select("node", F.explode(F.concat(walks, "grams", ranges)).alias("signature"))
 
-        return F.struct(one.hub.alias("hub"), F.array_distinct(F.filter("met", is_linked).hub).alias("others"))
 
-    return gathered.select(F.inline(F.transform("met", links_of))).select("hub", F.explode("others"))
+def _near_leader(batches: Iterator[pa.RecordBatch], limit: EditLimit) -> Iterator[list]:
+    for batch in batches:
+        both = pc.binary_join_element_wise(batch["text"], batch["led_by"], pa.scalar("", batch["text"].type))
+        for bounds in arrays.block_bounds(both, _COMPARED_BYTES):
+            block, rows = batch.slice(*bounds), np.arange(bounds[1])
+            near = Texts(pa.concat_arrays([block["text"], block["led_by"]]), limit).near(rows, rows + len(block))
+            yield block.select(["node", "leader"]).filter(near).columns
+
+
+def _links_between(classes: DataFrame, members: DataFrame, limit: EditLimit, block_chars: int) -> DataFrame:
+    """Enough links between the roots of ``classes`` to connect all that have texts within the limit in one circle."""
+    load = F.least(F.greatest(F.length("text"), F.lit(block_chars // _MOST_BLOCK_TEXTS)), F.lit(block_chars))
+    described = {"hub": F.coalesce("root", "node"), "load": load}
+    tiles = in_tiles(members.join(classes, "node", "left").withColumns(described), block_chars)
+    tiles = tiles.select("tile", "hub", "block", "partner", "text")
+    in_tasks = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile").sortWithinPartitions("tile")
+    return map_batches(in_tasks, _verify_tiles, classes.schema, limit)
+
+
+def _verify_tiles(batches: Iterator[pa.RecordBatch], limit: EditLimit) -> Iterator[list]:
+    for tiles in arrays.whole_groups(arrays.blocks(batches, block_bytes=_COMPARED_BYTES), "tile"):
+        texts, classes = Texts(tiles["text"], limit), tiles["hub"].dictionary_encode().indices.to_numpy().copy()
+        links = []
+        for pairs in _due_pairs(tiles):
+            pairs = pairs[classes[pairs[:, 0]] != classes[pairs[:, 1]]]
+            for one, other in pairs[texts.near(*pairs.T)].tolist():
+                if classes[one] != classes[other]:
+                    classes[classes == classes[other]] = classes[one]
+                    links.append((one, other))
+        if links:
+            yield [tiles["hub"].take(list(ends)) for ends in zip(*links)]
+
+
+def _due_pairs(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The pairs of rows that meet in a tile. Those of small tiles come together, to be compared in one go."""
+    block, partner = tiles["block"].to_numpy(), tiles["partner"].to_numpy()
+    waiting, count = [], 0
+    for start, end in pairwise(arrays.group_offsets(tiles, "tile")):
+        waiting.append(start + np.argwhere(np.triu(partner[start:end, None] == block[start:end], 1)))
+        count += len(waiting[-1])
+        if count >= _MOST_BLOCK_TEXTS**2 or end == len(tiles):
+            yield np.concatenate(waiting)
+            waiting, count = [], 0

@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_distance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class among those that are at most eight character edits apart."""
+    """Each document's class among those whose edit distance is within 5% of their length, or eight characters."""
     return fingerprints.edit_classes(read_table(spark, data_dir, "documents"))
 
 
