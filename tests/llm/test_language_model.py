@@ -77,6 +77,17 @@ def test_the_history_predicts_words_far_down_the_lexicon(spark):
     assert np.mean(scores[::2] > scores[1::2] + 0.5) > 0.95
 
 
+def test_the_order_of_rare_words_counts(spark):
+    rng = random.Random(2)
+    numbers = rng.sample(list(range(40_000)) * 6, 240_000)
+    texts = [" ".join(f"key{n} value{n}" for n in numbers[start::200]) for start in range(200)]
+    model = train_language_model(frame(spark, enumerate(texts)), Training(phases=1))
+    assert model.lexicon.distinct > len(model.lexicon.tokens)
+    probes = [f"key{n} value{n + swap} key{n + 1} value{n + 1 - swap}" for n in range(0, 2000, 2) for swap in (0, 1)]
+    scores = np.array([row.score for row in sorted(score_texts(frame(spark, enumerate(probes)), model).collect())])
+    assert np.mean(scores[::2] > scores[1::2] + 0.5) > 0.95
+
+
 def test_empty_tables(spark):
     untaught = train_language_model(frame(spark, []), SMALL)
     assert score_texts(frame(spark, [(1, "a b")]), untaught).first()[1:] == pytest.approx((3, 0, 0, 0), abs=1e-6)

@@ -1,6 +1,6 @@
 """Training a hashed maximum-entropy language model on a whole corpus, and scoring texts with it.
 
-Token counts are a table of any size. Only its most frequent entries and a weight table of fixed size
+Token counts are a table of any size. Only its most frequent entries, its sums by class and the weights
 are broadcast; rarer tokens get their counts by a join. Tokens are identified by 64-bit hashes.
 
 Training is one pass over all training texts, in a few phases. In each, every task takes gradient
@@ -9,7 +9,7 @@ steps on its own texts from the shared weights, and Spark averages the changes r
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,24 +20,28 @@ from pyspark.sql.types import StructType
 
 from tillsight.llm import arrays, maxent
 from tillsight.llm.cluster import map_batches, scratch_tables, stored
-from tillsight.llm.maxent import WIDTH, Choices, Lexicon
+from tillsight.llm.maxent import UNKNOWN, WIDTH, Choices, Lexicon
 from tillsight.operators.frames import lookup
 
 _SLAB_ROWS = 256
+_BATCH_SLABS = 512
+_ROWS_PER_TOKEN = 16
+_FEWEST_ROW_BITS = 18
 _UPDATES = "slab int, change binary, energy binary"
 _SCORES = ("n_tokens", "n_known", "base_score", "score")
 
 
 @dataclass(frozen=True)
 class Training:
-    """``2 ** row_bits`` rows of weights and ``lexicon_size`` tokens bound what is broadcast.
+    """The weight rows and the classes grow with the vocabulary, up to what a worker is to hold in memory.
 
-    With ``levels`` softmaxes for each token, the history tells apart the ``16 ** levels - 1`` most frequent ones.
+    That is ``2 ** row_bits`` rows of 64 bytes and ``16 ** levels`` members. Past these bounds no word is left out,
+    but more hashes collide. The counts of ``lexicon_size`` tokens are broadcast, and all others joined.
     """
 
-    row_bits: int = 18
+    row_bits: int = 20
     lexicon_size: int = 1 << 16
-    levels: int = 3
+    levels: int = 5
     phases: int = 3
     learning_rate: float = 0.4
     tokens_per_task: int = 7_000_000
@@ -61,11 +65,10 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     texts = docs.select("text")
     partial = map_batches(texts, _count_tokens, "token long, count long")
     counts = stored(partial.groupBy("token").agg(F.sum("count").alias("count")))
-    total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    head = counts.orderBy(F.desc("count"), "token").limit(settings.lexicon_size).toArrow()
-    lexicon = Lexicon(head["token"].to_numpy(), head["count"].to_numpy(), total or 0, distinct, settings.levels)
+    lexicon = _lexicon_of(counts, settings)
 
-    weights = np.zeros((1 << settings.row_bits, WIDTH), np.float32)
+    row_bits = min(settings.row_bits, max(_FEWEST_ROW_BITS, (_ROWS_PER_TOKEN * lexicon.distinct).bit_length()))
+    weights = np.zeros((1 << row_bits, WIDTH), np.float32)
     energy = np.zeros(len(weights), np.float32)
     tasks = max(1, math.ceil(lexicon.total / settings.phases / settings.tokens_per_task))
     for number in range(settings.phases):
@@ -90,23 +93,38 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     empty. Every row is scored on its own, whatever its other columns hold.
     """
     rows = docs.drop(*_SCORES).select("text", F.struct("*").withField("text", F.lit("")).alias("rest"))
-    partial = StructType.fromDDL("n_tokens long, log_counts double, gain double, rare array<long>")
+    partial = StructType.fromDDL("n_tokens long, log_counts double, gain double, rare array<long>, if_known array<float>")
     state = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.weights))
     scored = map_batches(rows, _score_frequent, StructType([rows.schema["rest"], *partial]), state)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
+    occurrences = scored.select("row", F.inline(F.arrays_zip("rare", "if_known")).alias("token", "if_known"))
     rare = (
-        lookup(scored.select("row", F.explode("rare").alias("token")), model.counts, "token", "inner")
+        lookup(occurrences, model.counts, "token", "inner")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
+        .agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)), F.sum("if_known"))
+        .toDF("row", "rare_known", "rare_log_counts", "rare_gain")
     )
     known = F.col("n_tokens") - F.size("rare") + F.coalesce("rare_known", F.lit(0))
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
     base = log_counts - F.col("n_tokens") * math.log10(model.lexicon.smoothed_total)
-    scores = (F.col("n_tokens"), known, base, base + F.col("gain"))
+    scores = (F.col("n_tokens"), known, base, base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0)))
     named = (column.alias(name) for column, name in zip(scores, _SCORES))
     return scored.join(rare, "row", "left").select("rest.*", *named).drop("text")
 
 
+def _lexicon_of(counts: DataFrame, settings: Training) -> Lexicon:
+    total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
+    head = counts.orderBy(F.desc("count"), "token").limit(settings.lexicon_size)
+    listed, levels = head.toArrow(), min(settings.levels, maxent.levels_for(distinct))
+    lexicon = Lexicon(listed["token"].to_numpy(), listed["count"].to_numpy(), total or 0, distinct, levels)
+
+    unlisted = np.zeros(len(lexicon.hashed_members), np.float32)
+    by_member = counts.join(F.broadcast(head), "token", "left_anti").groupBy(F.pmod("token", F.lit(len(unlisted))))
+    members, sums = by_member.agg(F.sum(F.col("count") + 1)).toArrow().columns
+    unlisted[members.to_numpy()] = sums.to_numpy()
+    return replace(lexicon, unlisted=unlisted)
+
+
 def _row_bits(weights: np.ndarray) -> int:
     return len(weights).bit_length() - 1
 
@@ -123,12 +141,13 @@ def _local_updates(batches: Iterator[pa.RecordBatch], state: Broadcast, rate: fl
     weights, energy = shared_weights.copy(), shared_energy.copy()
     for block in arrays.blocks(batches, block_bytes=1 << 18):
         tokens, offsets = maxent.tokens_of(block["text"])
-        choices = Choices.of(lexicon.ranks(tokens), offsets, lexicon, _row_bits(weights))
+        choices = Choices.of(tokens, offsets, lexicon, _row_bits(weights))
         maxent.descend(choices, weights, energy, lexicon.log_priors, rate)
     weights -= shared_weights
     gained = (energy - shared_energy).reshape(-1, _SLAB_ROWS)
-    slabs = np.flatnonzero(gained.any(axis=1))
-    yield _update_columns(slabs, weights.astype(np.float16).reshape(-1, _SLAB_ROWS, WIDTH)[slabs], gained[slabs])
+    touched, changes = np.flatnonzero(gained.any(axis=1)), weights.reshape(-1, _SLAB_ROWS, WIDTH)
+    for slabs in np.split(touched, range(_BATCH_SLABS, len(touched), _BATCH_SLABS)):
+        yield _update_columns(slabs, changes[slabs].astype(np.float16), gained[slabs])
 
 
 def _update_columns(slabs: np.ndarray, change: np.ndarray, energy: np.ndarray) -> list:
@@ -151,18 +170,25 @@ def _average_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _score_frequent(batches: Iterator[pa.RecordBatch], state: Broadcast) -> Iterator[list]:
-    """All of a text's score but the counts of the tokens outside the lexicon, which are listed instead."""
+    """A text's score if all tokens outside the lexicon were unknown. Each is listed with what it gains if it is not."""
     lexicon, weights = state.value
     log_counts = np.append(np.log10(lexicon.counts + 1), 0.0)
+
+    def gains_of(features: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return maxent.log10_gains(Choices.after(features, tokens, lexicon, _row_bits(weights)), weights, lexicon)
+
     for block in arrays.blocks(batches, block_bytes=1 << 18):
         tokens, offsets = maxent.tokens_of(block["text"])
-        ranks = lexicon.ranks(tokens)
-        gains = maxent.log10_gains(Choices.of(ranks, offsets, lexicon, _row_bits(weights)), weights, lexicon)
+        ranks, features = lexicon.ranks(tokens), maxent.history_features(tokens, offsets)
         rare = np.flatnonzero(ranks < 0)
+        gains = gains_of(features, np.where(ranks < 0, UNKNOWN, tokens))
+        if_known = gains_of(features[:, rare], tokens[rare]) - gains[rare]
+        rare_offsets = np.searchsorted(rare, offsets)
         yield [
             block["rest"],
             np.diff(offsets),
             np.add.reduceat(log_counts[ranks], offsets[:-1]),
             np.add.reduceat(gains, offsets[:-1]),
-            arrays.list_column(tokens[rare], np.searchsorted(rare, offsets)),
+            arrays.list_column(tokens[rare], rare_offsets),
+            arrays.list_column(if_known.astype(np.float32), rare_offsets),
         ]

@@ -2,12 +2,13 @@
 
     P(token | history) = P(class | history) * P(subclass | class, history) * ... * P(token | member)
 
-Classes group tokens by frequency. Each level divides them ``WIDTH`` ways, down to *members*. The most
-frequent tokens are members of their own; all others share the last member and divide it by their
-smoothed counts. Every softmax starts from the unigram distribution and adds one row of weights for
-each feature of the history, found by hashing the feature together with the softmax it feeds.
+Each level divides the tokens ``WIDTH`` ways, down to *members*. Frequent tokens are grouped by rank and
+reached in few steps. All others are dealt by their hashes over the remaining classes; tokens that land on
+one member divide it by their smoothed counts. Every softmax starts from the unigram distribution and adds
+one row of weights for each feature of the history, found by hashing its words and the softmax it feeds.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,14 +16,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tillsight.llm.arrays import GOLDEN, mix
+from tillsight.llm.arrays import GOLDEN, mix, offsets_of
 from tillsight.llm.words import whitespace_words
 
 # The number of outcomes of each softmax.
 WIDTH = 16
+# The token that stands for all that training has not seen. The last class is its own.
+UNKNOWN = -1
 
-_CONTEXT_WORDS = 1 << 14
-_PAIRED_WORDS = 255
+_EMPTY_MASS = 1e-12
 _MINIBATCH = 4096
 _INITIAL_ENERGY = 4.0
 
@@ -33,11 +35,17 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens.view(np.int64), offsets
 
 
+def levels_for(distinct: int) -> int:
+    """The fewest levels, three at least, that give a vocabulary twice as many members as it has tokens."""
+    return max(3, math.ceil(math.log(2 * distinct + 1, WIDTH)))
+
+
 @dataclass(frozen=True, eq=False)
 class Lexicon:
     """The most frequent ``tokens`` in descending order of their ``counts``, and the totals of all training tokens.
 
-    ``levels`` softmaxes lead to each of the ``WIDTH ** levels`` members.
+    Up to ``levels`` softmaxes lead to each of the ``WIDTH ** levels`` members. ``unlisted`` has, for each of the
+    ``hashed_members``, the smoothed counts of the training tokens on it that are not among ``tokens``.
     """
 
     tokens: np.ndarray
@@ -45,6 +53,7 @@ class Lexicon:
     total: int
     distinct: int
     levels: int
+    unlisted: np.ndarray | int = 0
 
     @property
     def smoothed_total(self) -> int:
@@ -59,36 +68,70 @@ class Lexicon:
         """Each token's place in the lexicon, or -1."""
         return self._index.get_indexer(tokens)
 
+    @cached_property
+    def _own_members(self) -> np.ndarray:
+        """The members of the first ranks. The n-th class is divided evenly among ``WIDTH ** n`` of them."""
+        size = WIDTH ** (self.levels - 1)
+        classes = (np.arange((n - 1) * size, n * size, size // WIDTH**n) for n in range(1, self.levels))
+        return np.concatenate([np.zeros(0, np.int64), *classes])[: len(self.tokens)]
+
+    @property
+    def hashed_members(self) -> range:
+        """The members of all classes between those of the first ranks and that of ``UNKNOWN``."""
+        size = WIDTH ** (self.levels - 1)
+        return range((self.levels - 1) * size, (WIDTH - 1) * size)
+
+    def members(self, tokens: np.ndarray) -> np.ndarray:
+        ranks, hashed = self.ranks(tokens), self.hashed_members
+        members = np.where(tokens == UNKNOWN, hashed.stop, hashed.start + tokens % len(hashed))
+        own = np.flatnonzero((ranks >= 0) & (ranks < len(self._own_members)))
+        members[own] = self._own_members[ranks[own]]
+        return members
+
     @cached_property
     def log_priors(self) -> np.ndarray:
         """Unigram log-probabilities with one row for each softmax, level after level."""
-        mass = np.full(WIDTH**self.levels, 1e-20)
-        own = self.counts[: len(mass) - 1] + 1
-        mass[: len(own)], mass[-1] = own, self.smoothed_total - own.sum()
+        mass = np.bincount(self.members(self.tokens), self.counts + 1, WIDTH**self.levels) + _EMPTY_MASS
+        mass[self.hashed_members.start : self.hashed_members.stop] += self.unlisted
+        mass[self.hashed_members.stop] += 1
         rows = np.vstack([mass.reshape(WIDTH**level, WIDTH, -1).sum(axis=2) for level in range(self.levels)])
         return np.log(rows / rows.sum(axis=1, keepdims=True)).astype(np.float32)
 
     @cached_property
-    def paths(self) -> np.ndarray:
-        """For each member and level, where the outcome that leads to it lies in the flattened ``log_priors``."""
-        softmaxes = WIDTH ** np.arange(self.levels)
-        return (np.cumsum(softmaxes) - softmaxes) * WIDTH + np.arange(WIDTH**self.levels)[:, None] // softmaxes[::-1]
+    def is_open(self) -> np.ndarray:
+        """Which softmaxes have more than one possible outcome. The others need not be computed."""
+        return self.log_priors.max(axis=1) < -1e-7
 
 
 @dataclass(frozen=True)
 class Choices:
-    """A sparse batch with a choice for each token and level: the softmax, its weight rows by feature, the outcome."""
+    """A sparse batch with a choice for each token and open softmax on the way to it.
+
+    A choice has the softmax, its weight rows by feature and the outcome. A token's first softmax is number 0.
+    """
 
     softmax: np.ndarray
     rows: np.ndarray
     outcome: np.ndarray
 
     @classmethod
-    def of(cls, ranks: np.ndarray, offsets: np.ndarray, lexicon: Lexicon, row_bits: int) -> "Choices":
-        members = np.where(ranks < 0, len(lexicon.paths) - 1, ranks)
-        softmax, outcome = np.divmod(lexicon.paths.take(members, axis=0, mode="clip").ravel(), WIDTH)
-        hashed = mix(_history_features(ranks, offsets).view(np.uint64) + GOLDEN) >> np.uint64(64 - row_bits)
-        rows = (np.repeat(hashed.view(np.int64), lexicon.levels, axis=1) + softmax) & ((1 << row_bits) - 1)
+    def of(cls, tokens: np.ndarray, offsets: np.ndarray, lexicon: Lexicon, row_bits: int) -> "Choices":
+        return cls.after(history_features(tokens, offsets), tokens, lexicon, row_bits)
+
+    @classmethod
+    def after(cls, features: np.ndarray, tokens: np.ndarray, lexicon: Lexicon, row_bits: int) -> "Choices":
+        softmaxes = WIDTH ** np.arange(lexicon.levels)
+        members, firsts = lexicon.members(tokens), offsets_of(softmaxes) * WIDTH
+        paths = np.column_stack([first + members // below for first, below in zip(firsts, softmaxes[::-1])])
+        needed = lexicon.is_open.take(paths // WIDTH)
+        needed[:, 0] = True
+        steps = np.flatnonzero(needed)
+        softmax, outcome = np.divmod(paths.take(steps), WIDTH)
+        # The last word has half of the rows to itself, so that the far more numerous pairs do not drown it.
+        quarter = 1 << (row_bits - 2)
+        rows = features.take(steps // lexicon.levels, axis=1) + softmax
+        rows &= np.array([[2], [1], [1]]) * quarter - 1
+        rows += np.array([[0], [2], [3]]) * quarter
         return cls(softmax, rows, outcome)
 
     def minibatches(self) -> list["Choices"]:
@@ -111,27 +154,27 @@ class Choices:
         return np.arange(len(self.outcome)) * WIDTH + self.outcome
 
 
-def _history_features(ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Three numbers for each token: the last word, the word before it alone (a skip), and both together."""
-    word = np.where((ranks < 0) | (ranks >= _CONTEXT_WORDS), _CONTEXT_WORDS, ranks)
-    last_word = _shifted(word, offsets, _CONTEXT_WORDS + 1)
-    last_paired = _shifted(np.minimum(word, _PAIRED_WORDS), offsets, _PAIRED_WORDS + 1)
-    pair = _shifted(last_paired, offsets, _PAIRED_WORDS + 1) * (_PAIRED_WORDS + 2) + last_paired
-    return np.stack([last_word * 3, _shifted(last_word, offsets, _CONTEXT_WORDS + 1) * 3 + 1, pair * 3 + 2])
+def history_features(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Three hashes for each token: of the last word, the word before it alone (a skip), and both together."""
+    last = _shifted(mix(tokens.view(np.uint64) + GOLDEN), offsets)
+    skipped = _shifted(last, offsets)
+    return np.stack([last, skipped, mix(skipped * GOLDEN + last)]).view(np.int64)
 
 
-def _shifted(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndarray:
-    """For each token, the value of the one before it in its text."""
+def _shifted(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each token, the value of the one before it in its text, or 0."""
     shifted = np.roll(values, 1)
-    shifted[offsets[:-1]] = at_start
+    shifted[offsets[:-1]] = 0
     return shifted
 
 
 def log10_gains(choices: Choices, weights: np.ndarray, lexicon: Lexicon) -> np.ndarray:
     """For each token, log10 of how many times likelier the model makes it than the unigram distribution does."""
     chosen = [part.probabilities(weights, lexicon.log_priors).take(part.taken) for part in choices.minibatches()]
+    if not chosen:
+        return np.zeros(0)
     gains = np.log(np.concatenate(chosen)) - lexicon.log_priors.take(choices.softmax * WIDTH + choices.outcome)
-    return np.einsum("ij->i", gains.reshape(-1, lexicon.levels), dtype=np.float64) / np.log(10)
+    return np.add.reduceat(gains, np.flatnonzero(choices.softmax == 0), dtype=np.float64) / np.log(10)
 
 
 def descend(choices: Choices, weights: np.ndarray, energy: np.ndarray, log_priors: np.ndarray, rate: float) -> None:
