@@ -2,6 +2,7 @@
 
 import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -9,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from tillsight.models import memory
 from tillsight.models.learners import BoostedTrees
 from tillsight.models.training import Recipe, TrainingSet
-from tillsight.session import concurrently
+from tillsight.session import concurrently, shared_folder
 
 INPUTS = [f"x{number}" for number in range(20)]
 STUMP = BoostedTrees(tree_count=1, max_depth=1)
@@ -41,3 +42,13 @@ def test_fits_overlap_only_as_far_as_the_cache_holds_them(spark, monkeypatch, ro
 
 def test_the_cache_capacity_is_a_part_of_the_heap(spark):
     assert 1 << 30 < memory.cache_capacity(spark) < 3 << 30
+
+
+def test_a_rebalanced_set_leaves_less_than_a_byte_per_value_on_disk(spark):
+    folder = Path(shared_folder(spark))
+    before = set(folder.rglob("part-*"))
+    training = TrainingSet.prepare(labelled(spark, 20_000), INPUTS, Recipe(resampler="oversample"))
+    training.fit(STUMP)
+    written = sum(path.stat().st_size for path in set(folder.rglob("part-*")) - before)
+    assert 0 < written < training.rows.count() * len(training.rows.columns)
+    assert not training.examples.storageLevel.useDisk
