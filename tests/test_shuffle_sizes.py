@@ -2,6 +2,9 @@
 
 from datetime import date
 
+from tests.support import executed_plans, session_setting
+from tillsight.models.learners import BoostedTrees
+from tillsight.models.serving import Probabilities, prepare_live_scoring
 from tillsight.operators.view_examples import known_before
 
 
@@ -16,3 +19,13 @@ def test_examples_known_before_a_day_are_read_without_a_join(spark):
     known = known_before(examples, purchases, date(2017, 1, 8))
     assert sorted(known.select("customer_id", "purchased").collect()) == [(number, number == 0) for number in range(6)]
     assert "Join" not in plan_of(known)
+
+
+def test_a_small_batch_picks_its_customers_rows_without_shuffling_the_stored_tables(spark, awkward_shop, workspace):
+    prepare_live_scoring(awkward_shop, workspace, BoostedTrees(tree_count=1, max_depth=1))
+    table = Probabilities(workspace)
+    table.catch_up()
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), executed_plans(spark) as operators:
+        table.add_views(awkward_shop.views, 0)
+    filters = [line for line in operators if "LeftSemi" in line]
+    assert filters and all(line.startswith("BroadcastHashJoin") for line in filters)
