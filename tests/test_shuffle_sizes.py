@@ -3,9 +3,11 @@
 from datetime import date
 
 from tests.support import executed_plans, session_setting
+from tillsight.models.datasets import training_features
 from tillsight.models.learners import BoostedTrees
 from tillsight.models.serving import Probabilities, prepare_live_scoring
-from tillsight.operators.view_examples import known_before
+from tillsight.operators.cleaning import clean_catalogue
+from tillsight.operators.view_examples import known_before, view_examples
 
 
 def plan_of(rows):
@@ -29,3 +31,19 @@ def test_a_small_batch_picks_its_customers_rows_without_shuffling_the_stored_tab
         table.add_views(awkward_shop.views, 0)
     filters = [line for line in operators if "LeftSemi" in line]
     assert filters and all(line.startswith("BroadcastHashJoin") for line in filters)
+
+
+def shuffled_columns(node):
+    """The names that each shuffle of a physical plan carries."""
+    own = [set(node.schema().fieldNames())] if node.nodeName() == "Exchange" else []
+    children = node.children()
+    return own + [names for index in range(children.size()) for names in shuffled_columns(children.apply(index))]
+
+
+def test_no_shuffle_carries_a_products_inputs_once_per_view(spark, awkward_shop, workspace):
+    train, catalogue = training_features(awkward_shop, workspace), clean_catalogue(awkward_shop.products)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        examples = view_examples(train, awkward_shop.views, awkward_shop.purchases, catalogue, 10)
+        shuffles = shuffled_columns(examples._jdf.queryExecution().executedPlan().initialPlan())
+    per_view = [names for names in shuffles if "viewed_at" in names]
+    assert per_view and not any("price_to_brand" in names for names in per_view)
