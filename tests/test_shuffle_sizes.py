@@ -1,13 +1,18 @@
 """Jobs move no more rows and columns than they need, in partitions of a bounded size."""
 
+import re
 from datetime import date
 
 from tests.support import executed_plans, session_setting
+from tillsight import session
 from tillsight.models.datasets import training_features
 from tillsight.models.learners import BoostedTrees
 from tillsight.models.serving import Probabilities, prepare_live_scoring
 from tillsight.operators.cleaning import clean_catalogue
 from tillsight.operators.view_examples import known_before, view_examples
+from tillsight.plans.features import view_counts
+
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def plan_of(rows):
@@ -47,3 +52,17 @@ def test_no_shuffle_carries_a_products_inputs_once_per_view(spark, awkward_shop,
         shuffles = shuffled_columns(examples._jdf.queryExecution().executedPlan().initialPlan())
     per_view = [names for names in shuffles if "viewed_at" in names]
     assert per_view and not any("price_to_brand" in names for names in per_view)
+
+
+def partition_counts(rows):
+    return {int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(rows))}
+
+
+def test_shuffles_grow_with_the_tables_unless_the_user_has_sized_them(spark, awkward_dir, monkeypatch):
+    own = spark.newSession()
+    with monkeypatch.context() as patch:
+        patch.setattr(session, "_INPUT_BYTES_PER_PARTITION", 100)
+        assert min(partition_counts(view_counts(own, awkward_dir))) > 20
+    assert partition_counts(view_counts(own, awkward_dir)) == {session.shuffle_partitions(own)}
+    own.conf.set(INITIAL_PARTITIONS, "5")
+    assert partition_counts(view_counts(own, awkward_dir)) == {5}
