@@ -11,6 +11,7 @@ from tillsight.models.serving import Probabilities, prepare_live_scoring
 from tillsight.operators.cleaning import clean_catalogue
 from tillsight.operators.view_examples import known_before, view_examples
 from tillsight.plans.features import view_counts
+from tillsight.sources.staging import RAW_TABLES, load_staged
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -66,3 +67,10 @@ def test_shuffles_grow_with_the_tables_unless_the_user_has_sized_them(spark, awk
     assert partition_counts(view_counts(own, awkward_dir)) == {session.shuffle_partitions(own)}
     own.conf.set(INITIAL_PARTITIONS, "5")
     assert partition_counts(view_counts(own, awkward_dir)) == {5}
+
+
+def test_shuffles_grow_with_staged_tables(spark, awkward_shop, workspace, monkeypatch):
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_PARTITION", 100)
+    for table in RAW_TABLES:
+        workspace.table(table).write(awkward_shop.table(table))
+    assert min(partition_counts(load_staged(spark.newSession(), workspace.path).views.distinct())) > 20
