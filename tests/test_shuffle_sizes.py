@@ -1,14 +1,16 @@
 """Jobs move no more rows and columns than they need, in partitions of a bounded size."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 from tests.support import executed_plans, session_setting
 from tillsight import session
 from tillsight.models.datasets import training_features
 from tillsight.models.learners import BoostedTrees
 from tillsight.models.serving import Probabilities, prepare_live_scoring
+from tillsight.models.snapshots import _with_recent
 from tillsight.operators.cleaning import clean_catalogue
+from tillsight.operators.frames import small_frame
 from tillsight.operators.view_examples import known_before, view_examples
 from tillsight.plans.features import view_counts
 from tillsight.sources.staging import RAW_TABLES, load_staged
@@ -74,3 +76,16 @@ def test_shuffles_grow_with_staged_tables(spark, awkward_shop, workspace, monkey
     for table in RAW_TABLES:
         workspace.table(table).write(awkward_shop.table(table))
     assert min(partition_counts(load_staged(spark.newSession(), workspace.path).views.distinct())) > 20
+
+
+def test_only_views_that_a_stream_may_repeat_are_matched_with_it(spark):
+    def counted(counts):
+        rows = [(1, 1, at, views) for at, views in counts.items()]
+        return small_frame(spark, rows, "customer_id long, product_id long, viewed_at timestamp_ntz, views long")
+
+    old, shared, new = (datetime(2017, 1, 5, 0, 0, 0, microsecond) for microsecond in (1, 2, 3))
+    stored = counted({old: 1, shared: 3, None: 1})
+    merged = _with_recent(stored, counted({shared: 2, new: 4, None: 2}))
+    assert sorted(merged.select("views", "viewed_at").collect()) == [(1, old), (2, None), (3, shared), (4, new)]
+    assert plan_of(merged).index("Union") < plan_of(merged).index("Exchange")
+    assert _with_recent(stored, counted({})).count() == 3
