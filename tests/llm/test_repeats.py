@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import CLASHING, ODD_TEXTS, frame, prose, table_rows, unchanged
@@ -46,6 +46,7 @@ def tangled_texts(length):
 
 
 @given(st.lists(st.text("ab", max_size=80), min_size=1, max_size=6), st.integers(8, 70))
+@example(["aaaaaaaaa"], 25)
 @settings(deadline=None)
 def test_refinement_finds_the_suffixes_with_a_shared_prefix(texts, depth):
     texts = [*texts, texts[0][3:] + "c"]

@@ -209,7 +209,7 @@ def shared_prefixes(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.nda
         later = [*range(0, reach - sorted_to, sorted_to), reach - sorted_to]
         shared, still_open = bucket > 0, room >= reach
         for offset in later:
-            still_open[: len(data) - offset] &= shared[offset:]
+            still_open[: max(len(data) - offset, 0)] &= shared[offset:]
         suffixes = np.flatnonzero(still_open)
         keys = np.zeros(len(suffixes), np.uint64)
         for offset in later:
