@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, keyed, run_sql, session_setting, write_csv_files
+from tests.support import assert_same_rows, executed_plans, keyed, run_sql, session_setting, write_csv_files
 from tillsight.defaults import PAIR, SEED
 from tillsight.functions.randomness import random_below
 from tillsight.functions.statistics import correct_prior
@@ -31,6 +31,13 @@ def test_average_precision_takes_ties_together(worked):
     assert [found[customer].avg_precision for customer in (1, 2, 3)] == [pytest.approx(5 / 6), 0.25, None]
 
 
+def test_an_ordinary_customers_pairs_are_not_grouped_by_score(spark, worked):
+    with executed_plans(spark) as operators:
+        assert metrics.mean_average_precision(worked).first().mean_ap == pytest.approx(13 / 24)
+    aggregates = [line for line in operators if line.startswith("HashAggregate")]
+    assert aggregates and not any("score#" in line for line in aggregates)
+
+
 def test_the_seven_metrics(worked):
     expected = [9, 3, 13 / 24, (1 + 2 / 3 + 3 / 8) / 3, 1 / 2, 2 / 3, 4 / 7, 2 / 3, 2 / 3]
     assert list(metrics.standard_metrics(worked, []).first()) == pytest.approx(expected)
