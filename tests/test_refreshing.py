@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_shop import awkward_rows
-from tests.support import assert_same_rows, keyed, run_sql, unfinish, versions, write_tables
+from tests.support import assert_same_rows, executed_plans, keyed, run_sql, unfinish, versions, write_tables
 from tillsight.defaults import PAIR
-from tillsight.models.datasets import split_of
+from tillsight.models.datasets import evidence_of, split_of
 from tillsight.models.learners import BoostedTrees
 from tillsight.models.purchase_model import PurchaseModel
-from tillsight.models.snapshots import FeatureSnapshot
+from tillsight.models.snapshots import FeatureSnapshot, save_snapshot
+from tillsight.operators.features import INITIAL, fit_features
 from tillsight.plans import features, refreshing, refreshing_sql
 
 CUSTOMERS = (refreshing.refresh_customer_features, refreshing_sql.CURRENT_CUSTOMER_FEATURES)
@@ -86,3 +87,12 @@ def test_daily_rescoring_equals_scoring_from_scratch(spark, awkward_dir, workspa
 
     snapshot = FeatureSnapshot(spark, workspace.versions("feature_snapshot").latest())
     assert_same_rows(snapshot.describe().drop("live_view_count"), rebuilt)
+
+
+def test_a_daily_run_describes_its_pairs_without_a_copy_of_all_activity(spark, awkward_shop, workspace):
+    evidence, folder = evidence_of(awkward_shop), workspace.versions("feature_snapshot")
+    save_snapshot(folder, evidence, fit_features(evidence, awkward_shop.labels_training, INITIAL), date(2018, 1, 1))
+    with executed_plans(spark) as operators:
+        pairs = FeatureSnapshot(spark, folder.latest()).describe()
+    assert not any(line.startswith("Exchange hashpartitioning") for line in operators)
+    assert pairs.groupBy().sum("product_view_count", "live_view_count").first() == (awkward_shop.views.count(), 0)
