@@ -71,6 +71,13 @@ def test_space_is_divided_in_several_passes_when_the_sample_is_large(spark):
     assert neighbours_in(index.search(points.where("product_id < 150"))) == brute_force(vectors, 2, queries)
 
 
+def test_the_index_holds_every_point_in_one_row_per_cell(spark):
+    _, points = point_frame(spark, np.random.default_rng(8).normal(size=(1_000, 3)))
+    index = NeighbourIndex.build(points, 1, cell_points=100)
+    assert_same_rows(index.packed.select("cell"), index.placed.select("cell").distinct())
+    assert sorted(index.placed.drop("cell").collect()) == sorted(points.collect())
+
+
 def test_a_query_visits_a_bounded_number_of_cells_nearest_first():
     points = np.random.default_rng(7).normal(size=(20_000, 12))
     tree, queries, unbounded = cells.split_sample(points, 40, 2), points[:50], np.full(50, np.inf)
