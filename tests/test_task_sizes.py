@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from tests.support import session_setting
+from tillsight.defaults import PAIR
 from tillsight.operators import totals
+from tillsight.operators.forgetting import HABITS, with_habits
 
 
 def test_totals_over_more_rows_take_more_tasks(spark, monkeypatch):
@@ -12,3 +15,13 @@ def test_totals_over_more_rows_take_more_tasks(spark, monkeypatch):
     found = numbered.withColumn("task", F.spark_partition_id()).toPandas()
     assert (found.place == found.id % 4 + 1).all()
     assert found.task.value_counts().max() < 1_000
+
+
+def test_giving_more_rows_other_habits_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(totals, "_TASK_ROWS", 500)
+    columns = (f"id AS {name}" for name in [*PAIR, *HABITS, "type_price_index", "type_spend"])
+    rows = spark.range(40_000).selectExpr(*columns)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        found = with_habits(rows, rows.select(*PAIR, *HABITS)).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 40_000 and (found.total_purchases == found.product_id).all()
+    assert found.task.value_counts().max() < 1_000
