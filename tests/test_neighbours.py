@@ -1,6 +1,9 @@
 """Neighbour search, SMOTE and Tomek links against brute force."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, keyed
@@ -160,3 +163,10 @@ def test_smote_is_repeatable_with_only_two_minority_pairs(spark):
     synthetic = synthetic_minority(rows, ["x"])
     assert [0 <= row.x <= 10 for row in synthetic.collect()] == [True] * 8
     assert_same_rows(synthetic_minority(rows.repartition(3), ["x"]), synthetic)
+
+
+def test_interpolated_rows_are_stored_densely(spark, awkward_dir, workspace):
+    sampling.smote_oversample(spark, awkward_dir, workspace.path)
+    parts = map(pq.read_metadata, Path(workspace.folder("smote_balanced")).rglob("*.parquet"))
+    chunks = [part.row_group(0).column(at) for part in parts if part.num_rows for at in range(part.num_columns)]
+    assert {(chunk.compression, chunk.has_dictionary_page) for chunk in chunks} == {("ZSTD", False)}
