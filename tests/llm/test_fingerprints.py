@@ -112,6 +112,21 @@ def test_verification_agrees_with_the_full_table_of_distances():
         assert (Texts(pa.array(texts), EditLimit(0, edits)).near(*pairs.T) == (apart <= edits)).all()
 
 
+def test_the_search_follows_only_diagonals_that_can_reach_the_end(monkeypatch):
+    followed, agreeing = [], Texts._agreeing
+
+    def counting(texts, here, there, room):
+        followed.append(room.size)
+        return agreeing(texts, here, there, room)
+
+    monkeypatch.setattr(Texts, "_agreeing", counting)
+    text = "".join(random.Random(9).choices("abcdefgh", k=2_000))
+    texts = Texts(pa.array([text, text[500:] + text[:500], text[50:] + text[:50]]), EditLimit(percent=5, least=8))
+    assert not texts.near(np.array([0]), np.array([1])).any()
+    assert 0 < sum(followed) < 0.6 * 100**2
+    assert texts.near(np.array([0, 2]), np.array([2, 0])).all()
+
+
 def test_gram_bands_do_not_depend_on_neighbouring_texts():
     texts = [*ODD_TEXTS[1:], prose(random.Random(7), 100), ""]
     assert gram_bands(pa.array(texts)).tolist() == [gram_bands(pa.array([text]))[0].tolist() for text in texts]

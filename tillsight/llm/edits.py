@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillsight.llm.arrays import GOLDEN, mix, offsets_of, owners_of, run_heads
+from tillsight.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, run_heads
 
 GRAM_BANDS = 96
 
 _GRAM = 8
+_GRAM_WEIGHTS = np.cumprod(np.full(_GRAM, GOLDEN))
 _SECTIONS = 4
 _MULTIPLIERS = mix(np.arange(1, GRAM_BANDS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _TALLIES = 32
@@ -48,6 +49,12 @@ def _grams(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams
 
 
+def _repeat_numbers(ascending: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones come before it."""
+    places = np.arange(len(ascending))
+    return places - np.maximum.accumulate(places * run_heads(ascending))
+
+
 def gram_bands(texts: pa.Array) -> np.ndarray:
     """``GRAM_BANDS`` signatures for each non-null text, each from a MinHash of the 8-grams in each of its quarters.
 
@@ -61,9 +68,7 @@ def gram_bands(texts: pa.Array) -> np.ndarray:
 
     # Each repeat of a gram counts as another gram, or a few edits would outweigh all of a repetitive text.
     keys = np.sort(owners_of(bounds) << 32 | (grams >> np.uint64(32)).view(np.int64))
-    places = np.arange(len(keys))
-    repeats = places - np.maximum.accumulate(places * run_heads(keys))
-    hashes = mix((repeats << 32 | keys & 0xFFFFFFFF).view(np.uint64)).astype(np.uint32)
+    hashes = mix((_repeat_numbers(keys) << 32 | keys & 0xFFFFFFFF).view(np.uint64)).astype(np.uint32)
 
     least, filled = np.zeros((GRAM_BANDS, len(starts)), np.uint64), np.flatnonzero(np.diff(bounds))
     for band, multiplier in zip(least, _MULTIPLIERS):
@@ -92,7 +97,8 @@ class Texts:
         possible = np.flatnonzero(unmatched + np.abs(self._lengths[ones] - self._lengths[others]) <= 2 * limits)
         kept = [limits[at] <= _FEW_EDITS or self._fewest_edits(ones[at], others[at]) <= limits[at] for at in possible]
         near, possible = np.zeros(len(ones), bool), possible[np.array(kept, bool)]
-        lots = np.cumsum(2 * limits[possible] + 1) // _CELLS
+        possible = possible[np.argsort(limits[possible])]
+        lots = np.cumsum(limits[possible] + 3) // _CELLS
         for lot in np.split(possible, np.flatnonzero(np.diff(lots)) + 1):
             near[lot] = self._within(ones[lot], others[lot], limits[lot])
         return near
@@ -105,30 +111,39 @@ class Texts:
 
     def _gram_set(self, text: int) -> np.ndarray:
         if text not in self._gram_sets:
-            codes = self._codes[self._starts[text] :][: self._lengths[text]]
-            grams = np.sort((_grams(codes, np.array([0, len(codes)])) >> np.uint64(32)).astype(np.uint32))
+            codes = np.append(self._codes[self._starts[text] :][: self._lengths[text]], np.uint64(0))
+            grams = np.sort((np.convolve(codes, _GRAM_WEIGHTS) >> np.uint64(32)).astype(np.uint32))
+            # Repeats count as other grams. Two repetitive texts differ mostly in how often they have each.
+            grams = np.sort(grams + _repeat_numbers(grams).astype(np.uint32))
             self._gram_sets[text] = grams[run_heads(grams)]
         return self._gram_sets[text]
 
     def _within(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Ukkonen's (1985) search: ``reach`` is how far into the first text each diagonal gets with ``edits``."""
-        near, pairs = np.zeros(len(ones), bool), np.arange(len(ones))
-        reach, edits = np.zeros((len(ones), 1), np.int64), 0
-        while len(pairs):
-            one, other, shifts = ones[pairs, None], others[pairs, None], np.arange(-edits, edits + 1)
-            ends = np.minimum(self._lengths[one], self._lengths[other] - shifts)
-            reach = np.minimum(reach, ends)
-            reach += self._agreeing(self._starts[one] + reach, self._starts[other] + shifts + reach, ends - reach)
-            last = shifts == self._lengths[other] - self._lengths[one]
-            near[pairs] = (last & (reach == ends)).any(axis=1)
-
-            undecided = ~near[pairs] & (edits < limits[pairs])
-            pairs, before, edits = pairs[undecided], reach[undecided], edits + 1
-            reach = np.zeros((len(pairs), 2 * edits + 1), np.int64)
-            reach[:, 2:] = before
-            before += 1
-            for moved in (reach[:, 1:-1], reach[:, :-2]):
-                np.maximum(moved, before, out=moved)
+        """Ukkonen's (1985) search: ``reach`` is how far into the first text each diagonal gets with ``edits``.
+
+        A diagonal is followed only while the edits that are left can lead from it to the end of both texts.
+        ``limits`` ascend, and none is below the difference of its pair's lengths.
+        """
+        gaps = self._lengths[others] - self._lengths[ones]
+        # The outermost diagonals are never followed, and keep the pairs apart.
+        margins = (limits - np.abs(gaps)) // 2 + 1
+        lowest, offsets = np.minimum(gaps, 0) - margins, offsets_of(np.abs(gaps) + 2 * margins + 1)
+        pair, shifts, goals = owners_of(offsets), ranges(lowest, np.diff(offsets)), offsets[:-1] + gaps - lowest
+        opens, closes = np.array([np.abs(shifts), limits[pair] - np.abs(shifts - gaps[pair])], np.int32)
+        here, there = self._starts[ones][pair], self._starts[others][pair] + shifts
+        ends = np.minimum(self._lengths[ones][pair], self._lengths[others][pair] - shifts)
+
+        near, reach, edits = np.zeros(len(ones), bool), np.full(len(pair), -1), 0
+        while len(undecided := np.flatnonzero(~near & (edits <= limits))):
+            span = slice(offsets[undecided[0]], offsets[undecided[-1] + 1])
+            due = span.start + np.flatnonzero((opens[span] <= edits) & (edits <= closes[span]))
+            end = ends[due]
+            begin = np.minimum(np.maximum(np.maximum(reach[due], reach[due + 1]) + 1, reach[due - 1]), end)
+            reach[due] = begin + self._agreeing(here[due] + begin, there[due] + begin, end - begin)
+            if len(arrived := undecided[reach[goals[undecided]] == ends[goals[undecided]]]):
+                near[arrived] = True
+                closes[ranges(offsets[arrived], offsets[arrived + 1] - offsets[arrived])] = -1
+            edits += 1
         return near
 
     def _agreeing(self, here: np.ndarray, there: np.ndarray, room: np.ndarray) -> np.ndarray:
