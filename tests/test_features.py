@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_rows
-from tests.support import assert_same_rows, keyed, run_sql, unfinish, versions, write_tables
+from tests.support import assert_same_rows, executed_plans, keyed, run_sql, unfinish, versions, write_tables
 from tillsight.defaults import CUTOFF, PAIR
 from tillsight.models.datasets import FoldStore, split_of, stored_features
 from tillsight.operators.correlations import pairwise_correlations
@@ -241,3 +241,10 @@ def test_correlations_cope_with_nulls_constants_and_large_offsets(spark, size):
     table = small_frame(spark, rows, "large double, constant double, absent double, sparse double, partly double")
     found = keyed(pairwise_correlations(table, table.columns), "feature_a", "feature_b")
     assert_correlations_match_pandas(found, table)
+
+
+def test_the_pairs_meet_the_products_once_for_all_folds(spark, awkward_shop, workspace):
+    with executed_plans(spark) as operators:
+        datasets = FoldStore(awkward_shop, workspace).datasets(INITIAL)
+    assert len(datasets) == 3
+    assert sum("FullOuter" in line for line in operators) == 1
