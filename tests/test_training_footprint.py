@@ -1,11 +1,13 @@
 """What training holds in memory and leaves on disk."""
 
 import time
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
 from tillsight.models import memory
 from tillsight.models.learners import BoostedTrees
@@ -52,3 +54,18 @@ def test_a_rebalanced_set_leaves_less_than_a_byte_per_value_on_disk(spark):
     written = sum(path.stat().st_size for path in set(folder.rglob("part-*")) - before)
     assert 0 < written < training.rows.count() * len(training.rows.columns)
     assert not training.examples.storageLevel.useDisk
+
+
+def test_fits_that_wait_for_memory_share_one_layout_of_their_examples(spark, monkeypatch):
+    laid_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        laid_out.add(1)
+        return True
+
+    training = TrainingSet.prepare(labelled(spark, 100), INPUTS, Recipe())
+    training = replace(training, examples=training.examples.where(counted("x0")))
+    monkeypatch.setattr(memory, "cache_capacity", lambda _: 0)
+    concurrently(spark, [partial(training.fit, STUMP)] * 3)
+    assert laid_out.value == 100 and not training.examples.storageLevel.useDisk
