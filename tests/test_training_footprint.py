@@ -9,9 +9,10 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows
 from tillsight.models import memory
 from tillsight.models.learners import BoostedTrees
-from tillsight.models.training import Recipe, TrainingSet
+from tillsight.models.training import Recipe, TrainingSet, train_model
 from tillsight.session import concurrently, shared_folder
 
 INPUTS = [f"x{number}" for number in range(20)]
@@ -69,3 +70,12 @@ def test_fits_that_wait_for_memory_share_one_layout_of_their_examples(spark, mon
     monkeypatch.setattr(memory, "cache_capacity", lambda _: 0)
     concurrently(spark, [partial(training.fit, STUMP)] * 3)
     assert laid_out.value == 100 and not training.examples.storageLevel.useDisk
+
+
+def test_oversampling_for_one_fit_stores_no_copy_and_gives_the_same_model(spark):
+    rows, folder = labelled(spark, 2_000), Path(shared_folder(spark))
+    recipe = Recipe(BoostedTrees(tree_count=2, max_depth=1, subsample=0.8), "oversample", drop=("x7", "x16"))
+    before = set(folder.rglob("part-*"))
+    model = train_model(rows, INPUTS, recipe)
+    assert not set(folder.rglob("part-*")) - before
+    assert_same_rows(model.score(rows), TrainingSet.prepare(rows, INPUTS, recipe).fit(recipe.learner).score(rows))
