@@ -2,77 +2,56 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.defaults import VIEW
 from tillsight.operators.items import ITEM, per_item, with_catalogue, with_catalogue_salted
 from tillsight.operators.totals import in_heavy_group
-from tillsight.session import unless_set
 from tillsight.sources.increments import KeyedTable
 from tillsight.sources.store import Workspace
 from tillsight.streaming.views import start_batches
 
 _KEY = ["customer_id", *ITEM]
-_POLL_SECONDS = 0.2
-
-_STATE_SETTINGS = {
-    # The counts never expire, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the keys would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_ON_CONFLICT = {"view_count": F.sum, "last_viewed_at": F.max}
 
 
 class LiveViewCounts:
-    """The counts live in Spark's state store, and each batch upserts only those that changed.
+    """Each batch counts its views and upserts them: new items are inserted, and known ones added to.
 
-    There is no watermark, because a view counts however late it comes. The upserted counts are
-    totals, so a batch that is replayed after a stop does no harm.
+    There is no watermark, because a view counts however late it comes. The counts are stored together
+    with the number of their batch, so one that is replayed after a stop is not counted again.
 
     The views of products that draw much of the traffic are spread over tasks. ``past_views`` show which
-    these are at first. A stateful query's plan is fixed, so it is restarted when another one turns hot.
+    these are at first, and any batch with such products renews the list.
     """
 
     def __init__(self, workspace: Workspace, products: DataFrame, past_views: DataFrame):
         self.is_hot = in_heavy_group(past_views, ["product_id"])
         self._products = products
         self._checkpoint_dir = workspace.folder("view_counts_checkpoint")
-        self._counts = KeyedTable(workspace.spark, workspace.folder("view_counts"), _KEY)
-        self._watched_batch = -1
+        self._counts = KeyedTable(workspace.spark, workspace.folder("view_totals"), _KEY, on_conflict=_ON_CONFLICT)
 
     def run(self, views: DataFrame, interval: str | None = None) -> None:
-        while True:
-            planned_for, query = self.is_hot, self._start(views, interval)
-            while self.is_hot is planned_for:
-                if query.awaitTermination(_POLL_SECONDS):
-                    return
-            query.stop()
+        start_batches(views.select(*VIEW), self.apply_batch, self._checkpoint_dir, interval).awaitTermination()
 
-    def read(self) -> DataFrame:
-        return self._counts.read()
-
-    def _start(self, views: DataFrame, interval: str | None) -> StreamingQuery:
-        if self.is_hot is None:
-            coded = with_catalogue(views, self._products)
-        else:
-            coded = with_catalogue_salted(views, self._products, self.is_hot)
+    def apply_batch(self, views: DataFrame, batch_no: int) -> None:
+        due = self._counts.progress(-1) + 1
+        if batch_no < due:
+            return
+        if batch_no > due:
+            raise ValueError(f"The counts in {self._counts.path} lack batch {due}; start again in a new folder")
         counts = (
-            per_item(coded)
+            per_item(self._with_catalogue(views))
             .groupBy(*_KEY)
             .agg(F.count("*").alias("view_count"), F.max("viewed_at").alias("last_viewed_at"))
         )
-        with unless_set(views.sparkSession, _STATE_SETTINGS):
-            return start_batches(counts, self._apply_batch, self._checkpoint_dir, interval, "update")
+        self._counts.upsert(counts, batch_no)
 
-    def _apply_batch(self, changed: DataFrame, batch_no: int) -> None:
-        self._counts.upsert(changed, batch_no)
-        if batch_no == self._watched_batch:
-            return
-        self._watched_batch = batch_no
-        viewed = self._counts.read_last().where("item_level = 'product'").selectExpr("bigint(item_key) AS product_id")
+    def read(self) -> DataFrame:
+        return self._counts.read()
+
+    def _with_catalogue(self, views: DataFrame) -> DataFrame:
+        if (is_hot := in_heavy_group(views, ["product_id"])) is not None:
+            self.is_hot = is_hot
         if self.is_hot is None:
-            self.is_hot = in_heavy_group(viewed, ["product_id"])
-        elif in_heavy_group(viewed.where(~self.is_hot), ["product_id"]) is not None:
-            self.is_hot = in_heavy_group(viewed, ["product_id"])
+            return with_catalogue(views, self._products)
+        return with_catalogue_salted(views, self._products, self.is_hot)
