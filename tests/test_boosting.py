@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plans
 from tillsight.models import boosting, purchase_model
 from tillsight.models.learners import BoostedTrees, Forest
 from tillsight.models.purchase_model import PurchaseModel
@@ -75,6 +75,16 @@ def test_large_extensions_match_mllib_and_survive_storage(spark, monkeypatch, wo
     assert_same_rows(PurchaseModel.load(spark, workspace.folder("model")).score(held_out), scores)
 
 
+def test_a_large_extension_sorts_only_the_keys_of_its_new_rows(spark, monkeypatch):
+    stump, new = BoostedTrees(tree_count=1, max_depth=1), pairs(spark, 10_000, 12_000)
+    base = train_model(pairs(spark, 0, 2_000), INPUTS, Recipe(stump))
+    treat_as_large(monkeypatch)
+    with executed_plans(spark) as operators:
+        extend_model(base, new, stump)
+    sorts = [line for line in operators if line.startswith("Sort [") and "customer" in line]
+    assert sorts and not any("price" in line for line in sorts)
+
+
 def test_a_large_set_of_one_class_is_not_divided_and_leaves_nothing_cached(spark, monkeypatch):
     rows, cached = pairs(spark, 0, 2_000, "0"), spark.sparkContext._jsc.getPersistentRDDs
     scores = train_model(rows, INPUTS, Recipe(TREES)).score(rows).toArrow()
